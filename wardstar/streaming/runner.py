@@ -1,0 +1,70 @@
+"""Applying each delivery of a stream to stored tables exactly once.
+
+A row counts however late it is, so these jobs have no watermark and their state never expires.
+It therefore lives in Parquet tables rather than in executor state stores: it can grow without
+limit, be queried like any table, and be aggregated ahead of each shuffle.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from wardstar.sources.filesystem import FileSystem
+from wardstar.sources.scratch import scratch_path
+from wardstar.sources.store import Content, TableStore
+
+
+@dataclass(frozen=True)
+class Changes:
+    """The written rows that one delivery adds to tables, or replaces them with."""
+
+    append: Mapping[str, Content] = field(default_factory=dict)
+    replace: Mapping[str, Content] = field(default_factory=dict)
+
+
+Update = Callable[[TableStore, DataFrame], Changes]
+"""Given the tables so far and a delivery, write what changes, without committing it."""
+
+
+def start(stream: DataFrame, path: str, update: Update, every: str | None = None) -> StreamingQuery:
+    """Keep the tables at `path` current, resuming wherever an earlier run on it stopped.
+
+    The stream is polled `every` so often, such as "1 minute". By default it takes what has arrived
+    and stops. A delivery's number is committed with its changes, so one that Spark offers again
+    after a failure is skipped.
+    """
+
+    def apply(delivery: DataFrame, number: int) -> None:
+        store = TableStore(delivery.sparkSession, path)
+        if number > store.marks.get("delivery", -1):
+            changes = update(store, delivery)
+            store.commit(changes.append, changes.replace, marks={"delivery": number})
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{path}/_progress").start()
+
+
+def replay(table: DataFrame, update: Update, deliveries: int = 3) -> TableStore:
+    """Feed a whole stored table through a streaming job, and return the tables it leaves.
+
+    Rows arrive in several deliveries that ignore their order, and the stream is stopped and resumed
+    between them.
+    """
+    spark = table.sparkSession
+    outbox, inbox, path = (scratch_path(spark, name) for name in ("outbox", "inbox", "tables"))
+    delivery = F.pmod(F.xxhash64(table.columns[0]), F.lit(deliveries))
+    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
+
+    files = FileSystem(spark, outbox)
+    if not files.names_in(outbox):
+        table.write.parquet(f"{outbox}/empty")
+    files.make_folder(inbox)
+    stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
+    for name in files.names_in(outbox):
+        files.move(f"{outbox}/{name}", f"{inbox}/{name}")
+        start(stream, path, update).awaitTermination()
+    return TableStore(spark, path)

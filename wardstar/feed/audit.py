@@ -11,6 +11,7 @@ from wardstar.feed.cleaning import (
     merge_lines,
     missing_count,
 )
+from wardstar.functions.keys import admission_key
 from wardstar.functions.measures import coordinate_pair, or_zero
 from wardstar.functions.text import names_where
 from wardstar.operators.filters import filter_in_place
@@ -18,6 +19,9 @@ from wardstar.operators.joins import repeated_keys
 from wardstar.schemas import COORDINATE_FIELDS, FIELD_NAMES
 from wardstar.sources.scratch import materialize
 
+# Stands for an unknown age where ages are joined or ordered.
+_ABOVE_ALL_AGES = 2**31
+
 
 def line_accounts(lines: DataFrame) -> DataFrame:
     """Per batch, how many lines were duplicates, incomplete, merged for their age, or clean."""
@@ -38,6 +42,55 @@ def line_accounts(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_fates(lines: DataFrame) -> DataFrame:
+    """What cleaning does with each raw line, so that any admission can be traced to its lines.
+
+    `fate` is the first that applies of `duplicate` (an earlier line of the batch is the same once
+    cleaned), `incomplete`, `age_merged` (a line with a lower age stands for it) and `kept`. A
+    complete line also has the `kept_line_id` that stands for it, and its business key.
+    """
+    is_complete = missing_count() == 0
+    admission = F.unhex(F.sha2(F.to_json(F.struct("batch_id", *ADMISSION_FIELDS)), 256))
+    digests = clean_fields(lines).select(
+        "line_id",
+        "batch_id",
+        F.when(is_complete, admission_key()).alias("source_admission_id"),
+        admission.alias("admission"),
+        F.coalesce(F.col("age").cast("long"), F.lit(_ABOVE_ALL_AGES)).alias("age"),
+    )
+    digests = materialize(digests, "line-digests")
+
+    versions = digests.groupBy("admission", "age").agg(
+        F.min("line_id").alias("first_line_id"), F.count("*").alias("copies")
+    )
+    versions = materialize(versions, "line-versions")
+    repeated = versions.where(F.col("copies") > 1)
+    merged = (
+        versions.groupBy("admission")
+        .agg(F.min_by("first_line_id", "age").alias("kept_line_id"), F.sum("copies").alias("lines"))
+        .where(F.col("lines") > 1)
+    )
+
+    line, has_key = F.col("line_id"), F.isnotnull("source_admission_id")
+    fate = (
+        F.when(line != F.col("first_line_id"), "duplicate")
+        .when(~has_key, "incomplete")
+        .when(line != F.col("kept_line_id"), "age_merged")
+        .otherwise("kept")
+    )
+    return (
+        digests.join(repeated, ["admission", "age"], "left")
+        .join(materialize(merged, "merged-lines"), "admission", "left")
+        .select(
+            "line_id",
+            "batch_id",
+            fate.alias("fate"),
+            F.when(has_key, F.coalesce("kept_line_id", line)).alias("kept_line_id"),
+            "source_admission_id",
+        )
+    )
+
+
 def age_conflicts(lines: DataFrame) -> DataFrame:
     """The admissions that one batch records with several ages, and the age that is kept."""
     merged = merge_lines(

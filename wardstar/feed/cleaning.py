@@ -85,6 +85,7 @@ def count_cells(lines: DataFrame, fields: Sequence[str], within: Sequence[str] =
     return counted
 
 
+@cache
 def missing_count() -> Column:
     """How many of the fields that a cleaned line needs are null. Empty text is a value."""
     return sum(F.isnull(name).cast("int") for name in ADMISSION_FIELDS)

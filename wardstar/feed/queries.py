@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.feed import arrivals, audit, cleaning, profiles, widths
+from wardstar.folders import read_feed, read_star, read_table
 from wardstar.schemas import FACTS, FIELDS, RAW, UPLOAD_FILES
 from wardstar.sources import csv_text
 from wardstar.sources.scratch import scratch_path
 from wardstar.sources.store import TableStore
-from wardstar.sources.tables import read_feed, read_star, read_table, spread
+from wardstar.sources.tables import spread
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def clean_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write out the lines that cleaning drops, and list the fields that each one lacks."""
-    store = TableStore(spark, scratch_path(spark, "rejects"))
-    rejects = store.publish("incomplete_lines", cleaning.incomplete_lines(read_feed(spark, data_dir)))
+    rejects = cleaning.incomplete_lines(read_feed(spark, data_dir))
+    rejects = TableStore(spark, scratch_path(spark, "rejects")).publish("incomplete_lines", rejects)
     return rejects.select("line_id", "batch_id", "missing_fields", "missing_count")
 
 
@@ -56,6 +57,11 @@ def batch_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.line_accounts(read_feed(spark, data_dir))
 
 
+def trace_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what cleaning does with each raw line, and which admission it ends up in."""
+    return audit.line_fates(read_feed(spark, data_dir))
+
+
 def resolve_age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the admissions that came with several ages, and the one that is kept."""
     return audit.age_conflicts(read_feed(spark, data_dir))

@@ -1,5 +1,7 @@
 """The keys by which admissions and members are recognised across uploads."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ def admission_key_text() -> Column:
     return F.concat_ws("|", *(F.coalesce(part, F.lit("")) for part in parts.values()))
 
 
+@cache
 def admission_key() -> Column:
     """The business key of a clean row: the SHA-256 of `admission_key_text` in hex."""
     return F.sha2(admission_key_text(), 256)

@@ -9,6 +9,7 @@ _MANTISSA = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _PLAIN = rf"\A{_MANTISSA}\z"
 _SCIENTIFIC = rf"\A{_MANTISSA}[eE][+-]?[0-9]++\z"
 _NEGLIGIBLE = 1e-9
+_DIGITS_OF_A_DOUBLE = 15
 
 
 def strip_currency(cell: Column) -> Column:
@@ -32,9 +33,15 @@ def to_amount(number: Column) -> Column:
 
 
 def to_age(number: Column) -> Column:
-    """A `number_text` in completed years: 45.6 gives 45."""
-    without_fraction = F.regexp_replace(number, r"\.[0-9]++\z", ".0")
-    return without_fraction.try_cast("decimal(38,27)").try_cast(WHOLE)
+    """A `number_text` in completed years: 45.6 gives 45.
+
+    Short numbers go through a double, which is as exact for them as a decimal and much faster.
+    """
+    is_short = F.octet_length(number) <= _DIGITS_OF_A_DOUBLE
+    as_decimal = F.regexp_replace(number, r"\.[0-9]++\z", ".0").try_cast("decimal(38,27)")
+    return F.when(is_short, number.try_cast("double").try_cast(WHOLE)).otherwise(
+        as_decimal.try_cast(WHOLE)
+    )
 
 
 def to_degrees(number: Column) -> Column:

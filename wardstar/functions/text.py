@@ -35,9 +35,10 @@ WHITE_SPACE = (
     "\N{IDEOGRAPHIC SPACE}"
 )
 
-# The titles that are dropped from names: "Mr." and "Dr.", in any case.
-_HONORIFIC = r"(?i)\A(?:mr|dr)\.\p{IsWhite_Space}*"
-_TITLE_CASED = r"\A(?:\p{Lu}\p{Ll}*+(?!\p{LC})|\P{LC})*+\z"
+# The titles that are dropped from names, in any case.
+HONORIFICS = ("mr.", "dr.")
+
+_TITLE_CASED = r"\A\p{Lu}\p{Ll}*+(?:[ '.-]++\p{Lu}\p{Ll}*+)*+\z"
 _WORD_BREAK = r"([^\p{LC} ])"
 
 
@@ -64,14 +65,15 @@ def clean_text(cell: Column) -> Column:
 
 def strip_honorific(name: Column) -> Column:
     """Drop one leading "Mr." or "Dr." and the white space after it. "Mrs." and "Dr" stay."""
-    return F.regexp_replace(name, _HONORIFIC, "")
+    has_title = F.lower(F.substring(name, 1, 3)).isin(*HONORIFICS)
+    return F.when(has_title, F.ltrim(F.substr(name, F.lit(4)), F.lit(WHITE_SPACE))).otherwise(name)
 
 
 def title_case(name: Column) -> Column:
     """Capitalise each run of cased letters: `o'kel-RAV` becomes `O'Kel-Rav`.
 
     `initcap` only starts a word after a space, so one is put after every other word break and
-    taken out again.
+    taken out again. Most names are in shape already and skip this.
     """
     spaced = F.regexp_replace(name, _WORD_BREAK, "$1 ")
     recased = F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")

@@ -35,7 +35,7 @@ def with_estimate(rows: DataFrame, training: DataFrame, label: Column, inputs: I
 def with_probability(
     rows: DataFrame, training: DataFrame, outcome: Column, inputs: Inputs
 ) -> DataFrame:
-    """Add the `probability` of `outcome`, which is 0.5 unless training has it both true and false."""
+    """Add the `probability` of `outcome`. It is 0.5 unless training has both outcomes."""
     learner = LogisticRegression(regParam=_RIDGE)
     scored, _, _ = _score(rows, training, outcome, inputs, learner)
     return scored.withColumn("probability", 1 / (1 + F.exp(-F.col("score"))))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstar.folders import read_star, read_table
 from wardstar.models import forecast, matching, segments, stays
 from wardstar.schemas import FACTS
-from wardstar.sources.tables import read_star, read_table
 
 
 def predict_length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,7 @@ def patient_segments(star: Star, count: int = 6, seed: int = 0) -> DataFrame:
         *(sum((F.get("traits", i) - x) ** 2 for i, x in enumerate(centre)) for centre in centres)
     )
     nearest = F.array_position("distances", F.array_min("distances")).cast("int")
+    descriptions = F.lit([_describe(centre) for centre in centres])
     return (
         scored.withColumn("distances", distances)
         .withColumn("segment_id", nearest)
@@ -49,7 +50,7 @@ def patient_segments(star: Star, count: int = 6, seed: int = 0) -> DataFrame:
         .select(
             "patient_id",
             "segment_id",
-            F.element_at(F.lit(list(map(_describe, centres))), F.col("segment_id")).alias("segment"),
+            F.element_at(descriptions, F.col("segment_id")).alias("segment"),
             F.lower("gender").alias("gender"),
             F.upper("blood_type").alias("blood_type"),
             *_WORDS,

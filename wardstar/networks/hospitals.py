@@ -48,14 +48,10 @@ def regions(star: Star, neighbour_km: float = 50.0) -> DataFrame:
 def transfer_rank(facts: DataFrame, iterations: int = 20) -> DataFrame:
     """Score hospitals by PageRank on their transfers, to show where patients end up."""
     edges = transfers(facts).select("from_hospital_id", "to_hospital_id", "transfers")
-    edges = materialize(edges.toDF("source", "target", "weight"), "transfers")
-
-    def transfers_as(end: str):
-        return F.sum(F.when(F.col("end") == end, F.col("weight")).otherwise(0))
-
-    volumes = (
-        edges.unpivot("weight", None, "end", "node")
-        .groupBy("node")
-        .agg(transfers_as("target").alias("transfers_in"), transfers_as("source").alias("transfers_out"))
+    ranked = page_rank(edges.toDF("source", "target", "weight"), iterations)
+    return ranked.select(
+        F.col("node").alias("hospital_id"),
+        "score",
+        F.col("received").alias("transfers_in"),
+        F.col("sent").alias("transfers_out"),
     )
-    return page_rank(edges, iterations).join(volumes, "node").withColumnRenamed("node", "hospital_id")

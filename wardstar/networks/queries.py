@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstar.folders import read_star, read_table
 from wardstar.networks import hospitals, identities
 from wardstar.schemas import FACTS, PATIENTS
-from wardstar.sources.tables import read_star, read_table
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

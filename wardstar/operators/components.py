@@ -1,12 +1,18 @@
 """Connected components of a graph whose links are rows of two node ids, `a` and `b`."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.sources.scratch import materialize
 
+# A task holds this many links in memory, at about 150 bytes each.
+LINKS_PER_TASK = 1_000_000
+
 
 def links_within_groups(rows: DataFrame, node: str, groups: Sequence[str]) -> DataFrame:
     """Links that connect all nodes of each group: one per node, rather than one per pair."""
@@ -15,47 +21,64 @@ def links_within_groups(rows: DataFrame, node: str, groups: Sequence[str]) -> Da
     return rows.join(hubs, list(groups)).select("a", F.col(node).alias("b"))
 
 
-def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
+def with_component(
+    rows: DataFrame, node: str, links: DataFrame, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Add `component`, a label that exactly the nodes connected through `links` share.
 
-    In each pass every node follows the best of itself and its neighbours, and the links are
-    redrawn between these leaders. With a new random order of merit per pass, even a long chain
-    needs only logarithmically many passes, each over fewer links (Boegeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    Each pass deals the links out evenly, so a node with very many is no burden. Every node follows
+    the best node that any task connects it to, and the links are redrawn between these leaders.
+    With a new random order of merit per pass, even a long chain shrinks by a constant factor each
+    time (Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via local contractions",
+    2018).
     """
     passes = []
-    links = _written_once_each(links)
-    while not links.isEmpty():
-        leaders = materialize(_choose_leaders(links, len(passes)), "leaders")
+    while True:
+        links = materialize(links.select("a", "b"), "links")
+        tasks = max(ceil(links.count() / links_per_task), 1)
+        leaders = materialize(_choose_leaders(links.repartition(tasks), len(passes)), "leaders")
+        if tasks == 1:
+            break
         passes.append(leaders)
-        links = _written_once_each(_follow(_follow(links, "a", leaders), "b", leaders))
+        links = _follow(_follow(links, "a", leaders), "b", leaders)
+        links = links.where(F.col("a") != F.col("b")).distinct()
 
-    labelled = rows.withColumn("component", F.col(node))
-    if not passes:
-        return labelled
-    final_leaders = passes.pop()
-    while passes:
-        final_leaders = _follow(passes.pop(), "leader", final_leaders)
-    return _follow(labelled, "component", materialize(final_leaders, "components"))
+    for earlier in reversed(passes):
+        leaders = materialize(_follow(earlier, "leader", leaders), "leaders")
+    return _follow(rows.withColumn("component", F.col(node)), "component", leaders)
 
 
 def _choose_leaders(links: DataFrame, pass_number: int) -> DataFrame:
-    def merit(node: str) -> Column:
-        # The first pass prefers low ids, which collapses `links_within_groups` at once.
-        return F.xxhash64(F.lit(pass_number), node) if pass_number else F.col(node)
-
-    better_end = F.when(merit("a") < merit("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", merit("leader")).alias("leader"))
+    """Per `node`, the `leader` with the lowest hash among those it reaches within a partition."""
+
+    # Being nested, this is sent to the executors whole, so they don't need the package installed.
+    def lead_within_partition(batches):
+        parts = [np.column_stack(batch.columns) for batch in batches]
+        if not parts:
+            return
+        nodes, merits = np.hsplit(np.concatenate(parts), 2)
+        # No two 64-bit ids have the same hash, so it can stand for the node.
+        merits, first, ends = np.unique(merits.ravel(), return_index=True, return_inverse=True)
+        nodes = nodes.ravel()[first]
+        a, b = ends.reshape(-1, 2).T
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "leader": nodes[root], "merit": merits[root]})
+
+    ends = [F.col(end).cast("long") for end in ("a", "b")]
+    return (
+        links.select(*ends, *(F.xxhash64(F.lit(pass_number), end) for end in ends))
+        .toDF("a", "b", "merit_of_a", "merit_of_b")
+        .mapInArrow(lead_within_partition, "node long, leader long, merit long")
+        .groupBy("node")
+        .agg(F.min_by("leader", "merit").alias("leader"))
+    )
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the node in `column` with its leader, if it has one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    followed = rows.join(lookup, column, "left")
+    followed = rows.join(leaders.toDF(column, "_leader"), column, "left")
     return followed.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
-
-
-def _written_once_each(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") < F.col("b")).distinct(), "links")

@@ -7,15 +7,31 @@ from pyspark.sql import functions as F
 
 from wardstar.sources.scratch import materialize
 
+# The most rows whose key hashes, eight bytes each, are sent to every executor.
+MAX_BROADCAST_KEYS = 1_000_000
 
-def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` is not in the much larger `stored`. `rows` is read twice.
 
-    An anti-join can only broadcast the stored side. Asking instead which of the batch's keys are
-    stored lets Spark broadcast a small batch and scan the stored keys without shuffling them.
+def narrowed(stored: DataFrame, key: Column, batch_keys: DataFrame, batch_size: int) -> DataFrame:
+    """`stored` less rows whose `key` cannot be among `batch_keys`, which has `batch_size` rows.
+
+    The hashes of a small batch are broadcast, so that a following join scans a huge table but
+    shuffles hardly any of it. For a larger batch all of `stored` is left to the join.
+    """
+    if batch_size > MAX_BROADCAST_KEYS:
+        return stored
+    hashes = batch_keys.select(F.xxhash64(*batch_keys.columns).alias("_key_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+
+
+def unseen(rows: DataFrame, stored: DataFrame, key: str, size: int | None = None) -> DataFrame:
+    """The rows whose `key` is not in the much larger `stored`.
+
+    `rows` is read twice, and counted unless its `size`, or a bound on it, is given. The stored keys
+    are made distinct because Spark cannot split a hot key on that side of an anti-join.
     """
-    known = stored.select(key).distinct().join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    size = rows.count() if size is None else size
+    known = narrowed(stored.select(key), F.col(key), rows.select(key), size)
+    return rows.join(known.distinct(), key, "left_anti")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

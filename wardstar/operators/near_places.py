@@ -15,7 +15,9 @@ _AXES = ("x", "y", "z")
 _CELLS_PER_REACH = 1.8
 
 
-def nearby_links(places: DataFrame, node: str, latitude: str, longitude: str, km: float) -> DataFrame:
+def nearby_links(
+    places: DataFrame, node: str, latitude: str, longitude: str, km: float
+) -> DataFrame:
     """Links `a`, `b` that connect the same places as all pairs at most `km` apart would.
 
     Places become points on the unit sphere, which has no seam at a pole or the date line, and fall

@@ -1,5 +1,6 @@
 """Dense, repeatable numbers for any amount of rows."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,17 +21,33 @@ def number_rows(
     """
     placed = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
     written = materialize(rows.orderBy(*order).withColumns(placed), "numbered")
-    ranges = sorted(written.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect())
+    # The slots of the first range start at 0, and that range always writes a file.
+    shift = _shift_by_range(written) if len(written.inputFiles()) > 1 else 0
+    return written.withColumn(name, F.col("_slot") + shift + (after + 1)).drop(*placed)
 
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
-    for index, first_slot, size in ranges:
-        shifts[index] = after + 1 - first_slot
-        after += size
-    # One text becomes one literal, where a list would cross to the JVM item by item.
-    shift_by_range = F.split(F.lit(",".join(map(str, shifts))), ",").cast("array<long>")
-    return written.withColumn(name, F.col("_slot") + F.get(shift_by_range, "_range")).drop(*placed)
+
+def number_within_groups(
+    rows: DataFrame, group: str, order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Add `name`, a `row_number` per non-null `group`. A large group is shared by many tasks."""
+    numbered = number_rows(rows, [group, *order], name)
+    starts = materialize(numbered.groupBy(group).agg(F.min(name).alias("_start")), "group-starts")
+    restarted = F.col(name) - F.col("_start") + 1
+    return numbered.join(starts, group).withColumn(name, restarted).select(*numbered.columns)
 
 
 def highest_id(rows: DataFrame, column: str) -> int:
     """The id above which new ones start: the highest stored one, or 0 if none is positive."""
     return rows.agg(F.greatest(F.max(column), F.lit(0))).first()[0]
+
+
+def _shift_by_range(written: DataFrame) -> Column:
+    """What turns a row's `_slot` into the number of rows that sort before it."""
+    ranges = sorted(written.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect())
+    shifts = [0] * (ranges[-1][0] + 1)
+    rows_before = 0
+    for index, first_slot, size in ranges:
+        shifts[index] = rows_before - first_slot
+        rows_before += size
+    # One text becomes one literal, where a list would cross to the JVM item by item.
+    return F.get(F.from_json(F.lit(json.dumps(shifts)), "array<long>"), "_range")

@@ -3,56 +3,56 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.joins import with_group_totals
 from wardstar.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """The `score` of each `node` on `edges` (`source`, `target`, `weight`) after `iterations`.
+    """Score the nodes of `edges`, which has `source`, `target` and a positive `weight`.
 
-    Scores start even. What damping holds back, and what reaches a node without outgoing edges,
-    is spread evenly again.
-
-    Finding that amount would cost a second pass over the nodes in every iteration. But it only
-    ever restarts the same even spread, so the result is a weighted sum of where that spread stands
-    after 0, 1, 2, ... steps along the edges. The steps take one shuffle each, and the weights
-    follow at the end from how much is left after each step.
+    Each `node` gets the weight that it `sent` and `received`, and its `score` after `iterations`.
+    Scores start even. What damping holds back, and what reaches a node without outgoing edges, is
+    spread evenly again. That amount is carried as the score of one extra node, the pool, so an
+    iteration is a single join and aggregation.
     """
-    shares = with_group_totals(edges, ["source"], F.sum("weight").alias("sent")).select(
+    edges = materialize(edges.select("source", "target", "weight"), "edges")
+    nodes = materialize(_volumes(edges), "nodes")
+    moves = materialize(_moves(edges, nodes, damping), "moves")
+
+    leaves_node = F.col("node").eqNullSafe(F.col("source"))
+    arriving = F.sum(F.col("score") * F.col("share"))
+    scores = moves.where(F.isnull("source")).select("target", "share").toDF("node", "score")
+    for done in range(1, iterations + 1):
+        scores = scores.join(moves, leaves_node).groupBy("target").agg(arriving)
+        scores = scores.toDF("node", "score")
+        if done % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores, "scores")
+    return scores.join(nodes, "node")
+
+
+def _volumes(edges: DataFrame) -> DataFrame:
+    weight, nothing = F.col("weight"), F.lit(0)
+    ends = edges.select("source", weight, nothing).union(edges.select("target", nothing, weight))
+    return (
+        ends.toDF("node", "sent", "received")
+        .groupBy("node")
+        .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
+    )
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that each source passes to each target. The pool's id is null."""
+    pool = F.lit(None)
+    along_edges = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
         "source", "target", (damping * F.col("weight") / F.col("sent")).alias("share")
     )
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    staying_put = nodes.select("node", "node", F.lit(0.0))
-    moves = materialize(shares.union(staying_put), "moves")
-
-    walks = nodes.withColumn("after_0", F.lit(1.0))
-    for step in range(iterations):
-        stays = F.col("source") == F.col("target")
-        walks = (
-            walks.withColumnRenamed("node", "source")
-            .join(moves, "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                *(F.max(F.when(stays, F.col(name))).alias(name) for name in walks.columns[1:]),
-                F.sum(F.col(f"after_{step}") * F.col("share")).alias(f"after_{step + 1}"),
-            )
-        )
-        if (iterations - step - 1) % _STEPS_PER_CHECKPOINT == 0:
-            walks = materialize(walks, "walks")
-
-    stands = walks.columns[1:]
-    left = walks.agg(*(F.sum(name) for name in stands)).first()
-    restarts = _restart_weights(left) if left[0] else [0.0] * len(stands)
-    score = sum(F.col(name) * weight for name, weight in zip(stands, reversed(restarts)))
-    return walks.select("node", score.alias("score"))
-
-
-def _restart_weights(left_after_step: list[float]) -> list[float]:
-    """What each node is given in iteration 0, 1, 2, ... to bring the scores back to a sum of 1."""
-    weights: list[float] = []
-    for _ in left_after_step:
-        under_way = sum(w * left for w, left in zip(reversed(weights), left_after_step[1:]))
-        weights.append((1 - under_way) / left_after_step[0])
-    return weights
+    to_nodes = along_edges.union(nodes.select(pool, "node", F.lit(1 / max(nodes.count(), 1))))
+    # The pool gains, at once, the part of each arrival that its target will not pass along edges.
+    held_back = F.when(F.col("sent") > 0, 1 - damping).otherwise(1.0)
+    to_pool = (
+        to_nodes.join(nodes.withColumnRenamed("node", "target"), "target")
+        .groupBy("source")
+        .agg(pool, F.sum(F.col("share") * held_back))
+    )
+    return to_nodes.union(to_pool)

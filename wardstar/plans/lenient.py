@@ -9,7 +9,6 @@ from wardstar.feed.widths import is_too_wide, may_be_too_wide, too_wide_fields
 from wardstar.operators.filters import filter_in_place
 from wardstar.operators.joins import repeated_keys
 from wardstar.schemas import ID, RAW, STAGING, TEXT, Table, struct_of
-from wardstar.session import run_together
 from wardstar.sources.scratch import materialize
 from wardstar.warehouse.loading import load_together
 from wardstar.warehouse.tables import create_warehouse
@@ -29,16 +28,11 @@ def load_leniently(lines: DataFrame, warehouse_path: str) -> DataFrame:
     business key within their batch all go to `QUARANTINED_ROWS`. Both are committed with the load.
     """
     warehouse = create_warehouse(lines.sparkSession, warehouse_path)
-    store = warehouse.store
-    rows, wide_lines = run_together(
-        lines.sparkSession,
-        [lambda: _judged_rows(lines), lambda: store.write(QUARANTINED_LINES.name, _wide(lines))],
-    )
+    rows = _judged_rows(lines)
     reason = F.col("reason")
-    conflicts = rows.where(reason == "key_conflict").to(QUARANTINED_ROWS.schema)
     quarantine = {
-        QUARANTINED_LINES: wide_lines,
-        QUARANTINED_ROWS: store.write(QUARANTINED_ROWS.name, conflicts),
+        QUARANTINED_LINES: _wide(lines),
+        QUARANTINED_ROWS: rows.where(reason == "key_conflict").to(QUARANTINED_ROWS.schema),
     }
     staged = rows.where(reason.isNull()).select("batch_id", *STAGING.columns)
     load = load_together(warehouse, staged, along_with=quarantine)

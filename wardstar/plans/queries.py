@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstar.folders import read_feed, read_table, working_copy
 from wardstar.plans import lenient, strict
 from wardstar.schemas import FACTS, RAW, STAGING, UPLOAD_FILES
 from wardstar.sources.csv_files import write_batches
 from wardstar.sources.scratch import scratch_path
-from wardstar.sources.tables import read_feed, read_table, spread
+from wardstar.sources.tables import spread
 from wardstar.warehouse.facts import with_members
-from wardstar.warehouse.queries import working_copy
 from wardstar.warehouse.tables import Warehouse
 
 

@@ -2,12 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.dates import month_start
 from wardstar.functions.keys import match_key
+from wardstar.functions.measures import is_known, total_or_zero
 from wardstar.functions.text import is_blank
-from wardstar.schemas import DIMENSIONS, FACTS, NAMED_DIMENSIONS, PATIENT_FIELDS
+from wardstar.schemas import DIMENSIONS, FACTS, NAMED_DIMENSIONS, PATIENT_FIELDS, Dimension
 from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import Star
 
@@ -35,23 +37,46 @@ def repeated_natural_keys(star: Star) -> DataFrame:
     )
 
 
+def missing_ids(star: Star, dimension: Dimension) -> DataFrame:
+    """The distinct ids that facts point at but that no row of the dimension has."""
+    used = star[FACTS].select(dimension.id).distinct()
+    return used.join(star[dimension], dimension.id, "left_anti")
+
+
 def orphaned_facts(star: Star) -> DataFrame:
     """One row per fact and id column whose value is in no row of its dimension.
 
     Only distinct ids are compared with the dimensions. The facts are then searched for the missing
     ones, which are normally few enough to spare them a shuffle.
     """
-    facts = star[FACTS]
-    missing = (
-        facts.select(dimension.id)
-        .distinct()
-        .join(star[dimension], dimension.id, "left_anti")
-        .select(F.lit(dimension.id).alias("column_name"), F.col(dimension.id).alias("missing_id"))
-        for dimension in DIMENSIONS
+    missing = (missing_ids(star, d).select(F.lit(d.id), d.id) for d in DIMENSIONS)
+    finding = ["column_name", "missing_id"]
+    missing = materialize(reduce(DataFrame.union, missing).toDF(*finding), "missing-ids")
+    pointers = star[FACTS].unpivot(FACTS.id, [d.id for d in DIMENSIONS], *finding)
+    return pointers.join(missing, finding, "left_semi").select(*pointers.columns)
+
+
+def unknown_member_rates(facts: DataFrame) -> DataFrame:
+    """Per month and dimension, the admissions and billing that fell back on the unknown member.
+
+    The fallback keeps every foreign key valid, and so hides a sender that stops filling a field.
+    """
+
+    def unknown_in(dimension: Dimension) -> Column:
+        is_unknown = ~is_known(dimension.id)
+        return F.struct(
+            F.lit(dimension.name).alias("table_name"),
+            F.count("*").alias("admissions"),
+            F.count_if(is_unknown).alias("unknown_admissions"),
+            total_or_zero(F.when(is_unknown, F.col("billing_amount"))).alias("unknown_billing"),
+        )
+
+    return (
+        facts.groupBy(month_start("admission_date").alias("month_start"))
+        .agg(F.array(*map(unknown_in, DIMENSIONS)).alias("dimensions"))
+        .select("month_start", F.inline("dimensions"))
+        .withColumn("unknown_share", F.col("unknown_admissions") / F.col("admissions"))
     )
-    missing = materialize(reduce(DataFrame.union, missing), "missing-ids")
-    pointers = facts.unpivot(FACTS.id, [d.id for d in DIMENSIONS], "column_name", "missing_id")
-    return pointers.join(missing, missing.columns, "left_semi").select(*pointers.columns)
 
 
 def missing_mandatory_values(staging: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.quality import anomalies, constraints
+from wardstar.folders import read_star, read_table, working_copy
+from wardstar.quality import anomalies, constraints, repair
 from wardstar.schemas import FACTS, STAGING
-from wardstar.sources.tables import read_star, read_table
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,16 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.missing_mandatory_values(read_table(spark, data_dir, STAGING))
 
 
+def unknown_member_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, month by month, how much of the fact points at each dimension's unknown member."""
+    return constraints.unknown_member_rates(read_table(spark, data_dir, FACTS))
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeated keys and dangling ids from a working copy, and count what that takes."""
+    return repair.repair(working_copy(spark, data_dir))
+
+
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged corrections that are lost because the first load of a key wins."""
     staging = read_table(spark, data_dir, STAGING)

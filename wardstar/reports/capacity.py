@@ -20,8 +20,8 @@ def stay_summary(facts: DataFrame, by=("medical_condition", "admission_type")) -
 
     The exact median and 90th percentile are read off a count per length of stay.
     """
-    histogram = facts.groupBy(*(F.lower(name).alias(name) for name in by), stay_days().alias("stay"))
-    histogram = histogram.agg(
+    groups = (F.lower(name).alias(name) for name in by)
+    histogram = facts.groupBy(*groups, stay_days().alias("stay")).agg(
         F.count("*").alias("count"), F.count_if(F.isnull("discharge_date")).alias("open_stays")
     )
 

@@ -39,29 +39,6 @@ def readmission_rates(facts: DataFrame) -> DataFrame:
     )
 
 
-def readmissions(facts: DataFrame) -> DataFrame:
-    """The facts admitted 1 to 30 days after a discharge, with the latest such discharge."""
-    facts = facts.where(is_known("patient_id"))
-    discharges = (
-        facts.where(is_discharged())
-        .groupBy("patient_id", F.col("discharge_date").alias("day"))
-        .agg(F.min("admission_id").alias("admission_id"))
-    )
-    visits = facts.select("patient_id", F.col("admission_date").alias("day")).distinct()
-    returns = (
-        with_nearest_event(visits, discharges, "patient_id", READMISSION_DAYS, "back")
-        .where(F.isnotnull("event"))
-        .select(
-            "patient_id",
-            F.col("day").alias("admission_date"),
-            F.col("event.admission_id").alias("prior_admission_id"),
-            F.datediff("day", "event.day").alias("gap_days"),
-        )
-    )
-    flagged = facts.join(returns, ["patient_id", "admission_date"])
-    return flagged.select("admission_id", *returns.columns)
-
-
 def care_episodes(facts: DataFrame) -> DataFrame:
     """Each patient's stays joined into episodes wherever they share a day, across hospitals."""
     last_day = F.greatest("admission_date", "discharge_date")

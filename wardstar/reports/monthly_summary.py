@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import month_start
 from wardstar.functions.measures import stay_days, total_or_zero
+from wardstar.operators.incremental import add_to_totals
 from wardstar.operators.joins import unseen
-from wardstar.operators.merge import fold_into, summing
 from wardstar.sources.store import Content, TableStore
 
 SUMMARY = "monthly_billing"
@@ -33,13 +33,9 @@ def refresh_summary(store: TableStore, admissions: DataFrame) -> None:
     """
     new = unseen(admissions.select(*_INPUTS), store.read(_ADDED), "source_admission_id")
     added = store.write(_ADDED, new)
-    summary = fold_into(
-        store,
-        SUMMARY,
-        _summarize(store.scan(added), are_added=True),
-        summing("month_start", "medical_condition"),
-        slice_by=F.col("month_start"),
-    )
+    changes = _summarize(store.scan(added), are_added=True)
+    keys = ["month_start", "medical_condition"]
+    summary = add_to_totals(store, SUMMARY, changes, keys, period="month_start")
     store.commit(append={_ADDED: added}, replace={SUMMARY: summary})
 
 

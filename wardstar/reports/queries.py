@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstar.folders import read_star, read_table
 from wardstar.reports import capacity, demographics, journeys, monthly_summary, periods, revenue
 from wardstar.schemas import FACTS, STAGING
 from wardstar.sources.scratch import scratch_path
 from wardstar.sources.store import TableStore
-from wardstar.sources.tables import read_star, read_table
 from wardstar.warehouse.facts import unseen_admissions
 
 EASTERN_STATES = revenue.Box(south=25, north=48, west=-100, east=-70)

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.measures import is_known, ratio, stay_days, total_or_zero
-from wardstar.operators.numbering import number_rows
 from wardstar.operators.quantiles import exact_quantiles
 from wardstar.schemas import AMOUNT, DOCTORS, FACTS, HOSPITALS, INSURERS
 from wardstar.sources.scratch import materialize
@@ -27,14 +26,16 @@ class Box(NamedTuple):
 
 
 def hospital_revenue(star: Star) -> DataFrame:
-    """Admissions, billing and bed days per hospital, ranked by billing. Ties share a rank."""
-    totals = star[FACTS].groupBy("hospital_id").agg(*_volume(), F.sum(stay_days()).alias("stay_days"))
-    placed = number_rows(totals, [F.desc("total_billing"), "hospital_id"], "place")
-    ranks = placed.groupBy("total_billing").agg(F.min("place").cast("int").alias("revenue_rank"))
-    return (
-        placed.join(ranks, "total_billing")
-        .join(star[HOSPITALS], "hospital_id", "left")
-        .select("hospital_id", "hospital_name", *totals.columns[1:], "revenue_rank")
+    """Admissions, billing and bed days per hospital, ranked by billing. Ties share a rank.
+
+    Only the finished totals, one row per hospital, are brought together to be ranked.
+    """
+    totals = (
+        star[FACTS].groupBy("hospital_id").agg(*_volume(), F.sum(stay_days()).alias("stay_days"))
+    )
+    rank = F.rank().over(Window.orderBy(F.desc("total_billing")))
+    return totals.join(star[HOSPITALS], "hospital_id", "left").select(
+        "hospital_id", "hospital_name", *totals.columns[1:], rank.alias("revenue_rank")
     )
 
 

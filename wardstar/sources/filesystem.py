@@ -1,27 +1,26 @@
 """File operations on whatever storage the session reaches: HDFS, object stores or local disk."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
-    """A file or folder. `uri` is spelled as Spark's `_metadata.file_path` spells it."""
+    """A file or folder, and when it was last modified."""
 
-    name: str
     path: str
-    uri: str
-    is_folder: bool
     modified: int
 
 
 class FileSystem:
-    """The Hadoop file system that holds `path`."""
+    """The Hadoop file system that holds `path`. It removes only folders that it has made up."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -30,6 +29,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def entry(self, path: str) -> Entry:
+        return _as_entry(self._fs.getFileStatus(self._path(path)))
+
     def names_in(self, folder: str) -> list[str]:
         """The visible names in a folder, sorted; none if the folder doesn't exist."""
         if not self.exists(folder):
@@ -39,19 +41,29 @@ class FileSystem:
 
     def matching(self, pattern: str) -> list[Entry]:
         """The visible files and folders that a path or glob pattern names."""
-        entries = map(self._entry, self._fs.globStatus(self._path(pattern)) or [])
-        return [entry for entry in entries if _is_visible(entry.name)]
+        found = self._fs.globStatus(self._path(pattern))
+        if found is None:
+            raise FileNotFoundError(pattern)
+        return [e for e in map(_as_entry, found) if _is_visible(e.path.rpartition("/")[2])]
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a new folder in `parent` that is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
-        self.make_folder(folder)
+    def folder_until_exit(self, parent: str) -> str:
+        """A new folder in `parent` that is removed when the application ends."""
+        folder = self._new_folder(parent)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder in `parent` that is removed when the block ends."""
+        folder = self._new_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename in one step. An existing target is never replaced."""
         if self.exists(target):
@@ -60,9 +72,10 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        io_utils = getattr(self._jvm, "org.apache.hadoop.io.IOUtils")
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(self._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+            return bytes(io_utils.readFullyToByteArray(stream)).decode()
         finally:
             stream.close()
 
@@ -76,11 +89,14 @@ class FileSystem:
             stream.close()
         self.move(draft, path)
 
-    def _entry(self, status) -> Entry:
-        path = status.getPath().toString()
-        uri = self._path(path).toUri().toString()
-        name = path.rpartition("/")[2]
-        return Entry(name, path, uri, status.isDirectory(), status.getModificationTime())
+    def _new_folder(self, parent: str) -> str:
+        folder = f"{parent.rstrip('/')}/wardstar-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        return folder
+
+
+def _as_entry(status) -> Entry:
+    return Entry(status.getPath().toString(), status.getModificationTime())
 
 
 def _is_visible(name: str) -> bool:

@@ -4,6 +4,9 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +16,27 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under `spark.checkpoint.dir` that lasts until the application ends."""
-    root = _shared_root(spark)
-    with _run_folders_lock:
-        if root not in _run_folders:
-            _run_folders[root] = FileSystem(spark, root).make_temporary_folder(root, "wardstar-")
-    return f"{_run_folders[root]}/{label}-{uuid.uuid4().hex}"
+    """An unused path under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends or, without one, until the application does.
+    """
+    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data of a block when it ends, so a long-running job doesn't pile it up."""
+    parent = _run_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -36,6 +51,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _run_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    with _run_folders_lock:
+        if root not in _run_folders:
+            _run_folders[root] = FileSystem(spark, root).folder_until_exit(root)
+        return _run_folders[root]
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -7,6 +7,7 @@ any point leaves the last commit intact, and running queries keep the files they
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -41,9 +42,6 @@ class Content:
         wanted = {str(value) for value in slices}
         return Content(self.schema, tuple(f for f in self.folders if _slice_of(f) in wanted))
 
-    def without(self, slices: Iterable) -> "Content":
-        return self - self.only(slices)
-
 
 class TableStore:
     """The tables under `path` as of the last commit made before it was opened, or through it.
@@ -58,9 +56,8 @@ class TableStore:
         self.version = 0
         self.tables: dict[str, Content] = {}
         self.marks: dict = {}
-        commits = self._files.names_in(f"{self.path}/_commits")
-        if commits:
-            self._open(int(commits[-1].removesuffix(".json")))
+        if version := self._last_version():
+            self._open(version)
 
     def read(self, table: str) -> DataFrame:
         if table not in self.tables:
@@ -120,6 +117,27 @@ class TableStore:
         self.commit(replace={table: self.write(table, rows, slice_by)})
         return self.read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that this commit has no use for: superseded or never committed."""
+        used = {f.partition(f"/{_SLICE}=")[0] for c in self.tables.values() for f in c.folders}
+        written = (
+            f"{self.path}/{table}/{name}"
+            for table in self.tables
+            for name in self._files.names_in(f"{self.path}/{table}")
+        )
+        return [folder for folder in written if folder not in used]
+
+    def _last_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found without listing them all."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(self._commit_path(version))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
     def _open(self, version: int) -> None:
         record = json.loads(self._files.read_text(self._commit_path(version)))
         self.version, self.marks = version, record["marks"]

@@ -1,4 +1,4 @@
-"""Scans of a data folder, which holds one `<table>.parquet` file or folder per table."""
+"""Scans of plain Parquet tables, each a `<table>.parquet` file or folder."""
 
 from collections.abc import Iterable, Mapping
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardstar.schemas import RAW, STAR_TABLES, Table
+from wardstar.schemas import Table
 
 Star = Mapping[Table, DataFrame]
 """The fact and the four dimensions."""
@@ -19,25 +19,19 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a table with its declared schema, so nothing is read until a job runs."""
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
-def read_star(spark: SparkSession, data_dir: str) -> Star:
-    return {table: read_table(spark, data_dir, table) for table in STAR_TABLES}
-
-
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines, ready for the costly work of cleaning them."""
-    return spread(read_table(spark, data_dir, RAW))
-
-
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores if it has too few splits to keep them busy."""
+    """Deal a scan out over all cores if it has too few splits to keep them busy.
+
+    The first column must identify the rows. A large table has splits enough and is not shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() * _MIN_GAIN_FROM_SPREADING <= cores:
-        return scan.repartition(cores)
+        return scan.repartition(cores, scan.columns[0])
     return scan
 
 

@@ -1 +1,9 @@
-"""Structured Streaming jobs that keep tables current as rows and files arrive."""
+"""Structured Streaming jobs that keep tables current as rows and files arrive.
+
+Each job returns a `DataStreamWriter` that is ready but for its trigger:
+
+    keep_patients_current(stream, path).trigger(processingTime="1 minute").start()
+
+Started again on the same path, a job resumes where it stopped. A row counts however late it is,
+so there are no watermarks.
+"""

@@ -1,105 +1,135 @@
-"""Updates for streams of staged rows and of facts, which may arrive in any order."""
+"""Jobs on streams of staged rows and of facts, which may arrive in any order."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from wardstar.functions.keys import identifies_patient, match_key, patient_source_id
-from wardstar.functions.measures import is_known, or_zero
-from wardstar.operators.merge import fold_into
+from wardstar.functions.measures import is_discharged, is_known, or_zero
+from wardstar.operators.asof import with_nearest_event
+from wardstar.operators.incremental import read_current, upsert
+from wardstar.operators.joins import narrowed
 from wardstar.reports.capacity import nightly_occupancy
-from wardstar.reports.journeys import readmissions
+from wardstar.reports.journeys import READMISSION_DAYS
 from wardstar.schemas import FACTS, HOSPITALS, PATIENT_FIELDS, UNKNOWN_ID
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import Star
-from wardstar.streaming.runner import Changes
+from wardstar.streaming.sink import Changes, to_tables
 from wardstar.warehouse.facts import unseen_admissions
 from wardstar.warehouse.members import latest_visit_first, lowest_ids, staged_key
 
-CURRENT_PATIENTS = "current_patients"
 REVISED_NIGHTS = "revised_nights"
 ALERT_LOG = "readmission_alerts"
+_PATIENTS = "current_patients"
 _STORED_NIGHTS = "stored_nights"
 _STAYS = "stays"
 
 
-def upsert_patients(store: TableStore, staged: DataFrame, buckets: int = 8) -> Changes:
-    """Upsert `CURRENT_PATIENTS`: each patient's values at their latest visit, and their visits.
+def keep_patients_current(staged: DataFrame, path: str) -> DataStreamWriter:
+    """Keep each patient's values at their latest visit, and their number of visits.
 
-    The table is hashed into `buckets`, which must stay the same for its lifetime, and only those
-    that a delivery touches are rewritten.
+    The running result is Spark's streaming state, so a delivery reads and upserts only the
+    patients that it names.
     """
-    latest = [*PATIENT_FIELDS, "age", "date_of_admission", "source_admission_id"]
+    last_admission = F.col("date_of_admission").alias("last_admission_date")
+    visit = F.struct(*PATIENT_FIELDS, "age", last_admission)
+    patients = (
+        staged.where(identifies_patient())
+        .groupBy(match_key(patient_source_id()).alias("patient_key"))
+        .agg(F.min_by(visit, latest_visit_first()).alias("visit"), F.count("*").alias("admissions"))
+        .select("patient_key", "visit.*", "admissions")
+    )
+
+    def store_changed(store: TableStore, changed: DataFrame) -> Changes:
+        return Changes(replace={_PATIENTS: upsert(store, _PATIENTS, changed, "patient_key")})
+
+    return to_tables(patients, path, store_changed)
+
+
+def current_patients(store: TableStore) -> DataFrame:
+    """The table that `keep_patients_current` keeps."""
+    return read_current(store, _PATIENTS, "patient_key")
 
-    def combine(rows: DataFrame) -> DataFrame:
-        winner = F.min_by(F.struct(*latest), latest_visit_first()).alias("winner")
-        per_patient = rows.groupBy("patient_key").agg(winner, F.sum("admissions").alias("admissions"))
-        return per_patient.select("patient_key", "winner.*", "admissions")
 
-    visits = staged.where(identifies_patient()).select(
-        match_key(patient_source_id()).alias("patient_key"),
-        *latest,
-        F.lit(1).cast("long").alias("admissions"),
+def keep_occupancy_current(staged: DataFrame, path: str, star: Star) -> DataStreamWriter:
+    """Keep `REVISED_NIGHTS`, the nights on which unseen admissions add to the stored occupancy."""
+    stays = staged.select("source_admission_id", "hospital", "date_of_admission", "discharge_date")
+    return to_tables(stays, path, partial(_add_occupancy, star=star))
+
+
+def raise_alerts(facts: DataFrame, path: str) -> DataStreamWriter:
+    """Write to `ALERT_LOG` each readmission that a delivery reveals or gives a closer discharge."""
+    stays = facts.where(is_known("patient_id")).select(
+        "admission_id", "patient_id", "admission_date", "discharge_date"
     )
-    bucket = F.pmod(F.hash("patient_key"), F.lit(buckets))
-    patients = fold_into(store, CURRENT_PATIENTS, visits, combine, slice_by=bucket)
-    return Changes(replace={CURRENT_PATIENTS: patients})
+    return to_tables(stays, path, _revise_alerts)
 
 
-def add_occupancy(store: TableStore, staged: DataFrame, star: Star) -> Changes:
-    """Update `REVISED_NIGHTS`, the nights on which unseen admissions add to the stored occupancy.
+def current_alerts(store: TableStore) -> DataFrame:
+    """One row per readmission, with the closest earlier discharge that `raise_alerts` has seen."""
+    return read_current(store, ALERT_LOG, "admission_id")
 
-    The occupancy of the stored facts is computed with the first delivery and kept.
-    """
+
+def _add_occupancy(store: TableStore, stays: DataFrame, star: Star) -> Changes:
+    """The occupancy of the stored facts is computed with the first delivery and kept."""
     stored = store.tables.get(_STORED_NIGHTS) or store.write(
         _STORED_NIGHTS, nightly_occupancy(star[FACTS])
     )
     admissions = (
-        unseen_admissions(materialize(staged, "delivery"), star[FACTS])
+        unseen_admissions(materialize(stays, "delivery"), star[FACTS])
         .select(staged_key(HOSPITALS), "admission_date", "discharge_date")
         .join(lowest_ids(star[HOSPITALS], HOSPITALS), "match_key", "left")
         .fillna(UNKNOWN_ID, "hospital_id")
     )
-    nights = nightly_occupancy(admissions).withColumn("added_beds", F.col("occupied_beds"))
-
-    def combine(rows: DataFrame) -> DataFrame:
-        night = ["hospital_id", "night_date"]
-        return (
-            rows.groupBy(*night)
-            .agg(F.sum("added_beds").alias("added_beds"))
-            .join(store.scan(stored), night, "left")
-            .withColumn("occupied_beds", or_zero("occupied_beds") + F.col("added_beds"))
-        )
-
-    revised = fold_into(store, REVISED_NIGHTS, nights, combine)
+    night = ["hospital_id", "night_date"]
+    added = nightly_occupancy(admissions).toDF(*night, "added_beds")
+    if REVISED_NIGHTS in store.tables:
+        added = added.union(store.read(REVISED_NIGHTS).select(*added.columns))
+    revised = (
+        added.groupBy(*night)
+        .agg(F.sum("added_beds").alias("added_beds"))
+        .join(store.scan(stored), night, "left")
+        .withColumn("occupied_beds", or_zero("occupied_beds") + F.col("added_beds"))
+    )
+    revised = store.write(REVISED_NIGHTS, revised)
     return Changes(replace={_STORED_NIGHTS: stored, REVISED_NIGHTS: revised})
 
 
-def raise_alerts(store: TableStore, facts: DataFrame) -> Changes:
-    """Append to `ALERT_LOG` the readmissions that a delivery reveals, or gives a closer discharge.
-
-    Only the stays of the delivery's patients are looked at again. A late stay never undoes an
-    alert, so the log only grows; `current_alerts` reads the last revision of each.
-    """
-    arrived = facts.where(is_known("patient_id")).select(
-        "admission_id", "patient_id", "admission_date", "discharge_date"
-    )
-    new_stays = store.write(_STAYS, arrived)
-    patients = materialize(store.scan(new_stays).select("patient_id").distinct(), "patients")
-    stays = store.scan(store.content(_STAYS, arrived.schema) + new_stays)
-    alerts = readmissions(stays.join(patients, "patient_id", "left_semi"))
-
-    logged = store.scan(store.content(ALERT_LOG, alerts.schema))
-    logged = logged.join(patients, "patient_id", "left_semi")
-    news = alerts.join(logged, ["admission_id", "prior_admission_id"], "left_anti")
-    news = news.select(*alerts.columns, F.lit(store.version + 1).alias("revision"))
-    return Changes(append={_STAYS: new_stays, ALERT_LOG: store.write(ALERT_LOG, news)})
+def _revise_alerts(store: TableStore, stays: DataFrame) -> Changes:
+    """Past stays are a table: one patient's could be too many for a value in a state store."""
+    earlier = store.scan(store.content(_STAYS, stays.schema))
+    written = store.write(_STAYS, stays)
+    arrived = store.scan(written)
+    earlier = narrowed(earlier, F.col("patient_id"), arrived.select("patient_id"), arrived.count())
+    both = arrived.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+    alerts = upsert(store, ALERT_LOG, _new_readmissions(both), "admission_id")
+    return Changes(append={_STAYS: written}, replace={ALERT_LOG: alerts})
 
 
-def current_alerts(store: TableStore) -> DataFrame:
-    """One row per readmission, with the closest earlier discharge known so far."""
+def _new_readmissions(stays: DataFrame) -> DataFrame:
+    """The readmissions in which the stay, or the closest discharge before it, `is_new`."""
+    discharges = (
+        stays.where(is_discharged())
+        .groupBy("patient_id", F.col("discharge_date").alias("day"))
+        .agg(F.min("admission_id").alias("id"), F.min_by("is_new", "admission_id").alias("is_new"))
+    )
+    visits = stays.select("patient_id", F.col("admission_date").alias("day")).distinct()
+    returns = (
+        with_nearest_event(visits, discharges, "patient_id", READMISSION_DAYS, "back")
+        .where(F.isnotnull("event"))
+        .toDF("patient_id", "admission_date", "prior")
+    )
     return (
-        store.read(ALERT_LOG)
-        .groupBy("admission_id", "patient_id", "admission_date")
-        .agg(*(F.max_by(name, "revision").alias(name) for name in ("prior_admission_id", "gap_days")))
+        stays.join(returns, ["patient_id", "admission_date"])
+        .where(F.col("is_new") | F.col("prior.is_new"))
+        .select(
+            "admission_id",
+            "patient_id",
+            "admission_date",
+            F.col("prior.id").alias("prior_admission_id"),
+            F.datediff("admission_date", "prior.day").alias("gap_days"),
+        )
     )

@@ -1,19 +1,21 @@
-"""Updates for a stream of raw lines."""
+"""Jobs on a stream of raw lines."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from wardstar.feed.cleaning import clean_fields, complete_lines, missing_count
 from wardstar.feed.widths import is_too_wide
 from wardstar.functions.dates import month_start
 from wardstar.functions.keys import admission_key, hospital_key
-from wardstar.functions.measures import total
+from wardstar.operators.incremental import add_to_totals
 from wardstar.operators.joins import unseen
-from wardstar.operators.merge import fold_into, summing
-from wardstar.schemas import FIELD_NAMES
+from wardstar.schemas import FIELD_NAMES, RAW, TOTAL
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import Content, TableStore
-from wardstar.streaming.runner import Changes
+from wardstar.streaming.sink import Changes, to_tables
 
 ACCEPTED = "accepted_lines"
 QUARANTINED = "quarantined_lines"
@@ -21,64 +23,70 @@ ROUTE_COUNTS = "route_counts"
 MONTHLY_REVENUE = "monthly_revenue"
 _COUNTED = "counted_admissions"
 
+_ROUTES = ("accepted", "incomplete", "too_wide")
+
 
-def route_lines(store: TableStore, lines: DataFrame) -> Changes:
-    """Send each line to `ACCEPTED`, typed, or to `QUARANTINED`, and update `ROUTE_COUNTS`.
+def route_lines(lines: DataFrame, path: str) -> DataStreamWriter:
+    """Send each line to `ACCEPTED`, typed, or to `QUARANTINED`, and keep `ROUTE_COUNTS`.
 
-    A quarantined line keeps its original `cells`, and its `route` gives the reason. Both outputs
-    come from one write, so a line is cleaned once and lands in exactly one of them.
+    A quarantined line keeps its original `cells`, and its `route` gives the reason.
     """
     route = F.when(is_too_wide(), "too_wide").when(missing_count() > 0, "incomplete")
-    is_rejected = F.col("route") != "accepted"
     routed = (
         clean_fields(lines.withColumn("cells", F.struct(*FIELD_NAMES)))
         .withColumn("route", route.otherwise("accepted"))
         .select(
-            *lines.columns,
+            *RAW.columns,
             hospital_key(F.col("hospital")).alias("hospital_key"),
             "route",
-            F.when(is_rejected, F.col("cells")).alias("cells"),
-        )
-    )
-    written = store.write("routed_lines", routed, slice_by=is_rejected.cast("int"))
-
-    counts = (
-        store.scan(written)
-        .groupBy("batch_id", "hospital_key")
-        .agg(
-            F.count("*").alias("lines_read"),
-            *(
-                F.count_if(F.col("route") == name).alias(name)
-                for name in ("accepted", "incomplete", "too_wide")
-            ),
+            F.when(F.col("route") != "accepted", F.col("cells")).alias("cells"),
         )
     )
-    totals = fold_into(store, ROUTE_COUNTS, counts, summing("batch_id", "hospital_key"))
-    outputs = {
-        ACCEPTED: Content(routed.select(*lines.columns).schema, written.only([0]).folders),
-        QUARANTINED: Content(routed.drop(*FIELD_NAMES).schema, written.only([1]).folders),
-    }
-    return Changes(append=outputs, replace={ROUTE_COUNTS: totals})
+    return to_tables(routed, path, _store_routed)
 
 
-def add_revenue(store: TableStore, lines: DataFrame, facts: DataFrame) -> Changes:
-    """Add to `MONTHLY_REVENUE` the admissions that are neither in `facts` nor counted already."""
-    key = "source_admission_id"
+def keep_revenue_current(lines: DataFrame, path: str, facts: DataFrame) -> DataStreamWriter:
+    """Keep `MONTHLY_REVENUE` per hospital, counting once each admission that isn't in `facts`."""
     admissions = complete_lines(lines).select(
-        admission_key().alias(key),
+        admission_key().alias("source_admission_id"),
         hospital_key(F.col("hospital")).alias("hospital_key"),
         month_start("date_of_admission").alias("month_start"),
         "billing_amount",
     )
+    return to_tables(admissions, path, partial(_add_revenue, facts=facts))
+
+
+def _store_routed(store: TableStore, routed: DataFrame) -> Changes:
+    """Both outputs come from one write, so a line is cleaned once and lands in exactly one."""
+    written = store.write("routed_lines", routed, slice_by=F.col("route"))
+    ones = store.scan(written).selectExpr(
+        "batch_id",
+        "hospital_key",
+        "1L AS lines_read",
+        *(f"bigint(route = '{route}') AS {route}" for route in _ROUTES),
+    )
+    counts = add_to_totals(store, ROUTE_COUNTS, ones, ["batch_id", "hospital_key"])
+    accepted = written.only(["accepted"])
+    outputs = {
+        ACCEPTED: Content(routed.select(*RAW.columns).schema, accepted.folders),
+        QUARANTINED: Content(routed.drop(*FIELD_NAMES).schema, (written - accepted).folders),
+    }
+    return Changes(append=outputs, replace={ROUTE_COUNTS: counts})
+
+
+def _add_revenue(store: TableStore, admissions: DataFrame, facts: DataFrame) -> Changes:
+    """The counted keys are a table: a streaming `dropDuplicates` gives one task all copies."""
+    key = "source_admission_id"
     admissions = materialize(admissions.dropDuplicates([key]), "admissions")
     counted = store.scan(store.content(_COUNTED, admissions.schema))
     known = facts.select(key).union(counted.select(key))
     new = store.write(_COUNTED, unseen(admissions, known, key))
 
-    revenue = (
-        store.scan(new)
-        .groupBy("hospital_key", "month_start")
-        .agg(F.count("*").alias("admissions"), total("billing_amount").alias("total_billing"))
+    revenue = store.scan(new).select(
+        "hospital_key",
+        "month_start",
+        F.lit(1).cast("long").alias("admissions"),
+        F.col("billing_amount").cast(TOTAL).alias("total_billing"),
     )
-    totals = fold_into(store, MONTHLY_REVENUE, revenue, summing("hospital_key", "month_start"))
+    totals = add_to_totals(store, MONTHLY_REVENUE, revenue, ["hospital_key", "month_start"])
     return Changes(append={_COUNTED: new}, replace={MONTHLY_REVENUE: totals})

@@ -4,14 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstar.folders import read_feed, read_star, read_table, working_copy
 from wardstar.schemas import FACTS, RAW, STAGING, UPLOAD_FILES
 from wardstar.sources.csv_files import write_batches
-from wardstar.sources.filesystem import FileSystem
 from wardstar.sources.scratch import scratch_path
-from wardstar.sources.tables import read_feed, read_star, read_table
 from wardstar.streaming import admissions, lines, uploads
-from wardstar.streaming.runner import replay
-from wardstar.warehouse.queries import working_copy
+from wardstar.streaming.replay import deliver, replay
 from wardstar.warehouse.tables import Warehouse
 
 
@@ -19,16 +17,9 @@ def ingest_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the raw batches to a watched folder, with a restart halfway. Return the new facts."""
     outbox, inbox, log = (scratch_path(spark, name) for name in ("outbox", "inbox", "log"))
     write_batches(read_table(spark, data_dir, RAW), outbox, "batch_id")
-    files = FileSystem(spark, outbox)
-    files.make_folder(inbox)
-    batches = sorted(files.names_in(outbox), key=lambda name: int(name.partition("=")[2]))
-
     before = working_copy(spark, data_dir)
-    halfway = len(batches) // 2
-    for arriving in (batches[:halfway], batches[halfway:]):
-        for name in arriving:
-            files.move(f"{outbox}/{name}", f"{inbox}/{name}")
-        uploads.watch_folder(spark, inbox, before.path, log).awaitTermination()
+    watcher = partial(uploads.watch_folder, spark, inbox, before.path, log)
+    deliver(spark, outbox, inbox, watcher, one_by_one=False)
     return (
         Warehouse(spark, before.path)
         .added_since(before, FACTS)
@@ -58,21 +49,20 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hospital_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue per hospital from arriving lines, counting each admission once."""
-    update = partial(lines.add_revenue, facts=read_table(spark, data_dir, FACTS))
-    return replay(read_feed(spark, data_dir), update).read(lines.MONTHLY_REVENUE)
+    job = partial(lines.keep_revenue_current, facts=read_table(spark, data_dir, FACTS))
+    return replay(read_feed(spark, data_dir), job).read(lines.MONTHLY_REVENUE)
 
 
 def stream_patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a current patient table from staged rows that arrive in any order."""
-    store = replay(read_table(spark, data_dir, STAGING), admissions.upsert_patients)
-    patients = store.read(admissions.CURRENT_PATIENTS).drop("source_admission_id")
-    return patients.withColumnRenamed("date_of_admission", "last_admission_date")
+    store = replay(read_table(spark, data_dir, STAGING), admissions.keep_patients_current)
+    return admissions.current_patients(store)
 
 
 def stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep nightly occupancy current as staged admissions arrive on top of the stored facts."""
-    update = partial(admissions.add_occupancy, star=read_star(spark, data_dir))
-    return replay(read_table(spark, data_dir, STAGING), update).read(admissions.REVISED_NIGHTS)
+    job = partial(admissions.keep_occupancy_current, star=read_star(spark, data_dir))
+    return replay(read_table(spark, data_dir, STAGING), job).read(admissions.REVISED_NIGHTS)
 
 
 def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

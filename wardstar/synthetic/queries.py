@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstar.folders import read_table
 from wardstar.schemas import RAW
 from wardstar.sources.csv_files import read_batches, write_batches
 from wardstar.sources.scratch import scratch_path
-from wardstar.sources.tables import read_table
 from wardstar.synthetic.generator import admission_lines, hospital_catalogue
 
 _PLACE_COUNT = 8

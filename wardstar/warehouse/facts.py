@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.measures import stay_days
 from wardstar.operators.joins import unseen
 from wardstar.operators.merge import merge
-from wardstar.operators.numbering import highest_id, number_rows
+from wardstar.operators.numbering import number_rows
 from wardstar.schemas import DIMENSIONS, FACTS, UNKNOWN_ID, Dimension
 from wardstar.sources.tables import Star
 from wardstar.warehouse.members import staged_key
@@ -30,22 +30,24 @@ def unseen_admissions(staging: DataFrame, facts: DataFrame) -> DataFrame:
     return unseen(dated_admissions(staging), facts, "source_admission_id")
 
 
-def new_admission_ids(staged: DataFrame, facts: DataFrame) -> DataFrame:
+def new_admission_ids(
+    staged: DataFrame, facts: DataFrame, highest_id: int, size: int | None = None
+) -> DataFrame:
     """The `admission_id` and first `batch_id` of each dated business key that isn't stored.
 
-    Ids follow the stored ones without gaps, by batch and then by key, so they are the same in
-    every run.
+    Ids follow `highest_id` without gaps, by batch and then by key, so they are the same in every
+    run. `size` is the number of staged rows, if it is known.
     """
     key = "source_admission_id"
-    firsts = dated_admissions(staged).groupBy(key).agg(F.min("batch_id").alias("batch_id"))
-    new = unseen(firsts, facts, key)
-    return number_rows(new, ["batch_id", key], FACTS.id, highest_id(facts, FACTS.id))
+    new = unseen(dated_admissions(staged), facts, key, size)
+    firsts = new.groupBy(key).agg(F.min("batch_id").alias("batch_id"))
+    return number_rows(firsts, ["batch_id", key], FACTS.id, after=highest_id)
 
 
 def new_facts(
     staged: DataFrame, ids: DataFrame, resolved: Mapping[Dimension, DataFrame]
 ) -> DataFrame:
-    """The facts for the staged rows that got an id. A member that isn't found is the unknown one."""
+    """The facts for the staged rows that got an id. A failed lookup gives the unknown member."""
     rows = staged.join(ids, ["source_admission_id", "batch_id"])
     for dimension, members in resolved.items():
         lookup = members.select("match_key", dimension.id, F.col("batch_id").alias("added_by"))

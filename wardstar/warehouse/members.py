@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from wardstar.functions.keys import identifies_patient, match_key, patient_source_id
 from wardstar.functions.measures import coordinate_pair
 from wardstar.functions.text import is_blank
-from wardstar.operators.numbering import highest_id, number_rows
+from wardstar.operators.numbering import number_rows, number_within_groups
 from wardstar.schemas import COORDINATE_FIELDS, HOSPITALS, PATIENT_FIELDS, PATIENTS, Dimension
-from wardstar.sources.scratch import materialize
 
 
 def staged_key(dimension: Dimension) -> Column:
@@ -31,25 +30,30 @@ def latest_visit_first() -> Column:
     )
 
 
+def stored_key(dimension: Dimension) -> Column:
+    """The `match_key` of a stored member."""
+    return match_key(dimension.natural_key).alias("match_key")
+
+
 def lowest_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The member that each `match_key` stands for. Among repeated names, the oldest wins."""
-    key = match_key(dimension.natural_key).alias("match_key")
-    return stored.groupBy(key).agg(F.min(dimension.id).alias(dimension.id))
+    return stored.groupBy(stored_key(dimension)).agg(F.min(dimension.id).alias(dimension.id))
 
 
-def resolve_members(staged: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row per `match_key` in the staged rows, with its stored id or the next free one.
+def resolve_members(
+    staged: DataFrame, stored: DataFrame, dimension: Dimension, highest_id: int
+) -> DataFrame:
+    """One row per `match_key` in the staged rows, with its stored id or one above `highest_id`.
 
     A new member also has its values and the `batch_id` that brings it; for others that is null.
     A key that is neither stored nor fit to be a member, such as an empty name, has a null id.
     """
     proposals = _propose_patients(staged) if dimension is PATIENTS else _propose(staged, dimension)
-    known = lowest_ids(stored, dimension).join(proposals, "match_key", "left_semi")
-    members = proposals.join(known, "match_key", "left").withColumn(
+    members = proposals.join(lowest_ids(stored, dimension), "match_key", "left").withColumn(
         "batch_id", F.when(F.isnull(dimension.id), F.col("batch_id"))
     )
     new_first = [F.asc_nulls_last("batch_id"), "match_key"]
-    numbered = number_rows(members, new_first, "free_id", highest_id(stored, dimension.id))
+    numbered = number_rows(members, new_first, "free_id", after=highest_id)
     member_id = F.when(F.isnotnull("batch_id"), F.col("free_id")).otherwise(F.col(dimension.id))
     return numbered.withColumn(dimension.id, member_id).drop("free_id")
 
@@ -59,23 +63,39 @@ def new_members(resolved: DataFrame, dimension: Dimension) -> DataFrame:
     return resolved.where(F.isnotnull("batch_id")).select(*dimension.columns, "batch_id")
 
 
-def patient_updates(staged: DataFrame, patients: DataFrame, commit: Column) -> DataFrame:
-    """The new values that each commit gives to `patients`, from its latest row for each of them.
+def rank_visits(staged: DataFrame) -> DataFrame:
+    """Number each patient's staged rows from 1, latest first. The first gives their values."""
+    visits = staged.where(identifies_patient()).select(
+        "source_admission_id", staged_key(PATIENTS), "date_of_admission"
+    )
+    ranked = number_within_groups(visits, "match_key", [latest_visit_first()], "visit_rank")
+    return ranked.withColumnRenamed("match_key", "patient_key")
+
+
+def latest_patient_values(staged: DataFrame, commit: Column) -> DataFrame:
+    """Per `match_key` and commit, the `new` values from its latest row, and the `old` ones.
 
-    `commit` groups the batches that become visible together, in order; it takes few values.
+    `commit` groups the batches that become visible together, in order; it takes few values. `old`
+    is what an earlier one of these commits set, or null.
     """
-    values = F.struct(*PATIENT_FIELDS)
     last_batch_first = F.struct(F.bitwise_not("batch_id"), latest_visit_first())
-    winners = (
+    return (
         staged.where(identifies_patient())
         .groupBy(staged_key(PATIENTS), commit.alias("commit"))
-        .agg(F.min_by(values, last_batch_first).alias("new"), F.max("batch_id").alias("batch_id"))
+        .agg(
+            F.min_by(F.struct(*PATIENT_FIELDS), last_batch_first).alias("new"),
+            F.max("batch_id").alias("batch_id"),
+        )
         .withColumn("old", F.lag("new").over(Window.partitionBy("match_key").orderBy("commit")))
     )
+
+
+def patient_updates(latest_values: DataFrame, patients: DataFrame) -> DataFrame:
+    """The `latest_patient_values` that change one of `patients`, with its id."""
+    stored = F.struct(*PATIENT_FIELDS).alias("stored")
     return (
-        patients.select("patient_id", match_key(PATIENTS.natural_key).alias("match_key"), values)
-        .toDF("patient_id", "match_key", "stored")
-        .join(materialize(winners, "patient-winners"), "match_key")
+        patients.select("patient_id", stored_key(PATIENTS), stored)
+        .join(latest_values, "match_key")
         .where(F.col("new") != F.coalesce("old", "stored"))
         .select("patient_id", "new.*", "batch_id")
     )
@@ -84,21 +104,19 @@ def patient_updates(staged: DataFrame, patients: DataFrame, commit: Column) -> D
 def _propose(staged: DataFrame, dimension: Dimension) -> DataFrame:
     """Per name, the smallest spelling, and coordinate pair, of the first batch that has it."""
     name = F.col(dimension.staged_fields[0])
+    axes = COORDINATE_FIELDS if dimension is HOSPITALS else ()
     choices = {"member": F.struct("batch_id", name.alias(dimension.natural_key))}
-    if dimension is HOSPITALS:
+    if axes:
         pair = coordinate_pair()
         choices["site"] = F.struct("batch_id", pair.isNull().alias("unknown"), pair.alias("pair"))
-    firsts = (
-        staged.select(
-            staged_key(dimension),
-            *(F.when(~is_blank(name), choice).alias(label) for label, choice in choices.items()),
-        )
-        .distinct()
-        .groupBy("match_key")
-        .agg(*(F.min(label).alias(label) for label in choices))
+    is_named = ~is_blank(name)
+    return (
+        staged.groupBy(name, *axes)
+        .agg(F.min("batch_id").alias("batch_id"))
+        .groupBy(staged_key(dimension))
+        .agg(*(F.min(F.when(is_named, choice)).alias(label) for label, choice in choices.items()))
+        .select("match_key", "member.*", *(f"site.pair.{axis}" for axis in axes))
     )
-    site = [f"site.pair.{axis}" for axis in COORDINATE_FIELDS if dimension is HOSPITALS]
-    return firsts.select("match_key", "member.*", *site)
 
 
 def _propose_patients(staged: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """The warehouse jobs, run on a working copy of the tables of a data folder."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from contextlib import nullcontext, suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.folders import read_star, read_table, working_copy
+from wardstar.operators.numbering import highest_id
 from wardstar.schemas import (
     DIMENSIONS,
     DOCTORS,
@@ -15,75 +17,43 @@ from wardstar.schemas import (
     INSURERS,
     PATIENTS,
     STAGING,
-    STAR_TABLES,
-    UNKNOWN_ID,
     WAREHOUSE_TABLES,
     Dimension,
-    Table,
 )
 from wardstar.sources import jdbc
 from wardstar.sources.csv_files import read_batches
 from wardstar.sources.scratch import materialize, scratch_path
 from wardstar.sources.store import TableStore
-from wardstar.sources.tables import read_star, read_table
-from wardstar.warehouse import exports, facts
+from wardstar.warehouse import census, exports, facts
 from wardstar.warehouse.loading import Load, load_dimension, load_staging
-from wardstar.warehouse.tables import PATIENT_UPDATES, Warehouse, clone_warehouse, create_warehouse
+from wardstar.warehouse.members import rank_visits
+from wardstar.warehouse.tables import PATIENT_UPDATES, Warehouse, create_warehouse
 
 
 class _DrillOutage(Exception):
     """The failure that the recovery drill causes on purpose."""
 
 
-def working_copy(
-    spark: SparkSession, data_dir: str, tables: Iterable[Table] = STAR_TABLES
-) -> Warehouse:
-    """A warehouse in scratch storage that starts out as the stored tables."""
-    return clone_warehouse(spark, data_dir, scratch_path(spark, "warehouse"), tables)
-
-
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each table's rows after setting up an existing warehouse, and after resetting it."""
-    copy = working_copy(spark, data_dir, WAREHOUSE_TABLES)
-    counts = []
-    for phase in ("create", "reset"):
-        warehouse = create_warehouse(spark, copy.path, reset=phase == "reset")
-        for table in WAREHOUSE_TABLES:
-            is_unknown = F.col(table.id) == UNKNOWN_ID if table in DIMENSIONS else F.lit(False)
-            counts.append(
-                warehouse.read(table).agg(
-                    F.lit(phase).alias("phase"),
-                    F.lit(table.name).alias("table_name"),
-                    F.count("*").alias("row_count"),
-                    F.count_if(is_unknown).alias("unknown_members"),
-                )
-            )
-    return reduce(DataFrame.union, counts)
+    path = working_copy(spark, data_dir, WAREHOUSE_TABLES).path
+    sizes = {
+        "create": census.table_sizes(create_warehouse(spark, path)),
+        "reset": census.table_sizes(create_warehouse(spark, path, reset=True)),
+    }
+    return _stacked("phase", sizes)
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged batch twice and count what each run does. The second does nothing."""
-    before = working_copy(spark, data_dir)
-    measures = ("rows_before", "inserted", "updated", "rows_after")
-    counted = []
+    staging = read_table(spark, data_dir, STAGING)
+    path = working_copy(spark, data_dir).path
+    runs = {}
     for run_no in (1, 2):
-        load = load_staging(read_table(spark, data_dir, STAGING), before.path)
-        after = Warehouse(spark, before.path)
-        parts = {(PATIENTS, "updated"): load.added(PATIENT_UPDATES)}
-        for table in STAR_TABLES:
-            parts[table, "rows_before"] = before.read(table)
-            parts[table, "inserted"] = load.added(table)
-            parts[table, "rows_after"] = after.read(table)
-        for (table, measure), rows in parts.items():
-            counted.append(rows.select(F.lit(run_no), F.lit(table.name), F.lit(measure)))
-        before = after
-    return (
-        reduce(DataFrame.union, counted)
-        .toDF("run_no", "table_name", "measure")
-        .unionByName(_runs_and_tables(spark), allowMissingColumns=True)
-        .groupBy("run_no", "table_name")
-        .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in measures))
-    )
+        before = Warehouse(spark, path)
+        load_staging(staging, path)
+        runs[run_no] = census.growth(before, Warehouse(spark, path))
+    return _stacked("run_no", runs).drop("max_id")
 
 
 def all_or_nothing_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,57 +63,57 @@ def all_or_nothing_load(spark: SparkSession, data_dir: str) -> DataFrame:
         raise _DrillOutage
 
     staging = read_table(spark, data_dir, STAGING)
-    before = working_copy(spark, data_dir)
+    start = working_copy(spark, data_dir)
+    seen = {"before": Warehouse(spark, start.path)}
     with suppress(_DrillOutage):
-        load_staging(staging, before.path, after_dimensions=fail)
-    stopped = Warehouse(spark, before.path)
-    load_staging(staging, before.path)
-    states = {"before": before, "stopped": stopped, "restarted": Warehouse(spark, before.path)}
-
-    counts = []
-    for phase, warehouse in states.items():
-        for table in STAR_TABLES:
-            changed = warehouse.added_since(before, table).select(table.id)
-            if table is PATIENTS:
-                changed = changed.union(warehouse.added_since(before, PATIENT_UPDATES)[[table.id]])
-            ids = warehouse.read(table).select(table.id)
-            counts.append(
-                ids.unionByName(changed.toDF("changed"), allowMissingColumns=True).agg(
-                    F.lit(phase).alias("phase"),
-                    F.lit(table.name).alias("table_name"),
-                    F.count(table.id).alias("row_count"),
-                    F.max(table.id).alias("max_id"),
-                    F.count("changed").alias("changed_rows"),
-                )
-            )
-    return reduce(DataFrame.union, counts)
+        load_staging(staging, start.path, after_dimensions=fail)
+    seen["stopped"] = Warehouse(spark, start.path)
+    load_staging(staging, start.path)
+    seen["restarted"] = Warehouse(spark, start.path)
+
+    phases = {phase: census.growth(start, state) for phase, state in seen.items()}
+    return _stacked("phase", phases).select(
+        "phase",
+        "table_name",
+        F.col("rows_after").alias("row_count"),
+        "max_id",
+        (F.col("inserted") + F.col("updated")).alias("changed_rows"),
+    )
 
 
 def load_dim_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The doctor dimension after the staged batch's unseen doctors are added."""
-    return _after_inserts(spark, data_dir, DOCTORS)
+    doctors, _ = _load_one_dimension(spark, data_dir, DOCTORS)
+    return doctors
 
 
 def load_dim_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospital dimension after unseen hospitals are added. Stored coordinates never change."""
-    return _after_inserts(spark, data_dir, HOSPITALS)
+    hospitals, _ = _load_one_dimension(spark, data_dir, HOSPITALS)
+    return hospitals
 
 
 def load_dim_insurance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insurer dimension after the staged batch's unseen insurers are added."""
-    return _after_inserts(spark, data_dir, INSURERS)
+    insurers, _ = _load_one_dimension(spark, data_dir, INSURERS)
+    return insurers
 
 
 def load_dim_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient dimension after each patient's latest staged row is upserted."""
     patients, load = _load_one_dimension(spark, data_dir, PATIENTS)
     updated = load.added(PATIENT_UPDATES).select(PATIENTS.id, F.lit(True).alias("is_updated"))
-    change = F.when(F.isnotnull("batch_id"), "inserted").when(F.col("is_updated"), "updated")
+    change = F.when(F.col("is_new"), "inserted").when(F.col("is_updated"), "updated")
     return patients.join(updated, PATIENTS.id, "left").select(
         *PATIENTS.columns, change.otherwise("unchanged").alias("change_type")
     )
 
 
+def rank_patient_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number each patient's staged rows, latest first, to show which one updates the patient."""
+    return rank_visits(read_table(spark, data_dir, STAGING))
+
+
 def load_fact_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that loading the staged batch appends, with the names of their members."""
     path = working_copy(spark, data_dir).path
@@ -160,7 +130,8 @@ def load_fact_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense, repeatable ids that the staged batch's unseen admissions get."""
     staged = read_table(spark, data_dir, STAGING).withColumn("batch_id", F.lit(1))
-    return facts.new_admission_ids(staged, read_table(spark, data_dir, FACTS)).drop("batch_id")
+    stored = read_table(spark, data_dir, FACTS)
+    return facts.new_admission_ids(staged, stored, highest_id(stored, FACTS.id)).drop("batch_id")
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,21 +170,18 @@ def publish_reporting_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.publish_report(read_star(spark, data_dir), scratch_path(spark, "reporting"))
 
 
-def _runs_and_tables(spark: SparkSession) -> DataFrame:
-    """A row for every run and table, so that an empty table is reported too."""
-    names = F.explode(F.lit([table.name for table in STAR_TABLES])).alias("table_name")
-    return spark.range(1, 3, numPartitions=1).select(F.col("id").cast("int").alias("run_no"), names)
+def _stacked(name: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
+    """The union of `parts`, each with its label in a first column `name`."""
+    labelled = (rows.select(F.lit(label).alias(name), "*") for label, rows in parts.items())
+    return reduce(DataFrame.union, labelled)
 
 
 def _load_one_dimension(
     spark: SparkSession, data_dir: str, dimension: Dimension
 ) -> tuple[DataFrame, Load]:
+    """Load the staged batch into a written copy of a dimension, and mark what `is_new` in it."""
     warehouse = working_copy(spark, data_dir, [dimension])
     warehouse.compact([dimension])
     load = load_dimension(read_table(spark, data_dir, STAGING), warehouse, dimension)
-    return warehouse.read(dimension), load
-
-
-def _after_inserts(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    members, _ = _load_one_dimension(spark, data_dir, dimension)
-    return members.select(*dimension.columns, F.isnotnull("batch_id").alias("is_new"))
+    is_new = F.col("batch_id").eqNullSafe(warehouse.last_batch_id).alias("is_new")
+    return warehouse.read(dimension).select(*dimension.columns, is_new), load

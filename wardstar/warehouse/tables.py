@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardstar.functions.measures import stay_days
+from wardstar.operators.numbering import highest_id
 from wardstar.schemas import (
     FACTS,
     ID,
@@ -23,7 +24,6 @@ from wardstar.schemas import (
     struct_of,
 )
 from wardstar.session import run_together
-from wardstar.sources.filesystem import FileSystem
 from wardstar.sources.store import Content, TableStore
 from wardstar.sources.tables import Star, literal_table, table_path
 
@@ -51,21 +51,32 @@ class Warehouse:
         """The highest batch number loaded so far."""
         return self.store.marks.get("last_batch_id", 0)
 
+    def has(self, table: Table) -> bool:
+        return table.name in self.store.tables
+
+    def content(self, table: Table) -> Content:
+        return self.store.content(table.name, table.schema)
+
     def read(self, table: Table) -> DataFrame:
         """A table's current rows. Those added by a load carry its `batch_id`."""
         rows = self.store.read(table.name)
         if table is FACTS:
             return rows.withColumn("length_of_stay", F.coalesce("length_of_stay", stay_days()))
-        if table is PATIENTS and self._content(PATIENT_UPDATES).folders:
+        if table is PATIENTS and self.content(PATIENT_UPDATES).folders:
             return _with_updates(rows, self.store.read(PATIENT_UPDATES.name))
         return rows
 
     def star(self) -> Star:
         return {table: self.read(table) for table in STAR_TABLES}
 
+    def highest_id(self, table: Table) -> int:
+        """The id above which new ones start. Ids only rise, so only the last write is scanned."""
+        content = self.content(table)
+        return highest_id(self.store.scan(Content(content.schema, content.folders[-1:])), table.id)
+
     def added_since(self, earlier: "Warehouse", table: Table) -> DataFrame:
         """The rows written to a table after an earlier state, without reading the others."""
-        return self.store.scan(self._content(table) - earlier._content(table))
+        return self.store.scan(self.content(table) - earlier.content(table))
 
     def commit(
         self, batch_id: int, added: Mapping[Table, Content], staging: Content | None = None
@@ -89,9 +100,6 @@ class Warehouse:
             contents[PATIENT_UPDATES.name] = Content(PATIENT_UPDATES.schema)
         self.store.commit(replace=contents)
 
-    def _content(self, table: Table) -> Content:
-        return self.store.content(table.name, table.schema)
-
 
 def create_warehouse(spark: SparkSession, path: str, reset: bool = False) -> Warehouse:
     """Open the warehouse at `path`, creating whichever of its six tables are missing.
@@ -101,7 +109,7 @@ def create_warehouse(spark: SparkSession, path: str, reset: bool = False) -> War
     warehouse = Warehouse(spark, path)
     fresh = {}
     for table in WAREHOUSE_TABLES:
-        if reset or table.name not in warehouse.store.tables:
+        if reset or not warehouse.has(table):
             seed = [table.unknown_member] if isinstance(table, Dimension) else []
             fresh[table] = literal_table(spark, seed, stored_schema(table))
     if fresh:
@@ -110,21 +118,22 @@ def create_warehouse(spark: SparkSession, path: str, reset: bool = False) -> War
 
 
 def clone_warehouse(
-    spark: SparkSession, data_dir: str, path: str, tables: Iterable[Table] = STAR_TABLES
+    spark: SparkSession, source_path: str, path: str, tables: Iterable[Table] = STAR_TABLES
 ) -> Warehouse:
-    """Start a warehouse at `path` as a working copy of tables in a data folder.
+    """Start a warehouse at `path` as a copy of another one, or of plain Parquet tables.
 
     Loads never change a file, so the copy shares the source's files and costs nothing, however
     large they are. `Warehouse.compact` gives it files of its own.
     """
-    store = TableStore(spark, path)
-    if store.version:
+    source, clone = Warehouse(spark, source_path), Warehouse(spark, path)
+    if clone.store.version:
         raise FileExistsError(f"there already is a warehouse at {path}")
-    data_dir = FileSystem(spark, data_dir).absolute(data_dir)
-    store.commit(
-        replace={t.name: Content(stored_schema(t), (table_path(data_dir, t),)) for t in tables}
-    )
-    return Warehouse(spark, path)
+    contents = {PATIENT_UPDATES.name: source.content(PATIENT_UPDATES)}
+    for table in tables:
+        plain = Content(stored_schema(table), (table_path(source.path, table),))
+        contents[table.name] = source.store.tables.get(table.name, plain)
+    clone.store.commit(replace=contents, marks=source.store.marks)
+    return clone
 
 
 def stored_schema(table: Table) -> StructType:

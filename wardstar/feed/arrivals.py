@@ -1,6 +1,6 @@
 """Questions about the admissions in the feed that can be answered without loading it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.feed.cleaning import complete_lines
@@ -56,22 +56,18 @@ def reconcile(lines: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def lateness(lines: DataFrame) -> DataFrame:
-    """Per batch and band of lateness, its admissions and how many of them were sent before.
-
-    Those sent before are all of them less those that the batch is the first to bring, which takes
-    two aggregations and no join on the business key.
-    """
+    """Per batch and band of lateness, its admissions and how many of them were sent before."""
     sendings = (
         complete_lines(lines)
         .select(F.unhex(admission_key()).alias("key"), "date_of_admission", "batch_id")
         .distinct()
     )
-    firsts = sendings.groupBy("key", "date_of_admission").agg(F.min("batch_id").alias("batch_id"))
+    # By now a key has at most one row per batch.
+    is_repeat = F.row_number().over(Window.partitionBy("key").orderBy("batch_id")) > 1
     daily = (
-        sendings.withColumn("is_first", F.lit(False))
-        .unionByName(firsts.withColumn("is_first", F.lit(True)))
+        sendings.withColumn("is_repeat", is_repeat)
         .groupBy("batch_id", "date_of_admission")
-        .agg(F.count_if(~F.col("is_first")).alias("sent"), F.count_if("is_first").alias("new"))
+        .agg(F.count("*").alias("sent"), F.count_if("is_repeat").alias("repeats"))
     )
     arrivals = lines.groupBy("batch_id").agg(F.min("received_at").cast("date").alias("arrived"))
 
@@ -88,7 +84,7 @@ def lateness(lines: DataFrame) -> DataFrame:
         .groupBy("batch_id", band.alias("lag_band"))
         .agg(
             F.sum("sent").alias("admissions"),
-            F.sum(F.col("sent") - F.col("new")).alias("sent_before"),
+            F.sum("repeats").alias("sent_before"),
             F.max(lag).alias("max_lag_days"),
         )
     )

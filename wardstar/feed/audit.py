@@ -1,16 +1,9 @@
 """Accounts of what cleaning does to the feed, so that no line disappears unexplained."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.feed.cleaning import (
-    ADMISSION_FIELDS,
-    clean_admissions,
-    clean_fields,
-    complete_lines,
-    merge_lines,
-    missing_count,
-)
+from wardstar.feed.cleaning import ADMISSION_FIELDS, clean_admissions, clean_fields, missing_count
 from wardstar.functions.keys import admission_key
 from wardstar.functions.measures import coordinate_pair, or_zero
 from wardstar.functions.text import names_where
@@ -25,14 +18,15 @@ _ABOVE_ALL_AGES = 2**31
 
 def line_accounts(lines: DataFrame) -> DataFrame:
     """Per batch, how many lines were duplicates, incomplete, merged for their age, or clean."""
+    admission = ["batch_id", "admission", "is_complete"]
     merged = (
-        clean_fields(lines)
-        .groupBy("batch_id", *FIELD_NAMES)
+        _digests(lines)
+        .groupBy(*admission, "age")
         .count()
-        .groupBy("batch_id", *ADMISSION_FIELDS)
+        .groupBy(*admission)
         .agg(F.sum("count").alias("lines"), F.count("*").alias("versions"))
     )
-    versions, is_complete = F.col("versions"), missing_count() == 0
+    versions, is_complete = F.col("versions"), F.col("is_complete")
     return merged.groupBy("batch_id").agg(
         F.sum("lines").alias("lines_read"),
         F.sum(F.col("lines") - versions).alias("duplicates"),
@@ -49,17 +43,8 @@ def line_fates(lines: DataFrame) -> DataFrame:
     cleaned), `incomplete`, `age_merged` (a line with a lower age stands for it) and `kept`. A
     complete line also has the `kept_line_id` that stands for it, and its business key.
     """
-    is_complete = missing_count() == 0
-    admission = F.unhex(F.sha2(F.to_json(F.struct("batch_id", *ADMISSION_FIELDS)), 256))
-    digests = clean_fields(lines).select(
-        "line_id",
-        "batch_id",
-        F.when(is_complete, admission_key()).alias("source_admission_id"),
-        admission.alias("admission"),
-        F.coalesce(F.col("age").cast("long"), F.lit(_ABOVE_ALL_AGES)).alias("age"),
-    )
-    digests = materialize(digests, "line-digests")
-
+    age = F.coalesce(F.col("age").cast("long"), F.lit(_ABOVE_ALL_AGES))
+    digests = materialize(_digests(lines).withColumn("age", age), "line-digests")
     versions = digests.groupBy("admission", "age").agg(
         F.min("line_id").alias("first_line_id"), F.count("*").alias("copies")
     )
@@ -71,10 +56,10 @@ def line_fates(lines: DataFrame) -> DataFrame:
         .where(F.col("lines") > 1)
     )
 
-    line, has_key = F.col("line_id"), F.isnotnull("source_admission_id")
+    line, is_complete = F.col("line_id"), F.col("is_complete")
     fate = (
         F.when(line != F.col("first_line_id"), "duplicate")
-        .when(~has_key, "incomplete")
+        .when(~is_complete, "incomplete")
         .when(line != F.col("kept_line_id"), "age_merged")
         .otherwise("kept")
     )
@@ -85,27 +70,31 @@ def line_fates(lines: DataFrame) -> DataFrame:
             "line_id",
             "batch_id",
             fate.alias("fate"),
-            F.when(has_key, F.coalesce("kept_line_id", line)).alias("kept_line_id"),
-            "source_admission_id",
+            F.when(is_complete, F.coalesce("kept_line_id", line)).alias("kept_line_id"),
+            _key_in_hex(),
         )
     )
 
 
 def age_conflicts(lines: DataFrame) -> DataFrame:
     """The admissions that one batch records with several ages, and the age that is kept."""
-    merged = merge_lines(
-        complete_lines(lines),
-        ["batch_id"],
-        F.min("line_id").alias("first_line_id"),
-        F.max("age").alias("highest_age"),
-        F.count_distinct("age").alias("distinct_ages"),
-        F.count("*").alias("line_count"),
+    conflicts = (
+        _digests(lines)
+        .groupBy("batch_id", "admission", "key")
+        .agg(
+            F.min("line_id").alias("first_line_id"),
+            F.min("age").alias("kept_age"),
+            F.max("age").alias("highest_age"),
+            F.count_distinct(F.when(F.col("is_complete"), F.col("age"))).alias("distinct_ages"),
+            F.count("*").alias("line_count"),
+        )
+        .where(F.col("distinct_ages") > 1)
     )
-    return merged.where(F.col("distinct_ages") > 1).select(
+    return conflicts.select(
         "first_line_id",
         "batch_id",
-        "source_admission_id",
-        F.col("age").alias("kept_age"),
+        _key_in_hex(),
+        "kept_age",
         "highest_age",
         "distinct_ages",
         "line_count",
@@ -141,3 +130,29 @@ def hospital_coordinates(lines: DataFrame) -> DataFrame:
         *(F.min("pair")[name].alias(name) for name in COORDINATE_FIELDS),
         or_zero(F.min_by("lines", "pair")).alias("agreeing_lines"),
     )
+
+
+def _digests(lines: DataFrame) -> DataFrame:
+    """Each cleaned line cut down to what an account needs, a fraction of its size in a shuffle.
+
+    `admission` is the SHA-256 of the batch and all fields but the age. `key` is the business key
+    of a line that `is_complete`, as bytes.
+    """
+    admission = F.to_json(F.struct("batch_id", *ADMISSION_FIELDS))
+    is_complete = F.col("is_complete")
+    return (
+        clean_fields(lines)
+        .withColumn("is_complete", missing_count() == 0)
+        .select(
+            "line_id",
+            "batch_id",
+            "age",
+            is_complete,
+            F.unhex(F.sha2(admission, 256)).alias("admission"),
+            F.when(is_complete, F.unhex(admission_key())).alias("key"),
+        )
+    )
+
+
+def _key_in_hex() -> Column:
+    return F.lower(F.hex("key")).alias("source_admission_id")

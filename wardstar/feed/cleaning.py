@@ -1,5 +1,6 @@
 """From raw lines of text to typed, deduplicated admissions with a business key."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cache
 
@@ -74,15 +75,16 @@ def count_cells(lines: DataFrame, fields: Sequence[str], within: Sequence[str] =
     Most cells repeat, so counting first leaves far fewer of them to clean.
     """
     cells = lines.unpivot(list(within), list(fields), "field_name", "cell")
-    counted = cells.groupBy(*cells.columns).count().withColumn("value", F.col("cell"))
-    for step in _STEPS:
-        value = F.col("value")
-        for kind, clean in step.items():
-            if names := [name for name in fields if FIELD[name].kind is kind]:
-                cleaned = clean(F.col("value")).cast("string")
-                value = F.when(F.col("field_name").isin(names), cleaned).otherwise(value)
-        counted = counted.withColumn("value", compiled_apart(value))
-    return counted
+    counted = cells.groupBy(*cells.columns).count()
+    alike = defaultdict(list)
+    for name in fields:
+        alike[FIELD[name].kind].append(name)
+    # A cell is cleaned in the column of the first field of its kind.
+    placed = {
+        names[0]: F.when(F.col("field_name").isin(names), F.col("cell")) for names in alike.values()
+    }
+    value = F.coalesce(*(F.col(name).cast("string") for name in placed))
+    return clean_fields(counted.withColumns(placed)).select(*counted.columns, value.alias("value"))
 
 
 @cache

@@ -60,7 +60,7 @@ def strip_white_space(text: Column) -> Column:
 
 def clean_text(cell: Column) -> Column:
     """Null for a missing cell, else the trimmed cell. A blank cell becomes empty text."""
-    return F.when(~is_missing(cell), strip_white_space(cell))
+    return F.when(~cell.isin(*MISSING_MARKERS), strip_white_space(cell))
 
 
 def strip_honorific(name: Column) -> Column:

@@ -1,5 +1,7 @@
 """Wrappers that leave a value as it is and change only how fast it is computed."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def compiled_apart(value: Column) -> Column:
     used twice is evaluated once, in a separate method.
     """
     return F.greatest(value, value)
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested value as one literal. `lit` would pass it to the JVM item by item."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -14,6 +14,7 @@ from wardstar.sources.scratch import materialize
 # A category's mean is pulled towards the overall mean as if by this many average rows.
 _PRIOR_ROWS = 30
 _RIDGE = 1e-4
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ def with_probability(
     rows: DataFrame, training: DataFrame, outcome: Column, inputs: Inputs
 ) -> DataFrame:
     """Add the `probability` of `outcome`. It is 0.5 unless training has both outcomes."""
-    learner = LogisticRegression(regParam=_RIDGE)
+    learner = LogisticRegression(regParam=_RIDGE, tol=_TOLERANCE)
     scored, _, _ = _score(rows, training, outcome, inputs, learner)
     return scored.withColumn("probability", 1 / (1 + F.exp(-F.col("score"))))
 

@@ -8,15 +8,18 @@ Pairs are never listed. For each smallest set of fields whose agreement makes a
 enough, the personas of a block are grouped by those fields, which finds every such pair.
 """
 
+import math
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.measures import all_of
+from wardstar.functions.tuning import constant
 from wardstar.models.personas import personas
-from wardstar.operators.components import with_component
+from wardstar.operators.components import links_within_groups, with_component
 from wardstar.operators.joins import with_group_totals
 from wardstar.operators.near_text import one_edit_groups
 from wardstar.sources.scratch import materialize
@@ -158,47 +161,42 @@ def _chance_agreement(people: DataFrame) -> np.ndarray:
 def _likely_links(blocks: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
     """Links `a`, `b` that connect every pair whose match probability reaches `threshold`."""
     prior = F.least(F.lit(model.match_share), _EXPECTED_PARTNERS / (F.col("block_size") - 1))
-
-    def probability(weight: str) -> Column:
-        return 1 / (1 + (1 - prior) / prior * F.exp(-F.col(weight)))
+    needed = math.log(threshold / (1 - threshold)) - F.col("prior_weight")
+    is_smallest = (F.col("weight") >= needed) & ~(F.col("next_best") >= needed).eqNullSafe(True)
 
     # Two years at most one apart share a bucket in one of two staggered two-year grids.
     values = {name: F.col(name) for name in COMPARED}
     values["birth_year"] = F.floor((F.col("birth_year") + F.col("stagger")) / 2)
-    agreed = (F.when(F.array_contains("fields", n), value).alias(n) for n, value in values.items())
-    is_smallest = (probability("weight") >= threshold) & (probability("next_best") < threshold)
-    group = [*_BLOCK, "fields", "stagger", "values"]
+    counts = {name: F.get("counts", i) for i, name in enumerate(COMPARED)}
     keyed = (
-        blocks.select("*", F.inline(_agreement_rules(model)))
-        .where(is_smallest)
-        .withColumns({"values": F.struct(*agreed), "probability": probability("weight")})
-        .where(sum(F.isnotnull(f"values.{n}").cast("int") for n in COMPARED) == F.size("fields"))
+        blocks.withColumn("prior_weight", F.log(prior / (1 - prior)))
+        .select("*", F.inline(_agreement_rules(model)))
+        .where(is_smallest & all_of(F.isnotnull(name) | ~counts[name] for name in COMPARED))
+        .select(
+            *_BLOCK,
+            "rule",
+            F.struct(*(F.when(counts[n], values[n]).alias(n) for n in COMPARED)).alias("values"),
+            "persona_id",
+            (1 / (1 + F.exp(-F.col("prior_weight") - F.col("weight")))).alias("probability"),
+        )
     )
-    ends = F.min("persona_id").alias("a"), F.max("persona_id").alias("last")
-    return (
-        with_group_totals(keyed, group, *ends)
-        .where(F.col("a") < F.col("last"))
-        .select("a", F.col("persona_id").alias("b"), "probability")
+    return links_within_groups(
+        materialize(keyed, "match-keys"), "persona_id", [*_BLOCK, "rule", "values"], "probability"
     )
 
 
 def _agreement_rules(model: MatchModel) -> Column:
-    """Each set of fields, with its weight and the best weight that one field fewer has."""
-
-    def weight(fields) -> float:
-        return float(model.weight(np.isin(COMPARED, list(fields))))
-
+    """Each choice of which field `counts`, its `weight`, and the `next_best` with a field fewer."""
+    weights = {
+        counts: float(model.weight(np.array(counts)))
+        for counts in product((False, True), repeat=len(COMPARED))
+    }
     rules = []
-    for size in range(len(COMPARED) + 1):
-        for fields in combinations(COMPARED, size):
-            next_best = max((weight(set(fields) - {name}) for name in fields), default=-np.inf)
-            rules += [
-                F.struct(
-                    F.lit(list(fields)).cast("array<string>").alias("fields"),
-                    F.lit(stagger).alias("stagger"),
-                    F.lit(weight(fields)).alias("weight"),
-                    F.lit(next_best).alias("next_best"),
-                )
-                for stagger in range(2 if "birth_year" in fields else 1)
-            ]
-    return F.array(*rules)
+    for counts, weight in weights.items():
+        fewer = (counts[:i] + (False,) + counts[i + 1 :] for i, flag in enumerate(counts) if flag)
+        next_best = max(map(weights.get, fewer), default=None)
+        rule = dict(counts=counts, weight=weight, next_best=next_best)
+        for stagger in range(2 if counts[COMPARED.index("birth_year")] else 1):
+            rules.append(dict(rule, rule=len(rules), stagger=stagger))
+    fields = "rule int, counts array<boolean>, stagger int, weight double, next_best double"
+    return constant(rules, f"array<struct<{fields}>>")

@@ -14,11 +14,11 @@ from wardstar.sources.scratch import materialize
 LINKS_PER_TASK = 1_000_000
 
 
-def links_within_groups(rows: DataFrame, node: str, groups: Sequence[str]) -> DataFrame:
+def links_within_groups(rows: DataFrame, node: str, groups: Sequence[str], *kept: str) -> DataFrame:
     """Links that connect all nodes of each group: one per node, rather than one per pair."""
     hubs = rows.groupBy(*groups).agg(F.min(node).alias("a"), F.max(node).alias("last"))
     hubs = materialize(hubs.where(F.col("a") < F.col("last")).drop("last"), "hubs")
-    return rows.join(hubs, list(groups)).select("a", F.col(node).alias("b"))
+    return rows.join(hubs, list(groups)).select("a", F.col(node).alias("b"), *kept)
 
 
 def with_component(

@@ -1,11 +1,11 @@
 """Dense, repeatable numbers for any amount of rows."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.tuning import constant
 from wardstar.sources.scratch import materialize
 
 
@@ -49,5 +49,4 @@ def _shift_by_range(written: DataFrame) -> Column:
     for index, first_slot, size in ranges:
         shifts[index] = rows_before - first_slot
         rows_before += size
-    # One text becomes one literal, where a list would cross to the JVM item by item.
-    return F.get(F.from_json(F.lit(json.dumps(shifts)), "array<long>"), "_range")
+    return F.get(constant(shifts, "array<long>"), "_range")

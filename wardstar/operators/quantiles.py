@@ -35,7 +35,8 @@ def exact_quantiles(
     counts the distinct values in those buckets only. No window holds more rows than there are
     buckets, or possible values in one bucket.
     """
-    bucketed = rows.select(group, value, F.floor(F.col(value) / bucket_width).alias("bucket"))
+    bucket = F.floor(F.col(value).cast("double") / bucket_width)
+    bucketed = rows.select(group, value, bucket.alias("bucket"))
     buckets = with_running_count(bucketed.groupBy(group, "bucket").count(), [group], "bucket")
     before = F.col("reached") - F.col("count")
     holds_quantile = any_of(reaches(part) & ~reaches(part, before) for part in fractions.values())

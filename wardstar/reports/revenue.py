@@ -117,8 +117,9 @@ def top_doctors(star: Star, count: int = 5) -> DataFrame:
 def billing_outliers(facts: DataFrame, spreads: int = 3) -> DataFrame:
     """The bills more than `spreads` interquartile ranges above their condition's upper quartile."""
     condition = F.lower("medical_condition").alias("medical_condition")
-    # Inside a struct, the null condition joins like any other.
-    billed = facts.where(F.isnotnull("billing_amount")).withColumn("peers", F.struct(condition))
+    # Empty for a null condition and marked for any other, so that all of them can be joined on.
+    peers = F.concat_ws("=", F.lit(""), condition)
+    billed = facts.where(F.isnotnull("billing_amount")).withColumn("peers", peers)
     fractions = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}
     quartiles = exact_quantiles(billed, "peers", "billing_amount", fractions, bucket_width=1_000)
     lower, upper = map(F.col, fractions)

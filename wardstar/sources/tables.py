@@ -12,7 +12,7 @@ from wardstar.schemas import Table
 Star = Mapping[Table, DataFrame]
 """The fact and the four dimensions."""
 
-_MIN_GAIN_FROM_SPREADING = 4
+_MIN_GAIN_FROM_SPREADING = 2
 
 
 def table_path(data_dir: str, table: Table) -> str:

@@ -6,15 +6,17 @@ however the work is split, and a lost task is recomputed exactly.
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from wardstar.functions.dates import format_short_date
 from wardstar.operators.numbering import number_rows
-from wardstar.schemas import AMOUNT, DEGREES, FIELD_NAMES
+from wardstar.schemas import AMOUNT, DEGREES, FIELD_NAMES, TEXT, struct_of
 from wardstar.sources.csv_files import LINES_PER_BATCH
+from wardstar.sources.tables import literal_table
 
 _LINES_PER_TASK = 1_000_000
 
@@ -36,6 +38,7 @@ CODES = {
 }
 
 # Invented words, so that no line can be mistaken for a real record.
+PLACES = ("Ashmere", "Brillow", "Cardwen", "Dovrin", "Elmswick", "Farrowby", "Glenvar", "Hartmoor")
 HOSPITAL_SUFFIXES = ("Infirmary", "Health Campus", "Care House", "Regional Wards")
 FIRST_NAMES = (
     "Avrel Brisa Corvin Delmi Elsko Fenra Garvo Hilvi Isbet Jorun Kelva Lumo Marit Nevko".split()
@@ -64,6 +67,11 @@ INVENTED = {
 }
 
 
+def invented_places(spark: SparkSession) -> DataFrame:
+    """Names for `hospital_catalogue`, for callers who have none of their own."""
+    return literal_table(spark, [(place,) for place in PLACES], struct_of(place=TEXT))
+
+
 def hospital_catalogue(places: DataFrame, seed: int = 0) -> DataFrame:
     """Four hospitals for each name in the one column of `places`, each at a fixed point."""
     hospitals = places.toDF("place").select(
@@ -132,7 +140,7 @@ class _Draws:
     def decimal(self, label: str, bounds: tuple[int, int], data_type: DecimalType) -> Column:
         units = 10**data_type.scale
         drawn = self.whole(label, (bounds[0] * units, bounds[1] * units))
-        return (drawn.cast("decimal(12)") / units).cast(data_type)
+        return (drawn * F.lit(Decimal(1) / units)).cast(data_type)
 
     def choice(self, label: str, values: Sequence[str]) -> Column:
         return F.element_at(F.lit(list(values)), self.whole(label, (1, len(values))))

@@ -114,7 +114,7 @@ def test_a_load_that_fails_halfway_is_never_seen_and_leaves_no_gap(spark, copy):
     def fail():
         raise Outage
 
-    batch = table_of(spark, STAGING, [staged("g", doctor="Ode Ruel")])
+    batch = table_of(spark, STAGING, [staged("g", doctor="Ode Ruel", gender="male")])
     with pytest.raises(Outage):
         load_staging(batch, copy.path, after_dimensions=fail)
     assert copy.store.unused_folders()
@@ -122,6 +122,7 @@ def test_a_load_that_fails_halfway_is_never_seen_and_leaves_no_gap(spark, copy):
 
     load = load_staging(batch, copy.path)
     assert rows_of(load.added(FACTS), FACTS.id, DOCTORS.id) == [(5, 2)]
+    assert values_of(Warehouse(spark, copy.path).read(PATIENTS), "gender") == ["Unknown", "male"]
 
 
 def test_compaction_changes_no_value(spark, loaded, copy):

@@ -31,7 +31,7 @@ from wardstar.sources.tables import Star, literal_table, table_path
 # changes instead of the whole dimension. `Warehouse.compact` folds them in.
 PATIENT_UPDATES = Table(
     "patient_updates",
-    struct_of(patient_id=ID, **dict.fromkeys(PATIENT_FIELDS, TEXT), version=ID, batch_id=ID),
+    struct_of(patient_id=ID, **dict.fromkeys(PATIENT_FIELDS, TEXT), revision=ID, batch_id=ID),
 )
 
 
@@ -144,7 +144,7 @@ def stored_schema(table: Table) -> StructType:
 
 
 def _with_updates(patients: DataFrame, updates: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct(*PATIENT_FIELDS), F.struct("version", "batch_id")).alias("update")
+    latest = F.max_by(F.struct(*PATIENT_FIELDS), F.struct("revision", "batch_id")).alias("update")
     return (
         patients.join(updates.groupBy(PATIENTS.id).agg(latest), PATIENTS.id, "left")
         .withColumns({name: F.coalesce(f"update.{name}", name) for name in PATIENT_FIELDS})

@@ -133,9 +133,9 @@ def star_rows(warehouse: Warehouse) -> dict[str, list[tuple]]:
     return {table.name: rows_of(rows) for table, rows in warehouse.star().items()}
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import physical_plan
-from wardstar.feed import arrivals, cleaning, widths
+from wardstar.feed import arrivals, cleaning, profiles, widths
 from wardstar.folders import read_table
 from wardstar.reports import capacity, journeys, periods
 from wardstar.schemas import FACTS, RAW
@@ -41,6 +41,16 @@ def test_lines_are_cleaned_in_one_place(spark, odd_tables, job):
     assert sum("initcap" in line for line in plan.splitlines()) == 1
 
 
+@pytest.mark.parametrize(
+    "job", [cleaning.clean_admissions, widths.oversized_values, profiles.column_profile]
+)
+def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, odd_tables, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    code = physical_plan(job(read_table(session, odd_tables, RAW)), mode="codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
 def test_reports_read_only_the_columns_and_rows_they_need(spark, odd_tables):
     plan = physical_plan(capacity.shared_rooms(read_table(spark, odd_tables, FACTS)))
     assert re.search(r"PushedFilters: .*Not\(EqualTo\(patient_id,-1\)\)", plan)

@@ -54,6 +54,8 @@ def test_files_fare_the_same_as_uploads_and_as_a_backlog(spark, inbox, tmp_path)
     assert rows_of(as_uploads, "upload_name", "status", "staged", "inserted") == OUTCOMES
     as_backlog = strict.load_backlog(read_file_texts(spark, str(inbox)), other)
     assert rows_of(as_backlog, "file_name", "status", "staged", "inserted") == OUTCOMES
+    for outcomes in (as_uploads, as_backlog):
+        assert rows_of(outcomes, "batch_id", "lines_read", "incomplete_lines")[0] == (1, 3, 1)
 
     warehouse = Warehouse(spark, one)
     assert star_rows(warehouse) == star_rows(Warehouse(spark, other))

@@ -26,14 +26,23 @@ def add_to_totals(
     With `period`, a key that holds months or days, the table has a folder for each and only those
     that `changes` touch are rewritten. `changes` is then read twice.
     """
+
+    def added_to(content: Content) -> DataFrame:
+        measures = (field for field in changes.schema if field.name not in keys)
+        sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures)
+        return store.scan(content).unionByName(changes).groupBy(*keys).agg(*sums)
+
     stored = store.content(table, changes.schema)
-    touched = stored
-    if period:
-        touched = stored.only(row[period] for row in changes.select(period).distinct().collect())
-    measures = (field for field in changes.schema if field.name not in keys)
-    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures)
-    totals = store.scan(touched).unionByName(changes).groupBy(*keys).agg(*sums)
-    return stored - touched + store.write(table, totals, F.col(period) if period else None)
+    if not period:
+        return store.write(table, added_to(stored))
+    touched = stored.only(row[period] for row in changes.select(period).distinct().collect())
+    return stored - touched + write_by_period(store, table, added_to(touched), period)
+
+
+def write_by_period(store: TableStore, table: str, totals: DataFrame, period: str) -> Content:
+    """Write aggregated rows as one file for each `period`, side by side."""
+    cores = store.spark.sparkContext.defaultParallelism
+    return store.write(table, totals.repartition(cores, period), slice_by=F.col(period))
 
 
 def upsert(store: TableStore, table: str, rows: DataFrame, key: str) -> Content:

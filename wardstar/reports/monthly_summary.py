@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import month_start
 from wardstar.functions.measures import stay_days, total_or_zero
-from wardstar.operators.incremental import add_to_totals
-from wardstar.operators.joins import unseen
+from wardstar.operators.incremental import add_to_totals, write_by_period
 from wardstar.sources.store import Content, TableStore
 
 SUMMARY = "monthly_billing"
@@ -22,7 +21,7 @@ _INPUTS = (
 
 def build_summary(store: TableStore, facts: DataFrame) -> None:
     """Store the summary of all facts, with a folder per month."""
-    summary = store.write(SUMMARY, _summarize(facts, are_added=False), F.col("month_start"))
+    summary = write_by_period(store, SUMMARY, _summarize(facts, are_added=False), "month_start")
     store.commit(replace={SUMMARY: summary, _ADDED: Content(facts.select(*_INPUTS).schema)})
 
 
@@ -31,7 +30,7 @@ def refresh_summary(store: TableStore, admissions: DataFrame) -> None:
 
     The added admissions are kept beside the summary, so one that is offered again counts once.
     """
-    new = unseen(admissions.select(*_INPUTS), store.read(_ADDED), "source_admission_id")
+    new = admissions.select(*_INPUTS).join(store.read(_ADDED), "source_admission_id", "left_anti")
     added = store.write(_ADDED, new)
     changes = _summarize(store.scan(added), are_added=True)
     keys = ["month_start", "medical_condition"]

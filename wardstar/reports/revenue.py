@@ -49,7 +49,6 @@ def hospital_map(star: Star, box: Box) -> DataFrame:
     admissions, billing = _volume()
     totals = (
         star[FACTS]
-        .join(inside, "hospital_id", "left_semi")
         .groupBy("hospital_id")
         .agg(
             admissions,
@@ -57,6 +56,8 @@ def hospital_map(star: Star, box: Box) -> DataFrame:
             billing,
             F.sum(stay_days()).alias("stay_days"),
         )
+        # Spark moves this ahead of the aggregation whenever it can do so without a shuffle.
+        .join(inside, "hospital_id", "left_semi")
     )
     return inside.join(totals, "hospital_id", "left").fillna(0, totals.columns[1:])
 

@@ -91,13 +91,13 @@ def latest_patient_values(staged: DataFrame, commit: Column) -> DataFrame:
 
 
 def patient_updates(latest_values: DataFrame, patients: DataFrame) -> DataFrame:
-    """The `latest_patient_values` that change one of `patients`, with its id."""
+    """The `latest_patient_values` that change one of `patients`, as its whole new row."""
     stored = F.struct(*PATIENT_FIELDS).alias("stored")
     return (
-        patients.select("patient_id", stored_key(PATIENTS), stored)
+        patients.select("patient_id", "patient_source_id", stored_key(PATIENTS), stored)
         .join(latest_values, "match_key")
         .where(F.col("new") != F.coalesce("old", "stored"))
-        .select("patient_id", "new.*", "batch_id")
+        .select("patient_id", "patient_source_id", "new.*", "batch_id")
     )
 
 

@@ -16,7 +16,6 @@ from wardstar.schemas import (
     PATIENTS,
     STAGING,
     STAR_TABLES,
-    TEXT,
     WAREHOUSE_TABLES,
     WHOLE,
     Dimension,
@@ -30,8 +29,7 @@ from wardstar.sources.tables import Star, literal_table, table_path
 # New values for stored patients. They are applied on reading, so that a load writes only what it
 # changes instead of the whole dimension. `Warehouse.compact` folds them in.
 PATIENT_UPDATES = Table(
-    "patient_updates",
-    struct_of(patient_id=ID, **dict.fromkeys(PATIENT_FIELDS, TEXT), revision=ID, batch_id=ID),
+    "patient_updates", StructType([*PATIENTS.schema, *struct_of(revision=ID, batch_id=ID)])
 )
 
 
@@ -144,9 +142,12 @@ def stored_schema(table: Table) -> StructType:
 
 
 def _with_updates(patients: DataFrame, updates: DataFrame) -> DataFrame:
+    # Were this partitioned by id alone, a join with the fact would reuse that layout and could no
+    # longer split up a patient with very many admissions.
+    key = [PATIENTS.id, PATIENTS.natural_key]
     latest = F.max_by(F.struct(*PATIENT_FIELDS), F.struct("revision", "batch_id")).alias("update")
     return (
-        patients.join(updates.groupBy(PATIENTS.id).agg(latest), PATIENTS.id, "left")
+        patients.join(updates.groupBy(*key).agg(latest), key, "left")
         .withColumns({name: F.coalesce(f"update.{name}", name) for name in PATIENT_FIELDS})
         .drop("update")
     )

@@ -6,9 +6,6 @@ import pytest
 from tests.odd_tables import write_odd_tables
 from wardstar.session import start_session
 
-# Jobs this small are over before the JVM's optimising compiler would pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,10 +14,14 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.shuffle.partitions": "8",
             "spark.log.level": "ERROR",
+            # Thousands of small queries go faster if they share compiled code and leave no history.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "50",
         }
     )
     yield session

@@ -119,6 +119,17 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_its_horizon(facts):
     )
 
 
+@pytest.mark.parametrize(
+    ("days", "expected"),
+    [([-1], 1), (range(-20, 0), 1), ([-20_000, *range(-700, 0), *range(-700, 0)], 2)],
+    ids=["one day", "three weeks", "a stray date decades ago"],
+)
+def test_a_steady_history_gives_a_steady_forecast(spark, days, expected):
+    history = [fact(number, admitted) for number, admitted in enumerate([*days, 27])]
+    predicted = forecast.forecast_admissions(table_of(spark, FACTS, history))
+    assert values_of(predicted, "expected_admissions") == pytest.approx([expected] * 28, rel=0.25)
+
+
 def test_segments_recover_planted_groups(spark):
     chance = random.Random(5)
     # Age, admissions, nights and bill of each made-up kind of patient.

@@ -5,7 +5,8 @@ its last commit, and any other from `<table>.parquet`. No job changes the folder
 or repair do so in a working copy.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The fact and its dimensions, all as of the same commit."""
-    warehouse = Warehouse(spark, data_dir)
-    return {table: _read(warehouse, table) for table in STAR_TABLES}
+    return _FolderStar(Warehouse(spark, data_dir))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,22 @@ def working_copy(
     return clone_warehouse(spark, data_dir, scratch_path(spark, "warehouse"), tables)
 
 
+class _FolderStar(Mapping):
+    """Opens a table when it is asked for, so a folder needs only the tables that a job reads."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._open = cache(partial(_read, warehouse))
+
+    def __getitem__(self, table: Table) -> DataFrame:
+        return self._open(table)
+
+    def __iter__(self) -> Iterator[Table]:
+        return iter(STAR_TABLES)
+
+    def __len__(self) -> int:
+        return len(STAR_TABLES)
+
+
 def _read(warehouse: Warehouse, table: Table) -> DataFrame:
     if warehouse.has(table):
         return warehouse.read(table).select(*table.columns)

@@ -1,8 +1,8 @@
 """Forecasting daily admissions.
 
 One hospital's daily counts are too noisy to show a pattern. The pattern is learned from the whole
-network, with a Poisson regression on weekday, season and trend, and then shared out among the
-hospitals by their recent volumes.
+network, with a Poisson regression on weekday, season and trend. It is scaled to the level of the
+last months, and then shared out among the hospitals by their recent volumes.
 """
 
 import math
@@ -19,10 +19,13 @@ from wardstar.sources.scratch import materialize
 
 _YEAR_DAYS = 365.25
 # A day counts half as much as one this much later.
+_LEVEL_HALF_LIFE_YEARS = 0.1
 _SHARE_HALF_LIFE_YEARS = 0.5
 _PATTERN_HALF_LIFE_YEARS = 2.0
 # With less history than this, season and trend cannot be told apart.
 _YEARS_FOR_SEASONS = 1.5
+# The empty days among this oldest share of facts are taken to precede record keeping.
+_STRAY_SHARE = 0.005
 
 
 def forecast_admissions(facts: DataFrame, horizon_days: int = 28) -> DataFrame:
@@ -35,7 +38,8 @@ def forecast_admissions(facts: DataFrame, horizon_days: int = 28) -> DataFrame:
     history = daily.where(day < first_day)
 
     recent_volume = F.sum(F.col("count") * _decay(years_ago, _SHARE_HALF_LIFE_YEARS))
-    network_volume, years_of_history = history.agg(recent_volume, F.max(years_ago)).first()
+    span = F.percentile(years_ago, 1 - _STRAY_SHARE, F.col("count"))
+    network_volume, years_of_history = history.agg(recent_volume, span).first()
     expected = F.lit(0.0)
     if network_volume:
         network = _network_forecast(history, first_day, years_ago, years_of_history)
@@ -80,9 +84,14 @@ def _network_forecast(
         _decay(years_ago, _PATTERN_HALF_LIFE_YEARS).alias("weight"),
     )
     learner = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-4)
-    forecast = F.exp(linear_score(learner.fit(examples), features))
+    pattern = F.exp(linear_score(learner.fit(examples), features))
+
+    recency = _decay(years_ago, _LEVEL_HALF_LIFE_YEARS)
+    level, busiest_day = totals.agg(
+        F.sum(F.col("label") * recency) / F.sum(pattern * recency), F.max("label")
+    ).first()
     # A trend fitted to a handful of admissions could otherwise run away.
-    return F.least(forecast, F.lit(2 * totals.agg(F.max("label")).first()[0]))
+    return F.least(level * pattern, F.lit(2 * busiest_day))
 
 
 def _decay(years_ago: Column, half_life: float) -> Column:

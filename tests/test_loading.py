@@ -17,12 +17,13 @@ from wardstar.schemas import (
     FACTS,
     HOSPITALS,
     INSURERS,
+    PATIENT_FIELDS,
     PATIENTS,
     STAGING,
     WAREHOUSE_TABLES,
 )
 from wardstar.warehouse.loading import load_in_turn, load_staging, load_together
-from wardstar.warehouse.tables import Warehouse, create_warehouse
+from wardstar.warehouse.tables import PATIENT_UPDATES, Warehouse, create_warehouse
 
 NEW_SITE = {"hospital_latitude": Decimal(41), "hospital_longitude": Decimal(-75)}
 BATCHES = [
@@ -125,6 +126,19 @@ def test_a_load_that_fails_halfway_is_never_seen_and_leaves_no_gap(spark, copy):
     assert values_of(Warehouse(spark, copy.path).read(PATIENTS), "gender") == ["Unknown", "male"]
 
 
+def test_a_small_batch_finds_its_members_in_much_larger_dimensions(spark, odd_tables):
+    before = working_copy(spark, odd_tables)
+    patients = rows_of(before.read(PATIENTS), PATIENTS.id, PATIENTS.natural_key)
+    identity = patients[-1][1].lower()
+    matching = [number for number, key in patients if key.lower().rstrip() == identity.rstrip()]
+    row = staged("new", **dict(zip(PATIENT_FIELDS, identity.split("_"))))
+
+    load = load_staging(table_of(spark, STAGING, [row]), before.path)
+    assert rows_of(load.added(FACTS), *(d.id for d in DIMENSIONS)) == [(matching[0], 1, 1, 1)]
+    assert values_of(load.added(PATIENT_UPDATES), PATIENTS.id) == matching
+    assert all(load.added(dimension).isEmpty() for dimension in DIMENSIONS)
+
+
 def test_compaction_changes_no_value(spark, loaded, copy):
     copy.compact()
     assert all(len(copy.content(table).folders) == 1 for table in WAREHOUSE_TABLES)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.sources.scratch import materialize
+
 
 def one_edit_groups(rows: DataFrame, node: str, text: str, within: Sequence[str] = ()) -> DataFrame:
     """Groups of rows with equal `within` whose texts all differ by one code point.
@@ -25,7 +27,9 @@ def one_edit_groups(rows: DataFrame, node: str, text: str, within: Sequence[str]
     )
     same_hash = Window.partitionBy("hash")
     is_shared = F.min(node).over(same_hash) < F.max(node).over(same_hash)
-    candidates = hashed.withColumn("is_shared", is_shared).where("is_shared").join(rows, node)
+    shared = hashed.withColumn("is_shared", is_shared).where("is_shared").select(node, cut)
+    # Spark's size estimates overlook the explode, so it would broadcast this however large it is.
+    candidates = materialize(shared, "shared-cuts").join(rows, node)
 
     same_form = Window.partitionBy(*within, "shortened")
     same_cut = same_form.orderBy(cut).rangeBetween(Window.currentRow, Window.currentRow)

@@ -19,7 +19,8 @@ from wardstar.sources.store import TableStore
 from wardstar.sources.tables import Star
 from wardstar.streaming.sink import Changes, to_tables
 from wardstar.warehouse.facts import unseen_admissions
-from wardstar.warehouse.members import latest_visit_first, lowest_ids, staged_key
+from wardstar.warehouse.members import lowest_ids, staged_key
+from wardstar.warehouse.patients import latest_visit_first
 
 REVISED_NIGHTS = "revised_nights"
 ALERT_LOG = "readmission_alerts"

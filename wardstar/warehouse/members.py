@@ -1,17 +1,17 @@
-"""Finding, adding and updating the dimension members that staged rows name.
+"""Finding and adding the dimension members that staged rows name.
 
 Staged rows carry a `batch_id`. Any number of batches are handled in one pass, with the result that
 loading them one after the other would give.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.keys import identifies_patient, match_key, patient_source_id
+from wardstar.functions.keys import match_key, patient_source_id
 from wardstar.functions.measures import coordinate_pair
 from wardstar.functions.text import is_blank
-from wardstar.operators.numbering import number_rows, number_within_groups
-from wardstar.schemas import COORDINATE_FIELDS, HOSPITALS, PATIENT_FIELDS, PATIENTS, Dimension
+from wardstar.operators.numbering import number_rows
+from wardstar.schemas import COORDINATE_FIELDS, HOSPITALS, PATIENTS, Dimension
 
 
 def staged_key(dimension: Dimension) -> Column:
@@ -20,16 +20,6 @@ def staged_key(dimension: Dimension) -> Column:
     return match_key(name).alias("match_key")
 
 
-def latest_visit_first() -> Column:
-    """An order of staged rows: by date, latest first and undated last, then by business key."""
-    admitted = F.col("date_of_admission")
-    return F.struct(
-        admitted.isNull().alias("undated"),
-        (-F.unix_date(admitted)).alias("days_before_1970"),
-        "source_admission_id",
-    )
-
-
 def stored_key(dimension: Dimension) -> Column:
     """The `match_key` of a stored member."""
     return match_key(dimension.natural_key).alias("match_key")
@@ -40,69 +30,11 @@ def lowest_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
     return stored.groupBy(stored_key(dimension)).agg(F.min(dimension.id).alias(dimension.id))
 
 
-def resolve_members(
-    staged: DataFrame, stored: DataFrame, dimension: Dimension, highest_id: int
-) -> DataFrame:
-    """One row per `match_key` in the staged rows, with its stored id or one above `highest_id`.
-
-    A new member also has its values and the `batch_id` that brings it; for others that is null.
-    A key that is neither stored nor fit to be a member, such as an empty name, has a null id.
-    """
-    proposals = _propose_patients(staged) if dimension is PATIENTS else _propose(staged, dimension)
-    members = proposals.join(lowest_ids(stored, dimension), "match_key", "left").withColumn(
-        "batch_id", F.when(F.isnull(dimension.id), F.col("batch_id"))
-    )
-    new_first = [F.asc_nulls_last("batch_id"), "match_key"]
-    numbered = number_rows(members, new_first, "free_id", after=highest_id)
-    member_id = F.when(F.isnotnull("batch_id"), F.col("free_id")).otherwise(F.col(dimension.id))
-    return numbered.withColumn(dimension.id, member_id).drop("free_id")
-
-
-def new_members(resolved: DataFrame, dimension: Dimension) -> DataFrame:
-    """The rows that `resolve_members` adds to the dimension."""
-    return resolved.where(F.isnotnull("batch_id")).select(*dimension.columns, "batch_id")
-
-
-def rank_visits(staged: DataFrame) -> DataFrame:
-    """Number each patient's staged rows from 1, latest first. The first gives their values."""
-    visits = staged.where(identifies_patient()).select(
-        "source_admission_id", staged_key(PATIENTS), "date_of_admission"
-    )
-    ranked = number_within_groups(visits, "match_key", [latest_visit_first()], "visit_rank")
-    return ranked.withColumnRenamed("match_key", "patient_key")
-
-
-def latest_patient_values(staged: DataFrame, commit: Column) -> DataFrame:
-    """Per `match_key` and commit, the `new` values from its latest row, and the `old` ones.
+def propose_members(staged: DataFrame, dimension: Dimension) -> DataFrame:
+    """The doctor, hospital or insurer that each `match_key` would add, were it new.
 
-    `commit` groups the batches that become visible together, in order; it takes few values. `old`
-    is what an earlier one of these commits set, or null.
+    That is the smallest spelling, and coordinate pair, in the first batch that has the name.
     """
-    last_batch_first = F.struct(F.bitwise_not("batch_id"), latest_visit_first())
-    return (
-        staged.where(identifies_patient())
-        .groupBy(staged_key(PATIENTS), commit.alias("commit"))
-        .agg(
-            F.min_by(F.struct(*PATIENT_FIELDS), last_batch_first).alias("new"),
-            F.max("batch_id").alias("batch_id"),
-        )
-        .withColumn("old", F.lag("new").over(Window.partitionBy("match_key").orderBy("commit")))
-    )
-
-
-def patient_updates(latest_values: DataFrame, patients: DataFrame) -> DataFrame:
-    """The `latest_patient_values` that change one of `patients`, as its whole new row."""
-    stored = F.struct(*PATIENT_FIELDS).alias("stored")
-    return (
-        patients.select("patient_id", "patient_source_id", stored_key(PATIENTS), stored)
-        .join(latest_values, "match_key")
-        .where(F.col("new") != F.coalesce("old", "stored"))
-        .select("patient_id", "patient_source_id", "new.*", "batch_id")
-    )
-
-
-def _propose(staged: DataFrame, dimension: Dimension) -> DataFrame:
-    """Per name, the smallest spelling, and coordinate pair, of the first batch that has it."""
     name = F.col(dimension.staged_fields[0])
     axes = COORDINATE_FIELDS if dimension is HOSPITALS else ()
     choices = {"member": F.struct("batch_id", name.alias(dimension.natural_key))}
@@ -119,9 +51,23 @@ def _propose(staged: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def _propose_patients(staged: DataFrame) -> DataFrame:
-    """Per patient, the values of their latest visit in the first batch that has them."""
-    member = F.struct("batch_id", patient_source_id().alias(PATIENTS.natural_key), *PATIENT_FIELDS)
-    order = F.when(identifies_patient(), F.struct("batch_id", latest_visit_first()))
-    firsts = staged.groupBy(staged_key(PATIENTS)).agg(F.min_by(member, order).alias("member"))
-    return firsts.select("match_key", "member.*")
+def resolve_members(
+    proposals: DataFrame, stored: DataFrame, dimension: Dimension, highest_id: int
+) -> DataFrame:
+    """Give each proposed `match_key` its stored id, or a new one above `highest_id`.
+
+    Only a new member keeps the `batch_id` that brings it. A key that is neither stored nor fit to
+    be a member, such as an empty name, has a null id.
+    """
+    members = proposals.join(lowest_ids(stored, dimension), "match_key", "left").withColumn(
+        "batch_id", F.when(F.isnull(dimension.id), F.col("batch_id"))
+    )
+    new_first = [F.asc_nulls_last("batch_id"), "match_key"]
+    numbered = number_rows(members, new_first, "free_id", after=highest_id)
+    member_id = F.when(F.isnotnull("batch_id"), F.col("free_id")).otherwise(F.col(dimension.id))
+    return numbered.withColumn(dimension.id, member_id).drop("free_id")
+
+
+def new_members(resolved: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows that `resolve_members` adds to the dimension."""
+    return resolved.where(F.isnotnull("batch_id")).select(*dimension.columns, "batch_id")

@@ -26,7 +26,7 @@ from wardstar.sources.scratch import materialize, scratch_path
 from wardstar.sources.store import TableStore
 from wardstar.warehouse import census, exports, facts
 from wardstar.warehouse.loading import Load, load_dimension, load_staging
-from wardstar.warehouse.members import rank_visits
+from wardstar.warehouse.patients import rank_visits
 from wardstar.warehouse.tables import PATIENT_UPDATES, Warehouse, create_warehouse
 
 

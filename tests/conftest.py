@@ -9,13 +9,11 @@ from wardstar.session import start_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    home = tmp_path_factory.mktemp("spark")
     session = start_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
-            "spark.checkpoint.dir": str(home / "checkpoints"),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "8",
             "spark.log.level": "ERROR",
             # Thousands of small queries go faster if they share compiled code and leave no history.

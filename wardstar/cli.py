@@ -31,7 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command is _jobs:
         return _jobs()
-    spark = SparkSession.getActiveSession() or start_session()
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    spark = SparkSession.getActiveSession() or start_session(settings)
     return options.command(spark, options) or 0
 
 
@@ -126,6 +127,9 @@ def _summary(function: Callable) -> str:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardstar", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, *paths: str, output: bool = False):

@@ -1,7 +1,7 @@
 """From raw lines of text to typed, deduplicated admissions with a business key."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from wardstar.functions import dates, numbers, text
 from wardstar.functions.keys import admission_key
 from wardstar.functions.tuning import compiled_apart
 from wardstar.operators.filters import filter_in_place
-from wardstar.schemas import FIELD, FIELD_NAMES, FIELDS, STAGING, Field, Kind
+from wardstar.schemas import FIELD, FIELD_NAMES, FIELDS, STAGING, Kind
 
 # Lines that agree in these fields describe one admission. A complete line has all of them.
 ADMISSION_FIELDS = tuple(name for name in FIELD_NAMES if name != "age")
@@ -44,7 +44,6 @@ _CONVERT = {
     Kind.COORDINATE: numbers.to_degrees,
     Kind.DAY: dates.parse_short_date,
 }
-_STEPS = (_TRIM, _REDUCE, _CONVERT)
 
 
 def clean_fields(lines: DataFrame) -> DataFrame:
@@ -54,19 +53,19 @@ def clean_fields(lines: DataFrame) -> DataFrame:
     large for its type from text that was no number.
     """
     present = set(lines.columns)
-    for projection in _projections(tuple(f for f in FIELDS if f.name in present)):
-        lines = lines.withColumns(projection)
-    return lines
-
-
-@cache
-def _projections(fields: tuple[Field, ...]) -> list[dict[str, Column]]:
+    fields = [field for field in FIELDS if field.name in present]
     trim, reduce, convert = (
-        {f.name: compiled_apart(step[f.kind](F.col(f.name))) for f in fields if f.kind in step}
-        for step in _STEPS
+        {f.name: _applied(step[f.kind], f.name) for f in fields if f.kind in step}
+        for step in (_TRIM, _REDUCE, _CONVERT)
     )
     flags = {f"{f.name}_is_number": F.isnotnull(f.name) for f in fields if f.is_number}
-    return [trim, reduce, convert | flags]
+    return lines.withColumns(trim).withColumns(reduce).withColumns(convert | flags)
+
+
+@cache
+def _applied(clean: Callable[[Column], Column], name: str) -> Column:
+    """Building one of these takes hundreds of calls to the JVM, so each is built only once."""
+    return compiled_apart(clean(F.col(name)))
 
 
 def count_cells(lines: DataFrame, fields: Sequence[str], within: Sequence[str] = ()) -> DataFrame:

@@ -12,12 +12,18 @@ from wardstar.sources.tables import spread
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every uploaded file into the 17 text fields, binding columns by header name."""
+    """Read every uploaded file into the 17 text fields, binding columns by header name.
+
+    One row per data record, cells unchanged. An unreadable file gives no rows and stops no other.
+    """
     return csv_text.scan_files(spread(read_table(spark, data_dir, UPLOAD_FILES)))
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each uploaded file whether its header and shape allow it to be loaded."""
+    """Say for each uploaded file whether its header and shape allow it to be loaded.
+
+    One row per file, so that a sender can be told what to fix before anything is cleaned.
+    """
     return csv_text.inspect_files(read_table(spark, data_dir, UPLOAD_FILES)).select(
         "file_id",
         "status",
@@ -29,84 +35,138 @@ def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise each line's text: missing markers, white space, titles and the case of names."""
+    """Standardise each line's text: missing markers, white space, titles and the case of names.
+
+    One row per line. A missing cell is null, while a blank one is empty text and counts as a value.
+    """
     texts = [field.name for field in FIELDS if field.is_text]
     return cleaning.clean_fields(read_feed(spark, data_dir).select("line_id", *texts))
 
 
 def parse_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse each line's age, dates, bill and coordinates. Bad text becomes null."""
+    """Parse each line's age, dates, bill and coordinates. Bad text becomes null.
+
+    One row per line. Halves go away from zero, and nothing is checked for plausibility.
+    """
     columns = ["line_id", *(field.name for field in FIELDS if not field.is_text)]
     return cleaning.clean_fields(read_feed(spark, data_dir).select(columns)).select(columns)
 
 
 def clean_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each upload into typed, deduplicated admissions with a stable business key."""
+    """Turn each upload into typed, deduplicated admissions with a stable business key.
+
+    Incomplete lines are dropped, and lines that differ only in age keep the lowest. Uploads never
+    merge, and rows are kept even if their upload would be refused.
+    """
     return cleaning.clean_admissions(read_feed(spark, data_dir))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write out the lines that cleaning drops, and list the fields that each one lacks."""
+    """Write out the lines that cleaning drops, and list the fields that each one lacks.
+
+    The written table has their original cells, so that they can be corrected and sent again.
+    """
     rejects = cleaning.incomplete_lines(read_feed(spark, data_dir))
     rejects = TableStore(spark, scratch_path(spark, "rejects")).publish("incomplete_lines", rejects)
     return rejects.select("line_id", "batch_id", "missing_fields", "missing_count")
 
 
 def batch_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of each upload: duplicate, incomplete, merged for age, or clean."""
+    """Account for every line of each upload: duplicate, incomplete, merged for age, or clean.
+
+    One row per upload. A line counts under the first that applies, so the four add up to its lines.
+    """
     return audit.line_accounts(read_feed(spark, data_dir))
 
 
 def trace_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what cleaning does with each raw line, and which admission it ends up in."""
+    """Say what cleaning does with each raw line, and which admission it ends up in.
+
+    One row per line. Counted by fate, they give `batch_audit_counts`.
+    """
     return audit.line_fates(read_feed(spark, data_dir))
 
 
 def resolve_age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the admissions that came with several ages, and the one that is kept."""
+    """List the admissions that came with several ages, and the one that is kept.
+
+    Only lines of one upload that agree in every other field are in conflict. The lowest age wins.
+    """
     return audit.age_conflicts(read_feed(spark, data_dir))
 
 
 def resolve_hospital_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose one coordinate pair per hospital among those that the feed gives it."""
+    """Choose one coordinate pair per hospital among those that the feed gives it.
+
+    The smallest whole pair wins, so the place is one that was really sent. The counts of competing
+    pairs and agreeing lines show how far to trust it.
+    """
     return audit.hospital_coordinates(read_table(spark, data_dir, RAW))
 
 
 def check_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the clean rows of an upload that share a business key, which fails the upload."""
+    """Find the clean rows of an upload that share a business key, which fails the upload.
+
+    One row per upload and key, naming the fields in which its rows disagree.
+    """
     return audit.key_conflicts(read_feed(spark, data_dir))
 
 
 def check_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values that are too long or too large for the warehouse."""
+    """Find the values that are too long or too large for the warehouse.
+
+    One row per line and field. A `blocking` value fails its upload; any other is on a line that is
+    dropped anyway.
+    """
     return widths.oversized_values(read_table(spark, data_dir, RAW))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing, unparsable, blank and distinct values of each field and upload."""
+    """Count the missing, unparsable, blank and distinct values of each field and upload.
+
+    A jump between uploads points at a sender whose export has changed.
+    """
     return profiles.column_profile(read_feed(spark, data_dir))
 
 
 def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many ways each doctor, hospital and insurer is spelled, and if it is stored."""
+    """Show how many ways each doctor, hospital and insurer is spelled, and if it is stored.
+
+    One row per field and name as the load matches it, with the commonest raw spelling.
+    """
     return profiles.spelling_variants(read_table(spark, data_dir, RAW), read_star(spark, data_dir))
 
 
 def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate which names dominate the feed, such as placeholders and very large sites."""
+    """Estimate which names dominate the feed, such as placeholders and very large sites.
+
+    Every name on 0.1% of a field's lines is listed, and none on under 0.05%.
+    """
     return profiles.frequent_names(read_feed(spark, data_dir))
 
 
 def feed_hospital_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go straight from the raw lines to admissions, billing and bed days per hospital."""
+    """Go straight from the raw lines to admissions, billing and bed days per hospital.
+
+    This needs no warehouse. Each business key counts once, as first sent, even from an upload that
+    would be refused.
+    """
     return arrivals.hospital_revenue(read_feed(spark, data_dir))
 
 
 def reconcile_feed_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare, month by month, the admissions that were sent with those that are stored."""
+    """Compare, month by month, the admissions that were sent with those that are stored.
+
+    Each business key counts once, in the month of its stored date if it has one. The billing that
+    is only sent is revenue that reports don't show yet.
+    """
     return arrivals.reconcile(read_feed(spark, data_dir), read_table(spark, data_dir, FACTS))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each upload's admissions are, and how many of them came before."""
+    """Measure how late each upload's admissions are, and how many of them came before.
+
+    One row per upload and band of days between admission and arrival. It tells how far back a
+    closed period can still change.
+    """
     return arrivals.lateness(read_feed(spark, data_dir))

@@ -1,6 +1,7 @@
 """Wrappers that leave a value as it is and change only how fast it is computed."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,6 @@ def compiled_apart(value: Column) -> Column:
     return F.greatest(value, value)
 
 
-def constant(value: list | dict, data_type: str) -> Column:
-    """A nested value as one literal. `lit` would pass it to the JVM item by item."""
+def constant(value: Sequence, data_type: str) -> Column:
+    """A list, however nested, as one literal. `lit` would pass it to the JVM item by item."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -8,30 +8,49 @@ from wardstar.schemas import FACTS
 
 
 def predict_length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict how long recent stays last from what is known at admission, for bed planning."""
+    """Predict how long recent stays last from what is known at admission, for bed planning.
+
+    One row per fact of the last 180 days, beside its real length. Only older facts are learned
+    from.
+    """
     return stays.predict_stay_lengths(read_table(spark, data_dir, FACTS))
 
 
 def predict_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate bills, to value unbilled admissions and to check recent ones."""
+    """Estimate bills, to value unbilled admissions and to check recent ones.
+
+    One row per fact that has no bill or is of the last 180 days. None of them is learned from.
+    """
     return stays.predict_bills(read_table(spark, data_dir, FACTS))
 
 
 def predict_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each recent discharge's risk of a new admission within 30 days."""
+    """Estimate each recent discharge's risk of a new admission within 30 days.
+
+    One row per discharge of 30 to 365 days ago, beside what happened.
+    """
     return stays.predict_readmissions(read_table(spark, data_dir, FACTS))
 
 
 def forecast_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each hospital's last four weeks of admissions, beside what happened."""
+    """Forecast each hospital's last four weeks of admissions, beside what happened.
+
+    One row per hospital and day. The forecast sees only the facts before these weeks.
+    """
     return forecast.forecast_admissions(read_table(spark, data_dir, FACTS))
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put patients into learned groups of similar age, admissions, stay and billing."""
+    """Put patients into learned groups of similar age, admissions, stay and billing.
+
+    One row per admitted patient, with a description of their segment in words.
+    """
     return segments.patient_segments(read_star(spark, data_dir))
 
 
 def probabilistic_patient_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which patient records are one person, and which hold several namesakes."""
+    """Learn which patient records are one person, and which hold several namesakes.
+
+    One row per record and run of birth years. Rows with the same `person_id` are one person.
+    """
     return matching.match_patients(read_star(spark, data_dir))

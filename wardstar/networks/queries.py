@@ -8,15 +8,24 @@ from wardstar.schemas import FACTS, PATIENTS
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the patient records that probably describe one person."""
+    """Group the patient records that probably describe one person.
+
+    One row per record, with the lowest id and the size of its cluster.
+    """
     return identities.identity_clusters(read_table(spark, data_dir, PATIENTS))
 
 
 def hospital_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group hospitals within 50 km of each other into regions, with each one's share."""
+    """Group hospitals within 50 km of each other into regions, with each one's share.
+
+    A region follows chains of neighbours, and is named by its lowest hospital id.
+    """
     return hospitals.regions(read_star(spark, data_dir))
 
 
 def transfer_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score hospitals by how strongly patient transfers converge on them."""
+    """Score hospitals by how strongly patient transfers converge on them.
+
+    The score is PageRank after 20 iterations. A high one marks a referral centre.
+    """
     return hospitals.transfer_rank(read_table(spark, data_dir, FACTS))

@@ -13,7 +13,11 @@ from wardstar.warehouse.tables import Warehouse
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each raw batch as a CSV upload, load them all, and report each one's outcome."""
+    """Land each raw batch as a CSV upload, load them all, and report each one's outcome.
+
+    One row per upload, with its status and the facts and members that it added. A refused upload
+    changes nothing.
+    """
     inbox = scratch_path(spark, "inbox")
     write_batches(read_table(spark, data_dir, RAW), inbox, "batch_id")
     return strict.load_uploads(spark, f"{inbox}/*", working_copy(spark, data_dir).path).select(
@@ -31,7 +35,10 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every raw batch, setting bad rows aside instead of failing it, and report on each."""
+    """Load every raw batch, setting bad rows aside instead of failing it, and report on each.
+
+    Incomplete lines are kept. Undated rows add members but no fact.
+    """
     warehouse = working_copy(spark, data_dir)
     return lenient.load_leniently(read_feed(spark, data_dir), warehouse.path).select(
         "batch_id",
@@ -47,7 +54,10 @@ def run_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the backlog of small files, each all or nothing, and report each one's outcome."""
+    """Load the backlog of small files, each all or nothing, and report each one's outcome.
+
+    Files count in the order in which they were received, so of two copies the later adds nothing.
+    """
     files = spread(read_table(spark, data_dir, UPLOAD_FILES))
     return strict.load_backlog(files, working_copy(spark, data_dir).path).select(
         "file_id", "status", "staged", "inserted", "skipped", "inserted_billing"
@@ -55,7 +65,11 @@ def load_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a new star from the whole history of uploads, and read its facts back."""
+    """Build a new star from the whole history of uploads, and read its facts back.
+
+    The star is the one that loading them in turn would give. Each fact shows the batch that brought
+    it and its members' final values.
+    """
     path = scratch_path(spark, "warehouse")
     strict.load_feed(read_feed(spark, data_dir), path)
     star = Warehouse(spark, path).star()

@@ -8,17 +8,27 @@ from wardstar.schemas import FACTS, STAGING
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the natural keys that occur more than once in the star."""
+    """Find the natural keys that occur more than once in the star.
+
+    One row per table and key, ignoring case and trailing spaces. A sound warehouse gives none.
+    """
     return constraints.repeated_natural_keys(read_star(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the facts that point at no dimension row."""
+    """Find the facts that point at no dimension row.
+
+    One row per fact and id column. A sound warehouse gives none.
+    """
     return constraints.orphaned_facts(read_star(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the staged rows that lack a mandatory value, and say what the load does about it."""
+    """Find the staged rows that lack a mandatory value, and say what the load does about it.
+
+    The effect is `no_fact` for a date, `no_patient` for a part of the patient's identity, and
+    `no_member` for a doctor, hospital or insurer.
+    """
     return constraints.missing_mandatory_values(read_table(spark, data_dir, STAGING))
 
 
@@ -33,16 +43,26 @@ def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged corrections that are lost because the first load of a key wins."""
+    """List the staged corrections that are lost because the first load of a key wins.
+
+    One row per fact and field that differs by more than case or trailing spaces.
+    """
     staging = read_table(spark, data_dir, STAGING)
     return anomalies.ignored_corrections(staging, read_star(spark, data_dir))
 
 
 def duplicate_billing_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stays stored again because a corrected bill or room made a new business key."""
+    """Find the stays stored again because a corrected bill or room made a new business key.
+
+    A stay is a patient, date, doctor, hospital and condition. Its last fact is taken as the final
+    bill, and the rest as excess.
+    """
     return anomalies.double_billed_stays(read_table(spark, data_dir, FACTS))
 
 
 def patient_age_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the patients whose recorded ages cannot belong to one person."""
+    """Find the patients whose recorded ages cannot belong to one person.
+
+    Their ages imply birth years two or more apart: a typing error, or namesakes in one record.
+    """
     return anomalies.impossible_ages(read_table(spark, data_dir, FACTS))

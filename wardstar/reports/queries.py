@@ -1,4 +1,8 @@
-"""The reports, run on the tables of a data folder."""
+"""The reports, run on the tables of a data folder.
+
+They show the fact as it is stored: every row counts, even if its business key repeats or one of
+its members is missing. Reports that follow patients leave out the unknown one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,90 +17,143 @@ EASTERN_STATES = revenue.Box(south=25, north=48, west=-100, east=-70)
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the calendar that spans all admission and discharge dates, and read it back."""
+    """Write the calendar that spans all admission and discharge dates, and read it back.
+
+    One row per day, without gaps. Weekdays run from 1 for Monday.
+    """
     store = TableStore(spark, scratch_path(spark, "reporting"))
     return store.publish("dim_calendar", periods.calendar(read_table(spark, data_dir, FACTS)))
 
 
 def billing_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admissions and billing per day, month, quarter and year, by admission and by discharge."""
+    """Admissions and billing per day, month, quarter and year, by admission and by discharge.
+
+    One row per date role, grain and period that holds a fact.
+    """
     return periods.billing_by_period(read_table(spark, data_dir, FACTS))
 
 
 def billing_time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly billing per hospital with year to date, the prior month and the prior year."""
+    """Monthly billing per hospital with year to date, the prior month and the prior year.
+
+    Each series runs from its first to its last month without gaps, by admission and by discharge.
+    """
     return periods.billing_trends(read_table(spark, data_dir, FACTS))
 
 
 def patient_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admissions, discharges and net change per hospital and month."""
+    """Admissions, discharges and net change per hospital and month.
+
+    `running_net` is the patients admitted and not yet discharged at the end of the month.
+    """
     return periods.patient_flow(read_table(spark, data_dir, FACTS))
 
 
 def hospital_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admissions, billing and bed days per hospital, with its revenue rank."""
+    """Admissions, billing and bed days per hospital, with its revenue rank.
+
+    One row per hospital id in the fact, so the rows add up to the whole table.
+    """
     return revenue.hospital_revenue(read_star(spark, data_dir))
 
 
 def hospital_geo_metrics(
     spark: SparkSession, data_dir: str, box: revenue.Box = EASTERN_STATES
 ) -> DataFrame:
-    """Map points for the hospitals inside a box, with volume and billing."""
+    """Map points for the hospitals inside a box, with volume and billing.
+
+    A hospital without facts shows zeros. The unknown one and those without coordinates are left
+    out.
+    """
     return revenue.hospital_map(read_star(spark, data_dir), box)
 
 
 def payer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each insurer's share of a hospital's yearly admissions and billing."""
+    """Each insurer's share of a hospital's yearly admissions and billing.
+
+    It shows on whom a hospital depends. Each share adds up to 1 per hospital and year.
+    """
     return revenue.payer_mix(read_star(spark, data_dir))
 
 
 def top_doctors_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five doctors with the highest billing in each hospital."""
+    """The five doctors with the highest billing in each hospital.
+
+    Ties go to the lower id. Unknown doctors and hospitals are left out.
+    """
     return revenue.top_doctors(read_star(spark, data_dir))
 
 
 def billing_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bills that lie far above what is usual for their condition."""
+    """The bills that lie far above what is usual for their condition.
+
+    Far means over three interquartile ranges above the upper quartile. The quartiles are exact.
+    """
     return revenue.billing_outliers(read_table(spark, data_dir, FACTS))
 
 
 def approx_billing_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of each hospital's bills."""
+    """Estimate the median and upper percentiles of each hospital's bills.
+
+    Each estimate is a real bill, within 0.05% of the hospital's bills from the exact position.
+    """
     return revenue.billing_percentiles(read_table(spark, data_dir, FACTS))
 
 
 def length_of_stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, median, shortest and longest stay per condition and admission type."""
+    """Mean, median, shortest and longest stay per condition and admission type.
+
+    A stay whose discharge is missing, or before its admission, counts as 0 days.
+    """
     return capacity.stay_summary(read_table(spark, data_dir, FACTS))
 
 
 def daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occupied beds in each hospital each night."""
+    """Occupied beds in each hospital each night.
+
+    The tables have no bed counts, so this is the measure of capacity. The night of discharge is
+    free.
+    """
     return capacity.nightly_occupancy(read_table(spark, data_dir, FACTS))
 
 
 def peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and peak nightly occupancy per hospital and month, for capacity planning."""
+    """Mean and peak nightly occupancy per hospital and month, for capacity planning.
+
+    The mean is over all nights of the month, empty ones included.
+    """
     return capacity.monthly_peaks(read_table(spark, data_dir, FACTS))
 
 
 def shared_room_nights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rooms that held several patients on the same night."""
+    """The rooms that held several patients on the same night.
+
+    One row per such room, which is either a shared ward or a booking error.
+    """
     return capacity.shared_rooms(read_table(spark, data_dir, FACTS))
 
 
 def readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of discharges followed by an admission within 30 days, per hospital and year."""
+    """The share of discharges followed by an admission within 30 days, per hospital and year.
+
+    A return to any hospital counts against the one that discharged. One on the same day doesn't.
+    """
     return journeys.readmission_rates(read_table(spark, data_dir, FACTS))
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlapping and back-to-back stays joined into episodes, the true length of stay."""
+    """Overlapping and back-to-back stays joined into episodes, the true length of stay.
+
+    One row per patient and episode. Stays join if they share a day, at any hospital.
+    """
     return journeys.care_episodes(read_table(spark, data_dir, FACTS))
 
 
 def hospital_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which hospital sends how many patients to which."""
+    """Which hospital sends how many patients to which.
+
+    A transfer is a patient's next stay, if it begins elsewhere on the day of discharge or the next.
+    """
     return journeys.transfers(read_table(spark, data_dir, FACTS))
 
 
@@ -106,17 +163,26 @@ def latest_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demographic_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admissions and billing by gender, age band and blood type, with every subtotal."""
+    """Admissions and billing by gender, age band and blood type, with every subtotal.
+
+    `rollup_level` adds 4 if gender is summed over, 2 for the age band and 1 for the blood type.
+    """
     return demographics.demographic_slices(read_star(spark, data_dir))
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct patients per hospital and year, with subtotals that adding can't give."""
+    """Estimate distinct patients per hospital and year, with subtotals that adding can't give.
+
+    A null hospital or year stands for all of them. The typical error is under 1%.
+    """
     return demographics.distinct_patients(read_table(spark, data_dir, FACTS))
 
 
 def refresh_monthly_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a monthly summary of the facts, then refresh the months the staged batch touches."""
+    """Store a monthly summary of the facts, then refresh the months the staged batch touches.
+
+    One row per month and condition, equal to a summary made from scratch after the load.
+    """
     facts = read_table(spark, data_dir, FACTS)
     store = TableStore(spark, scratch_path(spark, "summary"))
     monthly_summary.build_summary(store, facts)

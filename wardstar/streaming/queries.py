@@ -14,7 +14,10 @@ from wardstar.warehouse.tables import Warehouse
 
 
 def ingest_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the raw batches to a watched folder, with a restart halfway. Return the new facts."""
+    """Deliver the raw batches to a watched folder, with a restart halfway. Return the new facts.
+
+    They are those that `run_etl` adds, wherever the job is stopped.
+    """
     outbox, inbox, log = (scratch_path(spark, name) for name in ("outbox", "inbox", "log"))
     write_batches(read_table(spark, data_dir, RAW), outbox, "batch_id")
     before = working_copy(spark, data_dir)
@@ -37,35 +40,53 @@ def ingest_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per day, the arriving files whose content was uploaded before."""
+    """Count, per day, the arriving files whose content was uploaded before.
+
+    Before means by time of receipt, not of delivery, and by any length of time.
+    """
     store = replay(read_table(spark, data_dir, UPLOAD_FILES), uploads.count_repeated_uploads)
     return store.read(uploads.DAILY_UPLOADS)
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route arriving lines to accepted or quarantined, with counts per upload and hospital."""
+    """Route arriving lines to accepted or quarantined, with counts per upload and hospital.
+
+    A line is quarantined as `too_wide` or else as `incomplete`. Repeated lines each count.
+    """
     return replay(read_feed(spark, data_dir), lines.route_lines).read(lines.ROUTE_COUNTS)
 
 
 def stream_hospital_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep monthly revenue per hospital from arriving lines, counting each admission once."""
+    """Keep monthly revenue per hospital from arriving lines, counting each admission once.
+
+    It shows what is on its way to the warehouse, so admissions already stored are left out.
+    """
     job = partial(lines.keep_revenue_current, facts=read_table(spark, data_dir, FACTS))
     return replay(read_feed(spark, data_dir), job).read(lines.MONTHLY_REVENUE)
 
 
 def stream_patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a current patient table from staged rows that arrive in any order."""
+    """Keep a current patient table from staged rows that arrive in any order.
+
+    A late row is counted, but never overwrites the values of a later visit.
+    """
     store = replay(read_table(spark, data_dir, STAGING), admissions.keep_patients_current)
     return admissions.current_patients(store)
 
 
 def stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep nightly occupancy current as staged admissions arrive on top of the stored facts."""
+    """Keep nightly occupancy current as staged admissions arrive on top of the stored facts.
+
+    One row per hospital and night that a new admission occupies, however old the night.
+    """
     job = partial(admissions.keep_occupancy_current, star=read_star(spark, data_dir))
     return replay(read_table(spark, data_dir, STAGING), job).read(admissions.REVISED_NIGHTS)
 
 
 def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag admissions within 30 days of a discharge, from facts that arrive in any order."""
+    """Flag admissions within 30 days of a discharge, from facts that arrive in any order.
+
+    An alert is raised when the second of its two stays arrives, whichever that is.
+    """
     store = replay(read_table(spark, data_dir, FACTS), admissions.raise_alerts)
     return admissions.current_alerts(store)

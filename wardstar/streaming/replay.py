@@ -40,18 +40,22 @@ def deliver(
     The job is stopped halfway and started anew. It gets each half `one_by_one` or at once.
     """
     files = FileSystem(spark, outbox)
-    files.make_folder(inbox)
-    names = sorted(files.names_in(outbox), key=lambda name: int(name.partition("=")[2]))
-    halfway = len(names) // 2
-    for half in filter(None, (names[:halfway], names[halfway:])):
-        waiting, later = (half[:1], half[1:]) if one_by_one else (half, [])
-        for name in waiting:
+
+    def hand_over(*names: str) -> None:
+        for name in names:
             files.move(f"{outbox}/{name}", f"{inbox}/{name}")
+
+    files.make_folder(inbox)
+    in_order = sorted(files.names_in(outbox), key=lambda name: int(name.partition("=")[2]))
+    halfway = len(in_order) // 2
+    for half in filter(None, (in_order[:halfway], in_order[halfway:])):
+        waiting_at_start = 1 if one_by_one else len(half)
+        hand_over(*half[:waiting_at_start])
         query = watcher().start()
         try:
             query.processAllAvailable()
-            for name in later:
-                files.move(f"{outbox}/{name}", f"{inbox}/{name}")
+            for name in half[waiting_at_start:]:
+                hand_over(name)
                 query.processAllAvailable()
         finally:
             query.stop()

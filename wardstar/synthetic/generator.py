@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from wardstar.functions.dates import format_short_date
-from wardstar.operators.numbering import number_rows
-from wardstar.schemas import AMOUNT, DEGREES, FIELD_NAMES, TEXT, struct_of
+from wardstar.functions.tuning import constant
+from wardstar.schemas import AMOUNT, COORDINATE_FIELDS, DEGREES, FIELD_NAMES, TEXT, struct_of
 from wardstar.sources.csv_files import LINES_PER_BATCH
 from wardstar.sources.tables import literal_table
 
+MAX_HOSPITALS = 10_000
 _LINES_PER_TASK = 1_000_000
 
 # The ranges from which values are drawn evenly, ends included.
@@ -91,10 +92,13 @@ def admission_lines(
 ) -> DataFrame:
     """`count` complete upload lines as text, each batch within one partition.
 
-    Lines are made where they are written: only the small catalogue moves between executors.
+    Lines are made where they are written, without any shuffle. The catalogue, of at most
+    `MAX_HOSPITALS` rows, becomes part of the plan.
     """
     spark = hospitals.sparkSession
-    catalogue = number_rows(hospitals, hospitals.columns, "hospital_no")
+    catalogue = sorted(tuple(map(str, row)) for row in hospitals.take(MAX_HOSPITALS + 1))
+    if not 1 <= len(catalogue) <= MAX_HOSPITALS:
+        raise ValueError(f"the catalogue must have 1 to {MAX_HOSPITALS} hospitals")
     batch_count = -(-count // lines_per_batch)
     tasks = max(spark.sparkContext.defaultParallelism, count // _LINES_PER_TASK)
     last_line = F.least(F.col("id") * lines_per_batch, F.lit(count))
@@ -106,23 +110,21 @@ def admission_lines(
     draws = _Draws(seed, F.col("line_no"))
     first_day, last_day = ADMISSION_DATES
     admitted = F.date_add(F.lit(first_day), draws.whole("day", (0, (last_day - first_day).days)))
+    hospital = F.element_at(
+        constant(catalogue, "array<array<string>>"), draws.whole("hospital", (1, len(catalogue)))
+    )
     fields = {
         "patient_name": draws.name("patient"),
         "age": draws.whole("age", AGES),
         "date_of_admission": format_short_date(admitted),
         "discharge_date": format_short_date(F.date_add(admitted, draws.whole("stay", STAY_DAYS))),
         "doctor": F.concat(F.lit("Dr. "), draws.name("doctor")),
-        "hospital": F.col("hospital_name"),
+        **{name: F.get(hospital, i) for i, name in enumerate(("hospital", *COORDINATE_FIELDS))},
         "billing_amount": draws.decimal("bill", BILLS, AMOUNT),
         "room_number": draws.whole("room", ROOMS),
         **{field: draws.choice(field, values) for field, values in (CODES | INVENTED).items()},
     }
-    return (
-        lines.withColumn("hospital_no", draws.whole("hospital", (1, max(catalogue.count(), 1))))
-        .join(catalogue, "hospital_no", "left")
-        .withColumns(fields)
-        .select("batch_no", *(F.col(name).cast("string") for name in FIELD_NAMES))
-    )
+    return lines.select("batch_no", *(fields[n].cast(TEXT).alias(n) for n in FIELD_NAMES))
 
 
 class _Draws:
@@ -143,7 +145,7 @@ class _Draws:
         return (drawn * F.lit(Decimal(1) / units)).cast(data_type)
 
     def choice(self, label: str, values: Sequence[str]) -> Column:
-        return F.element_at(F.lit(list(values)), self.whole(label, (1, len(values))))
+        return F.element_at(constant(values, "array<string>"), self.whole(label, (1, len(values))))
 
     def name(self, label: str) -> Column:
         first = self.choice(f"{label} first name", FIRST_NAMES)

@@ -35,7 +35,10 @@ class _DrillOutage(Exception):
 
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each table's rows after setting up an existing warehouse, and after resetting it."""
+    """Count each table's rows after setting up an existing warehouse, and after resetting it.
+
+    Setting up changes nothing that exists. A reset leaves only each dimension's unknown member.
+    """
     path = working_copy(spark, data_dir, WAREHOUSE_TABLES).path
     sizes = {
         "create": census.table_sizes(create_warehouse(spark, path)),
@@ -45,7 +48,10 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged batch twice and count what each run does. The second does nothing."""
+    """Load the staged batch twice and count what each run does. The second does nothing.
+
+    One row per run and table of the star, read from the written tables.
+    """
     staging = read_table(spark, data_dir, STAGING)
     path = working_copy(spark, data_dir).path
     runs = {}
@@ -57,7 +63,10 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_or_nothing_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: fail a load halfway, run it again, and show what readers see throughout."""
+    """A recovery drill: fail a load halfway, run it again, and show what readers see throughout.
+
+    One row per phase and table. `stopped` equals `before`, and `restarted` an undisturbed load.
+    """
 
     def fail() -> None:
         raise _DrillOutage
@@ -82,13 +91,19 @@ def all_or_nothing_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dim_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The doctor dimension after the staged batch's unseen doctors are added."""
+    """The doctor dimension after the staged batch's unseen doctors are added.
+
+    Names match regardless of case and trailing spaces. A new member takes its smallest spelling.
+    """
     doctors, _ = _load_one_dimension(spark, data_dir, DOCTORS)
     return doctors
 
 
 def load_dim_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hospital dimension after unseen hospitals are added. Stored coordinates never change."""
+    """The hospital dimension after unseen hospitals are added. Stored coordinates never change.
+
+    A new hospital takes the smallest whole coordinate pair that its rows have, or none.
+    """
     hospitals, _ = _load_one_dimension(spark, data_dir, HOSPITALS)
     return hospitals
 
@@ -100,7 +115,10 @@ def load_dim_insurance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dim_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient dimension after each patient's latest staged row is upserted."""
+    """The patient dimension after each patient's latest staged row is upserted.
+
+    Stored ids never change. `change_type` is `inserted`, `updated` or `unchanged`.
+    """
     patients, load = _load_one_dimension(spark, data_dir, PATIENTS)
     updated = load.added(PATIENT_UPDATES).select(PATIENTS.id, F.lit(True).alias("is_updated"))
     change = F.when(F.col("is_new"), "inserted").when(F.col("is_updated"), "updated")
@@ -115,7 +133,10 @@ def rank_patient_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that loading the staged batch appends, with the names of their members."""
+    """The facts that loading the staged batch appends, with the names of their members.
+
+    Only dated rows with an unseen business key are appended. A failed lookup gives member -1.
+    """
     path = working_copy(spark, data_dir).path
     appended = load_staging(read_table(spark, data_dir, STAGING), path).added(FACTS)
     ids = ["source_admission_id", FACTS.id, *(dimension.id for dimension in DIMENSIONS)]
@@ -128,14 +149,20 @@ def load_fact_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense, repeatable ids that the staged batch's unseen admissions get."""
+    """The dense, repeatable ids that the staged batch's unseen admissions get.
+
+    They follow the highest stored id, in the order of the business keys.
+    """
     staged = read_table(spark, data_dir, STAGING).withColumn("batch_id", F.lit(1))
     stored = read_table(spark, data_dir, FACTS)
     return facts.new_admission_ids(staged, stored, highest_id(stored, FACTS.id)).drop("batch_id")
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a table of admissions in which staged corrections overwrite the stored values."""
+    """Write a table of admissions in which staged corrections overwrite the stored values.
+
+    Returns the whole table, each row marked `inserted`, `updated` or `unchanged`.
+    """
     admissions = read_table(spark, data_dir, FACTS).select(
         FACTS.id, "source_admission_id", "admission_date", "billing_amount", *facts.CORRECTABLE
     )
@@ -159,14 +186,20 @@ def jdbc_sink(
 
 
 def csv_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the star as numbered CSV batches, and return control totals of the files."""
+    """Export the star as numbered CSV batches, and return control totals of the files.
+
+    A batch is one file of 5,000 facts in id order, in the format in which uploads arrive.
+    """
     path = scratch_path(spark, "export")
     exports.export_batches(read_star(spark, data_dir), path)
     return exports.batch_totals(read_batches(spark, path, "batch_no"))
 
 
 def publish_reporting_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the star into one wide table that dashboards read by admission year."""
+    """Flatten the star into one wide table that dashboards read by admission year.
+
+    One row per fact, as read back. A fact whose member is missing stays, with nulls.
+    """
     return exports.publish_report(read_star(spark, data_dir), scratch_path(spark, "reporting"))
 
 

@@ -1,8 +1,10 @@
 """The command line, from made-up uploads to a report."""
 
+import re
+
 import pytest
 
-from tests.support import values_of
+from tests.support import cells, csv_text, values_of
 from wardstar.cli import SOME_UPLOAD_REFUSED, main
 from wardstar.jobs import all_jobs
 
@@ -25,6 +27,16 @@ def test_generate_load_compact_and_report(spark, tmp_path, warehouse_path, capsy
     assert (len(admissions), sum(admissions)) == (32, 6_000)
 
 
+def test_find_out_why_an_upload_is_refused(spark, tmp_path, capsys):
+    upload, archive = tmp_path / "ward.csv", tmp_path / "archive"
+    upload.write_text(csv_text([cells(), cells(blood_type="not yet known")]))
+    assert run("archive", upload, archive) == 0
+    assert run("run", "check_widths", archive) == 0
+    assert re.search(r"\|2 *\|blood_type", capsys.readouterr().out)
+    assert run("show", archive, "raw_admissions") == 0
+    assert "not yet known" in capsys.readouterr().out
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert run("jobs") == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

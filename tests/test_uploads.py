@@ -6,11 +6,14 @@ import os
 import pytest
 
 from tests.support import cells, csv_text, feed, rows_of, star_rows, values_of
+from wardstar.feed.archive import archive_uploads
+from wardstar.folders import read_table
 from wardstar.plans import lenient, strict
-from wardstar.schemas import DOCTORS, FACTS, FIELD_NAMES, STAGING
+from wardstar.schemas import DOCTORS, FACTS, FIELD_NAMES, RAW, STAGING
 from wardstar.sources.csv_text import read_file_texts
 from wardstar.warehouse.tables import Warehouse
 
+DOCTOR = cells()["doctor"]
 REFUSED = cells(doctor="Never Loaded")
 WITHOUT_GENDER = [name for name in reversed(FIELD_NAMES) if name != "gender"]
 
@@ -70,6 +73,25 @@ def test_files_fare_the_same_as_uploads_and_as_a_backlog(spark, inbox, tmp_path)
     assert values_of(warehouse.read(STAGING), "room_number") == ["5"]
 
 
+def test_the_archive_keeps_every_line_of_the_readable_uploads_in_order(spark, inbox, tmp_path):
+    folder = str(tmp_path / "archive")
+    statuses = dict(rows_of(archive_uploads(spark, f"{inbox}/*", folder), "upload_name", "status"))
+    assert [statuses[name] for name in ("wide.csv", "header.csv", "missing.csv", "cut.csv")] == [
+        "archived",
+        "empty",
+        "missing_column",
+        "unreadable",
+    ]
+    lines = rows_of(read_table(spark, folder, RAW), "line_id", "batch_id", "age", "doctor")
+    assert [line[0] for line in lines] == list(range(1, 15))
+    assert lines[:3] == [(1, 1, "45", DOCTOR), (2, 1, "41", DOCTOR), (3, 1, "45", None)]
+
+    (tmp_path / "batch_id=1").write_text(csv_text([cells()]))
+    again = archive_uploads(spark, str(tmp_path / "batch_id=1"), folder)
+    assert values_of(again, "status") == ["repeated_batch"]
+    assert read_table(spark, folder, RAW).count() == 14
+
+
 def test_a_glob_finds_compressed_uploads_of_one_name_in_several_folders(spark, tmp_path):
     for ward, parts in {"east": ["1", "2"], "west": ["2", "3"]}.items():
         (tmp_path / "in" / ward / "today").mkdir(parents=True)

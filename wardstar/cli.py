@@ -8,11 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.feed.archive import ARCHIVED, archive_uploads
 from wardstar.folders import read_feed, read_star
 from wardstar.jobs import all_jobs
 from wardstar.plans import lenient, strict
 from wardstar.plans.screening import LOADED
 from wardstar.quality.repair import repair
+from wardstar.schemas import WAREHOUSE_TABLES
 from wardstar.session import start_session
 from wardstar.sources.csv_files import write_batches
 from wardstar.sources.csv_text import read_file_texts
@@ -52,6 +54,11 @@ def _load_backlog(spark: SparkSession, options: Namespace) -> int:
     return _report_outcomes(strict.load_backlog(files, options.warehouse), options)
 
 
+def _archive(spark: SparkSession, options: Namespace) -> int:
+    """Keep the lines of CSV uploads in a data folder, to examine them or load them leniently."""
+    return _report_outcomes(archive_uploads(spark, options.uploads, options.data_dir), options)
+
+
 def _load_feed(spark: SparkSession, options: Namespace) -> int | None:
     """Load a data folder's raw lines. With --lenient, bad rows are quarantined instead."""
     lines = read_feed(spark, options.data_dir)
@@ -102,6 +109,13 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     _report(all_jobs()[options.job](spark, options.data_dir), options)
 
 
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Show a stored table, such as a dimension, a quarantine or the outcomes of `watch`."""
+    warehouse = Warehouse(spark, options.folder)
+    declared = {table.name: table for table in WAREHOUSE_TABLES}.get(options.table)
+    _report(warehouse.read(declared) if declared else warehouse.store.read(options.table), options)
+
+
 def _jobs() -> int:
     """List the jobs that `run` knows."""
     for name, job in all_jobs().items():
@@ -118,7 +132,8 @@ def _report(result: DataFrame, options: Namespace) -> None:
 
 def _report_outcomes(outcomes: DataFrame, options: Namespace) -> int:
     _report(outcomes, options)
-    return 0 if outcomes.where(F.col("status") != LOADED).isEmpty() else SOME_UPLOAD_REFUSED
+    refused = outcomes.where(~F.col("status").isin(LOADED, ARCHIVED))
+    return 0 if refused.isEmpty() else SOME_UPLOAD_REFUSED
 
 
 def _summary(function: Callable) -> str:
@@ -144,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     add("init", _init, "warehouse").add_argument("--reset", action="store_true")
     add("load", _load, "uploads", "warehouse", output=True)
     add("load-backlog", _load_backlog, "folder", "warehouse", output=True)
+    add("archive", _archive, "uploads", "data_dir", output=True)
     load_feed = add("load-feed", _load_feed, "data_dir", "warehouse", output=True)
     load_feed.add_argument("--lenient", action="store_true")
     watch = add("watch", _watch, "inbox", "warehouse", "log")
@@ -158,5 +174,6 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, output=True)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
+    add("show", _show, "folder", "table", output=True)
     add("jobs", _jobs)
     return parser

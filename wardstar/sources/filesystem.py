@@ -3,16 +3,17 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
-    """A file or folder, and when it was last modified."""
+    """A file or folder, and when it was last modified, in UTC."""
 
     path: str
-    modified: int
+    modified: datetime
 
 
 class FileSystem:
@@ -96,7 +97,8 @@ class FileSystem:
 
 
 def _as_entry(status) -> Entry:
-    return Entry(status.getPath().toString(), status.getModificationTime())
+    modified = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+    return Entry(status.getPath().toString(), modified)
 
 
 def _is_visible(name: str) -> bool:

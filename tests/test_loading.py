@@ -4,10 +4,11 @@ from decimal import Decimal
 from functools import reduce
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import day, rows_of, staged, star_rows, table_of, values_of
+from tests.support import day, fact, rows_of, staged, star_rows, table_of, values_of, write_table
 from wardstar.folders import read_star, read_table, working_copy
 from wardstar.quality import constraints
 from wardstar.quality.repair import repair
@@ -139,6 +140,20 @@ def test_a_small_batch_finds_its_members_in_much_larger_dimensions(spark, odd_ta
     assert all(load.added(dimension).isEmpty() for dimension in DIMENSIONS)
 
 
+def test_a_batch_that_would_store_a_key_twice_fails_whole(spark, copy):
+    batch = table_of(spark, STAGING, [staged("g"), staged("g", doctor="Ode Ruel")])
+    with pytest.raises(SparkRuntimeException, match="repeats the business key g"):
+        load_staging(batch, copy.path)
+    assert Warehouse(spark, copy.path).store.version == copy.store.version
+
+
+def test_plain_tables_in_the_folder_are_taken_over(spark, tmp_path):
+    write_table(tmp_path, FACTS, [fact(7, admitted=0, discharged=3)])
+    warehouse = create_warehouse(spark, str(tmp_path))
+    assert rows_of(warehouse.read(FACTS), FACTS.id, "length_of_stay") == [(7, 3)]
+    assert values_of(warehouse.read(DOCTORS), DOCTORS.id) == [-1]
+
+
 def test_compaction_changes_no_value(spark, loaded, copy):
     copy.compact()
     assert all(len(copy.content(table).folders) == 1 for table in WAREHOUSE_TABLES)

@@ -26,18 +26,10 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \N{NEXT LINE}\N{NO-BREAK SPACE}\N{OGHAM SPACE MARK}\N{EN QUAD}\N{EM QUAD}"
-    "\N{EN SPACE}\N{EM SPACE}\N{THREE-PER-EM SPACE}\N{FOUR-PER-EM SPACE}\N{SIX-PER-EM SPACE}"
-    "\N{FIGURE SPACE}\N{PUNCTUATION SPACE}\N{THIN SPACE}\N{HAIR SPACE}\N{LINE SEPARATOR}"
-    "\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}\N{MEDIUM MATHEMATICAL SPACE}"
-    "\N{IDEOGRAPHIC SPACE}"
-)
-
 # The titles that are dropped from names, in any case.
 HONORIFICS = ("mr.", "dr.")
 
+_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 _TITLE_CASED = r"\A\p{Lu}\p{Ll}*+(?:[ '.-]++\p{Lu}\p{Ll}*+)*+\z"
 _WORD_BREAK = r"([^\p{LC} ])"
 
@@ -50,12 +42,12 @@ def is_missing(cell: Column) -> Column:
 def strip_white_space(text: Column) -> Column:
     """Drop outer Unicode white space, which `trim` would leave apart from plain spaces.
 
-    Trimming by a character set walks the whole text, so text that starts and ends with a visible
-    ASCII character skips it. That test is several times cheaper and nearly every cell passes.
+    Text that starts and ends with a visible ASCII character skips the regular expression. That
+    test is many times cheaper, and nearly every cell passes it.
     """
     last_byte = F.substring(text.cast("binary"), -1, 1)
     has_plain_ends = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(has_plain_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(has_plain_ends, text).otherwise(F.regexp_replace(text, _OUTER_WHITE_SPACE, ""))
 
 
 def clean_text(cell: Column) -> Column:
@@ -66,7 +58,7 @@ def clean_text(cell: Column) -> Column:
 def strip_honorific(name: Column) -> Column:
     """Drop one leading "Mr." or "Dr." and the white space after it. "Mrs." and "Dr" stay."""
     has_title = F.lower(F.substring(name, 1, 3)).isin(*HONORIFICS)
-    return F.when(has_title, F.ltrim(F.substr(name, F.lit(4)), F.lit(WHITE_SPACE))).otherwise(name)
+    return F.when(has_title, strip_white_space(F.ltrim(F.substr(name, F.lit(4))))).otherwise(name)
 
 
 def title_case(name: Column) -> Column:

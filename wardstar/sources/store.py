@@ -66,6 +66,8 @@ class TableStore:
 
     def scan(self, content: Content) -> DataFrame:
         """Read written rows, whether or not they are committed."""
+        if not content.folders:
+            return self.spark.sql("SELECT 1 LIMIT 0").to(content.schema.toNullable())
         return self.spark.read.schema(content.schema).parquet(*content.folders)
 
     def content(self, table: str, schema: StructType) -> Content:

@@ -40,7 +40,10 @@ def new_admission_ids(
     """
     key = "source_admission_id"
     new = unseen(dated_admissions(staged), facts, key, size)
-    firsts = new.groupBy(key).agg(F.min("batch_id").alias("batch_id"))
+    repeats_in_its_batch = (F.count("*") > 1) & (F.min("batch_id") == F.max("batch_id"))
+    refusal = F.raise_error(F.concat(F.lit("a staged batch repeats the business key "), key))
+    first_batch = F.when(repeats_in_its_batch, refusal).otherwise(F.min("batch_id"))
+    firsts = new.groupBy(key).agg(first_batch.alias("batch_id"))
     return number_rows(firsts, ["batch_id", key], FACTS.id, after=highest_id)
 
 

@@ -102,14 +102,21 @@ class Warehouse:
 def create_warehouse(spark: SparkSession, path: str, reset: bool = False) -> Warehouse:
     """Open the warehouse at `path`, creating whichever of its six tables are missing.
 
-    With `reset`, all six start over. A new dimension holds only its unknown member.
+    A plain Parquet table that lies in the folder is taken over as it is. With `reset`, all six
+    start over. A new dimension holds only its unknown member.
     """
-    warehouse = Warehouse(spark, path)
-    fresh = {}
+    warehouse, files = Warehouse(spark, path), FileSystem(spark, path)
+    taken_over, fresh = {}, {}
     for table in WAREHOUSE_TABLES:
-        if reset or not warehouse.has(table):
+        if not reset and warehouse.has(table):
+            continue
+        if not reset and files.exists(table_path(path, table)):
+            taken_over[table.name] = _plain_content(warehouse.path, table)
+        else:
             seed = [table.unknown_member] if isinstance(table, Dimension) else []
             fresh[table] = literal_table(spark, seed, stored_schema(table))
+    if taken_over:
+        warehouse.store.commit(replace=taken_over)
     if fresh:
         warehouse.rewrite(fresh)
     return warehouse
@@ -128,7 +135,7 @@ def clone_warehouse(
         raise FileExistsError(f"there already is a warehouse at {path}")
     contents = {PATIENT_UPDATES.name: source.content(PATIENT_UPDATES)}
     for table in tables:
-        plain = Content(stored_schema(table), (table_path(source.path, table),))
+        plain = _plain_content(source.path, table)
         contents[table.name] = source.store.tables.get(table.name, plain)
     clone.store.commit(replace=contents, marks=source.store.marks)
     return clone
@@ -141,6 +148,10 @@ def stored_schema(table: Table) -> StructType:
     return StructType([*table.schema, *struct_of(**derived, **audit)])
 
 
+def _plain_content(data_dir: str, table: Table) -> Content:
+    return Content(stored_schema(table), (table_path(data_dir, table),))
+
+
 def _with_updates(patients: DataFrame, updates: DataFrame) -> DataFrame:
     # Were this partitioned by id alone, a join with the fact would reuse that layout and could no
     # longer split up a patient with very many admissions.

@@ -28,7 +28,7 @@ def results(request, setups):
         return JOBS[job](*setups[tables]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

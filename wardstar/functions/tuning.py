@@ -11,8 +11,8 @@ def compiled_apart(value: Column) -> Column:
     """The same value, generated as a method of its own.
 
     Spark inlines all expressions of a stage into one method, and the JVM never compiles a method
-    of more than 8,000 bytes: with 17 cleaned fields that halves the speed. An expression that is
-    used twice is evaluated once, in a separate method.
+    of more than 8,000 bytes: with 17 cleaned fields that nearly halves the speed. An expression
+    that is used twice is evaluated once, in a separate method.
     """
     return F.greatest(value, value)
 

@@ -28,6 +28,8 @@ _PATIENTS = "current_patients"
 _STORED_NIGHTS = "stored_nights"
 _STAYS = "stays"
 
+ALERT_INPUTS = ("admission_id", "patient_id", "admission_date", "discharge_date")
+
 
 def keep_patients_current(staged: DataFrame, path: str) -> DataStreamWriter:
     """Keep each patient's values at their latest visit, and their number of visits.
@@ -63,9 +65,7 @@ def keep_occupancy_current(staged: DataFrame, path: str, star: Star) -> DataStre
 
 def raise_alerts(facts: DataFrame, path: str) -> DataStreamWriter:
     """Write to `ALERT_LOG` each readmission that a delivery reveals or gives a closer discharge."""
-    stays = facts.where(is_known("patient_id")).select(
-        "admission_id", "patient_id", "admission_date", "discharge_date"
-    )
+    stays = facts.where(is_known("patient_id")).select(*ALERT_INPUTS)
     return to_tables(stays, path, _revise_alerts)
 
 

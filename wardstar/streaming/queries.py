@@ -88,5 +88,5 @@ def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An alert is raised when the second of its two stays arrives, whichever that is.
     """
-    store = replay(read_table(spark, data_dir, FACTS), admissions.raise_alerts)
-    return admissions.current_alerts(store)
+    facts = read_table(spark, data_dir, FACTS).select(*admissions.ALERT_INPUTS)
+    return admissions.current_alerts(replay(facts, admissions.raise_alerts))

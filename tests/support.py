@@ -148,11 +148,12 @@ def database_on(folder: Path | str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: pa.Table, sql: str, folder: Path | str) -> None:
-    """Both give the same rows, equally often. Doubles are compared to nine decimals."""
+    """Both give the same columns and the same rows. Doubles are compared to nine decimals."""
     database = database_on(folder)
     database.register("result", result)
     database.execute(f"CREATE TABLE expected AS {sql}")
-    assert result.column_names == database.table("expected").columns
+    found, expected = database.table("result"), database.table("expected")
+    assert (found.columns, found.types) == (expected.columns, expected.types)
 
     columns = ", ".join(
         f"round({field.name}, 9)" if pa.types.is_floating(field.type) else field.name

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.support import cells, csv_text, values_of
+from tests.support import cells, csv_text, rows_of, values_of
 from wardstar.cli import SOME_UPLOAD_REFUSED, main
+from wardstar.folders import read_table
 from wardstar.jobs import all_jobs
+from wardstar.schemas import FACTS
 
 
 def run(*arguments) -> int:
@@ -27,6 +29,22 @@ def test_generate_load_compact_and_report(spark, tmp_path, warehouse_path, capsy
     assert (len(admissions), sum(admissions)) == (32, 6_000)
 
 
+def test_an_exported_warehouse_loads_into_the_same_admissions(spark, tmp_path):
+    archive, export, one, other = (tmp_path / name for name in ("archive", "out", "one", "other"))
+    lines = [cells(), cells(hospital='The "Old",\nWard', billing_amount="7"), cells(age="old")]
+    (tmp_path / "ward.csv").write_text(csv_text(lines))
+    for command in [
+        ("init", one),
+        ("archive", tmp_path / "ward.csv", archive),
+        ("load-feed", archive, one, "--lenient"),
+        ("export", one, export),
+        ("load-backlog", export, other),
+    ]:
+        assert run(*command) == 0
+    facts, reloaded = (rows_of(read_table(spark, str(path), FACTS)) for path in (one, other))
+    assert len(facts) == 2 and facts == reloaded
+
+
 def test_find_out_why_an_upload_is_refused(spark, tmp_path, capsys):
     upload, archive = tmp_path / "ward.csv", tmp_path / "archive"
     upload.write_text(csv_text([cells(), cells(blood_type="not yet known")]))

@@ -4,7 +4,7 @@ A patient is a name, gender and blood type, so namesakes share a record. Their a
 away: one person's admissions imply at most two birth years, and these are adjacent.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.keys import match_key
@@ -51,7 +51,7 @@ def _habits(facts: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("count"))
     )
 
-    def commonest(habit: str):
+    def commonest(habit: str) -> Column:
         counts = (F.col("habit") == habit) & F.isnotnull("value")
         return F.max_by("value", F.when(counts, F.struct("count", "value"))).alias(habit)
 

@@ -6,7 +6,7 @@ as the calendar has days, however many intervals a key has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -54,7 +54,7 @@ def with_chain_start(daily_intervals: DataFrame, keys: Sequence[str]) -> DataFra
     return marked.withColumn("chain_start", F.max("chain_start").over(so_far))
 
 
-def _earlier(keys: Sequence[str]):
+def _earlier(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -4,6 +4,7 @@ A fact occupies a bed on every night from its admission up to, but not including
 Occupancy is swept from admissions and discharges, so a long stay costs no more than a short one.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,9 @@ from wardstar.operators.intervals import daily_depth, overlap_runs, without_over
 from wardstar.operators.quantiles import reaches, with_running_count
 
 
-def stay_summary(facts: DataFrame, by=("medical_condition", "admission_type")) -> DataFrame:
+def stay_summary(
+    facts: DataFrame, by: Sequence[str] = ("medical_condition", "admission_type")
+) -> DataFrame:
     """The distribution of stay lengths per group, ignoring case.
 
     The exact median and 90th percentile are read off a count per length of stay.

@@ -55,7 +55,8 @@ def match_patients(star: Star, threshold: float = 0.5) -> DataFrame:
 
     `match_probability` is at least reached by its best match, and null if it has none. A person
     with several `person_records` was entered more than once. A record with several
-    `record_persons` merges namesakes, whose admissions are told apart by `birth_year`.
+    `record_persons` merges namesakes. An admission belongs to the one whose range of birth years
+    holds the year that its age implies.
     """
     people = personas(star)
     blocks = _blocks(people)
@@ -79,6 +80,8 @@ def match_patients(star: Star, threshold: float = 0.5) -> DataFrame:
             "persona_id",
             "patient_id",
             "birth_year",
+            "earliest_birth_year",
+            "latest_birth_year",
             F.col("hospital_id").alias("usual_hospital_id"),
             "admissions",
             "person_id",

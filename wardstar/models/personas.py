@@ -43,6 +43,7 @@ def _habits(facts: DataFrame) -> DataFrame:
     )
     # A record has at most a vote per birth year and hospital or insurer, whatever its facts.
     by_year = Window.partitionBy("patient_id").orderBy("year")
+    # A gap in the years starts the next persona. The running count includes the row's whole year.
     starts_persona = F.col("year") - F.lag("year").over(by_year) > 1
     tallies = (
         votes.withColumn("starts_persona", starts_persona)
@@ -55,6 +56,14 @@ def _habits(facts: DataFrame) -> DataFrame:
         counts = (F.col("habit") == habit) & F.isnotnull("value")
         return F.max_by("value", F.when(counts, F.struct("count", "value"))).alias(habit)
 
-    admissions = F.sum(F.when(F.col("habit") == HABITS[0], F.col("count"))).alias("admissions")
-    per_persona = tallies.groupBy("patient_id", "persona")
-    return per_persona.agg(*map(commonest, HABITS), admissions).drop("persona")
+    is_birth_year = F.col("habit") == "birth_year"
+    return (
+        tallies.groupBy("patient_id", "persona")
+        .agg(
+            *map(commonest, HABITS),
+            F.min(F.when(is_birth_year, F.col("value"))).alias("earliest_birth_year"),
+            F.max(F.when(is_birth_year, F.col("value"))).alias("latest_birth_year"),
+            F.sum(F.when(is_birth_year, F.col("count"))).alias("admissions"),
+        )
+        .drop("persona")
+    )

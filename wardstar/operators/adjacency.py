@@ -26,7 +26,9 @@ def adjacent_pairs(
 
     is_wanted = (F.col(f"first.{key}") == F.col(f"second.{key}")) & keep
     at_seam = F.isnull("first") | F.isnull("next_slot")
-    seams = Window.partitionBy(f"second.{key}", F.when(~at_seam, F.col("slot"))).orderBy(*in_order)
+    # A row inside a chunk has its partner already, and passes through in a window of its own.
+    alone_if_paired = F.when(~at_seam, F.col("slot"))
+    seams = Window.partitionBy(f"second.{key}", alone_if_paired).orderBy(*in_order)
     return (
         paired.where(at_seam | is_wanted)
         .select(F.coalesce("first", F.lag("second").over(seams)).alias("first"), "second")

@@ -1,11 +1,14 @@
 """Linking places on the globe that lie within a distance of each other."""
 
 import math
+from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.tuning import constant
 from wardstar.sources.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -15,6 +18,17 @@ _AXES = ("x", "y", "z")
 _CELLS_PER_REACH = 1.8
 
 
+class _Box(NamedTuple):
+    """The names of the columns that hold a box's lowest and highest corner."""
+
+    low: str
+    high: str
+
+
+_CELL_BOX = _Box("low", "high")
+_OTHER_BOX = _Box("other_low", "other_high")
+
+
 def nearby_links(
     places: DataFrame, node: str, latitude: str, longitude: str, km: float
 ) -> DataFrame:
@@ -27,8 +41,9 @@ def nearby_links(
     """
     reach = 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)
     cells_per_unit = _CELLS_PER_REACH / reach
-    grid = 2 * math.ceil(cells_per_unit) + 6
-    strides = (grid * grid, grid, 1)
+    # A cell is one number, to which a step along an axis adds that axis's stride.
+    width = 2 * math.ceil(cells_per_unit) + 6
+    strides = (width * width, width, 1)
 
     north, east = F.radians(latitude), F.radians(longitude)
     point = dict(x=F.cos(north) * F.cos(east), y=F.cos(north) * F.sin(east), z=F.sin(north))
@@ -36,57 +51,60 @@ def nearby_links(
     points = places.withColumns(point).select(
         node, cell.alias("cell"), F.struct(*_AXES).alias("point")
     )
-    cells = materialize(
-        points.groupBy("cell").agg(
-            F.min(node).alias("hub"),
-            F.min_by("point", node).alias("hub_point"),
-            F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES)).alias("low"),
-            F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES)).alias("high"),
-        ),
-        "cells",
-    )
+    cells = materialize(_summarize_cells(points, node), "cells")
+    pairs = materialize(_nearby_cells(cells, strides, reach), "cell-pairs")
+
+    hubs_meet = _within(reach, _as_box("hub_point"), _as_box("other_hub_point"))
+    searched = _pairs_with_close_points(pairs.where(~hubs_meet), points, reach)
+    between_cells = pairs.where(hubs_meet).select("hub", "other_hub").union(searched)
     inside_cells = points.join(cells, "cell").select("hub", node)
+    return inside_cells.union(between_cells).toDF("a", "b")
 
-    def in_reach(low: str, high: str, other_low: str, other_high: str) -> Column:
-        return _squared_gap(low, high, other_low, other_high) <= reach * reach
 
+def _summarize_cells(points: DataFrame, node: str) -> DataFrame:
+    """Per `cell`, its first node as the `hub`, and the corners of the box around its points."""
+    return points.groupBy("cell").agg(
+        F.min(node).alias("hub"),
+        F.min_by("point", node).alias("hub_point"),
+        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES)).alias("low"),
+        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES)).alias("high"),
+    )
+
+
+def _nearby_cells(cells: DataFrame, strides: Sequence[int], reach: float) -> DataFrame:
+    """Each cell beside every higher one, in columns `other_*`, whose box lies within reach."""
     steps = (math.sumprod(step, strides) for step in product(range(-2, 3), repeat=3))
-    other_cell = F.col("cell") + F.col("step")
-    pairs = (
-        cells.withColumn("step", F.explode(F.lit([step for step in steps if step > 0])))
-        .withColumn("other_cell", other_cell)
+    upward = constant([step for step in steps if step > 0], "array<long>")
+    return (
+        cells.withColumn("step", F.explode(upward))
+        .withColumn("other_cell", F.col("cell") + F.col("step"))
         .join(cells.toDF(*(f"other_{name}" for name in cells.columns)), "other_cell")
-        .where(in_reach("low", "high", "other_low", "other_high"))
+        .where(_within(reach, _CELL_BOX, _OTHER_BOX))
     )
-    pairs = materialize(pairs, "cell-pairs")
-    hubs_meet = in_reach("hub_point", "hub_point", "other_hub_point", "other_hub_point")
 
+
+def _pairs_with_close_points(pairs: DataFrame, points: DataFrame, reach: float) -> DataFrame:
+    """The hubs of the pairs in which some point of one cell is within reach of one of the other."""
     sites = points.select("cell", "point").distinct()
-    undecided = pairs.where(~hubs_meet)
-    facing = undecided.join(sites, "cell").where(
-        in_reach("point", "point", "other_low", "other_high")
-    )
+    facing = pairs.join(sites, "cell").where(_within(reach, _as_box("point"), _OTHER_BOX))
     partners = (
-        undecided.join(sites.toDF("other_cell", "partner"), "other_cell")
-        .where(in_reach("partner", "partner", "low", "high"))
+        pairs.join(sites.toDF("other_cell", "partner"), "other_cell")
+        .where(_within(reach, _as_box("partner"), _CELL_BOX))
         .select(F.col("hub").alias("from_hub"), F.col("other_hub").alias("to_hub"), "partner")
     )
     same_pair = (F.col("hub") == F.col("from_hub")) & (F.col("other_hub") == F.col("to_hub"))
-    met = facing.join(
-        partners, same_pair & in_reach("point", "point", "partner", "partner"), "left_semi"
-    )
-    between_cells = pairs.where(hubs_meet).unionByName(met.drop("point"))
-    return inside_cells.union(between_cells.select("hub", "other_hub")).toDF("a", "b")
+    are_close = _within(reach, _as_box("point"), _as_box("partner"))
+    return facing.join(partners, same_pair & are_close, "left_semi").select("hub", "other_hub")
+
+
+def _as_box(point: str) -> _Box:
+    return _Box(point, point)
 
 
-def _squared_gap(low: str, high: str, other_low: str, other_high: str) -> Column:
-    """The squared distance between two boxes given by their corners. A point is its own box."""
+def _within(reach: float, one: _Box, other: _Box) -> Column:
+    """Whether the closest points of two boxes are at most `reach` apart."""
     gaps = (
-        F.greatest(
-            F.col(f"{low}.{axis}") - F.col(f"{other_high}.{axis}"),
-            F.col(f"{other_low}.{axis}") - F.col(f"{high}.{axis}"),
-            F.lit(0.0),
-        )
-        for axis in _AXES
+        f"greatest({one.low}.{a} - {other.high}.{a}, {other.low}.{a} - {one.high}.{a}, 0)"
+        for a in _AXES
     )
-    return sum(gap * gap for gap in gaps)
+    return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= reach * reach

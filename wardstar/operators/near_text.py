@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.sources.scratch import materialize
@@ -21,29 +21,38 @@ def one_edit_groups(rows: DataFrame, node: str, text: str, within: Sequence[str]
     of these forms are shuffled; the few shared ones are then compared as text, which is exact.
     """
     cut = F.col("cut")
-    shortened = F.when(cut == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), cut, 1))
-    hashed = rows.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        node, cut, F.xxhash64(*within, shortened).alias("hash")
-    )
-    same_hash = Window.partitionBy("hash")
-    is_shared = F.min(node).over(same_hash) < F.max(node).over(same_hash)
-    shared = hashed.withColumn("is_shared", is_shared).where("is_shared").select(node, cut)
-    # Spark's size estimates overlook the explode, so it would broadcast this however large it is.
-    candidates = materialize(shared, "shared-cuts").join(rows, node)
+    # Spark's size estimates overlook an explode, so it would broadcast this however large it is.
+    candidates = materialize(_shared_cuts(rows, node, text, within), "shared-cuts").join(rows, node)
 
-    same_form = Window.partitionBy(*within, "shortened")
-    same_cut = same_form.orderBy(cut).rangeBetween(Window.currentRow, Window.currentRow)
-    placed = candidates.withColumn("shortened", shortened).select(
+    same_form = Window.partitionBy(*within, "shortened").orderBy(cut)
+    same_cut = same_form.rangeBetween(Window.currentRow, Window.currentRow)
+    placed = candidates.withColumn("shortened", _shortened(text)).select(
         node,
         cut,
         F.min(node).over(same_cut).alias("hub"),
         F.max(node).over(same_cut).alias("last"),
-        F.min(F.when(cut == 0, F.col(node))).over(same_form.orderBy(cut)).alias("uncut"),
+        F.min(F.when(cut == 0, F.col(node))).over(same_form).alias("uncut"),
     )
     has_company = (F.col("hub") < F.col("last")) | F.isnotnull("uncut")
+    # The text that equals the shortened form joins each group once, alongside its hub.
     members = F.array(node, F.when(F.col(node) == F.col("hub"), F.col("uncut")))
     return (
         placed.where((cut > 0) & has_company)
         .select(F.explode(members).alias(node), "hub", cut)
         .where(F.isnotnull(node))
     )
+
+
+def _shortened(text: str) -> Column:
+    """The text without the code point at `cut`, counted from 1. Cut 0 leaves it whole."""
+    return F.when(F.col("cut") == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), "cut", 1))
+
+
+def _shared_cuts(rows: DataFrame, node: str, text: str, within: Sequence[str]) -> DataFrame:
+    """Each `node` and `cut` whose shortened text has the same hash as that of another node."""
+    hashed = rows.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
+        node, "cut", F.xxhash64(*within, _shortened(text)).alias("hash")
+    )
+    same_hash = Window.partitionBy("hash")
+    is_shared = F.min(node).over(same_hash) < F.max(node).over(same_hash)
+    return hashed.withColumn("is_shared", is_shared).where("is_shared").select(node, "cut")

@@ -53,6 +53,7 @@ def care_episodes(facts: DataFrame) -> DataFrame:
             F.collect_set("hospital_id").alias("hospital_ids"),
         )
     )
+    # Listing a day's hospitals repeats its row, and only the first copy may add to the totals.
     once_per_day = F.col("position") == 0
     episode_end = F.date_sub(F.max("stop"), 1)
     return (

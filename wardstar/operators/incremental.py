@@ -1,6 +1,6 @@
 """Keeping a stored table current at a cost that follows the change rather than the table.
 
-Each function writes rows and returns the table's next content, for the caller to commit.
+The functions that write return the table's next content, for the caller to commit.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,8 @@ from wardstar.sources.store import Content, TableStore
 
 # A table of revisions is rewritten without its outdated rows when it has this many.
 MAX_REVISIONS = 32
+# A table that only grows is merged into one folder when it has more than this many.
+MAX_FOLDERS = 256
 
 
 def add_to_totals(
@@ -45,6 +47,14 @@ def write_by_period(store: TableStore, table: str, totals: DataFrame, period: st
     return store.write(table, totals.repartition(cores, period), slice_by=F.col(period))
 
 
+def extend(store: TableStore, table: str, added: Content) -> Content:
+    """Append written rows to a table that is read often, without letting small files pile up."""
+    content = store.content(table, added.schema) + added
+    if len(content.folders) <= MAX_FOLDERS:
+        return content
+    return store.write(table, store.scan(content))
+
+
 def upsert(store: TableStore, table: str, rows: DataFrame, key: str) -> Content:
     """Make `rows`, which have each `key` once, the current values of their keys.
 

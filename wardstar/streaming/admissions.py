@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardstar.functions.keys import identifies_patient, match_key, patient_source_id
 from wardstar.functions.measures import is_discharged, is_known, or_zero
 from wardstar.operators.asof import with_nearest_event
-from wardstar.operators.incremental import read_current, upsert
+from wardstar.operators.incremental import extend, read_current, upsert
 from wardstar.operators.joins import narrowed
 from wardstar.reports.capacity import nightly_occupancy
 from wardstar.reports.journeys import READMISSION_DAYS
@@ -107,7 +107,7 @@ def _revise_alerts(store: TableStore, stays: DataFrame) -> Changes:
     earlier = narrowed(earlier, F.col("patient_id"), arrived.select("patient_id"), arrived.count())
     both = arrived.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
     alerts = upsert(store, ALERT_LOG, _new_readmissions(both), "admission_id")
-    return Changes(append={_STAYS: written}, replace={ALERT_LOG: alerts})
+    return Changes(replace={_STAYS: extend(store, _STAYS, written), ALERT_LOG: alerts})
 
 
 def _new_readmissions(stays: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from wardstar.feed.cleaning import clean_fields, complete_lines, missing_count
 from wardstar.feed.widths import is_too_wide
 from wardstar.functions.dates import month_start
 from wardstar.functions.keys import admission_key, hospital_key
-from wardstar.operators.incremental import add_to_totals
+from wardstar.operators.incremental import add_to_totals, extend
 from wardstar.operators.joins import unseen
 from wardstar.schemas import FIELD_NAMES, RAW, TOTAL
 from wardstar.sources.scratch import materialize
@@ -89,4 +89,4 @@ def _add_revenue(store: TableStore, admissions: DataFrame, facts: DataFrame) ->
         F.col("billing_amount").cast(TOTAL).alias("total_billing"),
     )
     totals = add_to_totals(store, MONTHLY_REVENUE, revenue, ["hospital_key", "month_start"])
-    return Changes(append={_COUNTED: new}, replace={MONTHLY_REVENUE: totals})
+    return Changes(replace={_COUNTED: extend(store, _COUNTED, new), MONTHLY_REVENUE: totals})

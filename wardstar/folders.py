@@ -6,7 +6,6 @@ or repair do so in a working copy.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
-from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +17,12 @@ from wardstar.warehouse.tables import Warehouse, clone_warehouse
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table with exactly its declared columns."""
-    return _read(Warehouse(spark, data_dir), table)
+    return _Folder(spark, data_dir)[table]
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The fact and its dimensions, all as of the same commit."""
-    return _FolderStar(Warehouse(spark, data_dir))
+    return _Folder(spark, data_dir)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +37,18 @@ def working_copy(
     return clone_warehouse(spark, data_dir, scratch_path(spark, "warehouse"), tables)
 
 
-class _FolderStar(Mapping):
+class _Folder(Mapping):
     """Opens a table when it is asked for, so a folder needs only the tables that a job reads."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._open = cache(partial(_read, warehouse))
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._data_dir = data_dir
+        self._warehouse = Warehouse(spark, data_dir)
+        self._opened: dict[Table, DataFrame] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._open(table)
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
 
     def __iter__(self) -> Iterator[Table]:
         return iter(STAR_TABLES)
@@ -53,8 +56,7 @@ class _FolderStar(Mapping):
     def __len__(self) -> int:
         return len(STAR_TABLES)
 
-
-def _read(warehouse: Warehouse, table: Table) -> DataFrame:
-    if warehouse.has(table):
-        return warehouse.read(table).select(*table.columns)
-    return scan_table(warehouse.spark, warehouse.path, table)
+    def _open(self, table: Table) -> DataFrame:
+        if self._warehouse.has(table):
+            return self._warehouse.read(table).select(*table.columns)
+        return scan_table(self._warehouse.spark, self._data_dir, table)

@@ -30,7 +30,7 @@ COMPARED = ("gender", "blood_type", "birth_year", "hospital_id", "insurance_id")
 _BLOCK = ("hub", "cut")
 # Birth years agree if they are at most one apart, so a year agrees with this many.
 _AGREEING_YEARS = 3
-# However common a name, a persona is expected to have no more true partners than this.
+# How many true partners a persona has on average, before any evidence. It sets only the prior.
 _EXPECTED_PARTNERS = 2.0
 _LEARNING_ITERATIONS = 50
 

@@ -28,7 +28,7 @@ def load_leniently(lines: DataFrame, warehouse_path: str) -> DataFrame:
     business key within their batch all go to `QUARANTINED_ROWS`. Both are committed with the load.
     """
     warehouse = create_warehouse(lines.sparkSession, warehouse_path)
-    rows = _judged_rows(lines)
+    rows = _rows_with_reasons(lines)
     reason = F.col("reason")
     quarantine = {
         QUARANTINED_LINES: _wide(lines),
@@ -48,7 +48,7 @@ def load_leniently(lines: DataFrame, warehouse_path: str) -> DataFrame:
     return load.with_counts(batches).withColumn("skipped", skipped)
 
 
-def _judged_rows(lines: DataFrame) -> DataFrame:
+def _rows_with_reasons(lines: DataFrame) -> DataFrame:
     """The merged rows of each batch, with the `reason` why a row isn't staged, if there is one."""
     cleaned = clean_fields(lines).withColumn("is_wide", is_too_wide())
     merged = merge_lines(cleaned, ["batch_id", "is_wide"], F.count("*").alias("lines"))

@@ -3,20 +3,20 @@ WITH members (table_name, id, name) AS (
     UNION ALL SELECT 'dim_doctors', doctor_id, doctor_name FROM dim_doctors
     UNION ALL SELECT 'dim_hospitals', hospital_id, hospital_name FROM dim_hospitals
     UNION ALL SELECT 'dim_insurance', insurance_id, insurance_provider FROM dim_insurance
-), judged AS (
+), ranked AS (
     SELECT table_name, id,
            name IS NULL OR id = min(id) OVER (PARTITION BY table_name, lower(rtrim(name, ' ')))
                AS stays
     FROM members
 ), marked AS (
-    SELECT table_name, stays, false AS moves FROM judged
+    SELECT table_name, stays, false AS moves FROM ranked
     UNION ALL
     SELECT 'fact_admissions',
            admission_id = min(admission_id) OVER (PARTITION BY source_admission_id),
-           patient_id NOT IN (SELECT id FROM judged WHERE stays AND table_name = 'dim_patients')
-           OR doctor_id NOT IN (SELECT id FROM judged WHERE stays AND table_name = 'dim_doctors')
-           OR hospital_id NOT IN (SELECT id FROM judged WHERE stays AND table_name = 'dim_hospitals')
-           OR insurance_id NOT IN (SELECT id FROM judged WHERE stays AND table_name = 'dim_insurance')
+           patient_id NOT IN (SELECT id FROM ranked WHERE stays AND table_name = 'dim_patients')
+           OR doctor_id NOT IN (SELECT id FROM ranked WHERE stays AND table_name = 'dim_doctors')
+           OR hospital_id NOT IN (SELECT id FROM ranked WHERE stays AND table_name = 'dim_hospitals')
+           OR insurance_id NOT IN (SELECT id FROM ranked WHERE stays AND table_name = 'dim_insurance')
     FROM fact_admissions
 )
 SELECT table_name, count(*) AS rows_before, count(*) FILTER (NOT stays) AS removed,

@@ -40,7 +40,6 @@ def patient_versions(staged: DataFrame, commit: Column) -> DataFrame:
     its last batch leaves, and `old` those of the commit before. All three are null for a key that
     only rows without a whole identity have.
     """
-    member = F.struct("batch_id", patient_source_id().alias(PATIENTS.natural_key), *PATIENT_FIELDS)
 
     def from_best_row(value: Column, batch_order: Column) -> Column:
         order = F.struct(batch_order.alias("batch"), latest_visit_first().alias("visit"))
@@ -50,7 +49,7 @@ def patient_versions(staged: DataFrame, commit: Column) -> DataFrame:
     return (
         staged.groupBy(staged_key(PATIENTS), commit.alias("commit"))
         .agg(
-            from_best_row(member, F.col("batch_id")).alias("member"),
+            from_best_row(F.struct("batch_id", *PATIENT_FIELDS), F.col("batch_id")).alias("member"),
             from_best_row(F.struct(*PATIENT_FIELDS), F.bitwise_not("batch_id")).alias("new"),
             F.max("batch_id").alias("batch_id"),
         )
@@ -60,7 +59,8 @@ def patient_versions(staged: DataFrame, commit: Column) -> DataFrame:
 
 def propose_patients(versions: DataFrame) -> DataFrame:
     """The first of each patient's `patient_versions`, as a proposal for `resolve_members`."""
-    return versions.where(F.col("turn") == 1).select("match_key", "member.*")
+    firsts = versions.where(F.col("turn") == 1).select("match_key", "member.*")
+    return firsts.withColumn(PATIENTS.natural_key, patient_source_id())
 
 
 def patient_updates(versions: DataFrame, patients: DataFrame) -> DataFrame:

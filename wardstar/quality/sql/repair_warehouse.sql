@@ -19,7 +19,9 @@ WITH members (table_name, id, name) AS (
            OR insurance_id NOT IN (SELECT id FROM ranked WHERE stays AND table_name = 'dim_insurance')
     FROM fact_admissions
 )
-SELECT table_name, count(*) AS rows_before, count(*) FILTER (NOT stays) AS removed,
+SELECT table_name, count(stays) AS rows_before, count(*) FILTER (NOT stays) AS removed,
        count(*) FILTER (stays AND moves) AS repointed, count(*) FILTER (stays) AS rows_after
-FROM marked
+FROM (VALUES ('fact_admissions'), ('dim_patients'), ('dim_doctors'), ('dim_hospitals'),
+             ('dim_insurance')) star (table_name)
+LEFT JOIN marked USING (table_name)
 GROUP BY table_name

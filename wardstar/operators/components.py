@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.sources.scratch import materialize
+from wardstar.sources.scratch import materialize, materialize_counted
 
 # A task holds this many links in memory, at about 150 bytes each.
 LINKS_PER_TASK = 1_000_000
+_MIN_TASKS = 4
 
 
 def links_within_groups(rows: DataFrame, node: str, groups: Sequence[str], *kept: str) -> DataFrame:
@@ -27,25 +28,33 @@ def with_component(
     """Add `component`, a label that exactly the nodes connected through `links` share.
 
     Each pass deals the links out evenly, so a node with very many is no burden. Every node follows
-    the best node that any task connects it to, and the links are redrawn between these leaders.
-    With a new random order of merit per pass, even a long chain shrinks by a constant factor each
-    time (Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via local contractions",
-    2018).
+    the best node that any task connects it to, and the links are redrawn between these leaders,
+    until none is left. With a new random order of merit per pass, even a long chain shrinks by a
+    constant factor each time (Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via
+    local contractions", 2018).
     """
     passes = []
-    while True:
-        links = materialize(links.select("a", "b"), "links")
-        tasks = max(ceil(links.count() / links_per_task), 1)
+    links, remaining = materialize_counted(_proper(links), "links")
+    while remaining:
+        tasks = max(ceil(remaining / links_per_task), _MIN_TASKS)
         leaders = materialize(_choose_leaders(links.repartition(tasks), len(passes)), "leaders")
-        if tasks == 1:
-            break
         passes.append(leaders)
-        links = _follow(_follow(links, "a", leaders), "b", leaders)
-        links = links.where(F.col("a") != F.col("b")).distinct()
+        redrawn = _follow(_follow(links, "a", leaders), "b", leaders)
+        links, remaining = materialize_counted(_proper(redrawn).distinct(), "links")
 
+    labelled = rows.withColumn("component", F.col(node).cast("long"))
+    if not passes:
+        return labelled
+    leaders = passes.pop()
     for earlier in reversed(passes):
         leaders = materialize(_follow(earlier, "leader", leaders), "leaders")
-    return _follow(rows.withColumn("component", F.col(node)), "component", leaders)
+    return _follow(labelled, "component", leaders)
+
+
+def _proper(links: DataFrame) -> DataFrame:
+    """The links that join two different nodes, each from the lower to the higher."""
+    between_two = links.where(F.col("a") != F.col("b"))
+    return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def _choose_leaders(links: DataFrame, pass_number: int) -> DataFrame:

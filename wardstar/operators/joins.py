@@ -11,6 +11,11 @@ from wardstar.sources.scratch import materialize
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def broadcast_if_small(keys: DataFrame, size: int) -> DataFrame:
+    """`keys`, which has `size` rows of a few numbers each, marked for broadcast if they are few."""
+    return F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys
+
+
 def narrowed(stored: DataFrame, key: Column, batch_keys: DataFrame, batch_size: int) -> DataFrame:
     """`stored` less rows whose `key` cannot be among `batch_keys`, which has `batch_size` rows.
 

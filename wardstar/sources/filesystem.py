@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
-    """A file or folder, and when it was last modified, in UTC."""
+    """A file or folder, when it was last modified, in UTC, and the bytes of a file."""
 
     path: str
     modified: datetime
+    size: int
 
 
 class FileSystem:
@@ -33,6 +34,10 @@ class FileSystem:
     def entry(self, path: str) -> Entry:
         return _as_entry(self._fs.getFileStatus(self._path(path)))
 
+    def total_bytes(self, path: str) -> int:
+        """The size of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         """The visible names in a folder, sorted; none if the folder doesn't exist."""
         if not self.exists(folder):
@@ -98,7 +103,7 @@ class FileSystem:
 
 def _as_entry(status) -> Entry:
     modified = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
-    return Entry(status.getPath().toString(), modified)
+    return Entry(status.getPath().toString(), modified, status.getLen())
 
 
 def _is_visible(name: str) -> bool:

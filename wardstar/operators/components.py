@@ -15,11 +15,11 @@ LINKS_PER_TASK = 1_000_000
 _MIN_TASKS = 4
 
 
-def links_within_groups(rows: DataFrame, node: str, groups: Sequence[str], *kept: str) -> DataFrame:
+def links_within_groups(rows: DataFrame, node: str, groups: Sequence[str]) -> DataFrame:
     """Links that connect all nodes of each group: one per node, rather than one per pair."""
     hubs = rows.groupBy(*groups).agg(F.min(node).alias("a"), F.max(node).alias("last"))
     hubs = materialize(hubs.where(F.col("a") < F.col("last")).drop("last"), "hubs")
-    return rows.join(hubs, list(groups)).select("a", F.col(node).alias("b"), *kept)
+    return rows.join(hubs, list(groups)).select("a", F.col(node).alias("b"))
 
 
 def with_component(
@@ -37,17 +37,19 @@ def with_component(
     links, remaining = materialize_counted(_proper(links), "links")
     while remaining:
         tasks = max(ceil(remaining / links_per_task), _MIN_TASKS)
-        leaders = materialize(_choose_leaders(links.repartition(tasks), len(passes)), "leaders")
+        leaders = _choose_leaders(links.repartition(tasks), len(passes))
+        leaders = materialize(leaders.coalesce(tasks), "leaders")
         passes.append(leaders)
-        redrawn = _follow(_follow(links, "a", leaders), "b", leaders)
-        links, remaining = materialize_counted(_proper(redrawn).distinct(), "links")
+        redrawn = _proper(_follow(_follow(links, "a", leaders), "b", leaders)).distinct()
+        links, remaining = materialize_counted(redrawn.coalesce(tasks), "links")
 
     labelled = rows.withColumn("component", F.col(node).cast("long"))
     if not passes:
         return labelled
     leaders = passes.pop()
     for earlier in reversed(passes):
-        leaders = materialize(_follow(earlier, "leader", leaders), "leaders")
+        followed = _follow(earlier, "leader", leaders)
+        leaders = materialize(followed.repartition(len(earlier.inputFiles())), "leaders")
     return _follow(labelled, "component", leaders)
 
 

@@ -1,16 +1,17 @@
 """Turning documents into the token ids of a pretrained tokenizer, in pieces of bounded length."""
 
 import os
-import string
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardstar.llm.batches import map_each_text
+from wardstar.llm.batches import map_text_arrays
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -18,11 +19,11 @@ END_OF_DOCUMENT = 1
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
-# A task remembers the ids of this many words, at about 150 bytes each.
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 64
+# A word is tokenized once per this many bytes of text, however often it occurs in them.
+_PORTION_BYTES = 40 << 20
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = f"^(?P<letters>[{_LATIN_LETTERS}]+)(?P<punctuation>[[:punct:]]*)$"
 
 # A text on which a tokenizer shows whether it treats each word on its own.
 _PROBE = "  The cat's HAT,\tsaid\r\n\nÉloïse  (twice)... Straße costs $12.50!! "
@@ -42,14 +43,14 @@ def tokenize_pieces(
     `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`. Executors need no access to it.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    encoder = Encoder(path.read_text(encoding="utf-8"))
-    piece_bytes = max_tokens * ID_BYTES
+    definition = path.read_text(encoding="utf-8")
+    step = max_tokens * ID_BYTES
 
-    def cut(text: bytes) -> list[bytes]:
-        ids = encoder.encode(text) + _packed([end_id])
-        return [ids[start : start + piece_bytes] for start in range(0, len(ids), piece_bytes)]
+    def cut(texts: pa.Array) -> list[list[bytes]]:
+        closed = (ids.as_py() + _packed([end_id]) for ids in Encoder(definition).encode(texts))
+        return [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in closed]
 
-    pieces = F.posexplode(map_each_text(F.col("text"), cut, "array<binary>"))
+    pieces = F.posexplode(map_text_arrays(F.col("text"), cut, "array<binary>", _PORTION_BYTES))
     return docs.select("doc_id", pieces.alias("piece", "ids")).select(
         "doc_id",
         "piece",
@@ -60,58 +61,44 @@ def tokenize_pieces(
 
 
 class Encoder:
-    """A tokenizer that is loaded on first use, so that each task builds its own."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._words: _WordIds | None = None
-        self._by_word = False
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, without special tokens around them."""
-        if self._words is None:
-            self._words = _WordIds(Tokenizer.from_str(self._definition))
-            self._by_word = self._words.of_words(_PROBE.encode()) == self._words.of_text(_PROBE)
-        if self._by_word:
-            return self._words.of_words(text)
-        return self._words.of_text(text.decode(errors="replace"))
-
-
-class _WordIds(dict):
-    """The ids of words, computed when they are first met.
+    """Gives the ids that a tokenizer gives, without special tokens around them, but faster.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands, and nine words
     in ten are repeats. A plain word also skips the tokenizer's costly tracking of offsets: its
-    letters are respelled as the tokenizer would and handed straight to its model.
+    letters are respelled as the tokenizer would and handed straight to its model. Where a probe
+    shows that a tokenizer works otherwise, it gets whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer = tokenizer
-        self._model = tokenizer.model
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
         self._spelling = {ord(letter): self._respell(letter) for letter in _LATIN_LETTERS}
-
-    def of_text(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def of_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        tail = text.lstrip(_LATIN_LETTERS)
-        if not tail:
-            tokens = self._model.tokenize(text.translate(self._spelling))
-            ids = _packed([token.id for token in tokens])
-        elif tail != text and not tail.strip(string.punctuation):
-            ids = self[word[: -len(tail)]] + self[word[-len(tail) :]]
-        else:
-            ids = self.of_text(text)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+        probe = pa.array([_PROBE])
+        self._by_word = self._word_by_word(probe) == self._as_a_whole(probe)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each UTF-8 text."""
+        return self._word_by_word(texts) if self._by_word else self._as_a_whole(texts)
+
+    def _as_a_whole(self, texts: pa.Array) -> pa.Array:
+        decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
+        return pa.array([_packed(encoding.ids) for encoding in encodings], pa.binary())
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
+        ids = _once_each(words.values, self._words)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        letters, punctuation = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        first = _once_each(pc.utf8_lower(letters.fill_null("")), self._letters)
+        rest = _once_each(pc.coalesce(punctuation, words), self._as_a_whole)
+        return pc.binary_join_element_wise(first, rest, b"")
+
+    def _letters(self, words: pa.Array) -> pa.Array:
+        respelled = (word.translate(self._spelling) for word in words.to_numpy(False))
+        tokenized = map(self._tokenizer.model.tokenize, respelled)
+        return pa.array([_packed([token.id for token in own]) for own in tokenized], pa.binary())
 
     def _respell(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -122,5 +109,10 @@ class _WordIds(dict):
         return letter
 
 
+def _once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    coded = values.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
+
+
 def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

@@ -12,7 +12,6 @@ from tests.llm.documents import (
     documents,
     is_held_out,
     odd_rows,
-    prose,
     read_rows,
     words_of,
     write_corpus,

@@ -5,12 +5,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.keys import match_key
 from wardstar.functions.measures import any_of
 from wardstar.quality.constraints import missing_ids
 from wardstar.schemas import DIMENSIONS, FACTS, UNKNOWN_ID, Dimension, Table
 from wardstar.session import run_together
 from wardstar.sources.scratch import materialize
-from wardstar.sources.tables import Star
+from wardstar.sources.tables import Star, literal_table
 from wardstar.warehouse.members import stored_key
 from wardstar.warehouse.tables import Warehouse
 
@@ -18,15 +19,18 @@ from wardstar.warehouse.tables import Warehouse
 def repair(warehouse: Warehouse) -> DataFrame:
     """Rewrite the star, in one commit, so that no key repeats and every fact finds its members.
 
-    Of the rows that share a natural or business key, the one with the lowest id stays. Facts move
-    from a removed member to that one, and from a missing member to the unknown one. Members
-    without a name cannot be compared and all stay.
+    Keys are compared without regard to case and trailing spaces. Of the rows that share one, the
+    unknown member or else the row with the lowest id stays. Facts move from a removed member to
+    that one, and from a missing member to the unknown one, which is added to a dimension that
+    lacks it. Members without a name cannot be compared and all stay.
 
     Returns per `table_name` its `rows_before`, the rows `removed`, the remaining facts that were
-    `repointed`, and its `rows_after`.
+    `repointed`, and its `rows_after`, which count an added unknown member.
     """
-    star = warehouse.star()
-    find_repeated_facts = partial(_with_keeper, star[FACTS], FACTS, F.col("source_admission_id"))
+    stored = warehouse.star()
+    star = {table: _with_unknown_member(rows, table) for table, rows in stored.items()}
+    business_key = match_key("source_admission_id")
+    find_repeated_facts = partial(_with_keeper, star[FACTS], FACTS, business_key)
     facts, *dimensions = run_together(
         warehouse.spark, [find_repeated_facts, *(partial(_examine, star, d) for d in DIMENSIONS)]
     )
@@ -40,11 +44,20 @@ def repair(warehouse: Warehouse) -> DataFrame:
     marked[FACTS] = facts.withColumns(new_ids | {"repointed": repointed})
 
     warehouse.rewrite(
-        {t: rows.where(F.isnull("keeper")).select(*star[t].columns) for t, rows in marked.items()}
+        {t: rows.where(F.isnull("keeper")).select(*stored[t].columns) for t, rows in marked.items()}
     )
     return reduce(DataFrame.union, (_summary(table, rows) for table, rows in marked.items()))
 
 
+def _with_unknown_member(rows: DataFrame, table: Table) -> DataFrame:
+    """A table's rows and, for a dimension without one, the unknown member, which `is_added`."""
+    rows = rows.withColumn("is_added", F.lit(False))
+    if table is FACTS or not rows.where(F.col(table.id) == UNKNOWN_ID).isEmpty():
+        return rows
+    seed = literal_table(rows.sparkSession, [table.unknown_member], table.schema)
+    return rows.unionByName(seed.withColumn("is_added", F.lit(True)), allowMissingColumns=True)
+
+
 def _examine(star: Star, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
     """A dimension's members with their `keeper`, and a new id for each that facts must drop."""
     members = _with_keeper(star[dimension], dimension, stored_key(dimension))
@@ -57,7 +70,9 @@ def _examine(star: Star, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
 def _with_keeper(rows: DataFrame, table: Table, key: Column) -> DataFrame:
     """Add `keeper`: the id of the row that a row repeats, or null for the first with its key."""
     keyed = rows.withColumn("key", key)
-    groups = keyed.groupBy("key").agg(F.min(table.id).alias("keeper"), F.count("*").alias("rows"))
+    has_unknown = F.bool_or(F.col(table.id) == UNKNOWN_ID) & F.lit(table is not FACTS)
+    keeper = F.when(has_unknown, UNKNOWN_ID).otherwise(F.min(table.id))
+    groups = keyed.groupBy("key").agg(keeper.alias("keeper"), F.count("*").alias("rows"))
     repeated = materialize(groups.where(F.col("rows") > 1).drop("rows"), "repeated-keys")
     return keyed.join(repeated, "key", "left").withColumn("keeper", F.nullif("keeper", table.id))
 
@@ -66,7 +81,7 @@ def _summary(table: Table, marked: DataFrame) -> DataFrame:
     stays = F.isnull("keeper")
     return marked.agg(
         F.lit(table.name).alias("table_name"),
-        F.count("*").alias("rows_before"),
+        F.count_if(~F.col("is_added")).alias("rows_before"),
         F.count_if(~stays).alias("removed"),
         F.count_if(stays & F.col("repointed")).alias("repointed"),
         F.count_if(stays).alias("rows_after"),

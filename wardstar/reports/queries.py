@@ -7,7 +7,15 @@ its members is missing. Reports that follow patients leave out the unknown one.
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.folders import read_star, read_table
-from wardstar.reports import capacity, demographics, journeys, monthly_summary, periods, revenue
+from wardstar.reports import (
+    capacity,
+    case_mix,
+    demographics,
+    journeys,
+    monthly_summary,
+    periods,
+    revenue,
+)
 from wardstar.schemas import FACTS, STAGING
 from wardstar.sources.scratch import scratch_path
 from wardstar.sources.store import TableStore
@@ -141,6 +149,14 @@ def readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.readmission_rates(read_table(spark, data_dir, FACTS))
 
 
+def case_mix_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's yearly bed days, billing and readmissions beside what its cases predict.
+
+    The expected values are the network's means for the same age band, condition and admission type.
+    """
+    return case_mix.scorecard(read_table(spark, data_dir, FACTS))
+
+
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping and back-to-back stays joined into episodes, the true length of stay.
 

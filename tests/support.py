@@ -2,8 +2,10 @@
 
 import csv
 import io
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -139,6 +141,24 @@ def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends, its number of Spark `jobs` and the `rows` that they read from files."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    status = context._jsc.sc().statusStore()
+    context.addJobTag(group)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(group)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = list(context._jsc.sc().statusTracker().getJobIdsForTag(group))
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    totals.update(
+        jobs=len(jobs), rows=sum(status.lastStageAttempt(s).inputRecords() for s in stages)
+    )
+
+
 def database_on(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet table of a folder."""
     database = duckdb.connect()
@@ -147,8 +167,10 @@ def database_on(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(result: pa.Table, sql: str, folder: Path | str) -> None:
-    """Both give the same columns and the same rows. Doubles are compared to nine decimals."""
+def assert_matches_sql(
+    result: pa.Table, sql: str, folder: Path | str, rounding: str = "round({}, 9)"
+) -> None:
+    """Both give the same columns and the same rows. Doubles are compared after `rounding`."""
     database = database_on(folder)
     database.register("result", result)
     database.execute(f"CREATE TABLE expected AS {sql}")
@@ -156,7 +178,7 @@ def assert_matches_sql(result: pa.Table, sql: str, folder: Path | str) -> None:
     assert (found.columns, found.types) == (expected.columns, expected.types)
 
     columns = ", ".join(
-        f"round({field.name}, 9)" if pa.types.is_floating(field.type) else field.name
+        rounding.format(field.name) if pa.types.is_floating(field.type) else field.name
         for field in result.schema
     )
     difference = f"SELECT {columns} FROM {{}} EXCEPT ALL SELECT {columns} FROM {{}} ORDER BY ALL"

@@ -2,15 +2,19 @@
 
 import csv
 
+import duckdb
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from tests.support import rows_of, values_of
+from tests.support import physical_plan, rows_of, staged, table_of, values_of
+from wardstar.cli import main
 from wardstar.folders import read_star, read_table
 from wardstar.schemas import FACTS, STAGING
 from wardstar.sources import jdbc
 from wardstar.sources.csv_files import HEADERS
-from wardstar.sources.store import TableStore
-from wardstar.warehouse import exports
+from wardstar.warehouse import exports, publishing
+from wardstar.warehouse.tables import create_warehouse
 
 
 def test_csv_batches_are_one_file_each_in_id_order(spread_out, odd_tables, tmp_path):
@@ -33,11 +37,60 @@ def test_a_publication_replaces_the_last_and_is_read_by_year(spark, odd_tables,
     recent = star[FACTS].where("year(admission_date) >= 2023")
     assert exports.publish_report({**star, FACTS: recent}, str(tmp_path)).count() == recent.count()
 
-    store = TableStore(spark, str(tmp_path))
-    assert exports.read_report_year(store, 2022).isEmpty()
-    one_year = exports.read_report_year(store, 2024)
-    assert set(values_of(one_year, "admission_year")) == {2024}
-    assert all("=2024/" in file for file in one_year.inputFiles())
+    plain = spark.read.parquet(str(tmp_path / exports.REPORTING_TABLE))
+    assert values_of(plain, FACTS.id) == values_of(recent, FACTS.id)
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == recent.count()
+    plan = physical_plan(plain.where("admission_year = 2024"))
+    assert "PartitionFilters: [isnotnull(admission_year" in plan
+
+
+def fail():
+    raise OSError("made-up outage")
+
+
+def test_another_tool_reads_the_last_whole_star_from_a_folder(spark, odd_tables, tmp_path):
+    def sizes():
+        files = (
+            f"{tmp_path}/out/star/{table.name}.parquet/*.parquet" for table in (STAGING, FACTS)
+        )
+        return [len(duckdb.read_parquet(pattern).fetchall()) for pattern in files]
+
+    publishing.publish_star(spark, odd_tables, f"{tmp_path}/out")
+    empty = create_warehouse(spark, f"{tmp_path}/empty").path
+    with pytest.raises(OSError, match="outage"):
+        publishing.publish_star(spark, empty, f"{tmp_path}/out", before_facts=fail)
+    assert sizes() == [read_table(spark, odd_tables, table).count() for table in (STAGING, FACTS)]
+    publishing.publish_star(spark, empty, f"{tmp_path}/out")
+    assert sizes() == [0, 0]
+
+
+def test_a_database_keeps_the_last_whole_star(spark, odd_tables, warehouse_path):
+    with jdbc.trial_database(spark) as database:
+        assert main(["publish-star", odd_tables, database.url]) == 0
+        create_warehouse(spark, warehouse_path)
+        with pytest.raises(OSError, match="outage"):
+            publishing.publish_star(spark, warehouse_path, database, before_facts=fail)
+        for table, rows in publishing.read_published(spark, database).items():
+            assert rows_of(rows, *table.columns) == rows_of(read_table(spark, odd_tables, table))
+
+
+def test_a_table_keeps_its_definition_and_after_a_failure_its_rows(spark):
+    def replace(*rows):
+        jdbc.replace_staging(database, "staging", table_of(spark, STAGING, rows))
+
+    types = {"string": "VARCHAR(255)"}
+    kinds = {field.name: field.dataType.simpleString() for field in reversed(STAGING.schema)}
+    columns = ", ".join(f"{name} {types.get(kind, kind)}" for name, kind in kinds.items())
+    with jdbc.trial_database(spark) as database:
+        connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+        connection.createStatement().execute(f"CREATE TABLE staging ({columns}, CHECK (age < 130))")
+        replace(staged("a"))
+        replace(staged("b"))
+        with pytest.raises(Py4JJavaError, match="check constraint"):
+            replace(staged("c"), staged("d", age=999))
+        assert values_of(jdbc.read_table(spark, database, "staging"), STAGING.id) == ["b"]
+        tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"
+        assert rows_of(jdbc.read_table(spark, database, tables)) == [("STAGING",)]
 
 
 def test_staging_survives_a_database_even_if_rows_arrive_twice(spark, odd_tables, monkeypatch):

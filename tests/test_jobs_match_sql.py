@@ -14,6 +14,9 @@ from wardstar.sqltext import statement, statement_names
 
 JOBS = all_jobs()
 
+# Sums of doubles in the millions have no nine exact decimals, so they are compared by their digits.
+ROUNDING = {"case_mix_scorecard": {"rounding": "printf('%.10e', {})"}}
+
 
 @pytest.fixture(scope="module")
 def setups(spark, spread_out, sample_data, odd_tables):
@@ -37,4 +40,5 @@ def results(request, setups):
 @pytest.mark.parametrize("job", [name for name in JOBS if name in statement_names()])
 def test_job_matches_its_statement(results, setups, job, tables):
     _, folder = setups[tables]
-    assert_matches_sql(results[job, tables].result(), statement(job), folder)
+    result = results[job, tables].result()
+    assert_matches_sql(result, statement(job), folder, **ROUNDING.get(job, {}))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import day, fact, rows_of, staged, star_rows, table_of, values_of, write_table
 from wardstar.folders import read_star, read_table, working_copy
+from wardstar.operators import incremental
 from wardstar.quality import constraints
 from wardstar.quality.repair import repair
 from wardstar.schemas import (
@@ -19,12 +20,15 @@ from wardstar.schemas import (
     HOSPITALS,
     INSURERS,
     PATIENT_FIELDS,
+    PATIENT_UPDATES,
     PATIENTS,
     STAGING,
     WAREHOUSE_TABLES,
 )
-from wardstar.warehouse.loading import load_in_turn, load_staging, load_together
-from wardstar.warehouse.tables import PATIENT_UPDATES, Warehouse, create_warehouse
+from wardstar.warehouse.facts import with_members
+from wardstar.warehouse.loading import load_staging, load_together
+from wardstar.warehouse.retraction import retract_batch
+from wardstar.warehouse.tables import Warehouse, create_warehouse
 
 NEW_SITE = {"hospital_latitude": Decimal(41), "hospital_longitude": Decimal(-75)}
 BATCHES = [
@@ -92,24 +96,71 @@ def test_batches_loaded_in_one_commit_give_the_same_star(spark, loaded, warehous
     assert values_of(warehouse.read(STAGING), STAGING.id) == ["c", "d", "e", "f"]
 
 
-def test_an_outage_between_batches_leaves_whole_batches(spark, loaded, warehouse_path, monkeypatch):
-    commit = Warehouse.commit
+def test_small_folders_are_merged_as_loads_pile_up(spark, copy, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_FOLDERS", 3)
+    load_staging(table_of(spark, STAGING, [staged("g")]), copy.path)
+    after = Warehouse(spark, copy.path)
+    assert len(after.content(FACTS).folders) == 1
+    assert values_of(after.read(FACTS), "source_admission_id") == ["a", "b", "c", "d", "g"]
+    assert rows_of(after.added_since(copy, FACTS), FACTS.id, "source_admission_id") == [(5, "g")]
 
-    def commit_two_batches(warehouse, batch_id, *changes):
-        if batch_id > 2:
-            raise Outage
-        commit(warehouse, batch_id, *changes)
 
-    with monkeypatch.context() as patch, pytest.raises(Outage):
-        patch.setattr(Warehouse, "commit", commit_two_batches)
-        load_in_turn(create_warehouse(spark, warehouse_path), all_batches(spark), [1, 2, 3])
-    stopped = Warehouse(spark, warehouse_path)
-    assert values_of(stopped.read(FACTS), "source_admission_id") == ["a", "b"]
-    assert values_of(stopped.read(PATIENTS), "gender") == ["Male", "Unknown"]
-    assert values_of(stopped.read(STAGING), STAGING.id) == ["a", "b"]
+def without_ids(warehouse: Warehouse) -> list:
+    star = warehouse.star()
+    tables = [with_members(star[FACTS], star), *(star[dimension] for dimension in DIMENSIONS)]
+    return [rows_of(rows.drop(*(table.id for table in star))) for rows in tables]
 
-    load_in_turn(stopped, all_batches(spark), [1, 2, 3])
-    assert star_rows(stopped) == star_rows(loaded)
+
+def test_retracting_batches_equals_never_having_loaded_them(spark, tmp_path):
+    batches = [
+        [staged("a", gender="male"), staged("b", patient_name="Ann_Lee", doctor="Only First")],
+        [staged("c", patient_name="Ann", gender="Lee_Male", blood_type="A+", doctor="JANE DAVIS")],
+        [staged("a", age=50, gender="MALE", **NEW_SITE)],
+        [staged("d", patient_name="Ann_Lee_Male", gender=None, insurance_provider="Plan Two")],
+    ]
+
+    def warehouse_with(*numbers: int) -> Warehouse:
+        folder = tmp_path / "-".join(map(str, numbers))
+        stored = dict(zip(PATIENTS.columns, (7, "John Smith_Male_A+", "John Smith", "Male", "A+")))
+        write_table(folder, PATIENTS, [stored])
+        warehouse = create_warehouse(spark, str(folder))
+        numbered = (
+            table_of(spark, STAGING, batches[number]).selectExpr("*", f"{number}L AS batch_id")
+            for number in numbers
+        )
+        load_together(warehouse, reduce(DataFrame.union, numbered))
+        return warehouse
+
+    full = warehouse_with(0, 1, 2, 3)
+    full.compact([PATIENTS])
+    retract_batch(spark, full.path, 0)
+    after = Warehouse(spark, full.path)
+    assert without_ids(after) == without_ids(warehouse_with(1, 2, 3))
+    ids = [set(rows_of(w.read(FACTS), FACTS.id, "source_admission_id")) for w in (after, full)]
+    assert ids[0] < ids[1]
+
+    retract_batch(spark, full.path, 0)
+    assert Warehouse(spark, full.path).store.version == after.store.version
+    retract_batch(spark, full.path, 2)
+    retract_batch(spark, full.path, 1)
+    assert without_ids(Warehouse(spark, full.path)) == without_ids(warehouse_with(3))
+
+
+def test_a_patient_with_a_third_of_the_rows_is_split_over_tasks(spark, warehouse_path):
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "16k",
+        "adaptive.coalescePartitions.enabled": "false",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "adaptive.skewJoin.skewedPartitionFactor": "2",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    rows = (staged(f"k{n}", patient_name=f"P{n}" if n % 3 else "Hot") for n in range(18_000))
+    facts = load_staging(table_of(session, STAGING, rows), warehouse_path).added(FACTS)
+
+    sizes = values_of(facts.groupBy(F.input_file_name()).count(), "count")
+    assert sum(sizes) == 18_000 and max(sizes) < 3_000
 
 
 def test_a_load_that_fails_halfway_is_never_seen_and_leaves_no_gap(spark, copy):
@@ -188,3 +239,18 @@ def test_a_repaired_warehouse_passes_the_checks(spark, odd_tables):
     assert dict(rows_of(summary, "table_name", "rows_after")) == {
         table.name: rows.count() for table, rows in star.items()
     }
+
+
+def test_repair_folds_the_case_of_fact_keys_and_adds_a_missing_unknown_member(spark, tmp_path):
+    keys = {1: "ab", 2: "AB ", 3: "cd"}
+    write_table(
+        tmp_path, FACTS, [fact(n, source_admission_id=k, doctor_id=n) for n, k in keys.items()]
+    )
+    write_table(tmp_path, DOCTORS, [{"doctor_id": 1, "doctor_name": "unknown"}])
+    summary = repair(create_warehouse(spark, str(tmp_path)))
+
+    star = Warehouse(spark, str(tmp_path)).star()
+    assert rows_of(star[FACTS], FACTS.id, DOCTORS.id) == [(1, -1), (3, -1)]
+    assert constraints.orphaned_facts(star).isEmpty()
+    assert constraints.repeated_natural_keys(star).isEmpty()
+    assert rows_of(summary)[0] == ("dim_doctors", 1, 1, 0, 1)

@@ -2,15 +2,38 @@
 
 import gzip
 import os
+import random
 
 import pytest
 
-from tests.support import cells, csv_text, feed, rows_of, star_rows, values_of
+from tests.support import (
+    ARRIVAL,
+    cells,
+    csv_text,
+    fact,
+    feed,
+    measured,
+    rows_of,
+    star_rows,
+    table_of,
+    values_of,
+    write_table,
+)
 from wardstar.feed.archive import archive_uploads
 from wardstar.folders import read_table
 from wardstar.plans import lenient, strict
-from wardstar.schemas import DOCTORS, FACTS, FIELD_NAMES, RAW, STAGING
-from wardstar.sources.csv_text import read_file_texts
+from wardstar.schemas import (
+    DOCTORS,
+    FACTS,
+    FIELD_NAMES,
+    RAW,
+    STAGING,
+    UPLOAD_FILES,
+    UPLOAD_OUTCOMES,
+)
+from wardstar.sources import csv_files
+from wardstar.streaming.uploads import load_arrivals
+from wardstar.synthetic.generator import admission_lines, hospital_catalogue, invented_places
 from wardstar.warehouse.tables import Warehouse
 
 DOCTOR = cells()["doctor"]
@@ -36,6 +59,11 @@ UPLOADS = {
     "twice.csv": (csv_text([REFUSED], [*FIELD_NAMES, "age"]), ("unknown_column", 0, 0)),
     "long.csv": (csv_text([REFUSED]) + "," * 17, ("unreadable", 0, 0)),
     "cut.csv": (csv_text([REFUSED]) + 'Ann Lee,40,"Fem', ("unreadable", 0, 0)),
+    "open quote.csv": (
+        csv_text([REFUSED, REFUSED | {"hospital_longitude": "Q"}, REFUSED]).replace("Q", '"-74'),
+        ("unreadable", 0, 0),
+    ),
+    "no bytes.csv": ("", ("unreadable", 0, 0)),
     "nothing.csv": ("\n", ("unreadable", 0, 0)),
 }
 OUTCOMES = sorted((name, *outcome) for name, (_, outcome) in UPLOADS.items())
@@ -51,11 +79,21 @@ def inbox(tmp_path):
     return folder
 
 
+def backlog_of(spark, texts: dict[str, str]):
+    records = (
+        {"file_id": number, "file_name": name, "received_at": ARRIVAL, "csv_text": text}
+        for number, (name, text) in enumerate(texts.items())
+    )
+    return table_of(spark, UPLOAD_FILES, records)
+
+
 def test_files_fare_the_same_as_uploads_and_as_a_backlog(spark, inbox, tmp_path):
     one, other = str(tmp_path / "one"), str(tmp_path / "other")
     as_uploads = strict.load_uploads(spark, f"{inbox}/*", one)
     assert rows_of(as_uploads, "upload_name", "status", "staged", "inserted") == OUTCOMES
-    as_backlog = strict.load_backlog(read_file_texts(spark, str(inbox)), other)
+    as_backlog = strict.load_backlog(
+        backlog_of(spark, {n: u[0] for n, u in UPLOADS.items()}), other
+    )
     assert rows_of(as_backlog, "file_name", "status", "staged", "inserted") == OUTCOMES
     for outcomes in (as_uploads, as_backlog):
         assert rows_of(outcomes, "batch_id", "lines_read", "incomplete_lines")[0] == (1, 3, 1)
@@ -73,6 +111,81 @@ def test_files_fare_the_same_as_uploads_and_as_a_backlog(spark, inbox, tmp_path)
     assert values_of(warehouse.read(STAGING), "room_number") == ["5"]
 
 
+def test_randomly_damaged_files_fare_the_same_at_every_entry_point(spark, tmp_path, monkeypatch):
+    chance, texts, inbox = random.Random(0), {}, tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(60):
+        text = csv_text(
+            [cells(room_number=f"{number}-{line}", hospital="A,\r\nB") for line in "123"]
+        )
+        for _ in range(2):
+            at = chance.randrange(150, len(text))
+            text = text[:at] + chance.choice([*'",\n\r\\é', '"Nan" ', "\r\n"]) + text[at:]
+        texts[f"{number:02d}.csv"] = text
+        (inbox / f"{number:02d}.csv").write_bytes(text.encode())
+
+    def fate(name: str, outcomes=None):
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        outcomes = warehouse.read(UPLOAD_OUTCOMES) if outcomes is None else outcomes
+        return rows_of(outcomes, "batch_id", "status", "inserted"), star_rows(warehouse)
+
+    expected = fate("table", strict.load_backlog(backlog_of(spark, texts), f"{tmp_path}/table"))
+    assert {"loaded", "unreadable"} <= {status for _, status, _ in expected[0]}
+    load_arrivals(spark, str(inbox), f"{tmp_path}/watched")
+    assert fate("watched") == expected
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    strict.load_uploads(spark, f"{inbox}/*", f"{tmp_path}/in chunks")
+    assert fate("in chunks") == expected
+
+
+def test_every_part_is_read_by_its_own_header_and_one_bad_part_refuses_all(spark, tmp_path):
+    uploads = {
+        "good": [
+            csv_text([cells()]), csv_text([]), csv_text([cells(room_number="2")], WITHOUT_GENDER)
+        ],
+        "latin": [csv_text([REFUSED]), csv_text([cells(doctor="José")])],
+        "truncated": [csv_text([REFUSED]), ""],
+        "unknown": [csv_text([REFUSED]), csv_text([REFUSED], [*FIELD_NAMES, "Ward"])],
+    }
+    for name, parts in uploads.items():
+        (tmp_path / "in" / name).mkdir(parents=True)
+        for number, text in enumerate(parts):
+            (tmp_path / "in" / name / f"{number}.csv").write_bytes(text.encode("latin-1"))
+    outcomes = strict.load_uploads(spark, f"{tmp_path}/in/*", f"{tmp_path}/warehouse")
+    assert rows_of(outcomes, "upload_name", "status", "inserted") == [
+        ("good", "loaded", 2),
+        ("latin", "unreadable", 0),
+        ("truncated", "unreadable", 0),
+        ("unknown", "unknown_column", 0),
+    ]
+    doctors = Warehouse(spark, f"{tmp_path}/warehouse").read(DOCTORS)
+    assert values_of(doctors, "doctor_name") == ["Jane Davis", "Unknown"]
+
+
+def test_a_small_load_reads_little_more_than_the_facts_of_its_month(
+    spark, tmp_path, warehouse_path
+):
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", "100")
+    lines = admission_lines(hospital_catalogue(invented_places(session)), 20_000)
+    lines = lines.selectExpr("1L AS batch_id", "'Ann Lee' AS patient_name", *FIELD_NAMES[1:])
+    strict.load_feed(lines.union(feed(session, [cells()]).select(*lines.columns)), warehouse_path)
+
+    (tmp_path / "ward.csv").write_text(csv_text([cells(), cells(room_number="new")]))
+    with measured(spark) as cost:
+        outcomes = strict.load_uploads(spark, str(tmp_path / "ward.csv"), warehouse_path)
+    assert rows_of(outcomes, "inserted", "skipped") == [(1, 1)]
+    assert cost["rows"] < 4_000 and cost["jobs"] < 30
+
+
+def test_a_key_that_was_taken_over_is_known_whatever_its_stored_date(spark, tmp_path):
+    strict.load_feed(feed(spark, [cells()]), f"{tmp_path}/first")
+    [key] = values_of(Warehouse(spark, f"{tmp_path}/first").read(FACTS), "source_admission_id")
+    write_table(tmp_path / "plain", FACTS, [fact(1, admitted=-900, source_admission_id=key)])
+    outcomes = strict.load_feed(feed(spark, [cells()]), f"{tmp_path}/plain")
+    assert rows_of(outcomes, "inserted", "skipped") == [(0, 1)]
+
+
 def test_the_archive_keeps_every_line_of_the_readable_uploads_in_order(spark, inbox, tmp_path):
     folder = str(tmp_path / "archive")
     statuses = dict(rows_of(archive_uploads(spark, f"{inbox}/*", folder), "upload_name", "status"))

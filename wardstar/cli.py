@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -16,17 +17,22 @@ from wardstar.plans.screening import LOADED
 from wardstar.quality.repair import repair
 from wardstar.schemas import WAREHOUSE_TABLES
 from wardstar.session import start_session
-from wardstar.sources.csv_files import write_batches
-from wardstar.sources.csv_text import read_file_texts
-from wardstar.streaming.uploads import watch_folder
+from wardstar.sources.csv_files import without_globbing, write_batches
+from wardstar.sources.jdbc import Database
+from wardstar.streaming.uploads import load_arrivals, watch_folder
 from wardstar.synthetic.generator import admission_lines, hospital_catalogue, invented_places
 from wardstar.warehouse import exports
 from wardstar.warehouse.census import table_sizes
+from wardstar.warehouse.publishing import publish_star
+from wardstar.warehouse.retraction import retract_batch
 from wardstar.warehouse.tables import Warehouse, create_warehouse
 
 SOME_UPLOAD_REFUSED = 3
 _ROWS_SHOWN = 50
 
+# The environment variables that hold a database's credentials, to keep them off the command line.
+_CREDENTIALS = {"user": "WARDSTAR_DB_USER", "password": "WARDSTAR_DB_PASSWORD"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -49,9 +55,9 @@ def _load(spark: SparkSession, options: Namespace) -> int:
 
 
 def _load_backlog(spark: SparkSession, options: Namespace) -> int:
-    """Load a folder of very many small CSV files, each all or nothing."""
-    files = read_file_texts(spark, options.folder)
-    return _report_outcomes(strict.load_backlog(files, options.warehouse), options)
+    """Load every upload in a folder, however many there are, each all or nothing."""
+    uploads = f"{without_globbing(options.folder)}/*"
+    return _report_outcomes(strict.load_uploads(spark, uploads, options.warehouse), options)
 
 
 def _archive(spark: SparkSession, options: Namespace) -> int:
@@ -69,9 +75,15 @@ def _load_feed(spark: SparkSession, options: Namespace) -> int | None:
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Load the uploads that have arrived in a folder, and with --every keep watching it."""
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    watcher = watch_folder(spark, options.inbox, options.warehouse, options.log)
-    watcher.trigger(**trigger).start().awaitTermination()
+    if options.every is None:
+        load_arrivals(spark, options.inbox, options.warehouse)
+    else:
+        watch_folder(spark, options.inbox, options.warehouse, options.every)
+
+
+def _retract(spark: SparkSession, options: Namespace) -> None:
+    """Take a loaded batch back out of a warehouse, keeping what other batches also sent."""
+    retract_batch(spark, options.warehouse, options.batch_id)
 
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
@@ -92,6 +104,15 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     exports.publish_report(read_star(spark, options.warehouse), options.folder)
 
 
+def _publish_star(spark: SparkSession, options: Namespace) -> None:
+    """Replace staging and the star in a folder of Parquet tables, or at a JDBC URL."""
+    destination = options.destination
+    if destination.startswith("jdbc:"):
+        given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+        destination = Database(destination, given)
+    publish_star(spark, options.warehouse, destination)
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write the star out as numbered CSV uploads."""
     exports.export_batches(read_star(spark, options.warehouse), options.folder)
@@ -110,7 +131,7 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
-    """Show a stored table, such as a dimension, a quarantine or the outcomes of `watch`."""
+    """Show a stored table, such as a dimension, a quarantine or `upload_outcomes`."""
     warehouse = Warehouse(spark, options.folder)
     declared = {table.name: table for table in WAREHOUSE_TABLES}.get(options.table)
     _report(warehouse.read(declared) if declared else warehouse.store.read(options.table), options)
@@ -162,11 +183,13 @@ def _parser() -> argparse.ArgumentParser:
     add("archive", _archive, "uploads", "data_dir", output=True)
     load_feed = add("load-feed", _load_feed, "data_dir", "warehouse", output=True)
     load_feed.add_argument("--lenient", action="store_true")
-    watch = add("watch", _watch, "inbox", "warehouse", "log")
-    watch.add_argument("--every", help='how often to look, such as "1 minute"')
+    watch = add("watch", _watch, "inbox", "warehouse")
+    watch.add_argument("--every", type=float, metavar="SECONDS", help="the pause between looks")
+    add("retract", _retract, "warehouse").add_argument("batch_id", type=int)
     add("repair", _repair, "warehouse")
     add("compact", _compact, "warehouse")
     add("publish", _publish, "warehouse", "folder")
+    add("publish-star", _publish_star, "warehouse", "destination")
     add("export", _export, "warehouse", "folder")
     generate = add("generate", _generate, "folder")
     generate.add_argument("--lines", type=int, default=25_000)

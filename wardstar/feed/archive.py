@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.operators.numbering import highest_id, number_rows
-from wardstar.schemas import ID, MOMENT, RAW, TEXT, struct_of
-from wardstar.sources.csv_files import describe_uploads, read_uploads
+from wardstar.schemas import FLAG, ID, MOMENT, RAW, TEXT, struct_of
+from wardstar.sources.csv_files import (
+    describe_uploads,
+    number_in_name,
+    order_of_arrival,
+    read_uploads,
+)
+from wardstar.sources.csv_text import UNREADABLE, gravest_refusal, lines_to_load
 from wardstar.sources.filesystem import FileSystem
-from wardstar.sources.scratch import materialize, scratch_scope
+from wardstar.sources.scratch import materialize, scratch_path, scratch_scope
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import literal_table
 
 ARCHIVED = "archived"
 
-_OUTCOME = struct_of(batch_id=ID, upload_name=TEXT, received_at=MOMENT, status=TEXT)
+_LISTED = struct_of(batch_id=ID, upload_name=TEXT, received_at=MOMENT, is_repeated=FLAG)
 
 
 def archive_uploads(spark: SparkSession, upload_path: str, data_dir: str) -> DataFrame:
@@ -24,26 +30,32 @@ def archive_uploads(spark: SparkSession, upload_path: str, data_dir: str) -> Dat
     """
     store = TableStore(spark, data_dir)
     stored = store.content(RAW.name, RAW.schema)
-    entries = FileSystem(spark, upload_path).matching(upload_path)
+    entries = sorted(FileSystem(spark, upload_path).matching(upload_path), key=order_of_arrival)
     highest = store.marks.get("highest_archived", {"batch_id": 0, RAW.id: 0})
     uploads = describe_uploads(spark, entries, after=highest["batch_id"])
+    taken = set(stored.slices)
+    listed = [
+        (u.batch_id, u.name, u.received_at, str(number_in_name(u.path)) in taken) for u in uploads
+    ]
+    outcomes_path = scratch_path(spark, "outcomes")
 
     with scratch_scope(spark):
-        lines = read_uploads(spark, uploads).withColumn("position", F.monotonically_increasing_id())
-        lines = materialize(lines, "upload-lines")
-        # One row for each of the listed uploads that has lines.
-        refusals = dict(lines.groupBy("upload_name").agg(F.min("refusal")).collect())
-
-        outcomes = []
-        for upload in uploads:
-            refusal = refusals.get(upload.name, upload.refusal or "empty")
-            if stored.only([upload.batch_id]).folders:
-                refusal = "repeated_batch"
-            outcomes.append((upload.batch_id, upload.name, upload.received_at, refusal or ARCHIVED))
-        outcomes = literal_table(spark, outcomes, _OUTCOME)
-
-        lines = lines.join(outcomes.where(F.col("status") == ARCHIVED), "upload_name")
-        lines = number_rows(lines, ["batch_id", "position"], RAW.id, after=highest[RAW.id])
+        lines = materialize(lines_to_load(read_uploads(spark, uploads), ["batch_id"]), "lines")
+        verdict = F.coalesce(
+            gravest_refusal(), F.when(F.bool_or("is_line"), ARCHIVED), F.lit("empty")
+        )
+        status = F.when(F.col("is_repeated"), "repeated_batch").otherwise(F.col("verdict"))
+        (
+            literal_table(spark, listed, _LISTED)
+            .join(lines.groupBy("batch_id").agg(verdict.alias("verdict")), "batch_id", "left")
+            .withColumn("status", F.coalesce(status, F.lit(UNREADABLE)))
+            .drop("is_repeated", "verdict")
+            .write.parquet(outcomes_path)
+        )
+        outcomes = spark.read.parquet(outcomes_path)
+
+        lines = lines.where("is_line").join(outcomes.where(F.col("status") == ARCHIVED), "batch_id")
+        lines = number_rows(lines, ["file_id", "record_no"], RAW.id, after=highest[RAW.id])
         written = store.write(RAW.name, lines.select(*RAW.columns), slice_by=F.col("batch_id"))
     highest = {name: max(n, highest_id(store.scan(written), name)) for name, n in highest.items()}
     store.commit(append={RAW.name: written}, marks={"highest_archived": highest})

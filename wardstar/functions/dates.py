@@ -1,5 +1,8 @@
 """The upload's date format, and calendar arithmetic on stays."""
 
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +30,23 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def is_in_months(day: str, month_starts: Iterable[date]) -> Column:
+    """Whether a day lies in one of the months, as ranges that Parquet's statistics can answer."""
+    ranges: list[list[date]] = []
+    for start in sorted(month_starts):
+        if not ranges or ranges[-1][1] < start:
+            ranges.append([start, start])
+        ranges[-1][1] = (start + timedelta(31)).replace(day=1)
+
+    def is_in(some_ranges: list[list[date]]) -> Column:
+        if middle := len(some_ranges) // 2:
+            return is_in(some_ranges[:middle]) | is_in(some_ranges[middle:])
+        [(first, after)] = some_ranges
+        return F.expr(f"{day} >= DATE '{first}' AND {day} < DATE '{after}'")
+
+    return is_in(ranges) if ranges else F.lit(False)
+
+
 def length_of_stay(admitted: Column | str, discharged: Column | str) -> Column:
     """Days from admission to discharge; 0 if the discharge is unknown or earlier."""
     return F.greatest(F.datediff(discharged, admitted), F.lit(0))

@@ -36,6 +36,14 @@ def admission_key() -> Column:
     return F.sha2(admission_key_text(), 256)
 
 
+def key_fixes_date() -> Column:
+    """Whether all such clean rows with this row's business key have its date.
+
+    The date is the second part of the key's text, unless the name before it holds the separator.
+    """
+    return ~F.coalesce("patient_name", F.lit("")).contains("|")
+
+
 def patient_source_id() -> Column:
     """Name, gender and blood type joined by `_`. Null parts are skipped."""
     return F.concat_ws("_", *PATIENT_FIELDS)

@@ -3,17 +3,16 @@
 The functions that write return the table's next content, for the caller to commit.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.sources.store import Content, TableStore
 
-# A table of revisions is rewritten without its outdated rows when it has this many.
-MAX_REVISIONS = 32
-# A table that only grows is merged into one folder when it has more than this many.
-MAX_FOLDERS = 256
+# Small folders are merged when a table, or one period of it, has more than this many.
+MAX_FOLDERS = 32
 
 
 def add_to_totals(
@@ -47,31 +46,61 @@ def write_by_period(store: TableStore, table: str, totals: DataFrame, period: st
     return store.write(table, totals.repartition(cores, period), slice_by=F.col(period))
 
 
-def extend(store: TableStore, table: str, added: Content) -> Content:
-    """Append written rows to a table that is read often, without letting small files pile up."""
+def extend(
+    store: TableStore,
+    table: str,
+    added: Content,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Content:
+    """Append written rows without letting folders pile up. Merged rows pass through `arrange`."""
+    content = Content(added.schema) + store.content(table, added.schema) + added
+    small = _worth_merging(store, content)
+    if not small.folders:
+        return content
+    return content - small + store.write(table, arrange(store.scan(small)))
+
+
+def extend_by_period(store: TableStore, table: str, added: Content, period: str) -> Content:
+    """`extend` for rows that were written with a folder per value of their column `period`."""
     content = store.content(table, added.schema) + added
-    if len(content.folders) <= MAX_FOLDERS:
+    crowded = (name for name, folders in Counter(content.slices).items() if folders > MAX_FOLDERS)
+    parts = (_worth_merging(store, content.only([name])) for name in crowded)
+    small = sum(parts, Content(content.schema))
+    if not small.folders:
         return content
-    return store.write(table, store.scan(content))
+    merged = store.scan(small).hint("rebalance", period)
+    return content - small + store.write(table, merged, slice_by=F.col(period))
 
 
 def upsert(store: TableStore, table: str, rows: DataFrame, key: str) -> Content:
-    """Make `rows`, which have each `key` once, the current values of their keys.
+    """Make `rows` the current rows of their keys, in place of all that these keys had.
 
     They are appended as a new revision, and `read_current` picks the last one of each key.
     """
     revised = rows.withColumn("revision", F.lit(store.version + 1).cast("long"))
-    stored = store.content(table, revised.schema)
-    if len(stored.folders) < MAX_REVISIONS:
-        return stored + store.write(table, revised)
-    return store.write(table, _last_revisions(store.scan(stored).unionByName(revised), key))
+    return extend(store, table, store.write(table, revised), lambda r: _last_revisions(r, key))
 
 
 def read_current(store: TableStore, table: str, key: str) -> DataFrame:
-    """One row per `key` of a table that `upsert` maintains."""
+    """The current rows of each `key` of a table that `upsert` maintains."""
     return _last_revisions(store.read(table), key).drop("revision")
 
 
+def _worth_merging(store: TableStore, content: Content) -> Content:
+    """Of too many folders, the smallest, up to the first that outweighs all before it.
+
+    A row thus moves only into a folder about twice as large, so a few dozen times in its life.
+    """
+    small, total = [], 0
+    if len(content.folders) > MAX_FOLDERS:
+        for size, folder in sorted((store.bytes_in(folder), folder) for folder in content.folders):
+            if len(small) >= 2 and size > total:
+                break
+            small.append(folder)
+            total += size
+    return Content(content.schema, tuple(small))
+
+
 def _last_revisions(revisions: DataFrame, key: str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("revision")))
+    place = F.rank().over(Window.partitionBy(key).orderBy(F.desc("revision")))
     return revisions.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

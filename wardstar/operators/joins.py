@@ -28,14 +28,13 @@ def narrowed(stored: DataFrame, key: Column, batch_keys: DataFrame, batch_size:
     return stored.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: str, size: int | None = None) -> DataFrame:
-    """The rows whose `key` is not in the much larger `stored`.
+def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is not in the much larger `stored`. `rows` is read several times.
 
-    `rows` is read twice, and counted unless its `size`, or a bound on it, is given. The stored keys
-    are made distinct because Spark cannot split a hot key on that side of an anti-join.
+    The stored keys are made distinct because Spark cannot split a hot key on that side of an
+    anti-join.
     """
-    size = rows.count() if size is None else size
-    known = narrowed(stored.select(key), F.col(key), rows.select(key), size)
+    known = narrowed(stored.select(key), F.col(key), rows.select(key), rows.count())
     return rows.join(known.distinct(), key, "left_anti")
 
 

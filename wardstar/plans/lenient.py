@@ -10,7 +10,7 @@ from wardstar.operators.filters import filter_in_place
 from wardstar.operators.joins import repeated_keys
 from wardstar.schemas import ID, RAW, STAGING, TEXT, Table, struct_of
 from wardstar.sources.scratch import materialize
-from wardstar.warehouse.loading import load_together
+from wardstar.warehouse.loading import write_together
 from wardstar.warehouse.tables import create_warehouse
 
 QUARANTINED_LINES = Table(
@@ -30,12 +30,11 @@ def load_leniently(lines: DataFrame, warehouse_path: str) -> DataFrame:
     warehouse = create_warehouse(lines.sparkSession, warehouse_path)
     rows = _rows_with_reasons(lines)
     reason = F.col("reason")
-    quarantine = {
-        QUARANTINED_LINES: _wide(lines),
-        QUARANTINED_ROWS: rows.where(reason == "key_conflict").to(QUARANTINED_ROWS.schema),
-    }
     staged = rows.where(reason.isNull()).select("batch_id", *STAGING.columns)
-    load = load_together(warehouse, staged, along_with=quarantine)
+    load = write_together(warehouse, staged, own_keys=True)
+    load.write(QUARANTINED_LINES, _wide(lines))
+    load.write(QUARANTINED_ROWS, rows.where(reason == "key_conflict").to(QUARANTINED_ROWS.schema))
+    load.commit()
 
     batches = rows.groupBy("batch_id").agg(
         F.sum("lines").alias("lines_read"),

@@ -1,13 +1,16 @@
 """The load plans, run on a working copy of the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstar.folders import read_feed, read_table, working_copy
 from wardstar.plans import lenient, strict
+from wardstar.plans.screening import LOADED
 from wardstar.schemas import FACTS, RAW, STAGING, UPLOAD_FILES
 from wardstar.sources.csv_files import write_batches
 from wardstar.sources.scratch import scratch_path
 from wardstar.sources.tables import spread
+from wardstar.warehouse import retraction
 from wardstar.warehouse.facts import with_members
 from wardstar.warehouse.tables import Warehouse
 
@@ -97,3 +100,18 @@ def staging_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, [STAGING])
     strict.stage_last_good_batch(read_feed(spark, data_dir), warehouse)
     return warehouse.read(STAGING)
+
+
+def retract_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all raw batches, withdraw the first that was loaded, and show what became of its rows.
+
+    One row per fact and member that it had added: deleted, or passed to a later batch that also
+    sent it, with that batch's spelling and values.
+    """
+    path = working_copy(spark, data_dir).path
+    outcomes = strict.load_feed(read_feed(spark, data_dir), path)
+    batch_id = outcomes.where(F.col("status") == LOADED).agg(F.min("batch_id")).first()[0]
+    before = Warehouse(spark, path)
+    if batch_id is not None:
+        retraction.retract_batch(spark, path, batch_id)
+    return retraction.fates(before, Warehouse(spark, path), batch_id)

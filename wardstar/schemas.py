@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 ID = LongType()
 WHOLE = IntegerType()
+FLAG = BooleanType()
 DATE = DateType()
 MOMENT = TimestampNTZType()
 AMOUNT = DecimalType(12, 2)
@@ -196,3 +198,35 @@ NAMED_DIMENSIONS = (DOCTORS, HOSPITALS, INSURERS)
 DIMENSIONS = (PATIENTS, *NAMED_DIMENSIONS)
 STAR_TABLES = (FACTS, *DIMENSIONS)
 WAREHOUSE_TABLES = (STAGING, *STAR_TABLES)
+
+# Every staged row of every loaded batch, from which the star can be worked out without one of them.
+LOADED_ROWS = Table(
+    "loaded_rows", StructType([*STAGING.schema, *struct_of(batch_id=ID, key_fixes_date=FLAG)])
+)
+
+# New values for stored patients. They are applied on reading, so that a load writes only what it
+# changes instead of the whole dimension. Compaction folds them in, but keeps them in the history.
+PATIENT_VALUES = struct_of(**dict.fromkeys(PATIENT_FIELDS, TEXT))
+PATIENT_UPDATES = Table(
+    "patient_updates",
+    StructType([*PATIENTS.schema, *struct_of(revision=ID, batch_id=ID, previous=PATIENT_VALUES)]),
+)
+PATIENT_HISTORY = Table("patient_history", PATIENT_UPDATES.schema)
+
+# What became of each version of each upload that was offered as a file or folder.
+UPLOAD_IDENTITY = struct_of(
+    batch_id=ID, upload_name=TEXT, upload_path=TEXT, version=TEXT, received_at=MOMENT
+)
+UPLOAD_OUTCOMES = Table(
+    "upload_outcomes",
+    StructType(
+        [
+            *UPLOAD_IDENTITY,
+            *struct_of(status=TEXT, lines_read=ID, incomplete_lines=ID, staged=ID),
+            *struct_of(inserted=ID, skipped=ID, inserted_billing=TOTAL),
+            *struct_of(new_patients=ID, new_doctors=ID, new_hospitals=ID, new_insurers=ID),
+        ]
+    ),
+)
+
+RECORDS_OF_LOADS = (LOADED_ROWS, PATIENT_UPDATES, PATIENT_HISTORY, UPLOAD_OUTCOMES)

@@ -10,11 +10,17 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
-    """A file or folder, when it was last modified, in UTC, and the bytes of a file."""
+    """A file or folder, when it was last modified, and the bytes of a file."""
 
     path: str
-    modified: datetime
+    modified_millis: int
     size: int
+    is_folder: bool
+
+    @property
+    def modified(self) -> datetime:
+        """In UTC."""
+        return datetime(1970, 1, 1) + timedelta(milliseconds=self.modified_millis)
 
 
 class FileSystem:
@@ -50,7 +56,14 @@ class FileSystem:
         found = self._fs.globStatus(self._path(pattern))
         if found is None:
             raise FileNotFoundError(pattern)
-        return [e for e in map(_as_entry, found) if _is_visible(e.path.rpartition("/")[2])]
+        return _visible_entries(found)
+
+    def files_below(self, folder: str) -> list[Entry]:
+        """The visible files in a folder and its subfolders, sorted."""
+        files = []
+        for entry in sorted(_visible_entries(self._fs.listStatus(self._path(folder)))):
+            files += self.files_below(entry.path) if entry.is_folder else [entry]
+        return files
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
@@ -77,6 +90,26 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    @contextmanager
+    def replacing(self, folder: str) -> Iterator[str]:
+        """A draft that takes the place of `folder` if the block succeeds, and is dropped if not.
+
+        What was there before is kept, in `_replaced` beside it, until its owner removes it.
+        """
+        parent, _, name = folder.rpartition("/")
+        with self.temporary_folder(f"{parent}/_drafts") as drafts:
+            yield f"{drafts}/{name}"
+            kept = None
+            if self.exists(folder):
+                kept = f"{self._new_folder(f'{parent}/_replaced')}/{name}"
+                self.move(folder, kept)
+            try:
+                self.move(f"{drafts}/{name}", folder)
+            except BaseException:
+                if kept:
+                    self.move(kept, folder)
+                raise
+
     def read_text(self, path: str) -> str:
         io_utils = getattr(self._jvm, "org.apache.hadoop.io.IOUtils")
         stream = self._fs.open(self._path(path))
@@ -102,9 +135,13 @@ class FileSystem:
 
 
 def _as_entry(status) -> Entry:
-    modified = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
-    return Entry(status.getPath().toString(), modified, status.getLen())
+    path = status.getPath().toString()
+    return Entry(path, status.getModificationTime(), status.getLen(), status.isDirectory())
+
+
+def _visible_entries(statuses) -> list[Entry]:
+    return [e for e in map(_as_entry, statuses) if _is_visible(e.path.rpartition("/")[2])]
 
 
 def _is_visible(name: str) -> bool:
-    return not name.startswith(("_", "."))
+    return not name.startswith(("_", ".")) and not name.endswith("._COPYING_")

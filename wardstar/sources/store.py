@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardstar.sources.filesystem import FileSystem
@@ -37,6 +38,17 @@ class Content:
         dropped = set(other.folders)
         return Content(self.schema, tuple(f for f in self.folders if f not in dropped))
 
+    @property
+    def slices(self) -> list[str]:
+        """The value of `slice_by` that each folder was written for."""
+        return [_slice_of(folder) for folder in self.folders]
+
+    def folder_of_row(self) -> Column:
+        """In a scan of these folders, which have distinct names, the one that holds a row."""
+        path = F.col("_metadata.file_path")
+        holders = (F.when(path.contains(f"/{f.rpartition('/')[2]}/"), f) for f in self.folders)
+        return F.coalesce(*holders, F.lit(None).cast("string"))
+
     def only(self, slices: Iterable) -> "Content":
         """The folders written for these values of `slice_by`."""
         wanted = {str(value) for value in slices}
@@ -119,6 +131,9 @@ class TableStore:
         self.commit(replace={table: self.write(table, rows, slice_by)})
         return self.read(table)
 
+    def bytes_in(self, folder: str) -> int:
+        return self._files.total_bytes(folder)
+
     def unused_folders(self) -> list[str]:
         """The written folders that this commit has no use for: superseded or never committed."""
         used = {f.partition(f"/{_SLICE}=")[0] for c in self.tables.values() for f in c.folders}

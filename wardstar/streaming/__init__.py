@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as rows and files arrive.
 
-Each job returns a `DataStreamWriter` that is ready but for its trigger:
+`uploads.load_arrivals` loads what has arrived in a folder and returns. Each other job returns
+a `DataStreamWriter` that is ready but for its trigger:
 
     keep_patients_current(stream, path).trigger(processingTime="1 minute").start()
 

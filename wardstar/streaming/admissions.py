@@ -1,32 +1,41 @@
 """Jobs on streams of staged rows and of facts, which may arrive in any order."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardstar.functions.dates import month_start
 from wardstar.functions.keys import identifies_patient, match_key, patient_source_id
-from wardstar.functions.measures import is_discharged, is_known, or_zero
+from wardstar.functions.measures import is_discharged, is_known
 from wardstar.operators.asof import with_nearest_event
-from wardstar.operators.incremental import extend, read_current, upsert
+from wardstar.operators.incremental import (
+    add_to_totals,
+    extend_by_period,
+    read_current,
+    upsert,
+    write_by_period,
+)
 from wardstar.operators.joins import narrowed
 from wardstar.reports.capacity import nightly_occupancy
 from wardstar.reports.journeys import READMISSION_DAYS
 from wardstar.schemas import FACTS, HOSPITALS, PATIENT_FIELDS, UNKNOWN_ID
-from wardstar.sources.scratch import materialize
+from wardstar.sources.scratch import materialize, materialize_counted
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import Star
 from wardstar.streaming.sink import Changes, to_tables
-from wardstar.warehouse.facts import unseen_admissions
+from wardstar.streaming.source import first_sightings
+from wardstar.warehouse.facts import dated_admissions
 from wardstar.warehouse.members import lowest_ids, staged_key
 from wardstar.warehouse.patients import latest_visit_first
 
-REVISED_NIGHTS = "revised_nights"
+NIGHTS = "nights"
 ALERT_LOG = "readmission_alerts"
 _PATIENTS = "current_patients"
-_STORED_NIGHTS = "stored_nights"
-_STAYS = "stays"
+_STORED_KEYS = "stored_keys"
+_EVENTS = "events"
+
+# The days within `READMISSION_DAYS` of a day lie at most this many calendar months from it.
+_MONTHS_IN_REACH = READMISSION_DAYS // 28 + 1
 
 ALERT_INPUTS = ("admission_id", "patient_id", "admission_date", "discharge_date")
 
@@ -58,15 +67,47 @@ def current_patients(store: TableStore) -> DataFrame:
 
 
 def keep_occupancy_current(staged: DataFrame, path: str, star: Star) -> DataStreamWriter:
-    """Keep `REVISED_NIGHTS`, the nights on which unseen admissions add to the stored occupancy."""
-    stays = staged.select("source_admission_id", "hospital", "date_of_admission", "discharge_date")
-    return to_tables(stays, path, partial(_add_occupancy, star=star))
+    """Keep `NIGHTS`: the beds that facts and unseen admissions occupy, and those the latter add.
+
+    The facts count as they are when the job first starts: their nights and their keys are taken
+    from the same state, so a stay that is loaded later still counts once when it streams in. A
+    delivery rewrites only the months that it reaches.
+    """
+    store = TableStore(staged.sparkSession, path)
+    if NIGHTS not in store.tables:
+        keys = store.write(_STORED_KEYS, star[FACTS].select("source_admission_id"))
+        nights = write_by_period(store, NIGHTS, _nights(star[FACTS], are_added=False), "month")
+        store.commit(replace={_STORED_KEYS: keys, NIGHTS: nights})
+
+    def add_nights(store: TableStore, stays: DataFrame) -> Changes:
+        stays = stays.join(lowest_ids(star[HOSPITALS], HOSPITALS), "match_key", "left")
+        added = _nights(stays.fillna(UNKNOWN_ID, "hospital_id"), are_added=True)
+        night = ["hospital_id", "night_date", "month"]
+        nights = add_to_totals(store, NIGHTS, materialize(added, "nights"), night, period="month")
+        return Changes(replace={NIGHTS: nights})
+
+    stays = dated_admissions(staged).select(
+        "source_admission_id", staged_key(HOSPITALS), "admission_date", "discharge_date"
+    )
+    return to_tables(first_sightings(stays, store.tables[_STORED_KEYS]), path, add_nights)
+
+
+def revised_nights(store: TableStore) -> DataFrame:
+    """The `NIGHTS` to which `keep_occupancy_current` has added a bed."""
+    return store.read(NIGHTS).where(F.col("added_beds") > 0).drop("month")
 
 
 def raise_alerts(facts: DataFrame, path: str) -> DataStreamWriter:
     """Write to `ALERT_LOG` each readmission that a delivery reveals or gives a closer discharge."""
-    stays = facts.where(is_known("patient_id")).select(*ALERT_INPUTS)
-    return to_tables(stays, path, _revise_alerts)
+    discharged = F.when(is_discharged(), F.col("discharge_date"))
+    days = F.create_map(F.lit(False), "admission_date", F.lit(True), discharged)
+    events = (
+        facts.where(is_known("patient_id"))
+        .select("admission_id", "patient_id", F.explode(days).alias("is_discharge", "day"))
+        .where(F.isnotnull("day"))
+        .withColumn("month", F.year("day") * 12 + F.month("day"))
+    )
+    return to_tables(events, path, _revise_alerts)
 
 
 def current_alerts(store: TableStore) -> DataFrame:
@@ -74,63 +115,54 @@ def current_alerts(store: TableStore) -> DataFrame:
     return read_current(store, ALERT_LOG, "admission_id")
 
 
-def _add_occupancy(store: TableStore, stays: DataFrame, star: Star) -> Changes:
-    """The occupancy of the stored facts is computed with the first delivery and kept."""
-    stored = store.tables.get(_STORED_NIGHTS) or store.write(
-        _STORED_NIGHTS, nightly_occupancy(star[FACTS])
-    )
-    admissions = (
-        unseen_admissions(materialize(stays, "delivery"), star[FACTS])
-        .select(staged_key(HOSPITALS), "admission_date", "discharge_date")
-        .join(lowest_ids(star[HOSPITALS], HOSPITALS), "match_key", "left")
-        .fillna(UNKNOWN_ID, "hospital_id")
+def _nights(stays: DataFrame, are_added: bool) -> DataFrame:
+    return nightly_occupancy(stays).select(
+        "hospital_id",
+        "night_date",
+        month_start("night_date").alias("month"),
+        (F.col("occupied_beds") * int(are_added)).alias("added_beds"),
+        "occupied_beds",
     )
-    night = ["hospital_id", "night_date"]
-    added = nightly_occupancy(admissions).toDF(*night, "added_beds")
-    if REVISED_NIGHTS in store.tables:
-        added = added.union(store.read(REVISED_NIGHTS).select(*added.columns))
-    revised = (
-        added.groupBy(*night)
-        .agg(F.sum("added_beds").alias("added_beds"))
-        .join(store.scan(stored), night, "left")
-        .withColumn("occupied_beds", or_zero("occupied_beds") + F.col("added_beds"))
-    )
-    revised = store.write(REVISED_NIGHTS, revised)
-    return Changes(replace={_STORED_NIGHTS: stored, REVISED_NIGHTS: revised})
 
 
-def _revise_alerts(store: TableStore, stays: DataFrame) -> Changes:
-    """Past stays are a table: one patient's could be too many for a value in a state store."""
-    earlier = store.scan(store.content(_STAYS, stays.schema))
-    written = store.write(_STAYS, stays)
-    arrived = store.scan(written)
-    earlier = narrowed(earlier, F.col("patient_id"), arrived.select("patient_id"), arrived.count())
+def _revise_alerts(store: TableStore, events: DataFrame) -> Changes:
+    """Past events are a table: one patient's could be too many for a value in a state store.
+
+    It has folders by month, and only those within reach of the arriving events are read.
+    """
+    arrived, count = materialize_counted(events, "events")
+    written = store.write(_EVENTS, arrived.hint("rebalance", "month"), slice_by=F.col("month"))
+    reach = range(-_MONTHS_IN_REACH, _MONTHS_IN_REACH + 1)
+    months = {int(month) + step for month in written.slices for step in reach}
+    earlier = store.scan(store.content(_EVENTS, events.schema).only(months))
+    earlier = narrowed(earlier, F.col("patient_id"), arrived.select("patient_id"), count)
     both = arrived.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
-    alerts = upsert(store, ALERT_LOG, _new_readmissions(both), "admission_id")
-    return Changes(replace={_STAYS: extend(store, _STAYS, written), ALERT_LOG: alerts})
+    return Changes(
+        replace={
+            ALERT_LOG: upsert(store, ALERT_LOG, _new_readmissions(both), "admission_id"),
+            _EVENTS: extend_by_period(store, _EVENTS, written, "month"),
+        }
+    )
 
 
-def _new_readmissions(stays: DataFrame) -> DataFrame:
-    """The readmissions in which the stay, or the closest discharge before it, `is_new`."""
+def _new_readmissions(events: DataFrame) -> DataFrame:
+    """The readmissions in which the admission, or the closest discharge before it, `is_new`."""
+    admissions = events.where("NOT is_discharge")
     discharges = (
-        stays.where(is_discharged())
-        .groupBy("patient_id", F.col("discharge_date").alias("day"))
+        events.where("is_discharge")
+        .groupBy("patient_id", "day")
         .agg(F.min("admission_id").alias("id"), F.min_by("is_new", "admission_id").alias("is_new"))
     )
-    visits = stays.select("patient_id", F.col("admission_date").alias("day")).distinct()
-    returns = (
-        with_nearest_event(visits, discharges, "patient_id", READMISSION_DAYS, "back")
-        .where(F.isnotnull("event"))
-        .toDF("patient_id", "admission_date", "prior")
-    )
+    visits = admissions.select("patient_id", "day").distinct()
+    returns = with_nearest_event(visits, discharges, "patient_id", READMISSION_DAYS, "back")
     return (
-        stays.join(returns, ["patient_id", "admission_date"])
-        .where(F.col("is_new") | F.col("prior.is_new"))
+        admissions.join(returns.where(F.isnotnull("event")), ["patient_id", "day"])
+        .where(F.col("is_new") | F.col("event.is_new"))
         .select(
             "admission_id",
             "patient_id",
-            "admission_date",
-            F.col("prior.id").alias("prior_admission_id"),
-            F.datediff("admission_date", "prior.day").alias("gap_days"),
+            F.col("day").alias("admission_date"),
+            F.col("event.id").alias("prior_admission_id"),
+            F.datediff("day", "event.day").alias("gap_days"),
         )
     )

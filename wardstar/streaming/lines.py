@@ -1,7 +1,5 @@
 """Jobs on a stream of raw lines."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,18 +8,18 @@ from wardstar.feed.cleaning import clean_fields, complete_lines, missing_count
 from wardstar.feed.widths import is_too_wide
 from wardstar.functions.dates import month_start
 from wardstar.functions.keys import admission_key, hospital_key
-from wardstar.operators.incremental import add_to_totals, extend
-from wardstar.operators.joins import unseen
+from wardstar.operators.incremental import add_to_totals
 from wardstar.schemas import FIELD_NAMES, RAW, TOTAL
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import Content, TableStore
 from wardstar.streaming.sink import Changes, to_tables
+from wardstar.streaming.source import first_sightings
 
 ACCEPTED = "accepted_lines"
 QUARANTINED = "quarantined_lines"
 ROUTE_COUNTS = "route_counts"
 MONTHLY_REVENUE = "monthly_revenue"
-_COUNTED = "counted_admissions"
+_STORED_KEYS = "stored_keys"
 
 _ROUTES = ("accepted", "incomplete", "too_wide")
 
@@ -46,14 +44,21 @@ def route_lines(lines: DataFrame, path: str) -> DataStreamWriter:
 
 
 def keep_revenue_current(lines: DataFrame, path: str, facts: DataFrame) -> DataStreamWriter:
-    """Keep `MONTHLY_REVENUE` per hospital, counting once each admission that isn't in `facts`."""
+    """Keep `MONTHLY_REVENUE` per hospital, counting once each admission that isn't in `facts`.
+
+    `facts` is read when the job first starts, and never again. A delivery looks up its own keys in
+    the stream's state and rewrites only the months that it adds to.
+    """
+    store = TableStore(lines.sparkSession, path)
+    if _STORED_KEYS not in store.tables:
+        store.publish(_STORED_KEYS, facts.select("source_admission_id"))
     admissions = complete_lines(lines).select(
         admission_key().alias("source_admission_id"),
         hospital_key(F.col("hospital")).alias("hospital_key"),
         month_start("date_of_admission").alias("month_start"),
         "billing_amount",
     )
-    return to_tables(admissions, path, partial(_add_revenue, facts=facts))
+    return to_tables(first_sightings(admissions, store.tables[_STORED_KEYS]), path, _add_revenue)
 
 
 def _store_routed(store: TableStore, routed: DataFrame) -> Changes:
@@ -74,19 +79,11 @@ def _store_routed(store: TableStore, routed: DataFrame) -> Changes:
     return Changes(append=outputs, replace={ROUTE_COUNTS: counts})
 
 
-def _add_revenue(store: TableStore, admissions: DataFrame, facts: DataFrame) -> Changes:
-    """The counted keys are a table: a streaming `dropDuplicates` gives one task all copies."""
-    key = "source_admission_id"
-    admissions = materialize(admissions.dropDuplicates([key]), "admissions")
-    counted = store.scan(store.content(_COUNTED, admissions.schema))
-    known = facts.select(key).union(counted.select(key))
-    new = store.write(_COUNTED, unseen(admissions, known, key))
-
-    revenue = store.scan(new).select(
-        "hospital_key",
-        "month_start",
-        F.lit(1).cast("long").alias("admissions"),
-        F.col("billing_amount").cast(TOTAL).alias("total_billing"),
+def _add_revenue(store: TableStore, admissions: DataFrame) -> Changes:
+    keys = ["hospital_key", "month_start"]
+    revenue = admissions.groupBy(*keys).agg(
+        F.count("*").alias("admissions"), F.sum("billing_amount").cast(TOTAL).alias("total_billing")
     )
-    totals = add_to_totals(store, MONTHLY_REVENUE, revenue, ["hospital_key", "month_start"])
-    return Changes(replace={_COUNTED: extend(store, _COUNTED, new), MONTHLY_REVENUE: totals})
+    revenue = materialize(revenue, "revenue")
+    totals = add_to_totals(store, MONTHLY_REVENUE, revenue, keys, period="month_start")
+    return Changes(replace={MONTHLY_REVENUE: totals})

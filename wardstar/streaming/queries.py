@@ -9,7 +9,7 @@ from wardstar.schemas import FACTS, RAW, STAGING, UPLOAD_FILES
 from wardstar.sources.csv_files import write_batches
 from wardstar.sources.scratch import scratch_path
 from wardstar.streaming import admissions, lines, uploads
-from wardstar.streaming.replay import deliver, replay
+from wardstar.streaming.replay import in_two_halves, replay
 from wardstar.warehouse.tables import Warehouse
 
 
@@ -18,11 +18,12 @@ def ingest_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are those that `run_etl` adds, wherever the job is stopped.
     """
-    outbox, inbox, log = (scratch_path(spark, name) for name in ("outbox", "inbox", "log"))
+    outbox, inbox = (scratch_path(spark, name) for name in ("outbox", "inbox"))
     write_batches(read_table(spark, data_dir, RAW), outbox, "batch_id")
     before = working_copy(spark, data_dir)
-    watcher = partial(uploads.watch_folder, spark, inbox, before.path, log)
-    deliver(spark, outbox, inbox, watcher, one_by_one=False)
+    for half in in_two_halves(spark, outbox, inbox):
+        if list(half):
+            uploads.load_arrivals(spark, inbox, before.path)
     return (
         Warehouse(spark, before.path)
         .added_since(before, FACTS)
@@ -80,7 +81,7 @@ def stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per hospital and night that a new admission occupies, however old the night.
     """
     job = partial(admissions.keep_occupancy_current, star=read_star(spark, data_dir))
-    return replay(read_table(spark, data_dir, STAGING), job).read(admissions.REVISED_NIGHTS)
+    return admissions.revised_nights(replay(read_table(spark, data_dir, STAGING), job))
 
 
 def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

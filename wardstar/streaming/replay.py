@@ -1,6 +1,6 @@
 """Feeding stored data through a streaming job, to backfill its tables or to rehearse it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardstar.sources.filesystem import FileSystem
 from wardstar.sources.scratch import scratch_path
 from wardstar.sources.store import TableStore
+from wardstar.streaming.source import folder_stream
 
 Job = Callable[[DataFrame, str], DataStreamWriter]
 """Given a stream and a path, the writer that keeps tables at that path current."""
 
 
 def replay(table: DataFrame, job: Job, deliveries: int = 3) -> TableStore:
-    """Stream a whole table through `job` in deliveries that ignore the order of its rows."""
+    """Stream a whole table through `job` in deliveries that ignore the order of its rows.
+
+    The job is stopped halfway and started anew.
+    """
     spark = table.sparkSession
     outbox, inbox, path = (scratch_path(spark, name) for name in ("outbox", "inbox", "tables"))
     delivery = F.pmod(F.xxhash64(table.columns[0]), F.lit(deliveries))
@@ -23,39 +27,27 @@ def replay(table: DataFrame, job: Job, deliveries: int = 3) -> TableStore:
     if not FileSystem(spark, outbox).names_in(outbox):
         table.write.parquet(f"{outbox}/delivery=0")
 
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    deliver(spark, outbox, inbox, lambda: job(reader.parquet(inbox), path))
+    for half in in_two_halves(spark, outbox, inbox):
+        next(half)
+        query = job(folder_stream(spark, table.schema).parquet(inbox), path).start()
+        try:
+            query.processAllAvailable()
+            for _ in half:
+                query.processAllAvailable()
+        finally:
+            query.stop()
     return TableStore(spark, path)
 
 
-def deliver(
-    spark: SparkSession,
-    outbox: str,
-    inbox: str,
-    watcher: Callable[[], DataStreamWriter],
-    one_by_one: bool = True,
-) -> None:
-    """Hand the folders `<name>=<number>` of `outbox`, in order, to a job that watches `inbox`.
-
-    The job is stopped halfway and started anew. It gets each half `one_by_one` or at once.
-    """
+def in_two_halves(spark: SparkSession, outbox: str, inbox: str) -> Iterator[Iterator[str]]:
+    """The folders `<name>=<number>` of `outbox`, in order. Each moves to `inbox` as it is taken."""
     files = FileSystem(spark, outbox)
 
-    def hand_over(*names: str) -> None:
-        for name in names:
-            files.move(f"{outbox}/{name}", f"{inbox}/{name}")
+    def hand_over(name: str) -> str:
+        files.move(f"{outbox}/{name}", f"{inbox}/{name}")
+        return name
 
     files.make_folder(inbox)
     in_order = sorted(files.names_in(outbox), key=lambda name: int(name.partition("=")[2]))
     halfway = len(in_order) // 2
-    for half in filter(None, (in_order[:halfway], in_order[halfway:])):
-        waiting_at_start = 1 if one_by_one else len(half)
-        hand_over(*half[:waiting_at_start])
-        query = watcher().start()
-        try:
-            query.processAllAvailable()
-            for name in half[waiting_at_start:]:
-                hand_over(name)
-                query.processAllAvailable()
-        finally:
-            query.stop()
+    return (map(hand_over, half) for half in (in_order[:halfway], in_order[halfway:]) if half)

@@ -5,8 +5,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.schemas import DIMENSIONS, PATIENTS, STAR_TABLES, UNKNOWN_ID, WAREHOUSE_TABLES, Table
-from wardstar.warehouse.tables import PATIENT_UPDATES, Warehouse
+from wardstar.schemas import (
+    DIMENSIONS,
+    PATIENT_UPDATES,
+    PATIENTS,
+    STAR_TABLES,
+    UNKNOWN_ID,
+    WAREHOUSE_TABLES,
+    Table,
+)
+from wardstar.warehouse.tables import Warehouse
 
 _MEASURES = ("rows_before", "inserted", "updated", "rows_after")
 

@@ -8,7 +8,7 @@ from wardstar.functions.measures import or_zero, stay_days, total
 from wardstar.operators.numbering import number_rows
 from wardstar.schemas import AMOUNT, FACTS
 from wardstar.sources.csv_files import LINES_PER_BATCH, write_batches
-from wardstar.sources.store import TableStore
+from wardstar.sources.filesystem import FileSystem
 from wardstar.sources.tables import Star
 from wardstar.warehouse.facts import with_members
 
@@ -38,15 +38,15 @@ def reporting_rows(star: Star) -> DataFrame:
     )
 
 
-def publish_report(star: Star, path: str) -> DataFrame:
-    """Replace the reporting table at `path`, with a folder per admission year, and read it back."""
-    store = TableStore(star[FACTS].sparkSession, path)
-    return store.publish(REPORTING_TABLE, reporting_rows(star), slice_by=F.col("admission_year"))
+def publish_report(star: Star, folder: str) -> DataFrame:
+    """Replace the plain Parquet table `REPORTING_TABLE` in `folder`, and read it back.
 
-
-def read_report_year(store: TableStore, year: int) -> DataFrame:
-    """One admission year of the reporting table, without touching the other years' files."""
-    return store.scan(store.tables[REPORTING_TABLE].only([year]))
+    It is partitioned by `admission_year`, so any tool reads one year without touching the others.
+    """
+    rows, path = reporting_rows(star), f"{folder}/{REPORTING_TABLE}"
+    with FileSystem(rows.sparkSession, folder).replacing(path) as draft:
+        rows.write.partitionBy("admission_year").parquet(draft)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def export_batches(star: Star, path: str, lines_per_batch: int = LINES_PER_BATCH) -> None:

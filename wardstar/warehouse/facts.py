@@ -1,18 +1,16 @@
 """Turning staged rows into facts."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.measures import stay_days
-from wardstar.operators.joins import unseen
+from wardstar.operators.joins import narrowed, unseen
 from wardstar.operators.merge import merge
 from wardstar.operators.numbering import number_rows
-from wardstar.schemas import DIMENSIONS, FACTS, UNKNOWN_ID, Dimension
+from wardstar.schemas import DIMENSIONS, FACTS
 from wardstar.sources.tables import Star
-from wardstar.warehouse.members import staged_key
-from wardstar.warehouse.tables import stored_schema
+from wardstar.warehouse.members import Members
+from wardstar.warehouse.tables import FACT_ORDER, stored_schema
 
 # The staged fields that have another name in the fact.
 FACT_NAMES = {"date_of_admission": "admission_date", "age": "age_at_admission"}
@@ -39,31 +37,26 @@ def new_admission_ids(
     run. `size` is the number of staged rows, if it is known.
     """
     key = "source_admission_id"
-    new = unseen(dated_admissions(staged), facts, key, size)
-    repeats_in_its_batch = (F.count("*") > 1) & (F.min("batch_id") == F.max("batch_id"))
+    offered = dated_admissions(staged).select(key, "batch_id")
+    size = offered.count() if size is None else size
+    stored = narrowed(facts.select(key), F.col(key), offered.select(key), size)
+    sightings = offered.unionByName(stored, allowMissingColumns=True).groupBy(key)
+    sightings = sightings.agg(
+        F.min("batch_id").alias("batch_id"),
+        (F.count("batch_id") == F.count("*")).alias("is_new"),
+        ((F.count("*") > 1) & (F.min("batch_id") == F.max("batch_id"))).alias("repeats"),
+    )
     refusal = F.raise_error(F.concat(F.lit("a staged batch repeats the business key "), key))
-    first_batch = F.when(repeats_in_its_batch, refusal).otherwise(F.min("batch_id"))
-    firsts = new.groupBy(key).agg(first_batch.alias("batch_id"))
+    first_batch = F.when(F.col("repeats"), refusal).otherwise(F.col("batch_id"))
+    firsts = sightings.where("is_new").select(key, first_batch.alias("batch_id"))
     return number_rows(firsts, ["batch_id", key], FACTS.id, after=highest_id)
 
 
-def new_facts(
-    staged: DataFrame, ids: DataFrame, resolved: Mapping[Dimension, DataFrame]
-) -> DataFrame:
-    """The facts for the staged rows that got an id. A failed lookup gives the unknown member."""
-    rows = staged.join(ids, ["source_admission_id", "batch_id"])
-    for dimension, members in resolved.items():
-        lookup = members.select("match_key", dimension.id, F.col("batch_id").alias("added_by"))
-        exists_by_then = F.isnull("added_by") | (F.col("added_by") <= F.col("batch_id"))
-        member_id = F.coalesce(F.when(exists_by_then, F.col(dimension.id)), F.lit(UNKNOWN_ID))
-        rows = (
-            rows.select("*", staged_key(dimension))
-            .join(lookup, "match_key", "left")
-            .withColumn(dimension.id, member_id)
-            .drop("match_key", "added_by")
-        )
+def new_facts(staged: DataFrame, ids: DataFrame, members: Members) -> DataFrame:
+    """The facts for the staged rows that got an id."""
+    rows = members.with_ids(staged.join(ids, ["source_admission_id", "batch_id"]))
     facts = rows.withColumnsRenamed(FACT_NAMES).withColumn("length_of_stay", stay_days())
-    return facts.select(*stored_schema(FACTS).fieldNames())
+    return facts.select(*stored_schema(FACTS).fieldNames()).sortWithinPartitions(*FACT_ORDER)
 
 
 def with_members(facts: DataFrame, star: Star) -> DataFrame:

@@ -1,17 +1,87 @@
-"""Finding and adding the dimension members that staged rows name.
+"""Finding, adding and updating the dimension members that staged rows name.
 
-Staged rows carry a `batch_id`. Any number of batches are handled in one pass, with the result that
-loading them one after the other would give.
+Staged rows carry a `batch_id`. Any number of batches and all four dimensions are handled by one
+aggregation, with the result that loading the batches one after the other would give.
+
+A doctor, hospital or insurer is added with the smallest spelling, and coordinate pair, in the first
+batch that has the name. A patient is added under the source id of their latest visit in the first
+batch, and always has the values of their latest visit in the last.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cache, reduce
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardstar.functions.keys import match_key, patient_source_id
+from wardstar.functions.keys import identifies_patient, match_key, patient_source_id
 from wardstar.functions.measures import coordinate_pair
 from wardstar.functions.text import is_blank
+from wardstar.operators.joins import broadcast_if_small, narrowed
 from wardstar.operators.numbering import number_rows
-from wardstar.schemas import COORDINATE_FIELDS, HOSPITALS, PATIENTS, Dimension
+from wardstar.schemas import (
+    DIMENSIONS,
+    HOSPITALS,
+    ID,
+    NAMED_DIMENSIONS,
+    PATIENT_FIELDS,
+    PATIENT_VALUES,
+    PATIENTS,
+    UNKNOWN_ID,
+    Dimension,
+    Table,
+)
+from wardstar.sources.scratch import materialize
+from wardstar.warehouse.patients import latest_visit_first
+
+# A name takes as much room in a broadcast as this many numeric keys.
+_KEYS_PER_NAME = 4
+
+
+@dataclass(frozen=True)
+class Members:
+    """The members that staged rows name, in the columns of `survey_members`, all with an id."""
+
+    rows: DataFrame
+    new_counts: Mapping[Dimension, int]
+    named_count: int
+    outdated_count: int
+
+    def added_to(self, dimension: Dimension) -> DataFrame:
+        """The new rows of a dimension."""
+        return as_rows_of(dimension, self.rows.where(F.isnotnull("batch_id")))
+
+    def patient_updates(self, patients: DataFrame, revision: int) -> DataFrame:
+        """The stored patients that the staged rows give other values, as `PATIENT_UPDATES`."""
+        outdated = self.rows.where("is_outdated")
+        new = outdated.select("match_key", F.struct(*PATIENT_FIELDS).alias("new"), "last_batch_id")
+        named = narrowed(
+            patients, stored_key(PATIENTS), new.select("match_key"), self.outdated_count
+        )
+        changed = named.select("*", stored_key(PATIENTS)).join(new, "match_key")
+        changed = changed.where(F.struct(*PATIENT_FIELDS) != F.col("new"))
+        return as_patient_updates(changed.withColumn("batch_id", F.col("last_batch_id")), revision)
+
+    def with_ids(self, staged: DataFrame) -> DataFrame:
+        """Add the four member ids to staged rows. A failed lookup gives the unknown member."""
+        lookup = self.rows.select(
+            F.concat("table_name", "match_key").alias("member"),
+            "member_id",
+            F.col("batch_id").alias("added_by"),
+        )
+        is_patient = F.col("member").startswith(PATIENTS.name)
+        named = broadcast_if_small(lookup.where(~is_patient), self.named_count * _KEYS_PER_NAME)
+        exists_by_then = F.isnull("added_by") | (F.col("added_by") <= F.col("batch_id"))
+        member_id = F.coalesce(F.when(exists_by_then, F.col("member_id")), F.lit(UNKNOWN_ID))
+        for dimension in DIMENSIONS:
+            candidates = lookup.where(is_patient) if dimension is PATIENTS else named
+            staged = (
+                staged.withColumn("member", F.concat(F.lit(dimension.name), staged_key(dimension)))
+                .join(candidates, "member", "left")
+                .select(*staged.columns, member_id.alias(dimension.id))
+            )
+        return staged
 
 
 def staged_key(dimension: Dimension) -> Column:
@@ -30,44 +100,139 @@ def lowest_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
     return stored.groupBy(stored_key(dimension)).agg(F.min(dimension.id).alias(dimension.id))
 
 
-def propose_members(staged: DataFrame, dimension: Dimension) -> DataFrame:
-    """The doctor, hospital or insurer that each `match_key` would add, were it new.
+def survey_members(
+    staged: DataFrame, size: int, stored: Mapping[Dimension, DataFrame]
+) -> DataFrame:
+    """One row per `table_name` and `match_key` that the `size` staged rows name.
 
-    That is the smallest spelling, and coordinate pair, in the first batch that has the name.
+    It has the stored `member_id`, if any, and what the rows say of the member: the `batch_id` that
+    first brings it, its `name` there, and its other fields. These are null for a key that isn't
+    fit to be a member, such as an empty name. A stored patient with other values `is_outdated`.
     """
-    name = F.col(dimension.staged_fields[0])
-    axes = COORDINATE_FIELDS if dimension is HOSPITALS else ()
-    choices = {"member": F.struct("batch_id", name.alias(dimension.natural_key))}
-    if axes:
-        pair = coordinate_pair()
-        choices["site"] = F.struct("batch_id", pair.isNull().alias("unknown"), pair.alias("pair"))
-    is_named = ~is_blank(name)
+    names, patient, summaries, described = _survey_columns()
+    spellings = staged.select("batch_id", F.inline(names))
+    visits = staged.select(*patient)
+    keys = spellings.select(match_key("name")).union(visits.select("match_key"))
+    known = reduce(DataFrame.union, (_stored_mentions(rows, d) for d, rows in stored.items()))
+    known = narrowed(known, F.col("match_key"), keys, size * len(DIMENSIONS))
     return (
-        staged.groupBy(name, *axes)
+        spellings.groupBy("table_name", "name", "pair")
         .agg(F.min("batch_id").alias("batch_id"))
-        .groupBy(staged_key(dimension))
-        .agg(*(F.min(F.when(is_named, choice)).alias(label) for label, choice in choices.items()))
-        .select("match_key", "member.*", *(f"site.pair.{axis}" for axis in axes))
+        .withColumn("match_key", match_key("name"))
+        .unionByName(visits, allowMissingColumns=True)
+        .where(F.col("table_name").isin([dimension.name for dimension in stored]))
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("table_name", "match_key")
+        .agg(*summaries)
+        .where("is_staged AND match_key IS NOT NULL")
+        .select(*described)
     )
 
 
 def resolve_members(
-    proposals: DataFrame, stored: DataFrame, dimension: Dimension, highest_id: int
-) -> DataFrame:
-    """Give each proposed `match_key` its stored id, or a new one above `highest_id`.
-
-    Only a new member keeps the `batch_id` that brings it. A key that is neither stored nor fit to
-    be a member, such as an empty name, has a null id.
+    staged: DataFrame,
+    size: int,
+    stored: Mapping[Dimension, DataFrame],
+    highest_ids: Mapping[Table, int],
+) -> Members:
+    """Give each member that the staged rows name its stored id, or a new one above the highest.
+
+    Only a new member keeps the `batch_id` that brings it.
     """
-    members = proposals.join(lowest_ids(stored, dimension), "match_key", "left").withColumn(
-        "batch_id", F.when(F.isnull(dimension.id), F.col("batch_id"))
+    in_table = {d: F.col("table_name") == d.name for d in sorted(DIMENSIONS, key=lambda d: d.name)}
+    is_new, counted = F.isnotnull("batch_id"), Observation()
+    surveyed = survey_members(staged, size, stored)
+    surveyed = surveyed.withColumn("batch_id", F.when(F.isnull("member_id"), F.col("batch_id")))
+    surveyed = surveyed.observe(
+        counted,
+        *(F.count_if(is_new & is_own).alias(d.name) for d, is_own in in_table.items()),
+        F.count_if(~in_table[PATIENTS]).alias("named"),
+        F.count_if("is_outdated").alias("outdated"),
     )
-    new_first = [F.asc_nulls_last("batch_id"), "match_key"]
-    numbered = number_rows(members, new_first, "free_id", after=highest_id)
-    member_id = F.when(F.isnotnull("batch_id"), F.col("free_id")).otherwise(F.col(dimension.id))
-    return numbered.withColumn(dimension.id, member_id).drop("free_id")
+    surveyed = materialize(surveyed, "members")
+    counts = counted.get
+
+    rows = surveyed.where(F.isnotnull("member_id"))
+    new_counts = {dimension: counts[dimension.name] for dimension in in_table}
+    if any(new_counts.values()):
+        # All new members are numbered at once, table after table.
+        shifts, numbered_before = [], 0
+        for dimension, is_own in in_table.items():
+            shifts.append(F.when(is_own, highest_ids.get(dimension, 0) - numbered_before))
+            numbered_before += new_counts[dimension]
+        new = number_rows(
+            surveyed.where(is_new), ["table_name", "batch_id", "match_key"], "member_id"
+        )
+        rows = rows.union(new.withColumn("member_id", F.col("member_id") + F.coalesce(*shifts)))
+    return Members(rows, new_counts, counts["named"], counts["outdated"])
+
+
+def as_rows_of(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Those of the surveyed members that belong to a dimension, in its stored columns."""
+    own = members.where(F.col("table_name") == dimension.name)
+    renamed = own.withColumnsRenamed({"member_id": dimension.id, "name": dimension.natural_key})
+    return renamed.select(*dimension.columns, "batch_id")
+
+
+def as_patient_updates(patients: DataFrame, revision: int) -> DataFrame:
+    """Patients with their `new` values and the `batch_id` behind these, as `PATIENT_UPDATES`."""
+    return patients.select(
+        PATIENTS.id,
+        PATIENTS.natural_key,
+        "new.*",
+        F.lit(revision).cast(ID).alias("revision"),
+        "batch_id",
+        F.struct(*PATIENT_FIELDS).alias("previous"),
+    )
+
 
+def _stored_mentions(stored: DataFrame, dimension: Dimension) -> DataFrame:
+    values = F.struct(*PATIENT_FIELDS) if dimension is PATIENTS else F.lit(None)
+    return stored.select(
+        F.lit(dimension.name).alias("table_name"),
+        stored_key(dimension),
+        F.col(dimension.id).alias("member_id"),
+        values.cast(PATIENT_VALUES).alias("stored"),
+    )
 
-def new_members(resolved: DataFrame, dimension: Dimension) -> DataFrame:
-    """The rows that `resolve_members` adds to the dimension."""
-    return resolved.where(F.isnotnull("batch_id")).select(*dimension.columns, "batch_id")
+
+@cache
+def _survey_columns() -> tuple[Column, list[Column], list[Column], list[Column]]:
+    """Building these takes hundreds of calls to the JVM, so it is done only once."""
+    names = (
+        F.struct(
+            F.lit(dimension.name).alias("table_name"),
+            F.col(dimension.staged_fields[0]).alias("name"),
+            F.when(F.lit(dimension is HOSPITALS), coordinate_pair()).alias("pair"),
+        )
+        for dimension in NAMED_DIMENSIONS
+    )
+    visit = F.struct(latest_visit_first(), F.struct(*PATIENT_FIELDS).alias("patient"))
+    patient = [
+        F.lit(PATIENTS.name).alias("table_name"),
+        staged_key(PATIENTS),
+        F.col("batch_id"),
+        F.when(identifies_patient(), patient_source_id()).alias("name"),
+        visit.alias("visit"),
+    ]
+
+    def best(*order: Column | str) -> Column:
+        return F.min(F.when(~is_blank(F.col("name")), F.struct(*order)))
+
+    summaries = [
+        best("batch_id", "visit", "name").alias("first"),
+        best(F.bitwise_not("batch_id"), "visit", "batch_id").alias("last"),
+        best("batch_id", F.isnull("pair"), "pair").alias("site"),
+        F.min("member_id").alias("member_id"),
+        F.array(F.min("stored"), F.max("stored")).alias("stored"),
+        (F.count("batch_id") > 0).alias("is_staged"),
+    ]
+    latest = F.col("last.visit.patient")
+    is_outdated = (F.col("stored")[0] != latest) | (F.col("stored")[1] != latest)
+    described = [
+        *map(F.col, ["table_name", "match_key", "member_id", "first.batch_id", "first.name"]),
+        *map(F.col, ["last.visit.patient.*", "site.pair.*"]),
+        F.col("last.batch_id").alias("last_batch_id"),
+        is_outdated.alias("is_outdated"),
+    ]
+    return F.array(*names), patient, summaries, described

@@ -4,13 +4,11 @@ A patient is a name, gender and blood type, compared without regard to case. The
 follows the patient's latest row in the latest batch.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.keys import identifies_patient, patient_source_id
+from wardstar.functions.keys import identifies_patient, match_key, patient_source_id
 from wardstar.operators.numbering import number_within_groups
-from wardstar.schemas import PATIENT_FIELDS, PATIENTS
-from wardstar.warehouse.members import staged_key, stored_key
 
 
 def latest_visit_first() -> Column:
@@ -26,49 +24,8 @@ def latest_visit_first() -> Column:
 def rank_visits(staged: DataFrame) -> DataFrame:
     """Number each patient's staged rows from 1, latest first. The first gives their values."""
     visits = staged.where(identifies_patient()).select(
-        "source_admission_id", staged_key(PATIENTS), "date_of_admission"
-    )
-    ranked = number_within_groups(visits, "match_key", [latest_visit_first()], "visit_rank")
-    return ranked.withColumnRenamed("match_key", "patient_key")
-
-
-def patient_versions(staged: DataFrame, commit: Column) -> DataFrame:
-    """One row per `match_key` and commit, from which both inserts and updates follow.
-
-    `commit` groups the batches that become visible together, in order; it takes few values.
-    `member` is the patient as the commit's first batch would insert them. `new` is the values that
-    its last batch leaves, and `old` those of the commit before. All three are null for a key that
-    only rows without a whole identity have.
-    """
-
-    def from_best_row(value: Column, batch_order: Column) -> Column:
-        order = F.struct(batch_order.alias("batch"), latest_visit_first().alias("visit"))
-        return F.min_by(value, F.when(identifies_patient(), order))
-
-    in_turn = Window.partitionBy("match_key").orderBy(F.isnull("new"), "commit")
-    return (
-        staged.groupBy(staged_key(PATIENTS), commit.alias("commit"))
-        .agg(
-            from_best_row(F.struct("batch_id", *PATIENT_FIELDS), F.col("batch_id")).alias("member"),
-            from_best_row(F.struct(*PATIENT_FIELDS), F.bitwise_not("batch_id")).alias("new"),
-            F.max("batch_id").alias("batch_id"),
-        )
-        .withColumns({"old": F.lag("new").over(in_turn), "turn": F.row_number().over(in_turn)})
-    )
-
-
-def propose_patients(versions: DataFrame) -> DataFrame:
-    """The first of each patient's `patient_versions`, as a proposal for `resolve_members`."""
-    firsts = versions.where(F.col("turn") == 1).select("match_key", "member.*")
-    return firsts.withColumn(PATIENTS.natural_key, patient_source_id())
-
-
-def patient_updates(versions: DataFrame, patients: DataFrame) -> DataFrame:
-    """The `patient_versions` that change one of `patients`, as that patient's whole new row."""
-    stored = F.struct(*PATIENT_FIELDS).alias("stored")
-    return (
-        patients.select("patient_id", "patient_source_id", stored_key(PATIENTS), stored)
-        .join(versions, "match_key")
-        .where(F.col("new") != F.coalesce("old", "stored"))
-        .select("patient_id", "patient_source_id", "new.*", "batch_id")
+        "source_admission_id",
+        match_key(patient_source_id()).alias("patient_key"),
+        "date_of_admission",
     )
+    return number_within_groups(visits, "patient_key", [latest_visit_first()], "visit_rank")

@@ -15,6 +15,7 @@ from wardstar.schemas import (
     FACTS,
     HOSPITALS,
     INSURERS,
+    PATIENT_UPDATES,
     PATIENTS,
     STAGING,
     WAREHOUSE_TABLES,
@@ -24,10 +25,10 @@ from wardstar.sources import jdbc
 from wardstar.sources.csv_files import read_batches
 from wardstar.sources.scratch import materialize, scratch_path
 from wardstar.sources.store import TableStore
-from wardstar.warehouse import census, exports, facts
+from wardstar.warehouse import census, exports, facts, insurer_history, publishing
 from wardstar.warehouse.loading import Load, load_dimension, load_staging
 from wardstar.warehouse.patients import rank_visits
-from wardstar.warehouse.tables import PATIENT_UPDATES, Warehouse, create_warehouse
+from wardstar.warehouse.tables import Warehouse, create_warehouse
 
 
 class _DrillOutage(Exception):
@@ -67,15 +68,11 @@ def all_or_nothing_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per phase and table. `stopped` equals `before`, and `restarted` an undisturbed load.
     """
-
-    def fail() -> None:
-        raise _DrillOutage
-
     staging = read_table(spark, data_dir, STAGING)
     start = working_copy(spark, data_dir)
     seen = {"before": Warehouse(spark, start.path)}
     with suppress(_DrillOutage):
-        load_staging(staging, start.path, after_dimensions=fail)
+        load_staging(staging, start.path, after_dimensions=_cause_outage)
     seen["stopped"] = Warehouse(spark, start.path)
     load_staging(staging, start.path)
     seen["restarted"] = Warehouse(spark, start.path)
@@ -203,6 +200,45 @@ def publish_reporting_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.publish_report(read_star(spark, data_dir), scratch_path(spark, "reporting"))
 
 
+def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A publishing drill: publish the six tables, load the staged batch, fail, and publish again.
+
+    One row per phase and table, with control totals of what a tool then reads at the destination.
+    `failed` equals `first`, and `second` shows the load once.
+    """
+    destination = scratch_path(spark, "published")
+    path = working_copy(spark, data_dir, WAREHOUSE_TABLES).path
+
+    def totals() -> DataFrame:
+        published = publishing.read_published(spark, destination)
+        return materialize(publishing.control_totals(published), "published-totals")
+
+    publishing.publish_star(spark, path, destination)
+    seen = {"first": totals()}
+    load_staging(read_table(spark, data_dir, STAGING), path)
+    with suppress(_DrillOutage):
+        publishing.publish_star(spark, path, destination, before_facts=_cause_outage)
+    seen["failed"] = totals()
+    publishing.publish_star(spark, path, destination)
+    seen["second"] = totals()
+    return _stacked("phase", seen)
+
+
+def patient_insurer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each patient's insurers over time, and revise that history with the staged batch.
+
+    One row per run of admission dates with one insurer, valid until the next run begins.
+    """
+    store = TableStore(spark, scratch_path(spark, "history"))
+    insurer_history.build_history(store, read_star(spark, data_dir))
+    insurer_history.revise_history(store, read_table(spark, data_dir, STAGING))
+    return insurer_history.read_history(store)
+
+
+def _cause_outage() -> None:
+    raise _DrillOutage
+
+
 def _stacked(name: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     """The union of `parts`, each with its label in a first column `name`."""
     labelled = (rows.select(F.lit(label).alias(name), "*") for label, rows in parts.items())

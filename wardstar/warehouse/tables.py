@@ -1,20 +1,24 @@
 """The stored warehouse: staging, four dimensions and the fact."""
 
 from collections.abc import Iterable, Mapping
-from functools import partial
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardstar.functions.dates import is_in_months
 from wardstar.functions.measures import stay_days
-from wardstar.operators.numbering import highest_id
+from wardstar.operators.incremental import extend
 from wardstar.schemas import (
     FACTS,
+    FLAG,
     ID,
     PATIENT_FIELDS,
+    PATIENT_UPDATES,
     PATIENTS,
-    STAGING,
+    RECORDS_OF_LOADS,
     STAR_TABLES,
     WAREHOUSE_TABLES,
     WHOLE,
@@ -27,11 +31,8 @@ from wardstar.sources.filesystem import FileSystem
 from wardstar.sources.store import Content, TableStore
 from wardstar.sources.tables import Star, literal_table, table_path
 
-# New values for stored patients. They are applied on reading, so that a load writes only what it
-# changes instead of the whole dimension. `Warehouse.compact` folds them in.
-PATIENT_UPDATES = Table(
-    "patient_updates", StructType([*PATIENTS.schema, *struct_of(revision=ID, batch_id=ID)])
-)
+# Facts lie in this order within their files, so that Parquet can skip the pages of other months.
+FACT_ORDER = ("key_fixes_date", "admission_date")
 
 
 class Warehouse:
@@ -46,65 +47,119 @@ class Warehouse:
         return self.store.path
 
     @property
-    def last_batch_id(self) -> int:
-        """The highest batch number loaded so far."""
-        return self.store.marks.get("last_batch_id", 0)
+    def last_batch_id(self) -> int | None:
+        """The highest batch number given out so far, if any."""
+        return self.store.marks.get("last_batch_id")
+
+    @property
+    def next_batch_id(self) -> int:
+        return (self.last_batch_id or 0) + 1
+
+    @property
+    def next_revision(self) -> int:
+        """A number above that of all stored `PATIENT_UPDATES`."""
+        return self.store.marks.get("next_revision", len(self.content(PATIENT_UPDATES).folders))
 
     def has(self, table: Table) -> bool:
         return table.name in self.store.tables
 
     def content(self, table: Table) -> Content:
-        return self.store.content(table.name, table.schema)
+        return Content(stored_schema(table)) + self.store.content(table.name, table.schema)
 
     def read(self, table: Table) -> DataFrame:
         """A table's current rows. Those added by a load carry its `batch_id`."""
-        rows = self.store.read(table.name)
+        if table in WAREHOUSE_TABLES and not self.has(table):
+            raise LookupError(f"no table {table.name} has been committed in {self.path}")
+        rows = self.store.scan(self.content(table))
         if table is FACTS:
             return rows.withColumn("length_of_stay", F.coalesce("length_of_stay", stay_days()))
         if table is PATIENTS and self.content(PATIENT_UPDATES).folders:
-            return _with_updates(rows, self.store.read(PATIENT_UPDATES.name))
+            return _with_updates(rows, self.read(PATIENT_UPDATES))
         return rows
 
     def star(self) -> Star:
         return {table: self.read(table) for table in STAR_TABLES}
 
-    def highest_id(self, table: Table) -> int:
-        """The id above which new ones start. Ids only rise, so only the last write is scanned."""
-        content = self.content(table)
-        return highest_id(self.store.scan(Content(content.schema, content.folders[-1:])), table.id)
+    def facts_that_may_be_of(self, month_starts: Iterable[date]) -> DataFrame:
+        """The facts whose business key can be that of a clean row admitted in one of the months.
+
+        Nothing is known of keys that were taken over or given by a caller, so all of those count.
+        """
+        is_in_reach = F.isnull("key_fixes_date") | is_in_months("admission_date", month_starts)
+        return self.read(FACTS).where(is_in_reach)
+
+    def highest_ids(self, tables: Iterable[Table]) -> dict[Table, int]:
+        """The ids above which new ones start. Commits note them, so a table is scanned once."""
+        highest = dict(self._noted_ids)
+        scans = [
+            self.store.scan(self.content(table)).select(F.lit(table.name), table.id)
+            for table in tables
+            if table.name not in highest
+        ]
+        if scans:
+            ids = reduce(DataFrame.union, scans).toDF("table_name", "id")
+            highest.update(ids.groupBy("table_name").max("id").collect())
+        return {table: max(highest.get(table.name) or 0, 0) for table in tables}
 
     def added_since(self, earlier: "Warehouse", table: Table) -> DataFrame:
         """The rows written to a table after an earlier state, without reading the others."""
-        return self.store.scan(self.content(table) - earlier.content(table))
+        now, before = self.content(table), earlier.content(table)
+        written, merged = self.store.scan(now - before), before - now
+        return written.exceptAll(self.store.scan(merged)) if merged.folders else written
+
+    def write(self, table: Table, rows: DataFrame) -> Content:
+        """Write rows of a table in the order that it is kept in, without making them visible."""
+        return self.store.write(table.name, _arranged(table, rows))
 
     def commit(
-        self, batch_id: int, added: Mapping[Table, Content], staging: Content | None = None
+        self,
+        batch_id: int | None,
+        added: Mapping[Table, Content],
+        replaced: Mapping[Table, Content],
+        highest_ids: Mapping[Table, int] | None = None,
     ) -> None:
-        """Show readers, in one step, the rows of a load and the batch that replaces staging."""
-        self.store.commit(
-            append={table.name: content for table, content in added.items()},
-            replace={STAGING.name: Content(STAGING.schema, staging.folders)} if staging else {},
-            marks={"last_batch_id": max(batch_id, self.last_batch_id)},
-        )
+        """Show readers, in one step, rows that are added to some tables and that replace others."""
+        contents = {table.name: content for table, content in replaced.items()}
+        for table, content in added.items():
+            contents[table.name] = extend(
+                self.store, table.name, content, partial(_arranged, table)
+            )
+        batch_ids = (number for number in (batch_id, self.last_batch_id) if number is not None)
+        marks = {
+            "last_batch_id": max(batch_ids, default=None),
+            "next_revision": self.next_revision + 1,
+            "highest_ids": self._noted_ids | {t.name: n for t, n in (highest_ids or {}).items()},
+        }
+        self.store.commit(replace=contents, marks=marks)
 
     def compact(self, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
         """Rewrite tables into one folder each, with all updates applied. No value changes."""
-        self.rewrite({table: self.read(table) for table in tables})
+        self.rewrite({table: self.read(table) for table in tables}, same_ids=True)
 
-    def rewrite(self, tables: Mapping[Table, DataFrame]) -> None:
-        """Replace whole tables in one step."""
-        writes = (partial(self.store.write, table.name, rows) for table, rows in tables.items())
+    def rewrite(
+        self,
+        tables: Mapping[Table, DataFrame],
+        emptied: Iterable[Table] = (),
+        same_ids: bool = False,
+    ) -> None:
+        """Replace whole tables, and empty others, in one step."""
+        writes = (partial(self.write, table, rows) for table, rows in tables.items())
         contents = dict(zip((table.name for table in tables), run_together(self.spark, writes)))
-        if PATIENTS in tables:
-            contents[PATIENT_UPDATES.name] = Content(PATIENT_UPDATES.schema)
-        self.store.commit(replace=contents)
+        emptied = [*emptied, PATIENT_UPDATES] if PATIENTS in tables else emptied
+        contents |= {table.name: Content(table.schema) for table in emptied}
+        noted = {name: n for name, n in self._noted_ids.items() if same_ids or name not in contents}
+        self.store.commit(replace=contents, marks={"highest_ids": noted})
+
+    @property
+    def _noted_ids(self) -> dict[str, int]:
+        return self.store.marks.get("highest_ids", {})
 
 
 def create_warehouse(spark: SparkSession, path: str, reset: bool = False) -> Warehouse:
     """Open the warehouse at `path`, creating whichever of its six tables are missing.
 
     A plain Parquet table that lies in the folder is taken over as it is. With `reset`, all six
-    start over. A new dimension holds only its unknown member.
+    start over, and earlier loads are forgotten. A new dimension holds only its unknown member.
     """
     warehouse, files = Warehouse(spark, path), FileSystem(spark, path)
     taken_over, fresh = {}, {}
@@ -119,7 +174,7 @@ def create_warehouse(spark: SparkSession, path: str, reset: bool = False) -> War
     if taken_over:
         warehouse.store.commit(replace=taken_over)
     if fresh:
-        warehouse.rewrite(fresh)
+        warehouse.rewrite(fresh, emptied=RECORDS_OF_LOADS if reset else ())
     return warehouse
 
 
@@ -134,7 +189,7 @@ def clone_warehouse(
     source, clone = Warehouse(spark, source_path), Warehouse(spark, path)
     if clone.store.version:
         raise FileExistsError(f"there already is a warehouse at {path}")
-    contents = {PATIENT_UPDATES.name: source.content(PATIENT_UPDATES)}
+    contents = {table.name: source.content(table) for table in RECORDS_OF_LOADS}
     for table in tables:
         plain = _plain_content(source.path, table)
         contents[table.name] = source.store.tables.get(table.name, plain)
@@ -143,12 +198,16 @@ def clone_warehouse(
 
 
 def stored_schema(table: Table) -> StructType:
-    """A table's declared columns, plus the stay length of a fact and the batch that added a row."""
-    derived = {"length_of_stay": WHOLE} if table is FACTS else {}
+    """The declared columns, plus those derived for a fact and the batch that added a row."""
+    derived = {"length_of_stay": WHOLE, "key_fixes_date": FLAG} if table is FACTS else {}
     audit = {"batch_id": ID} if table in STAR_TABLES else {}
     return StructType([*table.schema, *struct_of(**derived, **audit)])
 
 
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.orderBy(*FACT_ORDER, FACTS.id) if table is FACTS else rows
+
+
 def _plain_content(data_dir: str, table: Table) -> Content:
     return Content(stored_schema(table), (table_path(data_dir, table),))
 

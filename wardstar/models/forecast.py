@@ -22,14 +22,22 @@ _YEAR_DAYS = 365.25
 _LEVEL_HALF_LIFE_YEARS = 0.1
 _SHARE_HALF_LIFE_YEARS = 0.5
 _PATTERN_HALF_LIFE_YEARS = 2.0
-# With less history than this, season and trend cannot be told apart.
-_YEARS_FOR_SEASONS = 1.5
-# The empty days among this oldest share of facts are taken to precede record keeping.
+# The days of this oldest share of facts get a level of their own, for stray dates lie among them.
 _STRAY_SHARE = 0.005
 
 
-def forecast_admissions(facts: DataFrame, horizon_days: int = 28) -> DataFrame:
-    """Forecast the last `horizon_days` from the facts before them, beside what really happened."""
+def forecast_admissions(
+    facts: DataFrame,
+    horizon_days: int = 28,
+    years_for_seasons: float = 1.5,
+    max_growth: float = 2.0,
+) -> DataFrame:
+    """Forecast the last `horizon_days` from every day before them, beside what really happened.
+
+    Season and trend cannot be told apart in a short history, so they are fitted only to one of
+    `years_for_seasons`. No forecast exceeds `max_growth` times the network's busiest day, because a
+    trend fitted to a handful of admissions could run away.
+    """
     day = F.col("admission_date")
     daily = materialize(facts.groupBy("hospital_id", day).count(), "daily-admissions")
     last_day = latest_admission(daily)
@@ -39,10 +47,17 @@ def forecast_admissions(facts: DataFrame, horizon_days: int = 28) -> DataFrame:
 
     recent_volume = F.sum(F.col("count") * _decay(years_ago, _SHARE_HALF_LIFE_YEARS))
     span = F.percentile(years_ago, 1 - _STRAY_SHARE, F.col("count"))
-    network_volume, years_of_history = history.agg(recent_volume, span).first()
+    days = F.max(F.datediff(first_day, day))
+    network_volume, recorded_years, days_of_history = history.agg(recent_volume, span, days).first()
     expected = F.lit(0.0)
     if network_volume:
-        network = _network_forecast(history, first_day, years_ago, years_of_history)
+        features = [(F.weekday(day) == weekday).cast("double") for weekday in range(6)]
+        features.append((years_ago > recorded_years).cast("double"))
+        if recorded_years >= years_for_seasons:
+            features.append(F.least(years_ago, F.lit(recorded_years)))
+            features += [wave(years_ago * math.tau * n) for n in (1, 2) for wave in (F.sin, F.cos)]
+        totals = _network_totals(history, first_day, days_of_history)
+        network = _network_forecast(totals, features, years_ago, max_growth)
         expected = F.round(network * F.col("volume") / network_volume, 6)
 
     return (
@@ -59,11 +74,9 @@ def forecast_admissions(facts: DataFrame, horizon_days: int = 28) -> DataFrame:
     )
 
 
-def _network_forecast(
-    history: DataFrame, first_day: Column, years_ago: Column, years_of_history: float
-) -> Column:
-    """The admissions that the whole network can expect on `admission_date`."""
-    every_day = history.sparkSession.range(1, round(years_of_history * _YEAR_DAYS) + 1).select(
+def _network_totals(history: DataFrame, first_day: Column, days: int) -> DataFrame:
+    """The admissions, as `label`, on each of so many `days` before `first_day`, 0 included."""
+    every_day = history.sparkSession.range(1, days + 1).select(
         F.date_sub(first_day, F.col("id").cast("int")).alias("admission_date"), F.lit(0)
     )
     totals = (
@@ -72,12 +85,13 @@ def _network_forecast(
         .groupBy("admission_date")
         .agg(F.sum("count").cast("double").alias("label"))
     )
-    totals = materialize(totals, "network-admissions")
+    return materialize(totals, "network-admissions")
 
-    features = [(F.weekday("admission_date") == weekday).cast("double") for weekday in range(6)]
-    if years_of_history >= _YEARS_FOR_SEASONS:
-        features.append(years_ago)
-        features += [wave(years_ago * math.tau * n) for n in (1, 2) for wave in (F.sin, F.cos)]
+
+def _network_forecast(
+    totals: DataFrame, features: list[Column], years_ago: Column, max_growth: float
+) -> Column:
+    """The admissions that the whole network can expect on `admission_date`."""
     examples = totals.select(
         "label",
         array_to_vector(F.array(*features)).alias("features"),
@@ -90,8 +104,7 @@ def _network_forecast(
     level, busiest_day = totals.agg(
         F.sum(F.col("label") * recency) / F.sum(pattern * recency), F.max("label")
     ).first()
-    # A trend fitted to a handful of admissions could otherwise run away.
-    return F.least(level * pattern, F.lit(2 * busiest_day))
+    return F.least(level * pattern, F.lit(max_growth * busiest_day))
 
 
 def _decay(years_ago: Column, half_life: float) -> Column:

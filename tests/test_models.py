@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import day, fact, rows_of, table_of, values_of
-from wardstar.folders import read_table
+from wardstar.folders import read_star, read_table
 from wardstar.functions.measures import is_discharged, stay_days
 from wardstar.models import forecast, matching, queries, segments, stays
 from wardstar.schemas import FACTS, PATIENTS
@@ -189,6 +189,25 @@ def test_matching_joins_split_records_and_splits_merged_namesakes(spark):
     assert matched.where("record_persons = 2").count() >= 95
 
 
+def test_well_attested_birth_years_stay_apart_but_one_mistyped_age_does_not(spark, sample_data):
+    # Made-up records, all of whose stays are at one hospital and with one insurer.
+    years = {10**9: [1940] * 10 + [1995] * 10 + [1970], 10**9 + 1: [1950] * 6 + [1986]}
+    stays = [(record, born) for record, births in years.items() for born in births]
+    history = [
+        fact(10**9 + number, patient_id=record, age_at_admission=day(0).year - born)
+        for number, (record, born) in enumerate(stays)
+    ]
+    records = [dict(zip(PATIENTS.columns, (n, f"r{n}", str(n) * 2, "F", "A"))) for n in years]
+    stored = read_star(spark, str(sample_data / "sf0.01"))
+    planted = {FACTS: history, PATIENTS: records}
+    star = {t: stored[t].union(table_of(spark, t, rows)) for t, rows in planted.items()}
+
+    matched = matching.match_patients(star).where("patient_id >= 1e9")
+    person = dict(rows_of(matched, "birth_year", "person_id"))
+    assert person[1940] != person[1995] and person[1970] in (person[1940], person[1995])
+    assert person[1950] == person[1986]
+
+
 @pytest.mark.parametrize(
     ("job", "estimate"),
     [

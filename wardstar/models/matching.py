@@ -4,11 +4,17 @@ Personas with the same name, or names one edit apart, form a block. Within it, e
 is evidence for or against two personas being one person. How strong the evidence is, is learned
 without labels. A match is less likely from the start in a large block, as that of a common name.
 
+Birth years that disagree count by how far apart they are and how many admissions back them: one age
+is easily mistyped, but hardly ten in the same way. Personas of one record share their gender and
+blood type by construction, so for them these are no evidence at all.
+
 Pairs are never listed. For each smallest set of fields whose agreement makes a match likely
-enough, the personas of a block are grouped by those fields, which finds every such pair.
+enough, the personas of a block are grouped by those fields. Each is then compared with the
+best-attested persona of its group, and with that of its own record.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -19,7 +25,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.measures import all_of
 from wardstar.functions.tuning import constant
 from wardstar.models.personas import personas
-from wardstar.operators.components import links_within_groups, with_component
+from wardstar.operators.components import with_component
 from wardstar.operators.joins import with_group_totals
 from wardstar.operators.near_text import one_edit_groups
 from wardstar.sources.scratch import materialize
@@ -34,20 +40,45 @@ _AGREEING_YEARS = 3
 _EXPECTED_PARTNERS = 2.0
 _LEARNING_ITERATIONS = 50
 
+# What personas of one record always or never share.
+_FIXED_WITHIN_RECORD = ("gender", "blood_type", "birth_year")
+# This share of ages is taken to be mistyped, by n years with a chance in proportion to 1 / n.
+_MISTYPED_AGES = 0.03
+_ALL_SLIPS = sum(1 / years for years in range(2, 111))
+
 
 @dataclass(frozen=True)
 class MatchModel:
-    """How often each compared field agrees for one person and for two, and how many pairs match."""
+    """How often each compared field agrees for one person and for two, and how many pairs match.
+
+    `match_share` is for personas of different records in a small block, and `record_share` for
+    those of one record.
+    """
 
     if_same: np.ndarray
     by_chance: np.ndarray
     match_share: float
+    record_share: float
 
-    def weight(self, agrees: np.ndarray) -> np.ndarray:
-        """The log likelihood ratio of patterns of agreement."""
+    def weights(self, agrees: np.ndarray | bool) -> np.ndarray:
+        """The log likelihood ratio of each field in patterns of agreement."""
         in_favour = np.log(self.if_same / self.by_chance)
         against = np.log((1 - self.if_same) / (1 - self.by_chance))
-        return np.where(agrees, in_favour, against).sum(axis=-1)
+        return np.where(agrees, in_favour, against)
+
+    def prior_weight(self) -> Column:
+        """The log odds, before any evidence, of a match across records in a block."""
+        prior = F.least(F.lit(self.match_share), _EXPECTED_PARTNERS / (F.col("block_size") - 1))
+        return F.log(prior / (1 - prior))
+
+    def probability(self) -> Column:
+        """How likely the personas `one` and `other` are the same person."""
+        record_weight = math.log(self.record_share / (1 - self.record_share))
+        weight = F.when(_same_record(), record_weight).otherwise(self.prior_weight())
+        for name, in_favour, against in zip(COMPARED, self.weights(True), self.weights(False)):
+            is_fixed = _same_record() & F.lit(name in _FIXED_WITHIN_RECORD)
+            weight += F.when(is_fixed, 0).when(_agrees(name), in_favour).otherwise(against)
+        return 1 / (1 + F.exp(-weight - _gap_weight(self.by_chance)))
 
 
 def match_patients(star: Star, threshold: float = 0.5) -> DataFrame:
@@ -60,10 +91,12 @@ def match_patients(star: Star, threshold: float = 0.5) -> DataFrame:
     """
     people = personas(star)
     blocks = _blocks(people)
-    model = learn_model(blocks, people)
-    links = materialize(_likely_links(blocks, model, threshold), "persona-links")
+    within_records = _pairs(people.select("patient_id", _persona().alias("one")), ["patient_id"])
+    model = learn_model(_pairs(blocks, _BLOCK).where(~_same_record()), within_records, people)
+    links = materialize(_likely_links(blocks, within_records, model, threshold), "persona-links")
 
-    confidence = links.groupBy(F.col("b").alias("persona_id")).agg(
+    linked = links.withColumn("persona_id", F.explode(F.array("a", "b")))
+    confidence = linked.groupBy("persona_id").agg(
         F.round(F.max("probability"), 4).alias("match_probability")
     )
     persons = with_group_totals(
@@ -92,59 +125,96 @@ def match_patients(star: Star, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def learn_model(blocks: DataFrame, people: DataFrame) -> MatchModel:
-    """Fit the model by expectation maximisation, comparing each persona with its block's first.
+def learn_model(
+    across_records: DataFrame, within_records: DataFrame, people: DataFrame
+) -> MatchModel:
+    """Fit the model to pairs of personas by expectation maximisation.
 
-    Only the count of each pattern of agreement per power of two of block size is collected.
+    Only the count of each pattern of evidence per power of two of block size is collected.
     """
-    agreements = [_agrees(name, F.col(name), F.col("first")[name]) for name in COMPARED]
-    size_class = F.pow(2, F.round(F.log2(F.col("block_size") - 1)))
+    by_chance = _chance_agreement(people)
+    size_class = F.coalesce(F.pow(2, F.round(F.log2(F.col("block_size") - 1))), F.lit(1.0))
+    gap_class = F.round(F.greatest(_gap_weight(by_chance), F.lit(-30)))
     histogram = (
-        blocks.where(F.col("persona_id") != F.col("first.persona_id"))
-        .groupBy(*agreements, size_class)
+        across_records.unionByName(within_records, allowMissingColumns=True)
+        .groupBy(*map(_agrees, COMPARED), _same_record(), size_class, gap_class)
         .count()
         .collect()
     )
-    table = np.array(sorted(histogram), dtype=float).reshape(-1, len(COMPARED) + 2)
-    agrees, others, pairs = table[:, :-2], table[:, -2], table[:, -1]
-    in_small_block = others <= _EXPECTED_PARTNERS
+    table = np.array(sorted(histogram), dtype=float).reshape(-1, len(COMPARED) + 4)
+    agrees, (same_record, others, gap_weight, pairs) = table[:, :-4], table[:, -4:].T
+    same_record = same_record > 0
+    counts = ~np.outer(same_record, np.isin(COMPARED, _FIXED_WITHIN_RECORD))
+    in_small_block = ~same_record & (others <= _EXPECTED_PARTNERS)
 
-    by_chance = _chance_agreement(people)
     initial = np.maximum(by_chance, 0.9)
-    model = MatchModel(initial, by_chance, match_share=0.5)
+    model = MatchModel(initial, by_chance, match_share=0.5, record_share=0.5)
     for _ in range(_LEARNING_ITERATIONS):
         prior = np.minimum(model.match_share, _EXPECTED_PARTNERS / others)
-        odds = prior / (1 - prior) * np.exp(model.weight(agrees))
+        prior = np.where(same_record, model.record_share, prior)
+        weight = (model.weights(agrees) * counts).sum(axis=1) + gap_weight
+        odds = prior / (1 - prior) * np.exp(weight)
         matches = pairs * odds / (1 + odds)
         # One imagined pair at the initial values keeps every estimate away from 0 and 1.
-        if_same = (matches @ agrees + initial) / (matches.sum() + 1)
-        share = (matches[in_small_block].sum() + 0.5) / (pairs[in_small_block].sum() + 1)
-        model = MatchModel(np.maximum(if_same, by_chance), by_chance, float(share))
+        if_same = (matches @ (agrees * counts) + initial) / (matches @ counts + 1)
+        shares = (
+            float((matches[some].sum() + 0.5) / (pairs[some].sum() + 1))
+            for some in (in_small_block, same_record)
+        )
+        model = MatchModel(np.maximum(if_same, by_chance), by_chance, *shares)
     return model
 
 
+def _persona() -> Column:
+    """A persona as one value. The greatest has the most admissions behind its birth year."""
+    support = F.when(F.isnotnull("birth_year"), F.col("admissions")).otherwise(0)
+    return F.struct(support.alias("support"), "persona_id", "patient_id", *COMPARED)
+
+
+def _pairs(personas: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each persona, as `one`, beside the `other` that is the best attested in its group."""
+    paired = with_group_totals(personas, group, F.max("one").alias("other"))
+    return paired.where(F.col("one.persona_id") != F.col("other.persona_id"))
+
+
 def _blocks(people: DataFrame) -> DataFrame:
-    """Each persona once per block that it shares, with the `block_size` and its `first` persona."""
+    """Each persona once per block that it shares, as `one`, with the `block_size`."""
     named = people.where(F.col("patient_name") != "")
     names = named.groupBy("patient_name").agg(F.min("persona_id").alias("name_id"))
     names = spread(materialize(names, "names"))
     own_name = names.select("name_id", F.col("name_id").alias("hub"), F.lit(0).alias("cut"))
     groups = own_name.unionByName(one_edit_groups(names, "name_id", "patient_name"))
     members = named.join(names.join(groups, "name_id"), "patient_name")
-    members = materialize(members.select(*_BLOCK, "persona_id", *COMPARED), "blocks")
-    return with_group_totals(
-        members,
-        _BLOCK,
-        F.count("*").alias("block_size"),
-        F.min(F.struct("persona_id", *COMPARED)).alias("first"),
-    ).where(F.col("block_size") > 1)
+    members = materialize(members.select(*_BLOCK, _persona().alias("one")), "blocks")
+    sized = with_group_totals(members, _BLOCK, F.count("*").alias("block_size"))
+    return sized.where(F.col("block_size") > 1)
+
 
+def _same_record() -> Column:
+    return F.col("one.patient_id") == F.col("other.patient_id")
 
-def _agrees(field: str, one: Column, other: Column) -> Column:
+
+def _agrees(field: str) -> Column:
+    one, other = F.col("one")[field], F.col("other")[field]
     agrees = F.abs(one - other) <= 1 if field == "birth_year" else one == other
     return agrees.eqNullSafe(True)
 
 
+def _gap_weight(by_chance: np.ndarray) -> Column:
+    """What the size and the support of a gap between two birth years add to its weight.
+
+    If the two are one person, every age of `one`, the less attested, slipped by the same years.
+    """
+    gap = F.abs(F.col("one.birth_year") - F.col("other.birth_year"))
+    between_strangers = 2 * by_chance[COMPARED.index("birth_year")] / _AGREEING_YEARS
+    slip = 1 / (gap * _ALL_SLIPS)
+    slipped = F.col("one.support")
+    expected_slips = _MISTYPED_AGES * slip * (slipped + F.col("other.support"))
+    each_further_slip = F.least(F.log(expected_slips / slipped), F.lit(0))
+    weight = F.log(slip / between_strangers) + (slipped - 1) * each_further_slip
+    return F.when(gap > 1, weight).otherwise(0.0)
+
+
 def _chance_agreement(people: DataFrame) -> np.ndarray:
     """How often each compared field agrees between two personas drawn at random."""
     values = people.select(*(F.col(name).cast("string") for name in COMPARED))
@@ -161,45 +231,63 @@ def _chance_agreement(people: DataFrame) -> np.ndarray:
     return np.clip([shares.get(name, 0) for name in COMPARED], 1e-6, 0.99)
 
 
-def _likely_links(blocks: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
-    """Links `a`, `b` that connect every pair whose match probability reaches `threshold`."""
-    prior = F.least(F.lit(model.match_share), _EXPECTED_PARTNERS / (F.col("block_size") - 1))
-    needed = math.log(threshold / (1 - threshold)) - F.col("prior_weight")
+def _likely_links(
+    blocks: DataFrame, within_records: DataFrame, model: MatchModel, threshold: float
+) -> DataFrame:
+    """Links `a`, `b` whose match `probability` reaches `threshold`.
+
+    A persona keeps only its best link to a birth year that isn't its own, so that one mistyped age
+    cannot join two namesakes.
+    """
+    pairs = _candidates(blocks, model, threshold).unionByName(within_records, True)
+    is_other_year = ~_agrees("birth_year") & F.isnotnull("other.birth_year")
+    links = pairs.select(
+        F.col("other.persona_id").alias("a"),
+        F.col("one.persona_id").alias("b"),
+        model.probability().alias("probability"),
+        is_other_year.alias("is_other_year"),
+    )
+    rivals = links.where(F.col("probability") >= threshold).groupBy(
+        "b", F.when(~F.col("is_other_year"), F.col("a"))
+    )
+    return rivals.agg(F.max(F.struct("probability", "a")).alias("best")).select("best.*", "b")
+
+
+def _candidates(blocks: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
+    """Pairs from the groups of a block that agree in enough fields to reach `threshold`."""
+    needed = math.log(threshold / (1 - threshold)) - model.prior_weight()
     is_smallest = (F.col("weight") >= needed) & ~(F.col("next_best") >= needed).eqNullSafe(True)
 
     # Two years at most one apart share a bucket in one of two staggered two-year grids.
-    values = {name: F.col(name) for name in COMPARED}
-    values["birth_year"] = F.floor((F.col("birth_year") + F.col("stagger")) / 2)
+    values = {name: F.col("one")[name] for name in COMPARED}
+    values["birth_year"] = F.floor((values["birth_year"] + F.col("stagger")) / 2)
     counts = {name: F.get("counts", i) for i, name in enumerate(COMPARED)}
+    agreed = F.struct(*(F.when(counts[name], values[name]).alias(name) for name in COMPARED))
     keyed = (
-        blocks.withColumn("prior_weight", F.log(prior / (1 - prior)))
-        .select("*", F.inline(_agreement_rules(model)))
-        .where(is_smallest & all_of(F.isnotnull(name) | ~counts[name] for name in COMPARED))
-        .select(
-            *_BLOCK,
-            "rule",
-            F.struct(*(F.when(counts[n], values[n]).alias(n) for n in COMPARED)).alias("values"),
-            "persona_id",
-            (1 / (1 + F.exp(-F.col("prior_weight") - F.col("weight")))).alias("probability"),
-        )
-    )
-    return links_within_groups(
-        materialize(keyed, "match-keys"), "persona_id", [*_BLOCK, "rule", "values"], "probability"
+        blocks.select("*", F.inline(_agreement_rules(model)))
+        .where(is_smallest & all_of(values[name].isNotNull() | ~counts[name] for name in COMPARED))
+        .select(*_BLOCK, "rule", agreed.alias("values"), "block_size", "one")
     )
+    return _pairs(materialize(keyed, "match-keys"), [*_BLOCK, "rule", "values"])
 
 
 def _agreement_rules(model: MatchModel) -> Column:
-    """Each choice of which field `counts`, its `weight`, and the `next_best` with a field fewer."""
+    """Each choice of which field `counts`, its `weight`, and the `next_best` with a field fewer.
+
+    The birth year is never that field: those who share it are compared even where it isn't needed.
+    """
+    year = COMPARED.index("birth_year")
     weights = {
-        counts: float(model.weight(np.array(counts)))
+        counts: float(model.weights(np.array(counts)).sum())
         for counts in product((False, True), repeat=len(COMPARED))
     }
     rules = []
     for counts, weight in weights.items():
-        fewer = (counts[:i] + (False,) + counts[i + 1 :] for i, flag in enumerate(counts) if flag)
+        droppable = (i for i, flag in enumerate(counts) if flag and i != year)
+        fewer = (counts[:i] + (False,) + counts[i + 1 :] for i in droppable)
         next_best = max(map(weights.get, fewer), default=None)
         rule = dict(counts=counts, weight=weight, next_best=next_best)
-        for stagger in range(2 if counts[COMPARED.index("birth_year")] else 1):
+        for stagger in range(2 if counts[year] else 1):
             rules.append(dict(rule, rule=len(rules), stagger=stagger))
     fields = "rule int, counts array<boolean>, stagger int, weight double, next_best double"
     return constant(rules, f"array<struct<{fields}>>")

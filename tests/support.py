@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -167,10 +168,11 @@ def database_on(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(
-    result: pa.Table, sql: str, folder: Path | str, rounding: str = "round({}, 9)"
-) -> None:
-    """Both give the same columns and the same rows. Doubles are compared after `rounding`."""
+def assert_matches_sql(result: pa.Table, sql: str, folder: Path | str, sums: bool = False) -> None:
+    """Both give the same columns and the same rows. Doubles are compared to nine decimals.
+
+    Large `sums` of doubles have no nine exact decimals, and need only agree to twelve digits.
+    """
     database = database_on(folder)
     database.register("result", result)
     database.execute(f"CREATE TABLE expected AS {sql}")
@@ -178,13 +180,18 @@ def assert_matches_sql(
     assert (found.columns, found.types) == (expected.columns, expected.types)
 
     columns = ", ".join(
-        rounding.format(field.name) if pa.types.is_floating(field.type) else field.name
+        f"round({field.name}, 9)" if pa.types.is_floating(field.type) else field.name
         for field in result.schema
     )
     difference = f"SELECT {columns} FROM {{}} EXCEPT ALL SELECT {columns} FROM {{}} ORDER BY ALL"
     surplus = database.execute(difference.format("result", "expected")).fetchall()
     missing = database.execute(difference.format("expected", "result")).fetchall()
-    assert surplus == missing == []
+    if sums:
+        assert [list(map(float, row)) for row in surplus] == [
+            pytest.approx(list(map(float, row)), rel=1e-12) for row in missing
+        ]
+    else:
+        assert surplus == missing == []
 
 
 def _as_arrow(table: Table, records: Iterable[dict]) -> pa.Table:

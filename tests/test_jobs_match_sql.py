@@ -14,9 +14,6 @@ from wardstar.sqltext import statement, statement_names
 
 JOBS = all_jobs()
 
-# Sums of doubles in the millions have no nine exact decimals, so they are compared by their digits.
-ROUNDING = {"case_mix_scorecard": {"rounding": "printf('%.10e', {})"}}
-
 
 @pytest.fixture(scope="module")
 def setups(spark, spread_out, sample_data, odd_tables):
@@ -41,4 +38,4 @@ def results(request, setups):
 def test_job_matches_its_statement(results, setups, job, tables):
     _, folder = setups[tables]
     result = results[job, tables].result()
-    assert_matches_sql(result, statement(job), folder, **ROUNDING.get(job, {}))
+    assert_matches_sql(result, statement(job), folder, sums=job == "case_mix_scorecard")

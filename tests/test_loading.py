@@ -132,6 +132,7 @@ def test_retracting_batches_equals_never_having_loaded_them(spark, tmp_path):
         return warehouse
 
     full = warehouse_with(0, 1, 2, 3)
+    load_together(full, table_of(spark, STAGING, batches[2]).selectExpr("*", "2L AS batch_id"))
     full.compact([PATIENTS])
     retract_batch(spark, full.path, 0)
     after = Warehouse(spark, full.path)
@@ -198,6 +199,14 @@ def test_a_batch_that_would_store_a_key_twice_fails_whole(spark, copy):
     assert Warehouse(spark, copy.path).store.version == copy.store.version
 
 
+def test_a_new_hospital_with_two_sites_fails_the_load_on_request(spark, copy):
+    rows = [staged("g"), staged("h", **NEW_SITE), staged("i", hospital="South")]
+    rows += [staged("j", hospital="SOUTH", **NEW_SITE)]
+    with pytest.raises(ValueError, match="south has 2 sites"):
+        load_staging(table_of(spark, STAGING, rows), copy.path, one_site_only=True)
+    assert Warehouse(spark, copy.path).store.version == copy.store.version
+
+
 def test_plain_tables_in_the_folder_are_taken_over(spark, tmp_path):
     write_table(tmp_path, FACTS, [fact(7, admitted=0, discharged=3)])
     warehouse = create_warehouse(spark, str(tmp_path))

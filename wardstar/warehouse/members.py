@@ -167,6 +167,13 @@ def resolve_members(
     return Members(rows, new_counts, counts["named"], counts["outdated"])
 
 
+def disputed_sites(staging: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """The `match_key` of each new hospital that a batch gives several whole coordinate pairs."""
+    sites = staging.where(~is_blank(F.col("hospital"))).groupBy(staged_key(HOSPITALS))
+    disputed = sites.agg(F.count_distinct(coordinate_pair()).alias("sites")).where("sites > 1")
+    return disputed.join(hospitals.select(stored_key(HOSPITALS)), "match_key", "left_anti")
+
+
 def as_rows_of(dimension: Dimension, members: DataFrame) -> DataFrame:
     """Those of the surveyed members that belong to a dimension, in its stored columns."""
     own = members.where(F.col("table_name") == dimension.name)

@@ -115,7 +115,8 @@ def _inherited_facts(
     own = warehouse.read(FACTS).where(F.col("batch_id") == batch_id).select(_KEY, FACTS.id)
     sent_again = remaining.where(F.isnotnull("date_of_admission")).join(own, _KEY)
     heirs = sent_again.groupBy(_KEY, FACTS.id).agg(F.min("batch_id").alias("batch_id"))
-    return new_facts(remaining, heirs, members)
+    # A batch that was loaded twice is recorded twice.
+    return new_facts(remaining, heirs, members).dropDuplicates([FACTS.id])
 
 
 def _stranded_facts(warehouse: Warehouse, batch_id: int, inherited: DataFrame) -> DataFrame:

@@ -62,6 +62,12 @@ def test_every_outburst_in_a_long_text_is_located(spark, model):
     assert score > 0.9
 
 
+def test_an_unseen_inflection_counts_by_its_stem(spark, model):
+    text = f"{prose(1, 50)} grumbleworts snarkishly"
+    [(passages,)] = rows_of(score_toxicity(documents(spark, [(1, text)]), model), "passages")
+    assert [text[found.start : found.end] for found in passages] == ["grumbleworts snarkishly"]
+
+
 def test_a_passage_is_more_expected_in_a_longer_text(spark, model):
     rows = [(words, f"{prose(1, words - 4)} {OUTBURST}") for words in (50, 5_000)]
     short, long = rows_of(score_toxicity(documents(spark, rows), model), "doc_id", "passages")

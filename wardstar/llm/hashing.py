@@ -49,6 +49,11 @@ class Tokens(NamedTuple):
         sums[long] += np.add.reduceat(_mix(lanes + skipped.astype(np.uint64) * _GOLDEN), firsts)
         return sums + lengths.astype(np.uint64) * _GOLDEN
 
+    def stem_hashes(self, stem_bytes: int) -> np.ndarray:
+        """A hash of each token's first `stem_bytes`, which are at most eight."""
+        used = np.minimum(self.ends - self.starts, stem_bytes)
+        return _mix(self._lanes(self.starts, used) * _GOLDEN + np.uint64(stem_bytes))
+
     def _lanes(self, offsets: np.ndarray, used: np.ndarray) -> np.ndarray:
         at_every_byte = np.ndarray(len(self.data) - _LANE_BYTES + 1, "<u8", self.data, strides=(1,))
         return at_every_byte[offsets] & _LANE_MASKS[np.minimum(used, _LANE_BYTES)]

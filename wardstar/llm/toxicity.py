@@ -1,7 +1,9 @@
 """Finding toxic passages, and judging a text by how unlikely its passages are in clean text.
 
-Every word scores its log-odds of coming from a toxic text. A passage is a maximal-scoring segment
-(Ruzzo and Tompa, "A linear time algorithm for finding all maximal scoring subsequences", 1999).
+Every word scores its log-odds of coming from a toxic text, or those of its stem if they are higher,
+which covers inflections that training never saw. A passage is a maximal-scoring segment (Ruzzo and
+Tompa, "A linear time algorithm for finding all maximal scoring subsequences", 1999).
+
 The best scores of clean text follow an extreme-value law, which tells how significant a passage is
 for a text of that length (Karlin and Altschul, "Applications and statistics for multiple
 high-scoring segments in molecular sequences", 1993). A short outburst in a long text is thus
@@ -31,13 +33,16 @@ TOXIC_SCORE = 0.5
 # A passage is significant if a clean text of the same length expects fewer such than this.
 MAX_EXPECTED = 0.05
 
-MAX_LEXICON_WORDS = 500_000
+MAX_LEXICON_ENTRIES = 500_000
+
+# The forms of a word are the word itself and its stems of so many bytes.
+_STEM_BYTES = (5, 7)
 
-# A word is telling if its log-odds, and its G-statistic against being neutral, reach these.
-_MIN_LOG_ODDS = 1.0
+# A form is telling if its log-odds, and its G-statistic against being neutral, reach these.
+_MIN_LOG_ODDS = 2.0
 _MIN_G_STATISTIC = 16.0
 
-# The Dirichlet priors add this many sightings of every word, shared by the sizes of the classes.
+# The Dirichlet priors add this many sightings of every form, shared by the sizes of the classes.
 _PRIOR_SIGHTINGS = 1.0
 
 # The share of clean passages that lie below the tail to which the extreme-value law is fitted.
@@ -52,20 +57,37 @@ _SCAN = "n_words long, passages array<struct<start: long, end: long, score: doub
 
 @dataclass(frozen=True, eq=False)
 class Lexicon:
-    """The hashes and log-odds of the telling words. All others share the negative `neutral`."""
+    """Hashes of `forms` with their clean and toxic `sightings`, and each class's `shares` of all.
+
+    Words without a telling form share the negative log-odds `neutral`.
+    """
 
-    words: np.ndarray
-    log_odds: np.ndarray
+    forms: np.ndarray
+    sightings: np.ndarray
+    shares: np.ndarray
     neutral: float
 
-    def scan(self, text: Column) -> Column:
-        """A text's `n_words` and all its `passages`: `start` and `end` in code points, `score`."""
-        positions = pd.Index(self.words)
-        scores = np.append(self.log_odds, self.neutral)
+    def scan(self, text: Column, counted_as: int | None = None) -> Column:
+        """A text's `n_words` and all its `passages`: `start` and `end` in code points, `score`.
+
+        A text that training has `counted_as` clean (0) or toxic (1) is scanned as if it hadn't.
+        """
+        positions = pd.Index(self.forms)
 
         def scan_texts(texts: list[bytes]) -> list[tuple]:
             tokens = _lower_case_words(texts)
-            return _scan(tokens, scores[positions.get_indexer(tokens.hashes().view(np.int64))])
+            forms = _forms(tokens)
+            entries = positions.get_indexer(forms.ravel()).reshape(forms.shape)
+            words, entries = np.nonzero(entries >= 0)[1], entries[entries >= 0]
+            sightings = self.sightings[entries]
+            if counted_as is not None:
+                alike, _ = pd.factorize(tokens.owners()[words] << 32 | entries)
+                own = np.bincount(alike[_is_first_use(forms[0, words], alike)])
+                sightings[:, counted_as] -= own[alike]
+            log_odds, strength = _weigh(sightings, self.shares)
+            scores = np.full(forms.shape[1], self.neutral)
+            np.maximum.at(scores, words[strength > 0], log_odds[strength > 0])
+            return _scan(tokens, scores)
 
         return map_texts(text, scan_texts, _SCAN)
 
@@ -103,21 +125,21 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_words: int = MAX_LEXICON_WORDS,
+    max_entries: int = MAX_LEXICON_ENTRIES,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents that `labels` marks toxic (1) or clean (0).
 
     `labels` has `doc_id` and `label`; rows with a null are ignored, and copies of a text count
-    once. The model keeps the `max_words` most telling words. It is calibrated on the same examples,
-    each scanned as if it had been left out of the counts. Without examples of both classes it
-    finds no passages.
+    once. The model keeps the `max_entries` most telling words and stems. It is calibrated on the
+    same examples, each scanned as if it had been left out of the counts. Without examples of both
+    classes it finds no passages.
     """
     with scratch_scope(docs.sparkSession):
         examples = training_examples(docs, labels, max_examples, _EXAMPLE_FILES)
-        lexicon, less_a_clean, less_a_toxic = _lexicons(_sightings(examples), max_words)
+        lexicon = _lexicon(_sightings(examples), max_entries)
         clean, toxic = (
-            examples.where(F.col("label") == label).select("label", own.scan(F.col("text")))
-            for label, own in enumerate([less_a_clean, less_a_toxic])
+            examples.where(f"label = {label}").select("label", lexicon.scan(F.col("text"), label))
+            for label in (0, 1)
         )
         scans = materialize(clean.union(toxic).toDF("label", "scan"), "scans")
         law = _fit_law(scans.where("label = 0").select("scan.*"))
@@ -172,6 +194,25 @@ def _lower_case_words(texts: list[bytes]) -> Tokens:
     return tokenize(lowered, marks=False)
 
 
+def _forms(tokens: Tokens) -> np.ndarray:
+    """A row of hashes for the words themselves, and one for each length of stem."""
+    return np.stack([tokens.hashes(), *map(tokens.stem_hashes, _STEM_BYTES)]).view(np.int64)
+
+
+def _is_first_use(word_hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return ~pd.Index(word_hashes + groups).duplicated()
+
+
+def _weigh(sightings: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds of forms, and their strength: the G-statistic if they are telling, else 0."""
+    clean, toxic = (sightings / shares + _PRIOR_SIGHTINGS).T
+    log_odds = np.log(toxic / clean)
+    expected = np.maximum(sightings.sum(axis=1, keepdims=True), 1) * shares
+    g_statistic = 2 * (sightings * np.log(np.maximum(sightings, 1) / expected)).sum(axis=1)
+    is_telling = (log_odds >= _MIN_LOG_ODDS) & (g_statistic >= _MIN_G_STATISTIC)
+    return log_odds, np.where(is_telling, g_statistic, 0.0)
+
+
 def _scan(tokens: Tokens, scores: np.ndarray) -> list[tuple]:
     continuations = np.flatnonzero(np.frombuffer(tokens.data, np.uint8) >> 6 == 0b10)
 
@@ -191,64 +232,43 @@ def _scan(tokens: Tokens, scores: np.ndarray) -> list[tuple]:
 
 
 def _sightings(examples: DataFrame) -> DataFrame:
-    """Per `word` hash, the number of `toxic` and of `clean` examples that have it."""
+    """How often each `form` is seen in `clean` and `toxic` examples. A word counts once in each."""
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(batch["text"]):
                 tokens = _lower_case_words(batch["text"][rows].to_pylist())
-                codes, words = pd.factorize(tokens.hashes().view(np.int64))
-                owners, codes = np.divmod(pd.unique(tokens.owners() << 32 | codes), 1 << 32)
-                is_toxic = batch["label"][rows].to_numpy()[owners] == 1
-                toxic = np.bincount(codes[is_toxic], minlength=len(words))
-                clean = np.bincount(codes[~is_toxic], minlength=len(words))
-                yield pa.record_batch({"word": words, "toxic": toxic, "clean": clean})
+                forms, owners = _forms(tokens), tokens.owners()
+                counted = _is_first_use(forms[0], owners)
+                labels = np.tile(batch["label"][rows].to_numpy()[owners[counted]], len(forms))
+                codes, distinct = pd.factorize(forms[:, counted].ravel())
+                counts = np.bincount(2 * codes + labels, minlength=2 * len(distinct))
+                yield pa.record_batch(
+                    {"form": distinct, "clean": counts[::2], "toxic": counts[1::2]}
+                )
 
     texts = examples.select("label", utf8_bytes(F.col("text")).alias("text"))
-    partial = texts.mapInArrow(count_partition, "word long, toxic long, clean long")
-    totals = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
+    partial = texts.mapInArrow(count_partition, "form long, clean long, toxic long")
+    totals = partial.groupBy("form").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
     return materialize(totals, "sightings")
 
 
-def _lexicons(sightings: DataFrame, max_words: int) -> list[Lexicon]:
-    """The lexicon, and what it is for the words of a clean or a toxic example left out of it."""
-    all_toxic, all_clean = sightings.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not all_toxic or not all_clean:
-        return 3 * [Lexicon(np.empty(0, np.int64), np.empty(0), -1.0)]
-    share = all_toxic / (all_toxic + all_clean)
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    variants = {
-        "all": (toxic, clean),
-        "less_a_clean": (toxic, F.greatest(clean - 1, F.lit(0))),
-        "less_a_toxic": (F.greatest(toxic - 1, F.lit(0)), clean),
-    }
-    scored = sightings.withColumns({k: _telling_log_odds(*v, share) for k, v in variants.items()})
-    telling = scored.where(F.col("less_a_clean").isNotNull())
-    table = telling.orderBy(-_g_statistic(toxic, clean, share), "word").limit(max_words).toArrow()
-    table = table.to_pandas()
-
-    listed = table.dropna(subset="all")
-    rest_toxic = 1 - listed["toxic"].sum() / (all_toxic + _PRIOR_SIGHTINGS)
-    rest_clean = 1 - listed["clean"].sum() / (all_clean + _PRIOR_SIGHTINGS)
-    neutral = log(rest_toxic / rest_clean)
-    words = table["word"].to_numpy()
-    return [Lexicon(words, table[name].fillna(neutral).to_numpy(), neutral) for name in variants]
-
-
-def _telling_log_odds(toxic: Column, clean: Column, share: float) -> Column:
-    """A word's log-odds if it is telling, or null. `share` of all sightings are toxic."""
-    log_odds = F.log((toxic / share + _PRIOR_SIGHTINGS) / (clean / (1 - share) + _PRIOR_SIGHTINGS))
-    is_significant = _g_statistic(toxic, clean, share) >= _MIN_G_STATISTIC
-    return F.when((log_odds >= _MIN_LOG_ODDS) & is_significant, log_odds)
-
-
-def _g_statistic(toxic: Column, clean: Column, share: float) -> Column:
-    def term(seen: Column, expected_share: float) -> Column:
-        expected = (toxic + clean) * expected_share
-        return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0)
-
-    return term(toxic, share) + term(clean, 1 - share)
+def _lexicon(sightings: DataFrame, max_entries: int) -> Lexicon:
+    """The forms that are telling, or that would be with one clean example left out."""
+    totals = sightings.agg(F.sum("clean"), F.sum("toxic")).fillna(0).first()
+    totals = np.array(totals) + _PRIOR_SIGHTINGS
+    shares = totals / totals.sum()
+
+    @F.arrow_udf("double")
+    def strength(clean: pa.Array, toxic: pa.Array) -> pa.Array:
+        return pa.array(_weigh(np.column_stack([clean, toxic]), shares)[1])
+
+    rated = strength(F.greatest(F.col("clean") - 1, F.lit(0)), "toxic")
+    telling = sightings.where("toxic > 1").withColumn("strength", rated).where("strength > 0")
+    table = telling.orderBy(F.desc("strength"), "form").limit(max_entries).toArrow()
+    listed = np.column_stack([table["clean"], table["toxic"]])
+    rest_clean, rest_toxic = 1 - listed.sum(axis=0) / totals
+    return Lexicon(table["form"].to_numpy(), listed, shares, log(rest_toxic / rest_clean))
 
 
 def _fit_law(clean_scans: DataFrame) -> ExtremeValueLaw:

@@ -43,6 +43,13 @@ def test_a_mirrored_article_can_stay_in_its_first_copy(spark):
     assert rows_of(cleaned, "doc_id", "text") == [(None, ""), (3, article), (7, ""), (9, "")]
 
 
+def test_a_text_of_very_many_shared_lines_is_cleaned_whole(spark):
+    shared = "\n".join(map(str, range(60_000)))
+    docs = documents(spark, [(n, f"{shared}\nown {n}", str(n)) for n in range(3)])
+    cleaned = remove_boilerplate(docs).where("text != ''")
+    assert rows_of(cleaned, "text", "lines_removed") == [(f"own {n}", 60_000) for n in range(3)]
+
+
 def test_the_threshold_is_exact_although_the_sketches_are_coarse(spread_out):
     seen = [
         ((site,), line * 1_000 + site, line)

@@ -37,12 +37,14 @@ def remove_boilerplate(
     occurrences = docs.select(
         document_key().alias("document"),
         F.col(site).cast("string").alias("site"),
-        F.explode(F.split("text", "\n")).alias("line"),
+        F.posexplode(F.split("text", "\n")).alias("position", "line"),
     )
-    occurrences = occurrences.where(_trimmed(F.col("line")) != "").select(
+    trimmed = F.btrim("line", F.lit(" \t\r"))
+    occurrences = occurrences.where(trimmed != "").select(
         "document",
+        "position",
         F.when(F.col("site").isNotNull(), F.xxhash64("site")).alias("site"),
-        _line_hash(F.col("line")).alias("line"),
+        F.xxhash64(trimmed).alias("line"),
     )
     occurrences = materialize(occurrences, "lines")
     widespread = _stored_for_join(widespread_lines(occurrences, min_sites, sketch_bits))
@@ -50,7 +52,7 @@ def remove_boilerplate(
     unwanted = occurrences.join(widespread, "line")
     if keep_first:
         unwanted = unwanted.where(~F.col("document.doc_id").eqNullSafe(F.col("first_doc_id")))
-    unwanted = unwanted.groupBy("document").agg(F.collect_set("line").alias("unwanted"))
+    unwanted = unwanted.groupBy("document").agg(F.collect_set("position").alias("unwanted"))
     return _without_lines(docs, unwanted)
 
 
@@ -82,20 +84,19 @@ def _stored_for_join(lines: DataFrame) -> DataFrame:
 
 
 def _without_lines(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    wrapped = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    """This join is the only step that shuffles texts."""
+
+    def wanted(lines: Column) -> Column:
+        positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "unwanted")
+        return F.transform(positions, lambda position: lines[position])
+
     lines = F.split("row.text", "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("unwanted", _line_hash(line)))
+    # Handed over as an array's one element, the text is split once and not again for each line.
+    kept = F.transform(F.array(lines), wanted)[0]
+    wrapped = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     marked = wrapped.join(unwanted, "document", "left")
     marked = marked.select("row", F.when(F.col("unwanted").isNotNull(), kept).alias("kept"))
     removed = F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0))
     cleaned = F.col("row").withField("text", F.coalesce(F.array_join("kept", "\n"), "row.text"))
     cleaned = cleaned.withField("lines_removed", removed.cast("long"))
     return marked.select(cleaned.alias("row")).select("row.*")
-
-
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
-
-
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(_trimmed(line))

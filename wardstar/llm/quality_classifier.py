@@ -25,6 +25,9 @@ MIN_QUALITY = 0.3
 # Every text has feature 0 this often. It is the intercept, and outweighs a very short text's words.
 _CONSTANT_COUNT = 4
 
+# The learners' states are averaged in this many blocks, side by side.
+_STATE_BLOCKS = 64
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -80,8 +83,8 @@ def train_quality_classifier(
     `labels` has `doc_id` and `label`; rows with a null are ignored, and copies of a text count
     once. The rarer class is weighted up to equal the other. Without examples every score is 0.5.
 
-    In each round, every learner runs FTRL over its own share from the common state, and their
-    states are averaged. Only those, of a fixed size, are collected.
+    In each round, every learner runs FTRL over its own share from the common state, and Spark
+    averages their states. Only the average, of a fixed size, is collected.
     """
     state = np.zeros((2, 1 << ftrl.bits))
     with scratch_scope(docs.sparkSession):
@@ -101,12 +104,20 @@ def _train_round(
             state = common.copy()
             for _, label, features, values in share:
                 ftrl.learn(state, features, values, label, costs[label])
-            yield pa.record_batch({"part": [part], "state": [state.astype("<f4").tobytes()]})
+            blocks = np.array_split(state.astype("<f4").ravel(), _STATE_BLOCKS)
+            columns = [part] * len(blocks), range(len(blocks)), [b.tobytes() for b in blocks]
+            yield pa.record_batch(list(map(pa.array, columns)), ["part", "block", "values"])
+
+    def average(block: pa.Table) -> pa.Table:
+        values = block.sort_by("part")["values"].to_pylist()
+        mean = np.mean([np.frombuffer(own, "<f4") for own in values], axis=0, dtype="<f8")
+        return pa.table({"block": block["block"][:1], "values": [mean.tobytes()]})
 
     texts = examples.withColumn("text", utf8_bytes(F.col("text")))
-    learned = sorted(texts.mapInArrow(run_learners, "part long, state binary").collect())
-    states = [np.frombuffer(state, "<f4").reshape(common.shape) for _, state in learned]
-    return np.mean(states, axis=0, dtype=float)
+    learned = texts.mapInArrow(run_learners, "part long, block long, values binary")
+    averaged = learned.groupBy("block").applyInArrow(average, "block long, values binary")
+    blocks = [np.frombuffer(values, "<f8") for _, values in sorted(averaged.collect())]
+    return np.concatenate(blocks).reshape(common.shape)
 
 
 def _vectorised(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple]:

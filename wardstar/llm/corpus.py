@@ -40,7 +40,8 @@ def is_held_out(one_in: int = 5) -> Column:
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated. It is never null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # A hash that may be null has the same type once stored. Otherwise joins would shuffle again.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

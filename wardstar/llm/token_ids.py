@@ -5,6 +5,7 @@ import struct
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -44,11 +45,13 @@ def tokenize_pieces(
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_text(encoding="utf-8")
-    step = max_tokens * ID_BYTES
 
-    def cut(texts: pa.Array) -> list[list[bytes]]:
-        closed = (ids.as_py() + _packed([end_id]) for ids in Encoder(definition).encode(texts))
-        return [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in closed]
+    def cut(texts: pa.Array) -> pa.Array:
+        closed = pc.binary_join_element_wise(
+            Encoder(definition).encode(texts), _packed([end_id]), b""
+        )
+        pa.default_memory_pool().release_unused()
+        return _in_pieces(closed, max_tokens * ID_BYTES)
 
     pieces = F.posexplode(map_text_arrays(F.col("text"), cut, "array<binary>", _PORTION_BYTES))
     return docs.select("doc_id", pieces.alias("piece", "ids")).select(
@@ -114,5 +117,17 @@ def _once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.A
     return encode(coded.dictionary).take(coded.indices)
 
 
+def _in_pieces(values: pa.BinaryArray, size: int) -> pa.ListArray:
+    """Each of a new array's non-empty values as pieces of up to `size` bytes, without copying."""
+    lengths = pc.binary_length(values).to_numpy()
+    counts = -(-lengths // size)
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    piece = np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts)
+    starts = np.repeat(np.cumsum(lengths) - lengths, counts) + piece * size
+    offsets = pa.py_buffer(np.append(starts, lengths.sum()).astype(np.int32))
+    pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, values.buffers()[2]])
+    return pa.ListArray.from_arrays(bounds, pieces)
+
+
 def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

@@ -57,11 +57,6 @@ class Vocabulary:
     train_tokens: int
     distinct_tokens: int
 
-    def ranks(self, words: pa.Array, word_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ranks of all tokens, ends included, and their bounds by text."""
-        ranks = pc.index_in(words, self.tokens).fill_null(len(self.tokens)).to_numpy()
-        return np.insert(ranks, word_bounds[1:], 0), word_bounds + np.arange(len(word_bounds))
-
     def symbol_weights(self) -> np.ndarray:
         """The smoothed count of each symbol. That of the last includes all unseen words."""
         own = self.counts[: self.rare] + SMOOTHING
@@ -144,6 +139,12 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.values.filter(is_word), bounds
 
 
+def _ranks(listed: pa.Array, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place in `listed`, or past it, of each word and each text's end, and the new bounds."""
+    ranks = pc.index_in(words, listed).fill_null(len(listed)).to_numpy()
+    return np.insert(ranks, bounds[1:], 0), bounds + np.arange(len(bounds))
+
+
 def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     for batch in batches:
         for rows in portions(batch["text"], _PORTION_BYTES):
@@ -194,13 +195,12 @@ def _initial_chain(unigrams: np.ndarray, training: Training) -> Chain:
 def _expected_counts(texts: DataFrame, chain: Chain, vocabulary: Vocabulary) -> Chain:
     """The three tables of counts travel stacked, as rows with one column per state."""
     states = [f"state_{number}" for number in range(len(chain.start))]
-    rare = vocabulary.rare
-    emitted = Vocabulary(pa.concat_arrays([vocabulary.tokens[:rare]]), np.empty(0), rare, 0, 0)
+    emitted = vocabulary.tokens.take(np.arange(vocabulary.rare))
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Chain(*map(np.zeros_like, chain))
         for words, bounds in _split_batches(batches):
-            add_expected_counts(counts, chain, *emitted.ranks(words, bounds))
+            add_expected_counts(counts, chain, *_ranks(emitted, words, bounds))
         stacked = np.vstack(counts)
         used = np.flatnonzero(stacked.any(axis=1))
         yield pa.record_batch([used, *stacked[used].T], ["row", *states])
@@ -223,7 +223,7 @@ def _partial_scores(model: LanguageModel) -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         words, word_bounds = _split(texts)
-        ranks, bounds = vocabulary.ranks(words, word_bounds)
+        ranks, bounds = _ranks(vocabulary.tokens, words, word_bounds)
         likelihoods = log10_likelihoods(chain, np.minimum(ranks, vocabulary.rare), bounds)
         unlisted = np.flatnonzero(ranks[ranks > 0] == len(vocabulary.tokens))
         unlisted_bounds = np.searchsorted(unlisted, word_bounds)

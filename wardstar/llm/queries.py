@@ -3,9 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.llm import boilerplate, corpus, decontamination, language_model, packing
-from wardstar.llm import personal_data, quality_classifier, quality_rules, sharding, simhash
-from wardstar.llm import token_ids, toxicity
+from wardstar.llm import (
+    boilerplate,
+    corpus,
+    decontamination,
+    language_model,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    token_ids,
+    toxicity,
+)
 from wardstar.sources.scratch import materialize
 
 SHARDS = 40

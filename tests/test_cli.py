@@ -45,6 +45,16 @@ def test_an_exported_warehouse_loads_into_the_same_admissions(spark, tmp_path):
     assert len(facts) == 2 and facts == reloaded
 
 
+def test_a_retracted_upload_is_not_taken_from_the_watched_folder_again(spark, tmp_path, capsys):
+    inbox, warehouse = tmp_path / "in [1]", tmp_path / "warehouse"
+    inbox.mkdir()
+    (inbox / "ward.csv").write_text(csv_text([cells()]))
+    for _ in range(2):
+        assert run("watch", inbox, warehouse) == run("retract", warehouse, 1) == 0
+    assert capsys.readouterr().out == "batch 1: retracted\nbatch 1: not in the warehouse\n"
+    assert read_table(spark, str(warehouse), FACTS).isEmpty()
+
+
 def test_find_out_why_an_upload_is_refused(spark, tmp_path, capsys):
     upload, archive = tmp_path / "ward.csv", tmp_path / "archive"
     upload.write_text(csv_text([cells(), cells(blood_type="not yet known")]))

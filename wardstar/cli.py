@@ -83,7 +83,8 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _retract(spark: SparkSession, options: Namespace) -> None:
     """Take a loaded batch back out of a warehouse, keeping what other batches also sent."""
-    retract_batch(spark, options.warehouse, options.batch_id)
+    was_loaded = retract_batch(spark, options.warehouse, options.batch_id)
+    print(f"batch {options.batch_id}:", "retracted" if was_loaded else "not in the warehouse")
 
 
 def _repair(spark: SparkSession, options: Namespace) -> None:

@@ -37,8 +37,8 @@ from wardstar.warehouse.tables import Warehouse
 _KEY = "source_admission_id"
 
 
-def retract_batch(spark: SparkSession, warehouse_path: str, batch_id: int) -> None:
-    """Leave the star, in one commit, as if a batch had never been loaded.
+def retract_batch(spark: SparkSession, warehouse_path: str, batch_id: int) -> bool:
+    """Leave the star, in one commit, as if a batch had never been loaded, and say if it had been.
 
     A fact or member that the batch added passes to its heir, the first other batch that also sent
     it: it keeps its id and takes the heir's values. Without an heir it is deleted. Patients return
@@ -52,7 +52,7 @@ def retract_batch(spark: SparkSession, warehouse_path: str, batch_id: int) -> No
     history = warehouse.read(LOADED_ROWS)
     withdrawn, remaining = history.where(is_withdrawn), history.where(~is_withdrawn)
     if withdrawn.isEmpty():
-        return
+        return False
 
     with scratch_scope(warehouse.spark):
         members = _members_without(warehouse, batch_id, remaining)
@@ -69,6 +69,7 @@ def retract_batch(spark: SparkSession, warehouse_path: str, batch_id: int) -> No
         *contents, updates = run_together(warehouse.spark, writes)
     added = {PATIENT_UPDATES: updates, PATIENT_HISTORY: updates}
     warehouse.commit(None, added, dict(zip(replacements, contents)))
+    return True
 
 
 def fates(before: Warehouse, after: Warehouse, batch_id: int | None) -> DataFrame:

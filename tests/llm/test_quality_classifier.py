@@ -75,7 +75,7 @@ def test_odd_rows_are_scored_alike_however_the_input_is_split(spark, spread_out)
 
     def scores(session, partitions: int) -> list[tuple]:
         docs = documents(session, rows).repartition(partitions)
-        model = train_quality_classifier(docs, labels(session, marks), ftrl=Ftrl(bits=14, rounds=2))
+        model = train_quality_classifier(docs, labels(session, marks), ftrl=Ftrl(bits=14, epochs=2))
         scored = documents(session, rows).select("doc_id", "text", model.score(F.col("text")))
         assert "Exchange" not in physical_plan(scored)
         return rows_of(scored)

@@ -16,8 +16,8 @@ _ROW_GROUP_BYTES = 64 << 20
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents. A corpus that is one small file is dealt out to keep all cores busy."""
     path = f"{data_dir}/documents.parquet"
-    docs = spark.read.parquet(path)
-    if len(docs.inputFiles()) == 1 and FileSystem(spark, path).total_bytes(path) < _ROW_GROUP_BYTES:
+    docs, stored = spark.read.parquet(path), FileSystem(spark, path).entry(path)
+    if not stored.is_folder and stored.size < _ROW_GROUP_BYTES:
         return docs.repartition(spark.sparkContext.defaultParallelism)
     return docs
 

@@ -31,11 +31,11 @@ _STATE_BLOCKS = 64
 
 @dataclass(frozen=True)
 class Ftrl:
-    """How to train: `2 ** bits` features, and `learners` that each pass over a share per round."""
+    """How to train: `2 ** bits` features, and `learners` that each pass over a share per epoch."""
 
     bits: int = 18
     learners: int = 16
-    rounds: int = 4
+    epochs: int = 4
     alpha: float = 30.0
     beta: float = 3.0
     l1: float = 0.005
@@ -83,7 +83,7 @@ def train_quality_classifier(
     `labels` has `doc_id` and `label`; rows with a null are ignored, and copies of a text count
     once. The rarer class is weighted up to equal the other. Without examples every score is 0.5.
 
-    In each round, every learner runs FTRL over its own share from the common state, and Spark
+    In each epoch, every learner runs FTRL over its own share from the common state, and Spark
     averages their states. Only the average, of a fixed size, is collected.
     """
     state = np.zeros((2, 1 << ftrl.bits))
@@ -91,12 +91,12 @@ def train_quality_classifier(
         examples = training_examples(docs, labels, max_examples, ftrl.learners)
         sizes = dict(examples.groupBy("label").count().collect())
         costs = {label: max(sizes.values()) / size for label, size in sizes.items()}
-        for _ in range(ftrl.rounds if sizes else 0):
-            state = _train_round(examples, state, costs, ftrl)
+        for _ in range(ftrl.epochs if sizes else 0):
+            state = _train_epoch(examples, state, costs, ftrl)
     return QualityClassifier(ftrl.weights(*state))
 
 
-def _train_round(
+def _train_epoch(
     examples: DataFrame, common: np.ndarray, costs: dict[int, float], ftrl: Ftrl
 ) -> np.ndarray:
     def run_learners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

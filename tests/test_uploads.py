@@ -218,6 +218,17 @@ def test_a_glob_finds_compressed_uploads_of_one_name_in_several_folders(spark, t
     ]
 
 
+def test_a_damaged_archive_is_unreadable_and_holds_up_no_other(spark, tmp_path, warehouse_path):
+    packed = gzip.compress(csv_text([cells(room_number=str(n)) for n in range(200)]).encode())
+    (tmp_path / "cut off.csv.gz").write_bytes(packed[:-200])
+    (tmp_path / "whole.csv.gz").write_bytes(packed)
+    outcomes = strict.load_uploads(spark, f"{tmp_path}/*.gz", warehouse_path)
+    assert rows_of(outcomes, "upload_name", "status", "inserted") == [
+        ("cut off.csv.gz", "unreadable", 0),
+        ("whole.csv.gz", "loaded", 200),
+    ]
+
+
 def test_a_path_that_does_not_exist_is_an_error(spark, tmp_path, warehouse_path):
     with pytest.raises(FileNotFoundError):
         strict.load_uploads(spark, str(tmp_path / "mistyped.csv"), warehouse_path)

@@ -144,4 +144,6 @@ def _visible_entries(statuses) -> list[Entry]:
 
 
 def _is_visible(name: str) -> bool:
-    return not name.startswith(("_", ".")) and not name.endswith("._COPYING_")
+    """Whether Spark's readers would look at a file or folder of this name."""
+    is_hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
+    return not is_hidden and not name.endswith("._COPYING_")

@@ -41,7 +41,7 @@ _KEYS_PER_NAME = 4
 
 @dataclass(frozen=True)
 class Members:
-    """The members that staged rows name, in the columns of `survey_members`, all with an id."""
+    """The members that staged rows name, in the columns of `gather_members`, all with an id."""
 
     rows: DataFrame
     new_counts: Mapping[Dimension, int]
@@ -100,7 +100,7 @@ def lowest_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
     return stored.groupBy(stored_key(dimension)).agg(F.min(dimension.id).alias(dimension.id))
 
 
-def survey_members(
+def gather_members(
     staged: DataFrame, size: int, stored: Mapping[Dimension, DataFrame]
 ) -> DataFrame:
     """One row per `table_name` and `match_key` that the `size` staged rows name.
@@ -109,7 +109,7 @@ def survey_members(
     first brings it, its `name` there, and its other fields. These are null for a key that isn't
     fit to be a member, such as an empty name. A stored patient with other values `is_outdated`.
     """
-    names, patient, summaries, described = _survey_columns()
+    names, patient, summaries, described = _gathering_columns()
     spellings = staged.select("batch_id", F.inline(names))
     visits = staged.select(*patient)
     keys = spellings.select(match_key("name")).union(visits.select("match_key"))
@@ -141,18 +141,18 @@ def resolve_members(
     """
     in_table = {d: F.col("table_name") == d.name for d in sorted(DIMENSIONS, key=lambda d: d.name)}
     is_new, counted = F.isnotnull("batch_id"), Observation()
-    surveyed = survey_members(staged, size, stored)
-    surveyed = surveyed.withColumn("batch_id", F.when(F.isnull("member_id"), F.col("batch_id")))
-    surveyed = surveyed.observe(
+    gathered = gather_members(staged, size, stored)
+    gathered = gathered.withColumn("batch_id", F.when(F.isnull("member_id"), F.col("batch_id")))
+    gathered = gathered.observe(
         counted,
         *(F.count_if(is_new & is_own).alias(d.name) for d, is_own in in_table.items()),
         F.count_if(~in_table[PATIENTS]).alias("named"),
         F.count_if("is_outdated").alias("outdated"),
     )
-    surveyed = materialize(surveyed, "members")
+    gathered = materialize(gathered, "members")
     counts = counted.get
 
-    rows = surveyed.where(F.isnotnull("member_id"))
+    rows = gathered.where(F.isnotnull("member_id"))
     new_counts = {dimension: counts[dimension.name] for dimension in in_table}
     if any(new_counts.values()):
         # All new members are numbered at once, table after table.
@@ -161,7 +161,7 @@ def resolve_members(
             shifts.append(F.when(is_own, highest_ids.get(dimension, 0) - numbered_before))
             numbered_before += new_counts[dimension]
         new = number_rows(
-            surveyed.where(is_new), ["table_name", "batch_id", "match_key"], "member_id"
+            gathered.where(is_new), ["table_name", "batch_id", "match_key"], "member_id"
         )
         rows = rows.union(new.withColumn("member_id", F.col("member_id") + F.coalesce(*shifts)))
     return Members(rows, new_counts, counts["named"], counts["outdated"])
@@ -175,7 +175,7 @@ def disputed_sites(staging: DataFrame, hospitals: DataFrame) -> DataFrame:
 
 
 def as_rows_of(dimension: Dimension, members: DataFrame) -> DataFrame:
-    """Those of the surveyed members that belong to a dimension, in its stored columns."""
+    """Those of the gathered members that belong to a dimension, in its stored columns."""
     own = members.where(F.col("table_name") == dimension.name)
     renamed = own.withColumnsRenamed({"member_id": dimension.id, "name": dimension.natural_key})
     return renamed.select(*dimension.columns, "batch_id")
@@ -204,7 +204,7 @@ def _stored_mentions(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 @cache
-def _survey_columns() -> tuple[Column, list[Column], list[Column], list[Column]]:
+def _gathering_columns() -> tuple[Column, list[Column], list[Column], list[Column]]:
     """Building these takes hundreds of calls to the JVM, so it is done only once."""
     names = (
         F.struct(

@@ -30,7 +30,7 @@ from wardstar.warehouse.members import (
     as_rows_of,
     staged_key,
     stored_key,
-    survey_members,
+    gather_members,
 )
 from wardstar.warehouse.tables import Warehouse
 
@@ -99,7 +99,7 @@ def _members_without(warehouse: Warehouse, batch_id: int, remaining: DataFrame)
     origins = reduce(DataFrame.union, origins).toDF("table_name", "member_id", "origin")
     is_inherited = F.col("origin").eqNullSafe(batch_id)
     rows = (
-        survey_members(remaining, remaining.count(), stored)
+        gather_members(remaining, remaining.count(), stored)
         .join(origins, ["table_name", "member_id"], "left")
         .where(F.isnotnull("member_id") & (~is_inherited | F.isnotnull("batch_id")))
         .withColumn("is_inherited", is_inherited)

@@ -60,6 +60,8 @@ def test_undisguised_spans_equal_the_plain_patterns():
         ("email", "ann [at] example [dot] com"),
         ("email", "ann(AT)mail.example.org"),
         ("email", "ann dot lee at example dot com"),
+        ("email", "ann  [ AT ]  example.org"),
+        ("email", "made.up at gmail.example"),
         ("email", "ann @ example . com"),
         ("email", "ann_at_example_dot_com"),
         ("email", "\N{CYRILLIC SMALL LETTER A}nn\N{FULLWIDTH COMMERCIAL AT}example.com"),
@@ -70,6 +72,7 @@ def test_undisguised_spans_equal_the_plain_patterns():
         ("card", "Four" + " one" * 15),
         ("card", "4111 one-one-one-one 1111 𝟏𝟏𝟏𝟏"),
         ("phone", "plus one, two zero two, five five five, zero one four three"),
+        ("phone", "two oh two five five five oh oh four three"),
         ("phone", "+1 202\N{EN DASH}555\N{EN DASH}٠١٤٣"),
     ],
 )
@@ -86,7 +89,9 @@ def test_ordinary_prose_is_left_alone(text):
     assert spans_in(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1 ", "a at ", "one ", "a dot "])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "a@", "+1 ", "a at ", "one ", "a dot ", " oh", " "]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     spans_in(f"@ 1.1.1.{'9' * 5_000} dot {unit * 100_000}")

@@ -21,6 +21,9 @@ _INVISIBLE = "\u00ad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff"
 
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
+# Mail services whose name after "at" means an address.
+_MAIL_SERVICES = ("gmail", "hotmail", "icloud", "outlook", "proton", "protonmail", "yahoo")
+
 _BEYOND_LATIN = re.compile("[^\x00-\x7fÀ-ÿ]")
 
 
@@ -72,26 +75,30 @@ class PlainText(NamedTuple):
 
 
 def _bracketed(word: str) -> str:
-    return rf" ?[\[({{<] ?(?:{word}) ?[\])}}>] ?"
+    return " {0,3}".join(["", r"[\[({<]", f"(?:{word})", r"[\])}>]", ""])
+
 
+_DOT = rf"{_bracketed('dot|[.]')}|(?<=\w)(?: dot |_dot_|-dot-| [.] )(?=\w)"
+_DOT_CUES = r"dot|\. {0,3}[\])}>]| \. "
 
-_DOT = rf"{_bracketed(r'dot|[.]')}|(?<=\w)(?: dot |_dot_|-dot-| [.] )(?=\w)"
-# "At" is an everyday word, so unadorned it counts only before a disguised dot.
-_BARE_AT = rf"(?<=\w) at (?=[\w.-]{{1,63}}(?:{_DOT}))"
+# "At" is an everyday word, so unadorned it counts only before a disguised dot or a mail service.
+_SERVICE = rf"(?:{'|'.join(_MAIL_SERVICES)})\."
+_BARE_AT = rf"(?<=\w) at (?=[\w.-]{{1,63}}(?:{_DOT})|{_SERVICE})"
 _AT = rf"{_bracketed('at|@')}|(?<=\w)(?: @ |_at_|-at-)(?=\w)|{_BARE_AT}"
-_DIGIT = "|".join(_DIGIT_NAMES)
-_NUMBERED_DIGIT = "|".join(f"({name})" for name in _DIGIT_NAMES)
+_AT_CUES = rf"@|at(?: {{0,3}}[\])}}>_-]| {_SERVICE})|{_DOT_CUES}"
+
+# A spelled digit is in the group of its value plus one, and swallows the gap to the next.
+_DIGIT_CUES = rf"\b(?:{'|'.join(_DIGIT_NAMES)})\b"
+_DIGIT_GROUPS = "|".join(f"({name})" for name in _DIGIT_NAMES)
+_DIGIT = rf"\b(?:{_DIGIT_GROUPS})\b(?:[ ,-]{{1,2}}(?={_DIGIT_CUES}))?"
 
 _TRANSDUCERS = (
     Transducer(f"[{_INVISIBLE}]", f"[{_INVISIBLE}]+", lambda _: ""),
-    Transducer(
-        rf"\b(?:{_DIGIT})\b",
-        rf"\b(?:{_NUMBERED_DIGIT})\b(?:[ ,-]{{1,2}}(?=(?:{_DIGIT})\b))?",
-        lambda match: str(match.lastindex - 1),
-    ),
+    Transducer(_DIGIT_CUES, _DIGIT, lambda match: str(match.lastindex - 1)),
+    Transducer("oh", r"(?<=[0-9])(?:[ -]oh)+[ -](?=[0-9])", lambda ohs: "0" * (len(ohs[0]) // 3)),
     Transducer("plus", r"\bplus ?(?=[0-9])", lambda _: "+"),
-    Transducer(r"@|at ?[\])}>_-]|dot|\. ?[\])}>]| \. ", _AT, lambda _: "@"),
-    Transducer(r"dot|\. ?[\])}>]| \. ", _DOT, lambda _: "."),
+    Transducer(_AT_CUES, _AT, lambda _: "@"),
+    Transducer(_DOT_CUES, _DOT, lambda _: "."),
 )
 
 

@@ -41,6 +41,9 @@ _DETECTORS = {
 
 KINDS = tuple(_DETECTORS)
 
+# So many digits are a phone number even without a country code, if someone has disguised them all.
+_NATIONAL_NUMBER = re.compile(r"(?<![0-9+])(?<![0-9][ -])[0-9]{10,15}(?![ -]?[0-9])")
+
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add `spans` to every row, without a shuffle: the identifiers in its whole `text`.
@@ -67,6 +70,8 @@ def spans_in(text: str) -> list[tuple[str, int, int, bool]]:
     found = set(evident)
     if plain.text != text:
         found.update((kind, *plain.source_span(*span)) for kind, *span in _detect(plain.text))
+        numbers = (plain.source_span(*m.span()) for m in _NATIONAL_NUMBER.finditer(plain.text))
+        found.update(("phone", *span) for span in numbers if not _DIGIT.search(text, *span))
     ordered = sorted(found, key=lambda span: (KINDS.index(span[0]), span))
     return [(*span, span not in evident) for span in ordered]
 

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.log.level": "ERROR",
             # Thousands of small queries go faster if they share compiled code and leave no history.
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "50",
         }
     )

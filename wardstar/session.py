@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One load generates more classes than the default of 100, and the next load needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Describing a wide plan in full after every stage takes longer than a small load's stages.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

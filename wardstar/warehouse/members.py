@@ -65,31 +65,27 @@ class Members:
 
     def with_ids(self, staged: DataFrame) -> DataFrame:
         """Add the four member ids to staged rows. A failed lookup gives the unknown member."""
-        lookup = self.rows.select(
-            F.concat("table_name", "match_key").alias("member"),
-            "member_id",
-            F.col("batch_id").alias("added_by"),
+        lookup = self.rows.selectExpr(
+            "table_name || match_key AS member", "member_id", "batch_id AS added_by"
         )
         is_patient = F.col("member").startswith(PATIENTS.name)
         named = broadcast_if_small(lookup.where(~is_patient), self.named_count * _KEYS_PER_NAME)
-        exists_by_then = F.isnull("added_by") | (F.col("added_by") <= F.col("batch_id"))
-        member_id = F.coalesce(F.when(exists_by_then, F.col("member_id")), F.lit(UNKNOWN_ID))
         for dimension in DIMENSIONS:
             candidates = lookup.where(is_patient) if dimension is PATIENTS else named
-            staged = (
-                staged.withColumn("member", F.concat(F.lit(dimension.name), staged_key(dimension)))
-                .join(candidates, "member", "left")
-                .select(*staged.columns, member_id.alias(dimension.id))
-            )
+            is_named, member_id = _lookup_columns(dimension)
+            staged = staged.alias("staged").join(candidates, is_named, "left")
+            staged = staged.select("staged.*", member_id)
         return staged
 
 
+@cache
 def staged_key(dimension: Dimension) -> Column:
     """The `match_key` by which a staged row names its member of a dimension."""
     name = patient_source_id() if dimension is PATIENTS else F.col(dimension.staged_fields[0])
     return match_key(name).alias("match_key")
 
 
+@cache
 def stored_key(dimension: Dimension) -> Column:
     """The `match_key` of a stored member."""
     return match_key(dimension.natural_key).alias("match_key")
@@ -193,6 +189,15 @@ def as_patient_updates(patients: DataFrame, revision: int) -> DataFrame:
     )
 
 
+@cache
+def _lookup_columns(dimension: Dimension) -> tuple[Column, Column]:
+    """Whether a staged row names a `member`, and its id if it exists by the row's batch."""
+    is_named = F.col("member") == F.concat(F.lit(dimension.name), staged_key(dimension))
+    exists_by_then = F.isnull("added_by") | (F.col("added_by") <= F.col("batch_id"))
+    member_id = F.coalesce(F.when(exists_by_then, F.col("member_id")), F.lit(UNKNOWN_ID))
+    return is_named, member_id.alias(dimension.id)
+
+
 def _stored_mentions(stored: DataFrame, dimension: Dimension) -> DataFrame:
     values = F.struct(*PATIENT_FIELDS) if dimension is PATIENTS else F.lit(None)
     return stored.select(

@@ -1,6 +1,6 @@
 """The stored warehouse: staging, four dimensions and the fact."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -41,6 +41,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.store = TableStore(spark, path)
+        self._highest_ids: dict[str, int] = dict(self.store.marks.get("highest_ids", {}))
 
     @property
     def path(self) -> str:
@@ -88,18 +89,17 @@ class Warehouse:
         is_in_reach = F.isnull("key_fixes_date") | is_in_months("admission_date", month_starts)
         return self.read(FACTS).where(is_in_reach)
 
-    def highest_ids(self, tables: Iterable[Table]) -> dict[Table, int]:
+    def highest_ids(self, tables: Sequence[Table]) -> dict[Table, int]:
         """The ids above which new ones start. Commits note them, so a table is scanned once."""
-        highest = dict(self._noted_ids)
-        scans = [
-            self.store.scan(self.content(table)).select(F.lit(table.name), table.id)
-            for table in tables
-            if table.name not in highest
-        ]
-        if scans:
-            ids = reduce(DataFrame.union, scans).toDF("table_name", "id")
-            highest.update(ids.groupBy("table_name").max("id").collect())
-        return {table: max(highest.get(table.name) or 0, 0) for table in tables}
+        unknown = [table for table in tables if table.name not in self._highest_ids]
+        if unknown:
+            scans = (
+                self.store.scan(self.content(t)).selectExpr(f"'{t.name}'", t.id) for t in unknown
+            )
+            ids = reduce(DataFrame.union, scans).toDF("table_name", "id").where("id > 0")
+            found = dict(ids.groupBy("table_name").max("id").collect())
+            self._highest_ids |= {table.name: found.get(table.name, 0) for table in unknown}
+        return {table: self._highest_ids[table.name] for table in tables}
 
     def added_since(self, earlier: "Warehouse", table: Table) -> DataFrame:
         """The rows written to a table after an earlier state, without reading the others."""
@@ -125,12 +125,12 @@ class Warehouse:
                 self.store, table.name, content, partial(_arranged, table)
             )
         batch_ids = (number for number in (batch_id, self.last_batch_id) if number is not None)
+        noted = self._highest_ids | {table.name: n for table, n in (highest_ids or {}).items()}
         marks = {
             "last_batch_id": max(batch_ids, default=None),
             "next_revision": self.next_revision + 1,
-            "highest_ids": self._noted_ids | {t.name: n for t, n in (highest_ids or {}).items()},
         }
-        self.store.commit(replace=contents, marks=marks)
+        self._commit(contents, noted, **marks)
 
     def compact(self, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
         """Rewrite tables into one folder each, with all updates applied. No value changes."""
@@ -147,12 +147,12 @@ class Warehouse:
         contents = dict(zip((table.name for table in tables), run_together(self.spark, writes)))
         emptied = [*emptied, PATIENT_UPDATES] if PATIENTS in tables else emptied
         contents |= {table.name: Content(table.schema) for table in emptied}
-        noted = {name: n for name, n in self._noted_ids.items() if same_ids or name not in contents}
-        self.store.commit(replace=contents, marks={"highest_ids": noted})
+        outdated = () if same_ids else contents
+        self._commit(contents, {t: n for t, n in self._highest_ids.items() if t not in outdated})
 
-    @property
-    def _noted_ids(self) -> dict[str, int]:
-        return self.store.marks.get("highest_ids", {})
+    def _commit(self, contents: Mapping[str, Content], highest_ids: dict, **marks) -> None:
+        self.store.commit(replace=contents, marks={**marks, "highest_ids": highest_ids})
+        self._highest_ids = dict(highest_ids)
 
 
 def create_warehouse(spark: SparkSession, path: str, reset: bool = False) -> Warehouse:

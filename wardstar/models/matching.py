@@ -40,6 +40,8 @@ _AGREEING_YEARS = 3
 _EXPECTED_PARTNERS = 2.0
 _LEARNING_ITERATIONS = 50
 
+# However many pairs look like matches, namesakes are never ruled out beforehand.
+_MAX_PRIOR = 0.98
 # What personas of one record always or never share.
 _FIXED_WITHIN_RECORD = ("gender", "blood_type", "birth_year")
 # This share of ages is taken to be mistyped, by n years with a chance in proportion to 1 / n.
@@ -158,7 +160,7 @@ def learn_model(
         # One imagined pair at the initial values keeps every estimate away from 0 and 1.
         if_same = (matches @ (agrees * counts) + initial) / (matches @ counts + 1)
         shares = (
-            float((matches[some].sum() + 0.5) / (pairs[some].sum() + 1))
+            min(float((matches[some].sum() + 0.5) / (pairs[some].sum() + 1)), _MAX_PRIOR)
             for some in (in_small_block, same_record)
         )
         model = MatchModel(np.maximum(if_same, by_chance), by_chance, *shares)

@@ -25,10 +25,11 @@ def assign_shards(
 ) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the row's gapless position in it.
 
-    Rows with equal `group` stay together, and each shard is a contiguous range of groups. No
-    such split has a smaller largest shard, by the sum of `size`. Within a group, rows take their
-    slots in `order`; repeated rows get a slot each. Null is a group, the first, and a size that
-    is null or below 1 counts as 1. With fewer groups than shards, the last shards stay empty.
+    Rows with equal `group`, a number or a text, stay together, and each shard is a contiguous
+    range of groups. No such split has a smaller largest shard, by the sum of `size`. Within a
+    group, rows take their slots in `order`; repeated rows get a slot each. Null is a group, the
+    first, and a size that is null or below 1 counts as 1. With fewer groups than shards, the last
+    shards stay empty.
 
     Groups are summed before any shuffle, and rows are numbered in ranges, so no task receives a
     whole group or shard.

@@ -204,6 +204,10 @@ def test_the_archive_keeps_every_line_of_the_readable_uploads_in_order(spark, in
     assert values_of(again, "status") == ["repeated_batch"]
     assert read_table(spark, folder, RAW).count() == 14
 
+    (tmp_path / "batch_id=0").write_text(csv_text([cells()]))
+    late = archive_uploads(spark, str(tmp_path / "batch_id=0"), folder)
+    assert rows_of(late, "batch_id", "status") == [(0, "archived")]
+
 
 def test_a_glob_finds_compressed_uploads_of_one_name_in_several_folders(spark, tmp_path):
     for ward, parts in {"east": ["1", "2"], "west": ["2", "3"]}.items():

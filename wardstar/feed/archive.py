@@ -1,11 +1,15 @@
 """Keeping the lines of CSV uploads as a table, on which the feed jobs and the lenient load run."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.operators.numbering import highest_id, number_rows
 from wardstar.schemas import FLAG, ID, MOMENT, RAW, TEXT, struct_of
 from wardstar.sources.csv_files import (
+    Upload,
     describe_uploads,
     number_in_name,
     order_of_arrival,
@@ -29,14 +33,12 @@ def archive_uploads(spark: SparkSession, upload_path: str, data_dir: str) -> Dat
     `archived`, `repeated_batch` if its number is taken, or the reason why it cannot be read.
     """
     store = TableStore(spark, data_dir)
-    stored = store.content(RAW.name, RAW.schema)
     entries = sorted(FileSystem(spark, upload_path).matching(upload_path), key=order_of_arrival)
     highest = store.marks.get("highest_archived", {"batch_id": 0, RAW.id: 0})
+    taken = set(map(int, store.content(RAW.name, RAW.schema).slices))
     uploads = describe_uploads(spark, entries, after=highest["batch_id"])
-    taken = set(stored.slices)
-    listed = [
-        (u.batch_id, u.name, u.received_at, str(number_in_name(u.path)) in taken) for u in uploads
-    ]
+    uploads = _filling_gaps(uploads, taken)
+    listed = [(u.batch_id, u.name, u.received_at, number_in_name(u.path) in taken) for u in uploads]
     outcomes_path = scratch_path(spark, "outcomes")
 
     with scratch_scope(spark):
@@ -60,3 +62,15 @@ def archive_uploads(spark: SparkSession, upload_path: str, data_dir: str) -> Dat
     highest = {name: max(n, highest_id(store.scan(written), name)) for name, n in highest.items()}
     store.commit(append={RAW.name: written}, marks={"highest_archived": highest})
     return outcomes
+
+
+def _filling_gaps(uploads: Sequence[Upload], taken: set[int]) -> list[Upload]:
+    """An upload that comes after one of a higher number still keeps its own, if that is free."""
+    used = taken | {upload.batch_id for upload in uploads}
+    placed = []
+    for upload in uploads:
+        number = number_in_name(upload.path)
+        is_free = number is not None and number not in used
+        placed.append(replace(upload, batch_id=number) if is_free else upload)
+        used.add(placed[-1].batch_id)
+    return placed

@@ -4,17 +4,22 @@ Each stage takes the documents that the stage before it kept. Labels and benchma
 the data folder.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.llm.boilerplate import remove_boilerplate
-from wardstar.llm.corpus import read_benchmark, read_documents, read_training_labels
+from wardstar.llm.corpus import read_benchmark, read_training_labels
 from wardstar.llm.decontamination import drop_contaminated
 from wardstar.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from wardstar.llm.quality_classifier import MIN_QUALITY, train_quality_classifier
 from wardstar.llm.simhash import drop_near_duplicates
+from wardstar.llm.stages import run_stages
 from wardstar.llm.token_ids import tokenize_pieces
-from wardstar.sources.scratch import materialize
+from wardstar.session import start_session
+from wardstar.sources.scratch import scratch_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +71,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result before the next reads it."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *_, pieces = run_stages(spark, STAGES, sf_dir, scratch_path(spark, "corpus")).values()
+    return pieces
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write each stage's result into a folder. Repeat the command to resume a run that stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="gets a Parquet table for each stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or start_session()
+    for name, result in run_stages(spark, STAGES, options.data_dir, options.output_dir).items():
+        print(f"{name:28}{result.count():16,} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -56,5 +56,12 @@ def test_the_whole_run_packs_the_documents_that_remain(spark, folder):
     assert pieces.where("length(ids) != 4 * length").isEmpty()
 
 
+def test_the_command_keeps_and_counts_the_result_of_every_stage(spark, folder, tmp_path, capsys):
+    corpus_pipeline.main([folder, str(tmp_path / "output")])
+    counts = dict(line.split()[:2] for line in capsys.readouterr().out.splitlines())
+    assert list(counts.values()) == ["106", "104", "103", "102", "102"]
+    assert all((tmp_path / "output" / name / "_SUCCESS").exists() for name in counts)
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []

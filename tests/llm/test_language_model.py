@@ -97,6 +97,25 @@ def test_scores_equal_a_plain_forward_pass_over_whole_texts(spread_out):
     assert model.chain.emits.sum(axis=0) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("symbols", [8, 256])
+def test_a_pass_is_one_step_of_baum_welch_over_all_texts(spread_out, symbols):
+    rows = [(i, prose(i, 200)) for i in range(30)] + odd_rows(100)
+    docs = documents(spread_out, rows).repartition(3)
+    training = Training(states=3, symbols=symbols, warm_up_steps=0, passes=0)
+    before = train_language_model(docs, training)
+    after = train_language_model(docs, training._replace(passes=1)).chain
+
+    own = {token: n for n, token in enumerate(before.vocabulary.tokens[:symbols].to_pylist())}
+    sequences = [[own.get(token, symbols) for token in tokens_of(text)] for _, text in rows]
+    flat = np.concatenate(sequences), np.cumsum([0, *map(len, sequences)])
+    counts = Chain(*map(np.zeros_like, before.chain))
+    markov.add_expected_counts(counts, before.chain, *flat)
+    moves = counts.moves + 0.1
+    assert after.moves == pytest.approx(moves / moves.sum(axis=1, keepdims=True), rel=1e-9)
+    gains = markov.log10_likelihoods(after, *flat) - markov.log10_likelihoods(before.chain, *flat)
+    assert gains.sum() > 0
+
+
 def test_the_states_predict_held_out_texts_better_than_counts_alone(spark, sample_data):
     folder = sample_data / "sf0.01"
     texts = dict(read_rows(folder, "documents", "doc_id", "text"))

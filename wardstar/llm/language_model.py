@@ -8,6 +8,7 @@ gives a probability to the text itself, and all unseen words together count as o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import log10
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.batches import map_text_arrays, portions, utf8_bytes
 from wardstar.llm.markov import Chain, add_expected_counts, log10_likelihoods
-from wardstar.sources.scratch import materialize
+from wardstar.sources.scratch import materialize, scratch_scope
 
 # What is added to the count of every token, seen or not.
 SMOOTHING = 0.1
@@ -31,6 +32,9 @@ _MIN_FREQUENT_COUNT = 3
 _INITIAL_STAY = 0.99
 _PORTION_BYTES = 6 << 20
 
+# The more sequences go through the recursions side by side, the less each step costs.
+_SYMBOL_PORTION_BYTES = 16 << 20
+
 
 class Training(NamedTuple):
     """The size of the model and how it is trained."""
@@ -57,6 +61,11 @@ class Vocabulary:
     train_tokens: int
     distinct_tokens: int
 
+    @property
+    def symbol_type(self) -> np.dtype:
+        """The narrowest integer in which every symbol can be stored."""
+        return np.min_scalar_type(self.rare).newbyteorder("<")
+
     def symbol_weights(self) -> np.ndarray:
         """The smoothed count of each symbol. That of the last includes all unseen words."""
         own = self.counts[: self.rare] + SMOOTHING
@@ -76,23 +85,22 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     """Count all tokens of every `text`, and train the states on all of them by Baum-Welch.
 
     A null text counts as empty, and repeated rows count as often as they occur. Every task sums
-    the expected counts of its texts, Spark adds these up, and only the totals are collected.
+    the expected counts of its texts, Spark adds these up, and only the totals are collected. The
+    texts are read twice, to count and to encode them; the passes read just their symbols.
     """
     texts = docs.select(utf8_bytes(F.col("text")).alias("text"))
     token_counts = _count_tokens(texts)
     vocabulary = _vocabulary(token_counts, training)
     unigrams = _normalised(vocabulary.symbol_weights(), 0)
 
-    share = F.pmod(F.xxhash64("text"), F.lit(training.warm_up_steps))
-    warm_up = [texts.where(share == step) for step in range(training.warm_up_steps)]
+    share = F.pmod(F.xxhash64("text"), F.lit(max(training.warm_up_steps, 1)))
+    encoded = texts.select(share.alias("share"), _symbols(vocabulary).alias("symbols"))
     chain = _initial_chain(unigrams, training)
-    for part in warm_up + training.passes * [texts]:
-        counts = _expected_counts(part, chain, vocabulary)
-        chain = Chain(
-            _normalised(counts.start + SMOOTHING, 0),
-            _normalised(counts.moves + SMOOTHING, 1),
-            _normalised(counts.emits + SMOOTHING * len(unigrams) * unigrams[:, np.newaxis], 0),
-        )
+    with scratch_scope(docs.sparkSession):
+        encoded = materialize(encoded, "symbols")
+        warm_up = [encoded.where(F.col("share") == step) for step in range(training.warm_up_steps)]
+        for part in warm_up + training.passes * [encoded]:
+            chain = _reestimated(_expected_counts(part, chain, vocabulary.symbol_type), unigrams)
     return LanguageModel(chain, vocabulary, token_counts)
 
 
@@ -145,15 +153,13 @@ def _ranks(listed: pa.Array, words: pa.Array, bounds: np.ndarray) -> tuple[np.nd
     return np.insert(ranks, bounds[1:], 0), bounds + np.arange(len(bounds))
 
 
-def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    for batch in batches:
-        for rows in portions(batch["text"], _PORTION_BYTES):
-            yield _split(batch["text"][rows])
+def _in_portions(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Array]:
+    return (batch[column][rows] for batch in batches for rows in portions(batch[column], size))
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, bounds in _split_batches(batches):
+        for words, bounds in map(_split, _in_portions(batches, "text", _PORTION_BYTES)):
             yield pa.record_batch(pc.value_counts(words).flatten(), ["token", "count"])
             yield pa.record_batch({"token": [_END], "count": [len(bounds) - 1]})
 
@@ -192,21 +198,45 @@ def _initial_chain(unigrams: np.ndarray, training: Training) -> Chain:
     return Chain(uniform, moves, _normalised(unigrams[:, np.newaxis] * noise, 0))
 
 
-def _expected_counts(texts: DataFrame, chain: Chain, vocabulary: Vocabulary) -> Chain:
+def _reestimated(counts: Chain, unigrams: np.ndarray) -> Chain:
+    """The probabilities that expected counts suggest, with emissions drawn towards `unigrams`."""
+    return Chain(
+        _normalised(counts.start + SMOOTHING, 0),
+        _normalised(counts.moves + SMOOTHING, 1),
+        _normalised(counts.emits + SMOOTHING * len(unigrams) * unigrams[:, np.newaxis], 0),
+    )
+
+
+def _symbols(vocabulary: Vocabulary) -> Column:
+    """The symbols of `text`, packed into bytes."""
+    emitted = vocabulary.tokens.take(np.arange(vocabulary.rare))
+    symbol_type = vocabulary.symbol_type
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        symbols, bounds = _ranks(emitted, *_split(texts))
+        symbols = symbols.astype(symbol_type)
+        return [symbols[start:end].tobytes() for start, end in pairwise(bounds)]
+
+    return map_text_arrays(F.col("text"), encode, "binary", _PORTION_BYTES)
+
+
+def _expected_counts(encoded: DataFrame, chain: Chain, symbol_type: np.dtype) -> Chain:
     """The three tables of counts travel stacked, as rows with one column per state."""
     states = [f"state_{number}" for number in range(len(chain.start))]
-    emitted = vocabulary.tokens.take(np.arange(vocabulary.rare))
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Chain(*map(np.zeros_like, chain))
-        for words, bounds in _split_batches(batches):
-            add_expected_counts(counts, chain, *_ranks(emitted, words, bounds))
+        for packed in _in_portions(batches, "symbols", _SYMBOL_PORTION_BYTES):
+            symbols = np.frombuffer(b"".join(packed.to_pylist()), symbol_type)
+            ends = np.cumsum(pc.binary_length(packed).to_numpy()) // symbol_type.itemsize
+            add_expected_counts(counts, chain, symbols, np.append(0, ends))
         stacked = np.vstack(counts)
         used = np.flatnonzero(stacked.any(axis=1))
         yield pa.record_batch([used, *stacked[used].T], ["row", *states])
 
     layout = ", ".join(["row long", *(f"{state} double" for state in states)])
-    totals = texts.mapInArrow(count_partition, layout).groupBy("row").sum(*states).toArrow()
+    partial = encoded.select("symbols").mapInArrow(count_partition, layout)
+    totals = partial.groupBy("row").sum(*states).toArrow()
     stacked = np.zeros_like(np.vstack(chain))
     stacked[totals["row"].to_numpy()] = np.column_stack(totals.columns[1:])
     return Chain(stacked[0], stacked[1 : len(states) + 1], stacked[len(states) + 1 :])

@@ -13,6 +13,7 @@ from tests.support import day, fact, rows_of, table_of, values_of
 from wardstar.folders import read_star, read_table
 from wardstar.functions.measures import is_discharged, stay_days
 from wardstar.models import forecast, matching, queries, segments, stays
+from wardstar.models.personas import personas
 from wardstar.schemas import FACTS, PATIENTS
 
 
@@ -208,6 +209,84 @@ def test_well_attested_birth_years_stay_apart_but_one_mistyped_age_does_not(spar
     assert person[1950] == person[1986]
 
 
+@pytest.fixture
+def match_model(monkeypatch):
+    """Fixed weights, since a few made-up records are too little to learn from."""
+    if_same, by_chance = np.array([[0.98, 0.9, 0.85, 0.8, 0.85], [0.5, 0.13, 0.04, 0.01, 0.2]])
+    model = matching.MatchModel(if_same, by_chance, match_share=0.5, record_share=0.5)
+    monkeypatch.setattr(matching, "learn_model", lambda *_: model)
+    return model
+
+
+def star_with_stays(spark, patients, visits):
+    """A star from rows of record, birth year, hospital, insurer and number of stays."""
+    history = []
+    for record, born, hospital, insurer, times in visits:
+        cells = {"patient_id": record, "hospital_id": hospital, "insurance_id": insurer}
+        age = born and day(0).year - born
+        history += [fact(len(history) + n, age_at_admission=age, **cells) for n in range(times)]
+    return star_of(spark, patients, history)
+
+
+def assert_matches_equal_those_of_all_pairs(matched, star, model):
+    """For a star in which no two names are one edit apart."""
+    people = personas(star)
+    sizes = people.groupBy("patient_name").agg(F.count("*").alias("block_size"))
+    support = F.expr("IF(birth_year IS NULL, 0, admissions) AS support")
+    persona = F.struct(support, *people.columns)
+    ones, others = (people.select("patient_name", persona.alias(n)) for n in ("one", "other"))
+    pairs = ones.join(others, "patient_name").join(sizes, "patient_name")
+
+    links, best_other_year = [], {}
+    for one, other, probability in pairs.select("one", "other", model.probability()).collect():
+        a, b = other.persona_id, one.persona_id
+        if (one.support, b) >= (other.support, a) or probability < 0.5:
+            continue
+        link = probability, other.support, a, b
+        if other.birth_year is None or abs((one.birth_year or 0) - other.birth_year) <= 1:
+            links.append(link)
+        else:
+            best_other_year[b] = max(link, best_other_year.get(b, link))
+
+    person = {number: number for number in values_of(people, "persona_id")}
+    confidence = dict.fromkeys(person)
+    for probability, _, a, b in sorted([*links, *best_other_year.values()]):
+        confidence[a] = confidence[b] = probability
+        kept, joined = sorted([person[a], person[b]])
+        person = {number: kept if old == joined else old for number, old in person.items()}
+    found = matched.collect()
+    assert {row.persona_id: row.person_id for row in found} == person
+    assert {r.persona_id: r.match_probability for r in found} == pytest.approx(confidence, abs=1e-4)
+
+
+def test_a_mistyped_age_joins_the_nearer_of_two_namesakes(spark, match_model):
+    # A made-up record.
+    visits = [(1, 1940, 1, 1, 10), (1, 1995, 1, 1, 9), (1, 1992, 1, 1, 1)]
+    star = star_with_stays(spark, [("namesake", "F", "A")], visits)
+    matched = matching.match_patients(star)
+    person = dict(rows_of(matched, "birth_year", "person_id"))
+    assert person[1992] == person[1995] != person[1940]
+    assert_matches_equal_those_of_all_pairs(matched, star, match_model)
+
+
+def test_blocks_of_any_size_match_as_if_every_pair_were_scored(spark, match_model):
+    # Made-up records of four names, some without an age or a hospital.
+    chance = random.Random(7)
+    sizes = {"rare": 3, "unusual": 12, "common": 60, "everywhere": 110}
+    patients = [
+        (name, chance.choice("FM"), chance.choice("AABO"))
+        for name, records in sizes.items()
+        for _ in range(records)
+    ]
+    visits = [
+        (record, born, chance.choice([1, 1, 2, -1]), chance.randint(1, 2), chance.choice([1, 1, 4]))
+        for record in range(1, len(patients) + 1)
+        for born in chance.sample([*range(1930, 2000), *[None] * 9], chance.randint(1, 3))
+    ]
+    star = star_with_stays(spark, patients, visits)
+    assert_matches_equal_those_of_all_pairs(matching.match_patients(star), star, match_model)
+
+
 @pytest.mark.parametrize(
     ("job", "estimate"),
     [

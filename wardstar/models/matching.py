@@ -8,9 +8,10 @@ Birth years that disagree count by how far apart they are and how many admission
 is easily mistyped, but hardly ten in the same way. Personas of one record share their gender and
 blood type by construction, so for them these are no evidence at all.
 
-Pairs are never listed. For each smallest set of fields whose agreement makes a match likely
-enough, the personas of a block are grouped by those fields. Each is then compared with the
-best-attested persona of its group, and with that of its own record.
+The matches are those that scoring every pair of a block or a record gives. Records and small blocks
+do list their pairs. A large block is grouped by each set of fields whose agreement can make a
+match, and a persona is compared with the best attested of every birth year in its groups, since no
+other persona of that year can be a better partner.
 """
 
 import math
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.measures import all_of
@@ -34,6 +35,9 @@ from wardstar.sources.tables import Star, spread
 COMPARED = ("gender", "blood_type", "birth_year", "hospital_id", "insurance_id")
 
 _BLOCK = ("hub", "cut")
+_GROUPED = tuple(name for name in COMPARED if name != "birth_year")
+# Up to this size, listing the pairs of a block is less work than grouping it. The result is equal.
+_LISTED_BLOCK_SIZE = 32
 # Birth years agree if they are at most one apart, so a year agrees with this many.
 _AGREEING_YEARS = 3
 # How many true partners a persona has on average, before any evidence. It sets only the prior.
@@ -86,16 +90,17 @@ class MatchModel:
 def match_patients(star: Star, threshold: float = 0.5) -> DataFrame:
     """One row per persona, with the `person_id` that it shares with all its matches.
 
-    `match_probability` is at least reached by its best match, and null if it has none. A person
-    with several `person_records` was entered more than once. A record with several
-    `record_persons` merges namesakes. An admission belongs to the one whose range of birth years
-    holds the year that its age implies.
+    `match_probability` is that of its best match, and null if it has none. A person with several
+    `person_records` was entered more than once. A record with several `record_persons` merges
+    namesakes. An admission belongs to the one whose range of birth years holds the year that its
+    age implies.
     """
     people = personas(star)
     blocks = _blocks(people)
-    within_records = _pairs(people.select("patient_id", _persona().alias("one")), ["patient_id"])
-    model = learn_model(_pairs(blocks, _BLOCK).where(~_same_record()), within_records, people)
-    links = materialize(_likely_links(blocks, within_records, model, threshold), "persona-links")
+    records = people.select("patient_id", _persona().alias("one"))
+    across_records = _training_pairs(blocks, _BLOCK).where(~_same_record())
+    model = learn_model(across_records, _training_pairs(records, ["patient_id"]), people)
+    links = materialize(_likely_links(blocks, records, model, threshold), "persona-links")
 
     linked = links.withColumn("persona_id", F.explode(F.array("a", "b")))
     confidence = linked.groupBy("persona_id").agg(
@@ -173,12 +178,18 @@ def _persona() -> Column:
     return F.struct(support.alias("support"), "persona_id", "patient_id", *COMPARED)
 
 
-def _pairs(personas: DataFrame, group: Sequence[str]) -> DataFrame:
+def _training_pairs(personas: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each persona, as `one`, beside the `other` that is the best attested in its group."""
     paired = with_group_totals(personas, group, F.max("one").alias("other"))
     return paired.where(F.col("one.persona_id") != F.col("other.persona_id"))
 
 
+def _pairs(personas: DataFrame, partners: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each persona, as `one`, beside every better attested `other` of its group's `partners`."""
+    paired = personas.join(partners.select(*group, F.col("one").alias("other")), list(group))
+    return paired.where(F.col("one") < F.col("other"))
+
+
 def _blocks(people: DataFrame) -> DataFrame:
     """Each persona once per block that it shares, as `one`, with the `block_size`."""
     named = people.where(F.col("patient_name") != "")
@@ -208,15 +219,19 @@ def _gap_weight(by_chance: np.ndarray) -> Column:
     If the two are one person, every age of `one`, the less attested, slipped by the same years.
     """
     gap = F.abs(F.col("one.birth_year") - F.col("other.birth_year"))
-    between_strangers = 2 * by_chance[COMPARED.index("birth_year")] / _AGREEING_YEARS
     slip = 1 / (gap * _ALL_SLIPS)
     slipped = F.col("one.support")
     expected_slips = _MISTYPED_AGES * slip * (slipped + F.col("other.support"))
     each_further_slip = F.least(F.log(expected_slips / slipped), F.lit(0))
-    weight = F.log(slip / between_strangers) + (slipped - 1) * each_further_slip
+    weight = F.log(slip / _chance_of_gap(by_chance)) + (slipped - 1) * each_further_slip
     return F.when(gap > 1, weight).otherwise(0.0)
 
 
+def _chance_of_gap(by_chance: np.ndarray) -> float:
+    """How often the birth years of two strangers are a given number of years apart."""
+    return 2 * by_chance[COMPARED.index("birth_year")] / _AGREEING_YEARS
+
+
 def _chance_agreement(people: DataFrame) -> np.ndarray:
     """How often each compared field agrees between two personas drawn at random."""
     values = people.select(*(F.col(name).cast("string") for name in COMPARED))
@@ -234,62 +249,70 @@ def _chance_agreement(people: DataFrame) -> np.ndarray:
 
 
 def _likely_links(
-    blocks: DataFrame, within_records: DataFrame, model: MatchModel, threshold: float
+    blocks: DataFrame, records: DataFrame, model: MatchModel, threshold: float
 ) -> DataFrame:
     """Links `a`, `b` whose match `probability` reaches `threshold`.
 
     A persona keeps only its best link to a birth year that isn't its own, so that one mistyped age
-    cannot join two namesakes.
+    cannot join two namesakes. Of equally likely partners it takes the best attested.
     """
-    pairs = _candidates(blocks, model, threshold).unionByName(within_records, True)
+    is_small = F.col("block_size") <= _LISTED_BLOCK_SIZE
+    small = blocks.where(is_small)
+    pairs = (
+        _pairs(small, small, _BLOCK)
+        .unionByName(_candidates(blocks.where(~is_small), model, threshold), True)
+        .where(~_same_record())
+        .unionByName(_pairs(records, records, ["patient_id"]), True)
+    )
     is_other_year = ~_agrees("birth_year") & F.isnotnull("other.birth_year")
     links = pairs.select(
         F.col("other.persona_id").alias("a"),
         F.col("one.persona_id").alias("b"),
+        "other.support",
         model.probability().alias("probability"),
         is_other_year.alias("is_other_year"),
     )
     rivals = links.where(F.col("probability") >= threshold).groupBy(
         "b", F.when(~F.col("is_other_year"), F.col("a"))
     )
-    return rivals.agg(F.max(F.struct("probability", "a")).alias("best")).select("best.*", "b")
+    best = F.max(F.struct("probability", "support", "a")).alias("best")
+    return rivals.agg(best).select("best.probability", "best.a", "b")
 
 
 def _candidates(blocks: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
-    """Pairs from the groups of a block that agree in enough fields to reach `threshold`."""
-    needed = math.log(threshold / (1 - threshold)) - model.prior_weight()
-    is_smallest = (F.col("weight") >= needed) & ~(F.col("next_best") >= needed).eqNullSafe(True)
+    """Pairs that give the same matches across records as all pairs of `blocks` would.
 
-    # Two years at most one apart share a bucket in one of two staggered two-year grids.
-    values = {name: F.col("one")[name] for name in COMPARED}
-    values["birth_year"] = F.floor((values["birth_year"] + F.col("stagger")) / 2)
-    counts = {name: F.get("counts", i) for i, name in enumerate(COMPARED)}
-    agreed = F.struct(*(F.when(counts[name], values[name]).alias(name) for name in COMPARED))
+    Among partners of one birth year, neither more agreement nor more support lowers the score. So
+    the best attested of a group and year stands for the rest, or the second for a persona that
+    shares the record of the first. A record has no two personas of one year.
+    """
+    needed = math.log(threshold / (1 - threshold)) - model.prior_weight()
+    values = {name: F.col("one")[name] for name in _GROUPED}
+    counts = {name: F.get("counts", i) for i, name in enumerate(_GROUPED)}
+    agreed = F.struct(*(F.when(counts[name], values[name]).alias(name) for name in _GROUPED))
     keyed = (
         blocks.select("*", F.inline(_agreement_rules(model)))
-        .where(is_smallest & all_of(values[name].isNotNull() | ~counts[name] for name in COMPARED))
+        .where(F.col("best_weight") >= needed)
+        .where(all_of(values[name].isNotNull() | ~counts[name] for name in _GROUPED))
         .select(*_BLOCK, "rule", agreed.alias("values"), "block_size", "one")
     )
-    return _pairs(materialize(keyed, "match-keys"), [*_BLOCK, "rule", "values"])
+    keyed = materialize(keyed, "match-keys")
+    group = [*_BLOCK, "rule", "values"]
+    # Spark drops all but the first two in each task before the shuffle, so no group is too large.
+    place = F.row_number().over(Window.partitionBy(*group, "one.birth_year").orderBy(F.desc("one")))
+    partners = keyed.withColumn("place", place).where(F.col("place") <= 2).select(*group, "one")
+    return _pairs(keyed, materialize(partners, "partners"), group)
 
 
 def _agreement_rules(model: MatchModel) -> Column:
-    """Each choice of which field `counts`, its `weight`, and the `next_best` with a field fewer.
-
-    The birth year is never that field: those who share it are compared even where it isn't needed.
-    """
+    """Each choice of which grouped field `counts`, with its `best_weight` over all birth years."""
     year = COMPARED.index("birth_year")
-    weights = {
-        counts: float(model.weights(np.array(counts)).sum())
-        for counts in product((False, True), repeat=len(COMPARED))
-    }
+    largest_gap_weight = -math.log(2 * _ALL_SLIPS * _chance_of_gap(model.by_chance))
     rules = []
-    for counts, weight in weights.items():
-        droppable = (i for i, flag in enumerate(counts) if flag and i != year)
-        fewer = (counts[:i] + (False,) + counts[i + 1 :] for i in droppable)
-        next_best = max(map(weights.get, fewer), default=None)
-        rule = dict(counts=counts, weight=weight, next_best=next_best)
-        for stagger in range(2 if counts[year] else 1):
-            rules.append(dict(rule, rule=len(rules), stagger=stagger))
-    fields = "rule int, counts array<boolean>, stagger int, weight double, next_best double"
-    return constant(rules, f"array<struct<{fields}>>")
+    for counts in product((False, True), repeat=len(_GROUPED)):
+        same_year, other_year = (
+            float(model.weights(np.insert(counts, year, agrees)).sum()) for agrees in (True, False)
+        )
+        best_weight = max(same_year, other_year + largest_gap_weight)
+        rules.append(dict(rule=len(rules), counts=counts, best_weight=best_weight))
+    return constant(rules, "array<struct<rule int, counts array<boolean>, best_weight double>>")

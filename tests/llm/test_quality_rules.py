@@ -12,6 +12,7 @@ from tests.llm.documents import (
     documents,
     is_held_out,
     odd_rows,
+    prose,
     read_rows,
     words_of,
     write_corpus,
@@ -80,5 +81,17 @@ def test_held_out_documents_that_pass_the_counts_are_judged_as_labelled(spark, s
     assert outcomes.keys() == {(0, False), (1, True)}
 
 
+def test_every_good_training_text_is_trusted_once_however_many_labels_there_are(spark, tmp_path):
+    rows = [(i, prose(i, 60)) for i in range(60)]
+    marks = [(i, int(i % 7 > 0), 0) for i in range(400_000)]
+    judged = queries.quality_verdicts(spark, write_corpus(tmp_path, rows, marks + marks[:10]))
+
+    good = [(i, text) for i, text in rows if i % 7 and not is_held_out(i)]
+    docs = documents(spark, rows)
+    expected = apply_quality_rules(docs, fit_likelihood_ratio(docs, documents(spark, good)))
+    ratios = [dict(rows_of(result, "doc_id", "log_ratio")) for result in (judged, expected)]
+    assert ratios[0] == pytest.approx(ratios[1])
+
+
 def test_no_documents(spark, tmp_path):
     assert queries.quality_verdicts(spark, write_corpus(tmp_path, [])).collect() == []

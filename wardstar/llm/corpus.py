@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardstar.operators.joins import broadcast_if_small
 from wardstar.sources.filesystem import FileSystem
 from wardstar.sources.scratch import materialize
 
@@ -44,6 +45,12 @@ def document_key() -> Column:
     return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"))
 
 
+def documents_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Every document whose `doc_id` is in `chosen`, once however often it is listed there."""
+    ids = chosen.select("doc_id")
+    return docs.join(broadcast_if_small(ids, ids.count()), "doc_id", "left_semi")
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """`text` and `label` of the documents that `labels` marks 0 or 1.
 

@@ -117,7 +117,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the simple rules and resembles those labelled as good."""
     docs = corpus.read_documents(spark, data_dir)
     good = corpus.read_training_labels(spark, data_dir, "quality").where("label = 1")
-    trusted = corpus.labelled_texts(docs, good, corpus.MAX_EXAMPLES)
+    trusted = corpus.documents_among(docs, good)
     model = quality_rules.fit_likelihood_ratio(docs, trusted)
     return quality_rules.apply_quality_rules(docs.select("doc_id", "text"), model).drop("text")
 

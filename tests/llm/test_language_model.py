@@ -18,7 +18,7 @@ from tests.llm.documents import (
     write_corpus,
 )
 from tests.support import rows_of
-from wardstar.llm import markov, queries
+from wardstar.llm import count_shards, language_model, markov, queries
 from wardstar.llm.language_model import Training, score_texts, train_language_model
 from wardstar.llm.markov import Chain
 
@@ -116,6 +116,60 @@ def test_a_pass_is_one_step_of_baum_welch_over_all_texts(spread_out, symbols):
     assert gains.sum() > 0
 
 
+def test_the_states_tell_words_apart_however_many_there_are(spark):
+    # Two made-up languages of 10,000 equally frequent words each.
+    texts = [
+        " ".join(f"{n:04}{language}" for n in range(first, 10_000, 50))
+        for first, language in product(range(50), "xy")
+    ]
+    training = Training(states=3, frequent_tokens=5_000, warm_up_steps=0, passes=1)
+    model = train_language_model(documents(spark, enumerate(3 * texts)), training)
+    swapped = [(1, "0000x 9950x 9951y 0001y"), (2, "0000x 9951y 9950x 0001y")]
+    one, other = score_texts(documents(spark, swapped), model).collect()
+    assert one.base_score == pytest.approx(other.base_score)
+    assert one.score != pytest.approx(other.score)
+
+
+def test_joined_words_are_trained_and_scored_as_in_one_whole_table(spread_out, monkeypatch):
+    monkeypatch.setattr(language_model, "_PORTION_BYTES", 1_000)
+    monkeypatch.setattr(language_model, "_BLOCK_TOKENS", 500)
+    monkeypatch.setattr(count_shards, "_SHARD_ROWS", 16)
+    trained = [(i, prose(i, 200)) for i in range(40)] + odd_rows(100)[:6]
+    scored = [*trained, (70, "never SEEN ba"), (71, prose(71, 3_000))]
+    docs = documents(spread_out, trained).coalesce(2)
+    training = Training(states=3, frequent_tokens=30, warm_up_steps=0, passes=0)
+    initial = train_language_model(docs, training)
+    model = train_language_model(docs, training._replace(passes=2))
+
+    counts = Counter(token for _, text in trained for token in tokens_of(text))
+    listed = initial.vocabulary.tokens.to_pylist()
+    tail = [token for token, n in counts.items() if n >= 3 and token not in listed]
+    assert len(tail) == model.vocabulary.tail_words > 100
+    own = {token: n for n, token in enumerate([*listed, None, *tail])}
+    weights = np.array([counts[token] + 0.1 for token in own])
+    weights[30] += sum(n + 0.1 for token, n in counts.items() if token not in own)
+    unigrams = np.outer(weights / weights.sum(), np.ones(3))
+
+    def flat(rows: list[tuple]) -> tuple:
+        sequences = [[own.get(token, 30) for token in tokens_of(text)] for _, text in rows]
+        return np.concatenate(sequences), np.cumsum([0, *map(len, sequences)])
+
+    uncounted = 0.1 * len(own) * unigrams[31:] / (initial.state_totals + 0.1 * len(own))
+    chain = initial.chain._replace(emits=np.vstack([initial.chain.emits, uncounted]))
+    assert chain.emits.sum(axis=0) == pytest.approx(1)
+    for _ in range(2):
+        sums = Chain(np.full(3, 0.1), np.full((3, 3), 0.1), 0.1 * len(own) * unigrams)
+        markov.add_expected_counts(sums, chain, *flat(trained))
+        chain = Chain(*(n / n.sum(axis, keepdims=True) for n, axis in zip(sums, (0, 1, 0))))
+
+    expected = {}
+    for (doc_id, text), score in zip(scored, markov.log10_likelihoods(chain, *flat(scored))):
+        shares = [(counts[t] + 0.1) / weights[30] for t in tokens_of(text) if t not in own]
+        expected[doc_id] = score + np.log10(shares).sum()
+    found = rows_of(score_texts(documents(spread_out, scored), model), "doc_id", "score")
+    assert dict(found) == pytest.approx(expected, rel=1e-7)
+
+
 def test_the_states_predict_held_out_texts_better_than_counts_alone(spark, sample_data):
     folder = sample_data / "sf0.01"
     texts = dict(read_rows(folder, "documents", "doc_id", "text"))

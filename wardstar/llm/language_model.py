@@ -1,26 +1,36 @@
 """Scoring texts by their probability under a hidden Markov model of the corpus.
 
 The tokens of a text are its words, separated by ASCII white space and with A to Z in lower case,
-and then one end token. The latent states emit the end, the most frequent words, and one symbol for
-any rarer word. Which rarer word it is follows from its count in the whole corpus, so the model
-gives a probability to the text itself, and all unseen words together count as one more word.
+and then one end token. The latent states emit the end, every word seen at least three times, and
+one symbol for any rarer word. Which rarer word it is follows from its count in the whole corpus, so
+the model gives a probability to the text itself, and all unseen words together count as one more
+word.
+
+The emitted words grow with the corpus, so their counts per state stay in a table. Texts are handled
+in blocks, and each block fetches the counts of its own words by a join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import cycle, pairwise
 from math import log10
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from wardstar.llm.batches import map_text_arrays, portions, utf8_bytes
+from wardstar.llm import count_shards
+from wardstar.llm.batches import portions, utf8_bytes
 from wardstar.llm.markov import Chain, add_expected_counts, log10_likelihoods
-from wardstar.sources.scratch import materialize, scratch_scope
+from wardstar.operators.numbering import number_rows
+from wardstar.sources.scratch import materialize, scratch_path, scratch_scope
 
 # What is added to the count of every token, seen or not.
 SMOOTHING = 0.1
@@ -32,18 +42,21 @@ _MIN_FREQUENT_COUNT = 3
 _INITIAL_STAY = 0.99
 _PORTION_BYTES = 6 << 20
 
-# The more sequences go through the recursions side by side, the less each step costs.
-_SYMBOL_PORTION_BYTES = 16 << 20
+# The larger a block, the less each step of the recursions costs and the less often a word travels.
+_BLOCK_TOKENS = 1 << 23
+_MIN_TASKS = 4
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Training(NamedTuple):
     """The size of the model and how it is trained."""
 
     states: int = 12
-    symbols: int = 1 << 14
-    """At most this many tokens are emitted by the states themselves."""
+    symbols: int | None = None
+    """For a smaller model: the states emit only this many of the `frequent_tokens` themselves."""
     frequent_tokens: int = 1 << 18
-    """At most this many counts are sent to every task. All others are looked up by a join."""
+    """At most this many tokens are sent to every task. All others are looked up by a join."""
     warm_up_steps: int = 4
     """The first pass over the texts re-estimates the model this often, after a share each."""
     passes: int = 2
@@ -53,55 +66,101 @@ class Training(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """The end and the frequent words by rank. Ranks from `rare` on share the symbol `rare`."""
+    """The end and the frequent words by rank. Ranks from `rare` on share the symbol `rare`.
+
+    The symbols after it belong to the `tail_words`, which are emitted but not listed here.
+    """
 
     tokens: pa.Array
     counts: np.ndarray
     rare: int
     train_tokens: int
     distinct_tokens: int
-
-    @property
-    def symbol_type(self) -> np.dtype:
-        """The narrowest integer in which every symbol can be stored."""
-        return np.min_scalar_type(self.rare).newbyteorder("<")
+    tail_words: int
+    tail_tokens: int
 
     def symbol_weights(self) -> np.ndarray:
-        """The smoothed count of each symbol. That of the last includes all unseen words."""
-        own = self.counts[: self.rare] + SMOOTHING
-        rare_words = self.distinct_tokens - np.count_nonzero(self.counts[: self.rare])
-        rare_count = self.train_tokens - self.counts[: self.rare].sum()
-        return np.append(own, rare_count + SMOOTHING * (rare_words + 1))
+        """The smoothed count of each symbol up to `rare`, which includes all unseen words."""
+        own = self.counts[: self.rare]
+        rare_words = self.distinct_tokens - np.count_nonzero(own) - self.tail_words
+        rare_count = self.train_tokens - own.sum() - self.tail_tokens
+        return np.append(own + SMOOTHING, rare_count + SMOOTHING * (rare_words + 1))
 
 
 class LanguageModel(NamedTuple):
     chain: Chain
+    """Once trained, it shows the emissions of the symbols up to `vocabulary.rare`."""
     vocabulary: Vocabulary
     token_counts: DataFrame
-    """Every `token` of the training texts with its `count`. It grows with the corpus."""
+    """Every `token` of the training texts with its `count` and, in the tail, its `symbol`."""
+    state_counts: DataFrame
+    """How often each state is expected to have emitted each symbol, as `count_shards`."""
+    state_totals: np.ndarray
+
+
+class _Blocks(NamedTuple):
+    """Texts in blocks. A token's id is its rank or, if it has none, a number within its block."""
+
+    texts: DataFrame
+    """The `block`, `share`, `doc_id` and `packed` ids of each text."""
+    words: DataFrame
+    """Per `block` and `shard`, the `ids`, `occurrences` and `symbols` of its known tokens."""
+
+
+class _Block(NamedTuple):
+    """A block in a task. Its `chain` emits the token with id `i` by the row `row_of[i]`."""
+
+    doc_ids: pa.ChunkedArray
+    texts: list[np.ndarray]
+    """The ids of each text."""
+    occurrences: np.ndarray
+    """By id, the count in the training texts."""
+    row_of: np.ndarray
+    chain: Chain
+    symbols: np.ndarray
+    """By row, the symbol in the whole model."""
+
+    def sequences(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that emit all texts, and the bounds between the texts."""
+        bounds = np.cumsum([0, *map(len, self.texts)])
+        rows = np.empty(bounds[-1], self.row_of.dtype)
+        for ids, (start, end) in zip(self.texts, pairwise(bounds)):
+            rows[start:end] = self.row_of.take(ids)
+        return rows, bounds
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count all tokens of every `text`, and train the states on all of them by Baum-Welch.
 
-    A null text counts as empty, and repeated rows count as often as they occur. Every task sums
-    the expected counts of its texts, Spark adds these up, and only the totals are collected. The
-    texts are read twice, to count and to encode them; the passes read just their symbols.
+    A null text counts as empty, and repeated rows count as often as they occur. Every block sums
+    the expected counts of its texts, and Spark adds these up into the next table. The texts are
+    read twice, to count and to encode them; the passes read just their ids.
     """
-    texts = docs.select(utf8_bytes(F.col("text")).alias("text"))
-    token_counts = _count_tokens(texts)
-    vocabulary = _vocabulary(token_counts, training)
-    unigrams = _normalised(vocabulary.symbol_weights(), 0)
-
-    share = F.pmod(F.xxhash64("text"), F.lit(max(training.warm_up_steps, 1)))
-    encoded = texts.select(share.alias("share"), _symbols(vocabulary).alias("symbols"))
-    chain = _initial_chain(unigrams, training)
-    with scratch_scope(docs.sparkSession):
-        encoded = materialize(encoded, "symbols")
-        warm_up = [encoded.where(F.col("share") == step) for step in range(training.warm_up_steps)]
-        for part in warm_up + training.passes * [encoded]:
-            chain = _reestimated(_expected_counts(part, chain, vocabulary.symbol_type), unigrams)
-    return LanguageModel(chain, vocabulary, token_counts)
+    spark = docs.sparkSession
+    texts = docs.select(F.lit(0).alias("doc_id"), utf8_bytes(F.col("text")).alias("text"))
+    with _short_lived_shuffles(spark):
+        vocabulary, token_counts = _vocabulary(_count_tokens(texts), training)
+        shares = max(training.warm_up_steps, 1)
+        tasks = max(vocabulary.train_tokens // (shares * _BLOCK_TOKENS) + 1, _MIN_TASKS)
+        part = F.pmod(F.xxhash64("text"), F.lit(shares)) + F.spark_partition_id() % tasks * shares
+        texts = texts.withColumn("part", part.cast("int")).repartitionById(shares * tasks, "part")
+
+        store = _table_writer(spark, training.states)
+        with scratch_scope(spark):
+            tail = token_counts.where(F.isnotnull("symbol"))
+            blocks = _in_blocks(texts, vocabulary, tail, shares)
+            steps = [
+                _Blocks(*(rows.where(F.col("share") == step) for rows in blocks))
+                for step in range(training.warm_up_steps)
+            ]
+            steps += training.passes * [blocks]
+            model = _initial_model(vocabulary, token_counts, training, store)
+            for some_blocks in steps:
+                model = _estimated(model, store(_expected_counts(some_blocks, model)))
+
+    _, counts = count_shards.head(model.state_counts, vocabulary.rare + 1, training.states)
+    emits = _smoothing(model)(counts, vocabulary.symbol_weights())
+    return model._replace(chain=model.chain._replace(emits=emits))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -112,29 +171,43 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `n_known` of the `n_tokens` were seen in training. A null or empty text is just its end token.
     Repeated rows are each scored.
     """
-    partial = docs.select("doc_id", _partial_scores(model).alias("part")).select("doc_id", "part.*")
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
-
-    # The frequent words were settled in the tasks, so this join has no hot key.
-    unlisted = partial.select("row", F.explode("unlisted").alias("token"))
-    looked_up = unlisted.join(model.token_counts, "token", "left").groupBy("row")
-    looked_up = looked_up.agg(
-        F.count("count").alias("also_known"),
-        F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("log_counts"),
-    )
-    score = F.col("score") + F.col("log_counts")
-    return (
-        partial.join(looked_up, "row", "left")
-        .fillna(0, ["also_known", "log_counts"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.col("also_known")).alias("n_known"),
-            (F.col("base_score") + F.col("log_counts")).alias("base_score"),
-            score.alias("score"),
-            F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
-        )
-    )
+    vocabulary = model.vocabulary
+    log_total = log10(vocabulary.train_tokens + SMOOTHING * (vocabulary.distinct_tokens + 1))
+    rare, log_rare = vocabulary.rare, log10(vocabulary.symbol_weights()[-1])
+
+    def score(block: _Block) -> pa.Table:
+        def per_text(by_id: np.ndarray) -> np.ndarray:
+            return np.array([by_id.take(ids).sum() for ids in block.texts])
+
+        log_counts = np.log10(block.occurrences + SMOOTHING)
+        share_of_symbol = np.where(block.symbols[block.row_of] == rare, log_counts - log_rare, 0)
+        likelihoods = log10_likelihoods(block.chain, *block.sequences())
+        columns = {
+            "doc_id": block.doc_ids,
+            "n_tokens": list(map(len, block.texts)),
+            "n_known": per_text(np.sign(block.occurrences)),
+            "base_score": per_text(log_counts - log_total),
+            "score": likelihoods + per_text(share_of_symbol),
+        }
+        return pa.table(columns)
+
+    texts = docs.select("doc_id", utf8_bytes(F.col("text")).alias("text"))
+    with _short_lived_shuffles(docs.sparkSession):
+        blocks = _in_blocks(texts, vocabulary, model.token_counts)
+    layout = f"{_id_field(docs)}, n_tokens long, n_known long, base_score double, score double"
+    scored = _map_blocks(blocks, model, score, layout)
+    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For steps that store their results, so that Spark need not keep the shuffles behind them."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -167,17 +240,28 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return materialize(partial.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
 
 
-def _vocabulary(token_counts: DataFrame, training: Training) -> Vocabulary:
+def _vocabulary(token_counts: DataFrame, training: Training) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary, and `token_counts` with a `symbol` for each word of the tail."""
     is_end = F.col("token") == _END
     totals = token_counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count"))))
     train_tokens, distinct_tokens, ends = (total or 0 for total in totals.first())
-    frequent = token_counts.where(~is_end & (F.col("count") >= _MIN_FREQUENT_COUNT))
+    is_emitted = ~is_end & (F.col("count") >= _MIN_FREQUENT_COUNT)
+    frequent = token_counts.where(is_emitted)
     frequent = frequent.where(F.col("count") >= _lowest_count(frequent, training.frequent_tokens))
     top = frequent.orderBy(F.desc("count"), "token").limit(training.frequent_tokens - 1).toArrow()
     tokens = pa.concat_arrays([pa.array([_END]), *top["token"].cast(pa.string()).chunks])
     counts = np.append(ends, top["count"].to_numpy())
-    rare = min(training.symbols, len(tokens))
-    return Vocabulary(tokens, counts, rare, train_tokens, distinct_tokens)
+    rare = min(training.symbols or len(tokens), len(tokens))
+
+    is_tail = is_emitted & F.lit(training.symbols is None)
+    if len(top):
+        count, last_count = F.col("count"), int(counts[-1])
+        sorts_later = F.col("token").cast("binary") > F.lit(tokens[-1].as_buffer().to_pybytes())
+        is_tail &= (count < last_count) | (count == last_count) & sorts_later
+    tail = number_rows(token_counts.where(is_tail), ["token"], "symbol", after=rare)
+    tail_sizes = (total or 0 for total in tail.agg(F.count("*"), F.sum("count")).first())
+    vocabulary = Vocabulary(tokens, counts, rare, train_tokens, distinct_tokens, *tail_sizes)
+    return vocabulary, tail.unionByName(token_counts.where(~is_tail), allowMissingColumns=True)
 
 
 def _lowest_count(token_counts: DataFrame, wanted: int) -> int:
@@ -190,84 +274,189 @@ def _lowest_count(token_counts: DataFrame, wanted: int) -> int:
     return 0
 
 
-def _initial_chain(unigrams: np.ndarray, training: Training) -> Chain:
+def _initial_model(
+    vocabulary: Vocabulary, token_counts: DataFrame, training: Training, store: Callable
+) -> LanguageModel:
     """States that differ at random and tend to last, so each soon finds a kind of text."""
     uniform = np.full(training.states, 1 / training.states)
     moves = _INITIAL_STAY * np.eye(training.states) + (1 - _INITIAL_STAY) * uniform
-    noise = np.random.default_rng(training.seed).exponential(size=(len(unigrams), training.states))
-    return Chain(uniform, moves, _normalised(unigrams[:, np.newaxis] * noise, 0))
+    weights = vocabulary.symbol_weights()
+    noise = np.random.default_rng(training.seed).exponential(size=(len(weights), training.states))
+    counts = _normalised(weights[:, np.newaxis] * noise, 0) * weights.sum()
+    totals = counts.sum(axis=0)
+    partials = count_shards.partial(totals[np.newaxis], np.arange(len(counts)), counts)
+    state_counts = store(token_counts.sparkSession.createDataFrame(partials))
+    chain = Chain(uniform, moves, np.empty((0, training.states)))
+    return LanguageModel(chain, vocabulary, token_counts, state_counts, totals)
+
+
+def _estimated(model: LanguageModel, state_counts: DataFrame) -> LanguageModel:
+    """The model that a table of expected counts suggests."""
+    states = len(model.chain.start)
+    (emitted, start, *moves), _ = count_shards.head(state_counts, 0, states)
+    chain = model.chain._replace(
+        start=_normalised(start + SMOOTHING, 0),
+        moves=_normalised(np.array(moves[:states]) + SMOOTHING, 1),
+    )
+    return model._replace(chain=chain, state_counts=state_counts, state_totals=emitted)
 
 
-def _reestimated(counts: Chain, unigrams: np.ndarray) -> Chain:
-    """The probabilities that expected counts suggest, with emissions drawn towards `unigrams`."""
-    return Chain(
-        _normalised(counts.start + SMOOTHING, 0),
-        _normalised(counts.moves + SMOOTHING, 1),
-        _normalised(counts.emits + SMOOTHING * len(unigrams) * unigrams[:, np.newaxis], 0),
-    )
+def _table_writer(spark: SparkSession, states: int) -> Callable[[DataFrame], DataFrame]:
+    """What adds partial counts up and stores them. Two scratch folders hold the last two tables."""
+    folders = cycle([scratch_path(spark, "state-counts") for _ in range(2)])
 
+    def store(partials: DataFrame) -> DataFrame:
+        table, folder = count_shards.summed(partials, states), next(folders)
+        table.write.mode("overwrite").parquet(folder)
+        return spark.read.schema(table.schema).parquet(folder)
 
-def _symbols(vocabulary: Vocabulary) -> Column:
-    """The symbols of `text`, packed into bytes."""
-    emitted = vocabulary.tokens.take(np.arange(vocabulary.rare))
-    symbol_type = vocabulary.symbol_type
+    return store
 
-    def encode(texts: pa.Array) -> list[bytes]:
-        symbols, bounds = _ranks(emitted, *_split(texts))
-        symbols = symbols.astype(symbol_type)
-        return [symbols[start:end].tobytes() for start, end in pairwise(bounds)]
 
-    return map_text_arrays(F.col("text"), encode, "binary", _PORTION_BYTES)
+def _smoothing(model: LanguageModel) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """What turns symbols' counts into their emissions, in place and drawn towards their weights."""
+    words = model.vocabulary
+    all_weights = words.symbol_weights().sum() + words.tail_tokens + SMOOTHING * words.tail_words
+    imagined = SMOOTHING * (words.rare + 1 + words.tail_words)
+    pull, totals = imagined / all_weights, model.state_totals + imagined
 
+    def emissions(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        counts += pull * weights[:, np.newaxis]
+        counts /= totals
+        return counts
 
-def _expected_counts(encoded: DataFrame, chain: Chain, symbol_type: np.dtype) -> Chain:
-    """The three tables of counts travel stacked, as rows with one column per state."""
-    states = [f"state_{number}" for number in range(len(chain.start))]
+    return emissions
+
+
+def _expected_counts(blocks: _Blocks, model: LanguageModel) -> DataFrame:
+    """Each block's part of the next table. Its totals are the emissions, starts and moves."""
+
+    def count(block: _Block) -> pa.Table:
+        # Emissions are added up state by state, so each state's should lie together.
+        counts = Chain(*(np.zeros(table.shape, order="F") for table in block.chain))
+        add_expected_counts(counts, block.chain, *block.sequences())
+        totals = np.vstack([counts.emits.sum(axis=0), counts.start, counts.moves])
+        return count_shards.partial(totals, block.symbols, counts.emits)
+
+    return _map_blocks(blocks, model, count, count_shards.PARTIAL_LAYOUT)
+
+
+def _id_field(docs: DataFrame) -> str:
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+
+
+def _in_blocks(
+    texts: DataFrame, vocabulary: Vocabulary, known: DataFrame, shares: int = 1
+) -> _Blocks:
+    """Encode each partition as blocks of one share, and look their unlisted words up in `known`."""
+    listed, rare = vocabulary.tokens, vocabulary.rare
+    layout = (
+        f"block long, {_id_field(texts)}, packed binary, token string, id int, "
+        "shard long, ids array<int>, occurrences array<long>, symbols array<long>"
+    )
+    schema = to_arrow_schema(DataType.fromDDL(layout))
+
+    def runs_of_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        run, size = [], 0
+        for batch in batches:
+            for rows in portions(batch["text"], _PORTION_BYTES):
+                words, bounds = _split(batch["text"][rows])
+                ranks, bounds = _ranks(listed, words, bounds)
+                unlisted = words.filter(ranks[ranks > 0] == len(listed))
+                # A slice would keep the texts of its batch in memory.
+                run.append((pa.concat_arrays([batch["doc_id"][rows]]), ranks, bounds, unlisted))
+                size += len(ranks)
+                if size >= _BLOCK_TOKENS:
+                    yield run
+                    run, size = [], 0
+        if run:
+            yield run
+
+    def encode(block: int, run: list[tuple]) -> Iterator[pa.RecordBatch]:
+        def rows(size: int, **filled: Sequence) -> pa.RecordBatch:
+            nulls = {field.name: pa.nulls(size, field.type) for field in schema}
+            return pa.record_batch(nulls | filled | {"block": np.full(size, block)}, schema=schema)
+
+        # The id after the listed tokens stands for the shared symbol.
+        words = pa.concat_arrays([unlisted for *_, unlisted in run]).dictionary_encode()
+        word_ids = len(listed) + 1 + np.arange(len(words.dictionary), dtype=np.int32)
+        yield rows(len(word_ids), token=words.dictionary, id=word_ids)
+        [(shard, _)] = count_shards.by_shard(np.array([rare]))
+        yield rows(1, shard=[shard], ids=[[len(listed)]], occurrences=[[0]], symbols=[[rare]])
+
+        own_ids, is_used = word_ids[words.indices.to_numpy()], np.zeros(len(listed) + 1, bool)
+        for doc_ids, ranks, bounds, unlisted in run:
+            is_used[ranks] = True
+            ids = ranks.astype("<i4")
+            ids[ranks == len(listed)], own_ids = np.split(own_ids, [len(unlisted)])
+            packed = [ids[start:end].tobytes() for start, end in pairwise(bounds)]
+            yield rows(len(packed), doc_id=doc_ids, packed=packed)
+
+        used = np.flatnonzero(is_used[:-1])
+        emitted, shared = used[used < rare], used[used >= rare]
+        yield rows(1, ids=[shared], occurrences=[vocabulary.counts[shared]])
+        for shard, some in count_shards.by_shard(emitted):
+            ids, counts = emitted[some], vocabulary.counts[emitted[some]]
+            yield rows(1, shard=[shard], ids=[ids], occurrences=[counts], symbols=[ids])
+
+    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_block = TaskContext.get().partitionId() << 32
+        for block, run in enumerate(runs_of_portions(batches), first_block):
+            yield from encode(block, run)
+
+    encoded = texts.mapInArrow(encode_partition, layout)
+    encoded = encoded.withColumn("share", F.spark_partition_id() % shares)
+    # Most ids are small numbers, of which the default codec makes little use.
+    path = scratch_path(texts.sparkSession, "blocks")
+    encoded.write.parquet(path, compression="zstd")
+    encoded = texts.sparkSession.read.schema(encoded.schema).parquet(path)
+    fields = {"ids": "id", "occurrences": "count", "symbols": "symbol"}
+    words = (
+        encoded.join(known, "token")
+        .groupBy("share", "block", count_shards.shard_of(F.col("symbol")).alias("shard"))
+        .agg(F.collect_list(F.struct(*fields.values())).alias("words"))
+        .withColumns({name: F.col("words")[field] for name, field in fields.items()})
+        .drop("words")
+    )
+    words = materialize(words, "block-words")
+    return _Blocks(
+        encoded.where(F.isnotnull("packed")).select("share", "block", "doc_id", "packed"),
+        words.union(encoded.where(F.isnotnull("ids")).select(*words.columns)),
+    )
 
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Chain(*map(np.zeros_like, chain))
-        for packed in _in_portions(batches, "symbols", _SYMBOL_PORTION_BYTES):
-            symbols = np.frombuffer(b"".join(packed.to_pylist()), symbol_type)
-            ends = np.cumsum(pc.binary_length(packed).to_numpy()) // symbol_type.itemsize
-            add_expected_counts(counts, chain, symbols, np.append(0, ends))
-        stacked = np.vstack(counts)
-        used = np.flatnonzero(stacked.any(axis=1))
-        yield pa.record_batch([used, *stacked[used].T], ["row", *states])
-
-    layout = ", ".join(["row long", *(f"{state} double" for state in states)])
-    partial = encoded.select("symbols").mapInArrow(count_partition, layout)
-    totals = partial.groupBy("row").sum(*states).toArrow()
-    stacked = np.zeros_like(np.vstack(chain))
-    stacked[totals["row"].to_numpy()] = np.column_stack(totals.columns[1:])
-    return Chain(stacked[0], stacked[1 : len(states) + 1], stacked[len(states) + 1 :])
-
-
-def _partial_scores(model: LanguageModel) -> Column:
-    """The scores of `text` but for the log counts of its `unlisted` words."""
-    chain, vocabulary, _ = model
-    log_counts = np.append(np.log10(vocabulary.counts + SMOOTHING), 0)
-    log_total = log10(vocabulary.train_tokens + SMOOTHING * (vocabulary.distinct_tokens + 1))
-    share_of_symbol = log_counts - log10(vocabulary.symbol_weights()[-1])
-    share_of_symbol[: vocabulary.rare] = 0
-    is_known = np.append(vocabulary.counts > 0, False).astype(np.int64)
-
-    def score(texts: pa.Array) -> pa.Array:
-        words, word_bounds = _split(texts)
-        ranks, bounds = _ranks(vocabulary.tokens, words, word_bounds)
-        likelihoods = log10_likelihoods(chain, np.minimum(ranks, vocabulary.rare), bounds)
-        unlisted = np.flatnonzero(ranks[ranks > 0] == len(vocabulary.tokens))
-        unlisted_bounds = np.searchsorted(unlisted, word_bounds)
-        columns = {
-            "n_tokens": np.diff(bounds),
-            "n_known": np.add.reduceat(is_known[ranks], bounds[:-1]),
-            "base_score": np.add.reduceat(log_counts[ranks] - log_total, bounds[:-1]),
-            "score": likelihoods + np.add.reduceat(share_of_symbol[ranks], bounds[:-1]),
-            "unlisted": pa.ListArray.from_arrays(unlisted_bounds, words.take(unlisted)),
-        }
-        return pa.record_batch(columns).to_struct_array()
 
-    layout = "n_tokens long, n_known long, base_score double, score double, unlisted array<string>"
-    return map_text_arrays(F.col("text"), score, layout, _PORTION_BYTES)
+def _map_blocks(
+    blocks: _Blocks, model: LanguageModel, compute: Callable[[_Block], pa.Table], layout: str
+) -> DataFrame:
+    """The rows that `compute` gives for each block, with the part of the model for its words."""
+    start, moves, _ = model.chain
+    states, emissions = len(start), _smoothing(model)
+    rare, rare_weight = model.vocabulary.rare, model.vocabulary.symbol_weights()[-1]
+
+    def flat(lists: pa.ChunkedArray) -> np.ndarray:
+        return lists.combine_chunks().flatten().to_numpy()
+
+    def assembled(texts: pa.Table, words: pa.Table) -> _Block:
+        # A worker would otherwise keep the memory in which it has split texts before.
+        pa.default_memory_pool().release_unused()
+        ids = [np.frombuffer(text.as_buffer(), "<i4") for text in texts["packed"]]
+        known_ids = flat(words["ids"])
+        occurrences = np.zeros(max(some.max() for some in [known_ids, *ids]) + 1, np.int64)
+        occurrences[known_ids] = flat(words["occurrences"])
+
+        emitted = words.drop_null()
+        emitted_ids, symbols = flat(emitted["ids"]), flat(emitted["symbols"])
+        row_of = np.full(len(occurrences), np.argmax(symbols == rare), np.int32)
+        row_of[emitted_ids] = np.arange(len(symbols))
+        weights = np.where(symbols == rare, rare_weight, occurrences[emitted_ids] + SMOOTHING)
+        chain = Chain(start, moves, emissions(count_shards.counts_in(emitted, states), weights))
+        return _Block(texts["doc_id"], ids, occurrences, row_of, chain, symbols)
+
+    has_symbols = F.isnotnull("shard")
+    words = count_shards.with_counts(blocks.words.where(has_symbols), model.state_counts, states)
+    words = words.unionByName(blocks.words.where(~has_symbols), allowMissingColumns=True)
+    together = blocks.texts.groupBy("block").cogroup(words.groupBy("block"))
+    return together.applyInArrow(lambda texts, words: compute(assembled(texts, words)), layout)
 
 
 def _normalised(weights: np.ndarray, axis: int) -> np.ndarray:

@@ -40,18 +40,23 @@ def add_expected_counts(
 ) -> None:
     """Add how often, under `model`, the sequences start in, move between and emit from states."""
     for sweep in _sweeps(symbols, bounds):
-        belief, _ = _forward(model, sweep)
-        flow = np.zeros_like(model.moves)
-        # Going backwards turns "given the symbols so far" into "given the whole sequence".
-        for end, middle, start in zip(sweep.steps[::-1], sweep.steps[-2::-1], sweep.steps[-3::-1]):
-            earlier = belief[start : start + end - middle]
-            correction = belief[middle:end] / earlier.dot(model.moves)
-            flow += earlier.T.dot(correction)
-            earlier *= correction.dot(model.moves.T)
-        counts.start[:] += belief[: sweep.steps[1]].sum(axis=0)
-        counts.moves[:] += flow * model.moves
-        for state, weights in enumerate(belief.T):
-            counts.emits[:, state] += np.bincount(sweep.symbols, weights, len(counts.emits))
+        _add_sweep(counts, model, sweep)
+
+
+def _add_sweep(counts: Chain, model: Chain, sweep: _Sweep) -> None:
+    """Apart from the loop, so that one sweep's probabilities are freed before the next begins."""
+    belief, _ = _forward(model, sweep)
+    flow = np.zeros_like(model.moves)
+    # Going backwards turns "given the symbols so far" into "given the whole sequence".
+    for end, middle, start in zip(sweep.steps[::-1], sweep.steps[-2::-1], sweep.steps[-3::-1]):
+        earlier = belief[start : start + end - middle]
+        correction = belief[middle:end] / earlier.dot(model.moves)
+        flow += earlier.T.dot(correction)
+        earlier *= correction.dot(model.moves.T)
+    counts.start[:] += belief[: sweep.steps[1]].sum(axis=0)
+    counts.moves[:] += flow * model.moves
+    for state, weights in enumerate(belief.T):
+        counts.emits[:, state] += np.bincount(sweep.symbols, weights, len(counts.emits))
 
 
 def _forward(model: Chain, sweep: _Sweep) -> tuple[np.ndarray, np.ndarray]:

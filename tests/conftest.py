@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             # Thousands of small queries go faster if they share compiled code and leave no history.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.retainedExecutions": "50",
+            # `measured` looks up every stage of a block, and Spark forgets skipped ones first.
+            "spark.ui.retainedStages": "100000",
         }
     )
     yield session

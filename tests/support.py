@@ -144,7 +144,10 @@ def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block ends, its number of Spark `jobs` and the `rows` that they read from files."""
+    """Once the block ends, its number of Spark `jobs` and the `rows` that they read from files.
+
+    Also their `tasks`, and the bytes that they `shuffled` and that they have `written` to files.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     status = context._jsc.sc().statusStore()
     context.addJobTag(group)
@@ -155,9 +158,14 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = list(context._jsc.sc().statusTracker().getJobIdsForTag(group))
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
-    totals.update(
-        jobs=len(jobs), rows=sum(status.lastStageAttempt(s).inputRecords() for s in stages)
-    )
+    totals.update(jobs=len(jobs))
+    for stage in map(status.lastStageAttempt, stages):
+        totals.update(
+            rows=stage.inputRecords(),
+            tasks=stage.numCompleteTasks(),
+            shuffled=stage.shuffleWriteBytes(),
+            written=stage.outputBytes(),
+        )
 
 
 def database_on(folder: Path | str) -> duckdb.DuckDBPyConnection:

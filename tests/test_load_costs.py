@@ -31,6 +31,22 @@ def lines(spread_out, monkeypatch):
     return spread_out.range(LINES, numPartitions=2).withColumns(fixed | varying).drop("id")
 
 
+def test_a_lenient_load_moves_few_bytes_per_line(spark, lines, warehouse_path):
+    with measured(spark) as cost:
+        outcomes = rows_of(lenient.load_leniently(lines, warehouse_path), "staged", "inserted")
+    assert outcomes == [(LINES // 2, LINES // 2)] * 2
+    assert cost["shuffled"] + cost["written"] < 700 * LINES
+
+
+def test_keys_of_any_form_stay_apart_and_are_numbered_in_their_order(spark):
+    digest = "61" * 32
+    keys = ["", "61", "a" * 32, "ab" * 32, "AB" * 32, "ff" * 32, f"{digest}\n", "é"]
+    offered = table_of(spark, STAGING, map(staged, [*keys, digest]))
+    stored = table_of(spark, FACTS, [fact(1, source_admission_id=digest)])
+    ids = facts.new_admission_ids(offered.withColumn("batch_id", F.lit(1)), stored, 1)
+    assert rows_of(ids, FACTS.id, STAGING.id) == list(enumerate(sorted(keys), start=2))
+
+
 def test_small_files_share_tasks_and_commits(spark, tmp_path, warehouse_path, monkeypatch):
     monkeypatch.setattr(strict, "UPLOADS_PER_COMMIT", 200)
     (tmp_path / "inbox").mkdir()

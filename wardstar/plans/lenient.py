@@ -1,15 +1,19 @@
 """The lenient load: no batch fails. Incomplete lines are kept, and bad rows go to quarantine."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardstar.feed.cleaning import clean_fields, merge_lines
+from wardstar.feed.cleaning import clean_fields, materialize_merged, merge_lines
 from wardstar.feed.widths import is_too_wide, may_be_too_wide, too_wide_fields
+from wardstar.functions.keys import admission_key_text
 from wardstar.operators.filters import filter_in_place
-from wardstar.operators.joins import repeated_keys
-from wardstar.schemas import ID, RAW, STAGING, TEXT, Table, struct_of
+from wardstar.operators.joins import broadcast_if_small, repeated_keys
+from wardstar.schemas import ID, LOADED_ROWS, RAW, STAGING, TEXT, Table, struct_of
 from wardstar.sources.scratch import materialize
+from wardstar.sources.tables import COMPACT
 from wardstar.warehouse.loading import write_together
 from wardstar.warehouse.tables import create_warehouse
 
@@ -20,6 +24,10 @@ QUARANTINED_ROWS = Table(
     "quarantined_rows", StructType([*STAGING.schema, *struct_of(batch_id=ID, reason=TEXT)])
 )
 
+_KEY_IN_BATCH = ["batch_id", "source_admission_id"]
+# A business key takes as much room in a broadcast as this many numeric keys.
+_KEYS_PER_CONFLICT = 8
+
 
 def load_leniently(lines: DataFrame, warehouse_path: str) -> DataFrame:
     """Load a table of raw lines in the order of their `batch_id`, and report on each batch.
@@ -28,35 +36,50 @@ def load_leniently(lines: DataFrame, warehouse_path: str) -> DataFrame:
     business key within their batch all go to `QUARANTINED_ROWS`. Both are committed with the load.
     """
     warehouse = create_warehouse(lines.sparkSession, warehouse_path)
-    rows = _rows_with_reasons(lines)
-    reason = F.col("reason")
-    staged = rows.where(reason.isNull()).select("batch_id", *STAGING.columns)
+    cleaned = clean_fields(lines).withColumn("is_wide", is_too_wide())
+    merged = merge_lines(cleaned, ["batch_id", "is_wide"], F.count("*").alias("lines"))
+    merged = materialize_merged(merged)
+    fitting = merged.where(~F.col("is_wide")).select("batch_id", *STAGING.columns)
+    conflicts = _conflicts(fitting).withColumn("reason", F.lit("key_conflict"))
+
+    keys = conflicts.select(*_KEY_IN_BATCH)
+    keys = broadcast_if_small(keys, keys.count() * _KEYS_PER_CONFLICT)
+    staged = fitting.join(keys, _KEY_IN_BATCH, "left_anti")
     load = write_together(warehouse, staged, own_keys=True)
     load.write(QUARANTINED_LINES, _wide(lines))
-    load.write(QUARANTINED_ROWS, rows.where(reason == "key_conflict").to(QUARANTINED_ROWS.schema))
+    load.write(QUARANTINED_ROWS, conflicts.to(QUARANTINED_ROWS.schema))
     load.commit()
 
-    batches = rows.groupBy("batch_id").agg(
+    is_dated = F.isnotnull("date_of_admission").alias("is_dated")
+    counted = [
+        merged.select("batch_id", "is_wide", "lines"),
+        conflicts.select("batch_id", "reason"),
+        load.added(LOADED_ROWS).select("batch_id", is_dated),
+    ]
+    counted = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted)
+    batches = counted.groupBy("batch_id").agg(
         F.sum("lines").alias("lines_read"),
-        F.sum(F.when(reason == "too_wide", F.col("lines")).otherwise(0)).alias("wide_lines"),
-        F.count_if(reason == "key_conflict").alias("conflict_rows"),
-        F.count_if(reason.isNull()).alias("staged"),
-        F.count_if(reason.isNull() & F.isnull("date_of_admission")).alias("undated"),
+        F.sum(F.when(F.col("is_wide"), F.col("lines")).otherwise(0)).alias("wide_lines"),
+        F.count("reason").alias("conflict_rows"),
+        F.count("is_dated").alias("staged"),
+        F.count_if(~F.col("is_dated")).alias("undated"),
     )
     skipped = F.col("staged") - F.col("undated") - F.col("inserted")
     return load.with_counts(batches).withColumn("skipped", skipped)
 
 
-def _rows_with_reasons(lines: DataFrame) -> DataFrame:
-    """The merged rows of each batch, with the `reason` why a row isn't staged, if there is one."""
-    cleaned = clean_fields(lines).withColumn("is_wide", is_too_wide())
-    merged = merge_lines(cleaned, ["batch_id", "is_wide"], F.count("*").alias("lines"))
-    merged = materialize(merged, "merged-lines")
-    keys = ["batch_id", "source_admission_id"]
-    repeated = repeated_keys(merged.where(~F.col("is_wide")), keys)
-    return merged.join(repeated.withColumn("repeats", F.lit(True)), keys, "left").withColumn(
-        "reason", F.when(F.col("is_wide"), "too_wide").when(F.col("repeats"), "key_conflict")
-    )
+def _conflicts(rows: DataFrame) -> DataFrame:
+    """The rows that share a business key within their batch.
+
+    Of most rows only a short hash is shuffled. Keys are compared where such a hash repeats.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64("batch_id", admission_key_text()))
+    hashes = repeated_keys(hashed, ["hash"])
+    suspects = hashed.join(broadcast_if_small(hashes, hashes.count()), "hash", "left_semi")
+    suspects = materialize(suspects.drop("hash"), "suspect-rows", COMPACT)
+    repeated = repeated_keys(suspects, _KEY_IN_BATCH)
+    conflicts = suspects.join(repeated, _KEY_IN_BATCH, "left_semi")
+    return materialize(conflicts, "conflicting-rows", COMPACT)
 
 
 def _wide(lines: DataFrame) -> DataFrame:

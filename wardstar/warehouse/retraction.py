@@ -12,6 +12,7 @@ from wardstar.schemas import (
     ID,
     INSURERS,
     LOADED_ROWS,
+    NAMED_DIMENSIONS,
     PATIENT_FIELDS,
     PATIENT_HISTORY,
     PATIENT_UPDATES,
@@ -106,7 +107,8 @@ def _members_without(warehouse: Warehouse, batch_id: int, remaining: DataFrame)
         .withColumn("batch_id", F.when(is_inherited, F.col("batch_id")).otherwise(F.col("origin")))
     )
     rows = materialize(rows, "remaining-members")
-    return Members(rows, {}, rows.where(F.col("table_name") != PATIENTS.name).count(), 0)
+    counts = dict(rows.groupBy("table_name").count().collect())
+    return Members(rows, {}, {d: counts.get(d.name, 0) for d in NAMED_DIMENSIONS}, 0)
 
 
 def _inherited_facts(

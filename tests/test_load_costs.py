@@ -47,6 +47,15 @@ def test_keys_of_any_form_stay_apart_and_are_numbered_in_their_order(spark):
     assert rows_of(ids, FACTS.id, STAGING.id) == list(enumerate(sorted(keys), start=2))
 
 
+def test_a_large_file_is_cut_into_chunks_without_shuffling_its_text(spark, tmp_path):
+    text = csv_text(cells(room_number=str(number)) for number in range(2 * LINES))
+    (tmp_path / "ward.csv").write_text(text)
+    with measured(spark) as cost:
+        chunks = rows_of(read_in_chunks(spark, [str(tmp_path / "ward.csv")]), "chunk", "text")
+    assert [line for _, chunk in chunks for line in chunk.splitlines()[1:]] == text.splitlines()[1:]
+    assert len(chunks) > 1 and cost["shuffled"] < 10_000
+
+
 def test_small_files_share_tasks_and_commits(spark, tmp_path, warehouse_path, monkeypatch):
     monkeypatch.setattr(strict, "UPLOADS_PER_COMMIT", 200)
     (tmp_path / "inbox").mkdir()

@@ -47,6 +47,15 @@ def test_keys_of_any_form_stay_apart_and_are_numbered_in_their_order(spark):
     assert rows_of(ids, FACTS.id, STAGING.id) == list(enumerate(sorted(keys), start=2))
 
 
+def test_a_retraction_shuffles_few_bytes_per_line(spread_out, lines, warehouse_path):
+    strict.load_feed(lines, warehouse_path)
+    with measured(spread_out) as cost:
+        assert retraction.retract_batch(spread_out, warehouse_path, 1)
+    remaining = Warehouse(spread_out, warehouse_path).read(FACTS)
+    assert values_of(remaining, "batch_id") == [2] * (LINES // 2)
+    assert cost["shuffled"] < 150 * LINES
+
+
 def test_a_large_file_is_cut_into_chunks_without_shuffling_its_text(spark, tmp_path):
     text = csv_text(cells(room_number=str(number)) for number in range(2 * LINES))
     (tmp_path / "ward.csv").write_text(text)

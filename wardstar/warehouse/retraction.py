@@ -5,7 +5,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.keys import identifies_patient, match_key
+from wardstar.functions.keys import identifies_patient, is_digest, match_key
+from wardstar.operators.joins import broadcast_if_small, narrowed
 from wardstar.schemas import (
     DIMENSIONS,
     FACTS,
@@ -22,9 +23,9 @@ from wardstar.schemas import (
     Table,
 )
 from wardstar.session import run_together
-from wardstar.sources.scratch import materialize, scratch_scope
+from wardstar.sources.scratch import materialize, materialize_counted, scratch_scope
 from wardstar.sources.store import Content
-from wardstar.warehouse.facts import new_facts
+from wardstar.warehouse.facts import new_facts, with_packed_key, with_unpacked_key
 from wardstar.warehouse.members import (
     Members,
     as_patient_updates,
@@ -33,7 +34,7 @@ from wardstar.warehouse.members import (
     stored_key,
     gather_members,
 )
-from wardstar.warehouse.tables import Warehouse
+from wardstar.warehouse.tables import FACT_ORDER, Warehouse
 
 _KEY = "source_admission_id"
 
@@ -83,6 +84,9 @@ def fates(before: Warehouse, after: Warehouse, batch_id: int | None) -> DataFram
         now = after.read(table).where(F.isnotnull("batch_id"))
         shown = [F.col("batch_id").alias("heir_batch_id"), F.col(key).alias("stored_key")]
         if table is FACTS:
+            # Facts are numbered batch by batch, so few others lie between the ids of this one.
+            lowest, highest = added.agg(F.min(FACTS.id), F.max(FACTS.id)).first()
+            now = now.where(F.col(FACTS.id).between(F.lit(lowest), F.lit(highest)))
             now = now.join(after.read(INSURERS).select(*INSURERS.columns), INSURERS.id, "left")
             shown += ["discharge_date", "age_at_admission", "medication", "insurance_provider"]
         added = added.toDF("table_name", "key_text", table.id)
@@ -99,8 +103,9 @@ def _members_without(warehouse: Warehouse, batch_id: int, remaining: DataFrame)
     )
     origins = reduce(DataFrame.union, origins).toDF("table_name", "member_id", "origin")
     is_inherited = F.col("origin").eqNullSafe(batch_id)
+    size, digests = remaining.agg(F.count("*"), F.count_if(is_digest(F.col(_KEY)))).first()
     rows = (
-        gather_members(remaining, remaining.count(), stored)
+        gather_members(with_packed_key(remaining) if digests == size else remaining, size, stored)
         .join(origins, ["table_name", "member_id"], "left")
         .where(F.isnotnull("member_id") & (~is_inherited | F.isnotnull("batch_id")))
         .withColumn("is_inherited", is_inherited)
@@ -116,10 +121,13 @@ def _inherited_facts(
 ) -> DataFrame:
     """The withdrawn batch's facts as their heirs would have loaded them."""
     own = warehouse.read(FACTS).where(F.col("batch_id") == batch_id).select(_KEY, FACTS.id)
-    sent_again = remaining.where(F.isnotnull("date_of_admission")).join(own, _KEY)
+    dated = remaining.where(F.isnotnull("date_of_admission"))
+    sent_again = with_packed_key(dated).join(with_packed_key(own), _KEY)
     heirs = sent_again.groupBy(_KEY, FACTS.id).agg(F.min("batch_id").alias("batch_id"))
+    heirs, size = materialize_counted(with_unpacked_key(heirs), "inherited-ids")
+    candidates = narrowed(remaining, F.col(_KEY), heirs.select(_KEY), size)
     # A batch that was loaded twice is recorded twice.
-    return new_facts(remaining, heirs, members).dropDuplicates([FACTS.id])
+    return new_facts(candidates, heirs, members).dropDuplicates([FACTS.id])
 
 
 def _stranded_facts(warehouse: Warehouse, batch_id: int, inherited: DataFrame) -> DataFrame:
@@ -130,13 +138,16 @@ def _stranded_facts(warehouse: Warehouse, batch_id: int, inherited: DataFrame) -
     """
     heirs = as_rows_of(PATIENTS, inherited).select(PATIENTS.id, F.col("batch_id").alias("heir"))
     own = warehouse.read(PATIENTS).where(F.col("batch_id") == batch_id).select(PATIENTS.id)
+    heirs, size = materialize_counted(own.join(heirs, PATIENTS.id, "left"), "heirs")
     return (
         warehouse.read(FACTS)
         .where(F.col("batch_id") != batch_id)
-        .join(materialize(own.join(heirs, PATIENTS.id, "left"), "heirs"), PATIENTS.id)
+        .transform(with_packed_key)
+        .join(broadcast_if_small(heirs, size), PATIENTS.id)
         .where("heir IS NULL OR heir > batch_id")
         .withColumn(PATIENTS.id, F.lit(UNKNOWN_ID).cast(ID))
         .drop("heir")
+        .transform(with_unpacked_key)
     )
 
 
@@ -176,5 +187,10 @@ def _rewritten(
     touched = Content(content.schema, tuple(folder for (folder,) in touched.collect()))
     if not touched.folders:
         return content
-    kept = store.scan(touched).join(replaced, table.id, "left").where(~goes).drop("is_replaced")
-    return content - touched + warehouse.write(table, kept.unionByName(replacements))
+    kept = store.scan(touched).where(~is_withdrawn.eqNullSafe(True))
+    kept = kept.join(replaced, table.id, "left").where(~goes).drop("is_replaced")
+    rows = kept.unionByName(replacements)
+    if table is FACTS:
+        # As in a load, order within each file is enough, and takes no shuffle.
+        rows = rows.sortWithinPartitions(*FACT_ORDER)
+    return content - touched + store.write(table.name, rows)

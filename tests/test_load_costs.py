@@ -38,6 +38,13 @@ def test_a_lenient_load_moves_few_bytes_per_line(spark, lines, warehouse_path):
     assert cost["shuffled"] + cost["written"] < 700 * LINES
 
 
+def test_screening_writes_less_than_the_business_keys_would_take(spark, lines):
+    with measured(spark) as cost:
+        rows, _ = screening.screen(lines)
+    assert rows.select(STAGING.id).distinct().count() == LINES
+    assert cost["written"] < 32 * LINES
+
+
 def test_keys_of_any_form_stay_apart_and_are_numbered_in_their_order(spark):
     digest = "61" * 32
     keys = ["", "61", "a" * 32, "ab" * 32, "AB" * 32, "ff" * 32, f"{digest}\n", "é"]

@@ -45,6 +45,22 @@ def test_screening_writes_less_than_the_business_keys_would_take(spark, lines):
     assert cost["written"] < 32 * LINES
 
 
+@pytest.mark.parametrize("hashes_differ", [True, False])
+def test_many_members_are_found_with_few_bytes_shuffled(
+    spark, lines, warehouse_path, monkeypatch, hashes_differ
+):
+    if not hashes_differ:
+        monkeypatch.setattr(members, "_hashes_differ", lambda _: False)
+    with measured(spark) as cost:
+        strict.load_feed(lines, warehouse_path)
+    star = Warehouse(spark, warehouse_path).star()
+    named = facts.with_members(star[FACTS], star)
+    assert rows_of(named, "room_number", "patient_name", "doctor_name") == sorted(
+        (str(n), f"Ann Lee {n % 500}", f"Ode Ruel {n % 500}") for n in range(LINES)
+    )
+    assert cost["shuffled"] < 550 * LINES
+
+
 def test_keys_of_any_form_stay_apart_and_are_numbered_in_their_order(spark):
     digest = "61" * 32
     keys = ["", "61", "a" * 32, "ab" * 32, "AB" * 32, "ff" * 32, f"{digest}\n", "é"]

@@ -79,6 +79,19 @@ def test_a_retraction_shuffles_few_bytes_per_line(spread_out, lines, warehouse_p
     assert cost["shuffled"] < 150 * LINES
 
 
+def test_control_totals_shuffle_business_keys_once(spread_out):
+    tables = {table: table_of(spread_out, table, []) for table in publishing.PUBLISHED_TABLES}
+    key = F.sha2(F.col("id").cast("string"), 256)
+    for table, size, row in [(FACTS, LINES, fact(1)), (STAGING, 10, staged("a"))]:
+        rows = spread_out.range(size).crossJoin(F.broadcast(table_of(spread_out, table, [row])))
+        tables[table] = rows.withColumns({STAGING.id: key, "length_of_stay": F.lit(3)})
+    with measured(spread_out) as cost:
+        totals = publishing.control_totals(tables).where("linked_facts > 0")
+        totals = rows_of(totals, "table_name", "linked_facts", "stay_days")
+    assert totals == [(FACTS.name, LINES, 3 * LINES), (STAGING.name, 10, 30)]
+    assert cost["shuffled"] < 64 * LINES
+
+
 def test_a_large_file_is_cut_into_chunks_without_shuffling_its_text(spark, tmp_path):
     text = csv_text(cells(room_number=str(number)) for number in range(2 * LINES))
     (tmp_path / "ward.csv").write_text(text)

@@ -13,6 +13,7 @@ from wardstar.session import run_together
 from wardstar.sources import jdbc
 from wardstar.sources.filesystem import FileSystem
 from wardstar.sources.tables import literal_table, table_path
+from wardstar.warehouse.facts import with_packed_key
 
 # Members come before the facts that point at them.
 PUBLISHED_TABLES = (STAGING, *DIMENSIONS, FACTS)
@@ -67,16 +68,9 @@ def control_totals(published: Mapping[Table, DataFrame]) -> DataFrame:
     names = [(table.name,) for table in published]
     parts = [literal_table(published[FACTS].sparkSession, names, struct_of(table_name=TEXT))]
     for table, rows in published.items():
-        link = table.id if table in DIMENSIONS else "source_admission_id"
-        key = table.natural_key if table in DIMENSIONS else link
+        key = table.natural_key if table in DIMENSIONS else "source_admission_id"
         name = F.lit(table.name).alias("table_name")
-        linked = published[FACTS].groupBy(link).agg(
-            F.count("*").alias("facts"),
-            F.sum("billing_amount").alias("billing"),
-            F.sum("length_of_stay").alias("days"),
-        )
-        if table is not FACTS:
-            linked = linked.join(rows.select(link).distinct(), link, "left_semi")
+        linked = _linked_facts(published[FACTS], table, rows)
         parts.append(rows.select(name, or_zero(F.length(key)).alias("chars")))
         parts.append(linked.select(name, "facts", "billing", "days"))
     return (
@@ -90,3 +84,17 @@ def control_totals(published: Mapping[Table, DataFrame]) -> DataFrame:
             or_zero(F.sum("days")).alias("stay_days"),
         )
     )
+
+
+def _linked_facts(facts: DataFrame, table: Table, rows: DataFrame) -> DataFrame:
+    """Rows that add up to the `facts` that find one of a table's `rows`, their billing and days."""
+    measures = {
+        "facts": F.lit(1), "billing": F.col("billing_amount"), "days": F.col("length_of_stay")
+    }
+    if table is FACTS:
+        return facts.withColumns(measures)
+    if table is STAGING:
+        facts, rows = with_packed_key(facts), with_packed_key(rows)
+    sums = (F.sum(measure).alias(name) for name, measure in measures.items())
+    linked = facts.groupBy(table.id).agg(*sums)
+    return linked.join(rows.select(table.id).distinct(), table.id, "left_semi")

@@ -3,10 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import cells, csv_text, fact, measured, rows_of, staged, table_of, values_of
+from tests.support import (
+    cells,
+    csv_text,
+    fact,
+    feed,
+    measured,
+    rows_of,
+    staged,
+    star_rows,
+    table_of,
+    values_of,
+)
 from wardstar.operators import joins
 from wardstar.plans import lenient, screening, strict
-from wardstar.schemas import FACTS, STAGING, UPLOAD_OUTCOMES
+from wardstar.schemas import FACTS, LOADED_ROWS, STAGING, UPLOAD_OUTCOMES
 from wardstar.sources.csv_chunks import read_in_chunks
 from wardstar.streaming.uploads import load_arrivals
 from wardstar.warehouse import facts, members, publishing, retraction
@@ -61,6 +72,60 @@ def test_many_members_are_found_with_few_bytes_shuffled(
     assert cost["shuffled"] < 550 * LINES
 
 
+def test_screening_shuffles_only_a_hash_of_lines_that_do_not_repeat(spark, lines):
+    with measured(spark) as cost:
+        _, verdicts = screening.screen(lines.union(lines.where("line_id < 100")))
+        verdicts = rows_of(verdicts, "status", "lines_read", "staged")
+    assert verdicts == [("loaded", LINES // 2 + 50, LINES // 2)] * 2
+    assert cost["shuffled"] < 25 * LINES
+
+
+def test_large_dimensions_take_no_further_shuffle_of_whole_rows(
+    spark, lines, tmp_path, monkeypatch
+):
+    with measured(spark) as joined:
+        strict.load_feed(lines, f"{tmp_path}/joined")
+    monkeypatch.setattr(members, "fits_broadcast", lambda _: True)
+    with measured(spark) as broadcast:
+        strict.load_feed(lines, f"{tmp_path}/broadcast")
+    stars = [star_rows(Warehouse(spark, f"{tmp_path}/{name}")) for name in ("joined", "broadcast")]
+    assert stars[0] == stars[1]
+    assert joined["shuffled"] - broadcast["shuffled"] < 64 * LINES
+
+
+@pytest.mark.parametrize("load", [strict.load_feed, lenient.load_leniently])
+def test_sifting_lines_changes_no_result(spread_out, tmp_path, monkeypatch, load):
+    lone = [cells(room_number=f"R{n}", patient_name=f"Ann Lee {n % 7}") for n in range(20)]
+    lines = feed(
+        spread_out,
+        [*lone[:15], cells(), cells(), cells(age="40"), cells(age=None), cells(medication=None)],
+        [*lone, cells(room_number="7"), cells(room_number="7", medication="Other")],
+        [*lone, cells(room_number="8" * 60)],
+        [cells(date_of_admission=None), cells(doctor=None)],
+        [*lone[10:], cells(age="30")],
+    )
+
+    def loaded_into(path: str) -> tuple:
+        outcomes = rows_of(load(lines, path))
+        warehouse = Warehouse(spread_out, path)
+        assert warehouse.store.read(LOADED_ROWS.name).columns == LOADED_ROWS.columns
+        return outcomes, star_rows(warehouse), rows_of(warehouse.read(LOADED_ROWS))
+
+    expected = loaded_into(f"{tmp_path}/whole")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 5)
+    assert loaded_into(f"{tmp_path}/sifted") == expected
+
+
+@pytest.mark.parametrize("words, least_lone", [(1, 0), (100, 1_700)])
+def test_no_repeat_is_missed_however_full_the_filter_is(spread_out, monkeypatch, words, least_lone):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", words)
+    key = F.expr("CASE WHEN id >= 1000 THEN id WHEN id >= 2 THEN id div 2 END")
+    lone, rest = joins.split_off_repeats(spread_out.range(3_000), [key], 3_000)
+    lone, rest = values_of(lone, "id"), values_of(rest, "id")
+    assert sorted(lone + rest) == list(range(3_000))
+    assert rest[:1_000] == list(range(1_000)) and len(lone) >= least_lone
+
+
 def test_keys_of_any_form_stay_apart_and_are_numbered_in_their_order(spark):
     digest = "61" * 32
     keys = ["", "61", "a" * 32, "ab" * 32, "AB" * 32, "ff" * 32, f"{digest}\n", "é"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardstar.feed.cleaning import clean_fields, materialize_merged, merge_lines
+from wardstar.feed.cleaning import clean_fields, materialize_merged
 from wardstar.feed.widths import is_too_wide, may_be_too_wide, too_wide_fields
 from wardstar.functions.keys import admission_key_text
 from wardstar.operators.filters import filter_in_place
@@ -37,14 +37,14 @@ def load_leniently(lines: DataFrame, warehouse_path: str) -> DataFrame:
     """
     warehouse = create_warehouse(lines.sparkSession, warehouse_path)
     cleaned = clean_fields(lines).withColumn("is_wide", is_too_wide())
-    merged = merge_lines(cleaned, ["batch_id", "is_wide"], F.count("*").alias("lines"))
-    merged = materialize_merged(merged)
-    fitting = merged.where(~F.col("is_wide")).select("batch_id", *STAGING.columns)
-    conflicts = _conflicts(fitting).withColumn("reason", F.lit("key_conflict"))
+    cleaned = cleaned.withColumn("lines", F.lit(1))
+    lone, rest = materialize_merged(cleaned, ["batch_id"], ["is_wide"], lines=F.sum)
+    merged = rest.unionByName(lone)
+    conflicts = _conflicts(_fitting(rest)).withColumn("reason", F.lit("key_conflict"))
 
     keys = conflicts.select(*_KEY_IN_BATCH)
     keys = broadcast_if_small(keys, keys.count() * _KEYS_PER_CONFLICT)
-    staged = fitting.join(keys, _KEY_IN_BATCH, "left_anti")
+    staged = _fitting(merged).join(keys, _KEY_IN_BATCH, "left_anti")
     load = write_together(warehouse, staged, own_keys=True)
     load.write(QUARANTINED_LINES, _wide(lines))
     load.write(QUARANTINED_ROWS, conflicts.to(QUARANTINED_ROWS.schema))
@@ -68,6 +68,10 @@ def load_leniently(lines: DataFrame, warehouse_path: str) -> DataFrame:
     return load.with_counts(batches).withColumn("skipped", skipped)
 
 
+def _fitting(merged: DataFrame) -> DataFrame:
+    return merged.where(~F.col("is_wide")).select("batch_id", *STAGING.columns)
+
+
 def _conflicts(rows: DataFrame) -> DataFrame:
     """The rows that share a business key within their batch.
 

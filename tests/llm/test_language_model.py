@@ -170,6 +170,45 @@ def test_joined_words_are_trained_and_scored_as_in_one_whole_table(spread_out, m
     assert dict(found) == pytest.approx(expected, rel=1e-7)
 
 
+def test_the_texts_of_a_block_pass_through_in_small_batches(spark, monkeypatch):
+    docs = documents(spark, [(i, prose(i, 100 + i)) for i in range(200)]).coalesce(1)
+    training = Training(states=3, frequent_tokens=30, warm_up_steps=0, passes=1)
+    expected = rows_of(score_texts(docs, train_language_model(docs, training)))
+
+    def counted(counts, chain, symbols, *others):
+        assert len(symbols) < 3_000
+        markov.add_expected_counts(counts, chain, symbols, *others)
+
+    def scored(chain, symbols, *others):
+        assert len(symbols) < 3_000
+        return markov.log10_likelihoods(chain, symbols, *others)
+
+    monkeypatch.setattr(language_model, "_PORTION_BYTES", 8_000)
+    monkeypatch.setattr(language_model, "add_expected_counts", counted)
+    monkeypatch.setattr(language_model, "log10_likelihoods", scored)
+    found = rows_of(score_texts(docs, train_language_model(docs, training)))
+    assert found == [pytest.approx(row, rel=1e-9) for row in expected]
+
+
+def test_a_task_holds_only_part_of_a_large_vocabulary(spark, monkeypatch):
+    # 700,000 made-up words, each three times and so emitted by the states.
+    words = "array_join(transform(sequence(id * 100, id * 100 + 99), n -> hex(n)), ' ')"
+    docs = spark.range(7_000, numPartitions=1)
+    docs = docs.selectExpr("id AS doc_id", f"repeat({words} || ' ', 3) AS text")
+
+    def scored(chain, *others):
+        assert len(chain.emits) < 350_000
+        return markov.log10_likelihoods(chain, *others)
+
+    monkeypatch.setattr(language_model, "_PORTION_BYTES", 1 << 20)
+    monkeypatch.setattr(language_model, "log10_likelihoods", scored)
+    training = Training(states=2, frequent_tokens=30, warm_up_steps=0, passes=0)
+    model = train_language_model(docs, training)
+    assert model.vocabulary.tail_words == 700_000 - 29
+    found = rows_of(score_texts(docs, model), "doc_id", "n_tokens", "n_known")
+    assert found == [(doc_id, 301, 301) for doc_id in range(7_000)]
+
+
 def test_the_states_predict_held_out_texts_better_than_counts_alone(spark, sample_data):
     folder = sample_data / "sf0.01"
     texts = dict(read_rows(folder, "documents", "doc_id", "text"))

@@ -1,7 +1,7 @@
 """Running Python over a column of texts in portions whose memory doesn't depend on the session."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,17 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*firsts, len(texts)]))
 
 
+def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Each run of rows with an equal `key`, never null, as batches that are read on demand."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = np.flatnonzero(np.diff(batch[key].to_numpy(zero_copy_only=False))) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
+
+    return (group for _, group in groupby(pieces(), lambda piece: piece[key][0].as_py()))
+
+
 def map_text_arrays(
     text: Column, compute: Callable[[pa.Array], Sequence], data_type: str, size: int
 ) -> Column:

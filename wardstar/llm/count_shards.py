@@ -4,7 +4,6 @@ A row of the DataFrame is one `shard`: the packed `counts` of a run of symbols.
 in double precision, and travel in single. One further shard carries a few totals in double.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -13,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.llm.batches import groups
+
 _SHARD_ROWS = 1 << 14
 _TOTALS = -1
 
@@ -30,34 +31,36 @@ def by_shard(symbols: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(shards[start]), slice(start, end)
 
 
-def partial(totals: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> pa.Table:
+def partial(
+    totals: np.ndarray, symbols: np.ndarray, counts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """What one task adds to the table: its `totals`, and `counts[i]` for each `symbols[i]`."""
     used = np.flatnonzero(counts.any(axis=1))
     used = used[np.argsort(symbols[used])]
 
-    def row(shard: int, places: np.ndarray, counts: np.ndarray) -> dict:
-        places = places.astype("<u2").tobytes()
-        return {"shard": shard, "places": places, "counts": _packed(shard, counts)}
+    def row(shard: int, places: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        places, counts = places.astype("<u2").tobytes(), _packed(shard, counts)
+        return pa.record_batch({"shard": [shard], "places": [places], "counts": [counts]})
 
-    rows = [row(_TOTALS, np.arange(len(totals)), totals)]
+    yield row(_TOTALS, np.arange(len(totals)), totals)
     for shard, run in by_shard(symbols[used]):
-        rows.append(row(shard, symbols[used[run]] % _SHARD_ROWS, counts[used[run]]))
-    return pa.Table.from_pylist(rows)
+        yield row(shard, symbols[used[run]] % _SHARD_ROWS, counts[used[run]])
 
 
 def summed(partials: DataFrame, states: int) -> DataFrame:
     """The table that the rows of `partial` add up to."""
 
     def add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: np.zeros((_SHARD_ROWS, states)))
-        for batch in batches:
-            for row in zip(*batch.columns):
-                shard, places, counts = (cell.as_py() for cell in row)
-                sums[shard][np.frombuffer(places, "<u2")] += _unpacked(shard, counts, states)
-        for shard, counts in sums.items():
-            yield pa.record_batch({"shard": [shard], "counts": [_packed(shard, counts)]})
+        for group in groups(batches, "shard"):
+            sums = np.zeros((_SHARD_ROWS, states))
+            for batch in group:
+                for row in zip(*batch.columns):
+                    shard, places, counts = (cell.as_py() for cell in row)
+                    sums[np.frombuffer(places, "<u2")] += _unpacked(shard, counts, states)
+            yield pa.record_batch({"shard": [shard], "counts": [_packed(shard, sums)]})
 
-    return partials.repartition("shard").mapInArrow(add_partition, "shard long, counts binary")
+    in_order = partials.repartition("shard").sortWithinPartitions("shard")
+    return in_order.mapInArrow(add_partition, "shard long, counts binary")
 
 
 def head(table: DataFrame, symbols: int, states: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,18 +72,27 @@ def head(table: DataFrame, symbols: int, states: int) -> tuple[np.ndarray, np.nd
 
 
 def with_counts(requests: DataFrame, table: DataFrame, states: int) -> DataFrame:
-    """Add to each request, a list of `symbols` of one `shard`, their packed `counts`."""
-
-    def look_up(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        counts = counts_in(stored, states) if len(stored) else np.zeros((_SHARD_ROWS, states))
-        found = [
-            _packed(shard.as_py(), counts[symbols.values.to_numpy() % _SHARD_ROWS])
-            for shard, symbols in zip(asked["shard"], asked["symbols"])
-        ]
-        return asked.append_column("counts", pa.array(found, pa.binary()))
+    """Add to each request, a list of `symbols` of one `shard`, their packed `counts`.
 
+    A shard is read first and its requests pass by in batches, however many there are.
+    """
     layout = requests.withColumn("counts", F.lit(None).cast("binary")).schema
-    return requests.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(look_up, layout)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, "shard"):
+            counts = np.zeros((_SHARD_ROWS, states))
+            for batch in group:
+                shard, stored = batch["shard"][0].as_py(), batch["counts"][0]
+                if stored.is_valid:
+                    counts, batch = _unpacked(shard, stored.as_py(), states), batch[1:]
+                places = (symbols.values.to_numpy() % _SHARD_ROWS for symbols in batch["symbols"])
+                found = [_packed(shard, counts.take(some, axis=0)) for some in places]
+                if found:
+                    asked = batch.drop_columns("counts")
+                    yield asked.append_column("counts", pa.array(found, stored.type))
+
+    rows = requests.unionByName(table, allowMissingColumns=True).repartition("shard")
+    return rows.sortWithinPartitions("shard", F.isnull("counts")).mapInArrow(look_up, layout)
 
 
 def counts_in(rows: pa.Table, states: int) -> np.ndarray:

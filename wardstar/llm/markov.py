@@ -26,26 +26,48 @@ class _Sweep(NamedTuple):
     steps: list[int]
 
 
-def log10_likelihoods(model: Chain, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+class Workspace:
+    """Room for one sweep's probabilities. Reusing it spares the system mapping new memory."""
+
+    def __init__(self) -> None:
+        self._cells = np.empty(0)
+
+    def take(self, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """A copy of these `rows`, all within the table, which lasts until the next call."""
+        size = len(rows) * table.shape[1]
+        if size > len(self._cells):
+            # Sweeps differ in size, and spare cells take no memory until they are written.
+            self._cells = np.empty(size + _SYMBOLS_PER_SWEEP * table.shape[1])
+        # In the default mode, NumPy would go through a new array after all.
+        return table.take(rows, axis=0, out=self._cells[:size].reshape(len(rows), -1), mode="clip")
+
+
+def log10_likelihoods(
+    model: Chain, symbols: np.ndarray, bounds: np.ndarray, room: Workspace | None = None
+) -> np.ndarray:
     """The log10 probability of each sequence `symbols[bounds[i]:bounds[i + 1]]`, over all paths."""
-    totals = np.zeros(len(bounds) - 1)
+    totals, room = np.zeros(len(bounds) - 1), room or Workspace()
     for sweep in _sweeps(symbols, bounds):
-        _, scales = _forward(model, sweep)
+        _, scales = _forward(model, sweep, room)
         totals += np.bincount(sweep.sequences, np.log10(scales), len(totals))
     return totals
 
 
 def add_expected_counts(
-    counts: Chain, model: Chain, symbols: np.ndarray, bounds: np.ndarray
+    counts: Chain,
+    model: Chain,
+    symbols: np.ndarray,
+    bounds: np.ndarray,
+    room: Workspace | None = None,
 ) -> None:
     """Add how often, under `model`, the sequences start in, move between and emit from states."""
+    room = room or Workspace()
     for sweep in _sweeps(symbols, bounds):
-        _add_sweep(counts, model, sweep)
+        _add_sweep(counts, model, sweep, room)
 
 
-def _add_sweep(counts: Chain, model: Chain, sweep: _Sweep) -> None:
-    """Apart from the loop, so that one sweep's probabilities are freed before the next begins."""
-    belief, _ = _forward(model, sweep)
+def _add_sweep(counts: Chain, model: Chain, sweep: _Sweep, room: Workspace) -> None:
+    belief, _ = _forward(model, sweep, room)
     flow = np.zeros_like(model.moves)
     # Going backwards turns "given the symbols so far" into "given the whole sequence".
     for end, middle, start in zip(sweep.steps[::-1], sweep.steps[-2::-1], sweep.steps[-3::-1]):
@@ -59,12 +81,12 @@ def _add_sweep(counts: Chain, model: Chain, sweep: _Sweep) -> None:
         counts.emits[:, state] += np.bincount(sweep.symbols, weights, len(counts.emits))
 
 
-def _forward(model: Chain, sweep: _Sweep) -> tuple[np.ndarray, np.ndarray]:
+def _forward(model: Chain, sweep: _Sweep, room: Workspace) -> tuple[np.ndarray, np.ndarray]:
     """Per symbol, the state probabilities given all up to it, and its own given those before.
 
     Dividing by the latter at every step is what keeps long sequences from underflowing.
     """
-    belief = model.emits.take(sweep.symbols, axis=0)
+    belief = room.take(model.emits, sweep.symbols)
     scales = np.empty((len(belief), 1))
     ones = np.ones((len(model.start), 1))
     expected = model.start[np.newaxis]
